@@ -1,0 +1,110 @@
+"""A Parquet table that a stream changes batch by batch, where no table format is at hand."""
+
+from collections.abc import Sequence
+from functools import reduce
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from swipewatch import storage
+from swipewatch.operators.dedup import last_per_key
+from swipewatch.sinks.base import Batch
+
+_COMPLETE = "_complete"
+_SNAPSHOT, _CHANGES = "snapshot", "changes"
+_SEED = "seed"
+
+
+class _Version(NamedTuple):
+    number: int
+    kind: str
+    written_by: str
+    folder: str
+
+    @classmethod
+    def parse(cls, folder: str) -> "_Version":
+        number, kind, written_by, _ = folder.split("_")
+        return cls(int(number), kind, written_by, folder)
+
+
+class VersionedTable:
+    """A snapshot followed by one folder of changes per batch, merged when read.
+
+    A changed row replaces the row with the same non-null `keys`; without keys, rows are only
+    added. A batch thus writes just what it changed, and every `snapshot_every` batches the changes
+    are folded into a new snapshot. A folder counts once it is marked complete, so readers never
+    see half a batch, and a repeated batch is recognised and skipped. One stream writes at a time.
+    """
+
+    def __init__(self, path: str, keys: Sequence[str] = (), snapshot_every: int = 16) -> None:
+        self.path = path
+        self._keys = list(keys)
+        self._snapshot_every = snapshot_every
+        self._own_folders: list[storage.NewFolder] = []
+
+    def seed(self, rows: DataFrame) -> None:
+        """Give a new table its first rows and its columns. An existing table is left as it is."""
+        if not self.exists(rows.sparkSession):
+            self._add(rows, 0, _SNAPSHOT, _SEED)
+
+    def exists(self, spark: SparkSession) -> bool:
+        return bool(self._versions(spark))
+
+    def holds(self, spark: SparkSession, batch: Batch) -> bool:
+        return any(version.written_by == batch.label for version in self._versions(spark))
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return self._merged(spark, self._versions(spark))
+
+    def write(self, rows: DataFrame, batch: Batch, keep: Column | None = None) -> None:
+        """Apply a batch of changes. Rows that fail `keep` are dropped from the next snapshot."""
+        spark = rows.sparkSession
+        versions = self._versions(spark)
+        if not versions:
+            self._add(rows, 0, _SNAPSHOT, batch.label)
+        elif versions[-1].written_by == batch.label:
+            # A stateful stream saves its state only as the batch is computed.
+            rows.write.format("noop").mode("append").save()
+        elif len(versions) < self._snapshot_every:
+            self._add(rows, versions[-1].number + 1, _CHANGES, batch.label)
+        else:
+            merged = self._merged(spark, versions, rows)
+            kept = merged if keep is None else merged.where(keep)
+            self._add(kept, versions[-1].number + 1, _SNAPSHOT, batch.label)
+            # Readers may still be using the versions that were current until now.
+            self._discard_own_before(versions[0].number)
+
+    def _versions(self, spark: SparkSession) -> list[_Version]:
+        """The latest snapshot and the changes after it."""
+        current: list[_Version] = []
+        for version in map(_Version.parse, storage.marked_folders(spark, self.path, _COMPLETE)):
+            current = [version] if version.kind == _SNAPSHOT else [*current, version]
+        return current
+
+    def _merged(
+        self, spark: SparkSession, versions: Sequence[_Version], *unwritten: DataFrame
+    ) -> DataFrame:
+        if not versions:
+            raise FileNotFoundError(f"no table has been written to {self.path}")
+        first, *later = (f"{self.path}/{version.folder}" for version in versions)
+        snapshot = spark.read.parquet(first)
+        batches = [*map(spark.read.schema(snapshot.schema).parquet, later), *unwritten]
+        if not batches or not self._keys:
+            return reduce(DataFrame.unionByName, batches, snapshot)
+        numbered = [rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(batches)]
+        changes = reduce(DataFrame.unionByName, numbered)
+        newest = last_per_key(changes, self._keys, ["_age"]).drop("_age")
+        unchanged = snapshot.join(changes, self._keys, "left_anti")
+        return unchanged.unionByName(newest).select(*snapshot.columns)
+
+    def _add(self, rows: DataFrame, number: int, kind: str, written_by: str) -> None:
+        spark = rows.sparkSession
+        folder = storage.NewFolder(spark, f"{number:012d}_{kind}_{written_by}_part", self.path)
+        self._own_folders.append(folder)
+        folder.store(rows)
+        storage.write_marker(spark, folder.path, _COMPLETE)
+
+    def _discard_own_before(self, number: int) -> None:
+        while _Version.parse(self._own_folders[0].name).number < number:
+            self._own_folders.pop(0).discard()
