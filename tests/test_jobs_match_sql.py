@@ -1,0 +1,11 @@
+"""Every job whose result SQL can state returns exactly that."""
+
+import pytest
+
+from swipewatch.catalog import JOBS
+from tests.comparing import STATED_SQL, assert_matches_sql
+
+
+@pytest.mark.parametrize("name", STATED_SQL)
+def test_on_the_sample_tables(spark, data_dir, name):
+    assert_matches_sql(JOBS[name](spark, data_dir), STATED_SQL[name], data_dir)
