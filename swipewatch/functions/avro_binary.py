@@ -138,7 +138,8 @@ class _Reader:
         try:
             return values.cast(pa.string())
         except pa.ArrowInvalid:
-            not_ascii = np.unique(np.searchsorted(offsets, np.flatnonzero(text >= 0x80), "right") - 1)
+            high_bytes = np.flatnonzero(text >= 0x80)
+            not_ascii = np.unique(np.searchsorted(offsets, high_bytes, "right") - 1)
             invalid = [index for index in not_ascii if not _is_utf8(values[index].as_py())]
             self.broken[rows[invalid]] = True
             return pc.if_else(self.broken[rows], b"", values).cast(pa.string())
@@ -202,7 +203,8 @@ class _Reader:
                 keys.append(self._strings(rows[going]))
             values.append(self.read(writer.parts[0], element, rows[going], (*path, "element")))
             # Entries that take no bytes need not be read one by one.
-            left_in_block[going] = np.where(self.at[rows[going]] > before, left_in_block[going] - 1, 0)
+            took_bytes = self.at[rows[going]] > before
+            left_in_block[going] = np.where(took_bytes, left_in_block[going] - 1, 0)
         if not is_kept:
             return pa.nulls(len(rows), wanted)
         owner = np.concatenate(owners)
@@ -211,7 +213,9 @@ class _Reader:
         entries = [pa.concat_arrays(pieces).take(by_owner) for pieces in (keys, values)]
         return pa.MapArray.from_arrays(offsets, *entries, type=wanted)
 
-    def read(self, writer: AvroType, wanted: pa.DataType, rows: np.ndarray, path: tuple) -> pa.Array:
+    def read(
+        self, writer: AvroType, wanted: pa.DataType, rows: np.ndarray, path: tuple
+    ) -> pa.Array:
         """The next value of each record as the `wanted` type; the null type just skips it."""
         if len(path) > _MAX_DEPTH:
             self.broken[rows] = True

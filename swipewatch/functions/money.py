@@ -1,4 +1,4 @@
-"""Amounts travel as doubles and are added as decimals, so that no total depends on row order."""
+"""Amounts travel as doubles and are added as whole cents, so that no total depends on row order."""
 
 from decimal import Decimal
 
@@ -6,31 +6,40 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Leaves room in a 38-digit sum for ten thousand million amounts of the greatest size.
-_CENTS = "decimal(28,2)"
-_GREATEST_AMOUNT = Decimal("9" * 26 + ".99")
+_CENTS = "decimal(28,0)"
+_MOST_CENTS = Decimal("9" * 28)
 
 
-def exact_amount(column: str = "amount") -> Column:
-    """The amount in whole cents, halves going away from zero.
+def cents() -> Column:
+    """The `amount` in whole cents, halves going away from zero.
 
     An amount of more than 26 digits saturates: it still trips every rule and cannot stop a job.
     """
-    amount, greatest = F.col(column), F.lit(_GREATEST_AMOUNT)
-    saturated = F.when(amount > 0, greatest).when(amount < 0, -greatest)
-    return F.coalesce(amount.try_cast(_CENTS), saturated)
+    amount, most = F.col("amount"), F.lit(_MOST_CENTS)
+    nearest = F.rint(amount * 100)
+    # Casting a double to a decimal goes through text. Ordinary amounts can skip that.
+    has_two_decimals = (F.abs(amount) < 1e13) & (nearest / 100 == amount)
+    return F.coalesce(
+        F.when(has_two_decimals, nearest.cast("long")).cast(_CENTS),
+        (amount.try_cast("decimal(28,2)") * 100).cast(_CENTS),
+        F.when(amount > 0, most).when(amount < 0, -most),
+    )
+
+
+def as_amount(total_cents: Column) -> Column:
+    return total_cents.cast("double") / 100
 
 
 def total_amount(only_if: Column | None = None) -> Column:
     """Aggregate: the exact total of the amounts as a double, null if there are none."""
-    amount = exact_amount() if only_if is None else F.when(only_if, exact_amount())
-    return F.sum(amount).cast("double")
+    return as_amount(F.sum(cents() if only_if is None else F.when(only_if, cents())))
 
 
-def mean_amount(total: Column, amounts: Column) -> Column:
+def mean_amount(total_cents: Column, amounts: Column) -> Column:
     """A total divided by the number of amounts in it, null if there are none."""
-    return F.try_divide(total.cast("double"), amounts)
+    return F.try_divide(as_amount(total_cents), amounts)
 
 
-def exceeds(exact_total: Column, threshold: float) -> Column:
-    """Whether a decimal total is strictly over the threshold. Never null."""
-    return F.coalesce(exact_total > F.lit(Decimal(str(threshold))), F.lit(False))
+def exceeds(total_cents: Column, threshold: float) -> Column:
+    """Whether a total is strictly over an amount. Never null."""
+    return F.coalesce(total_cents > F.lit(Decimal(str(threshold)) * 100), F.lit(False))

@@ -68,8 +68,8 @@ class RiskModel:
 
     def score(self, transactions: DataFrame) -> DataFrame:
         """Add `model_score`, from 0 to 1 and never null, to a table or a stream."""
-        fraud_probability = vector_to_array(F.col("probability"))[1].alias("model_score")
-        return self.pipeline.transform(transactions).select(*transactions.columns, fraud_probability)
+        probability = vector_to_array(F.col("probability"))[1].alias("model_score")
+        return self.pipeline.transform(transactions).select(*transactions.columns, probability)
 
 
 def quality(scored: DataFrame) -> DataFrame:

@@ -12,27 +12,18 @@ from swipewatch.operators.detection import detect, with_times
 from swipewatch.operators.json_decoding import decode_json
 from swipewatch.operators.running import with_position
 from swipewatch.operators.trailing import with_trailing_features
-from swipewatch.schema import ALERT_DOCUMENT, ALERT_MESSAGE, TOPIC_ORDER, WINDOW_FIGURES
+from swipewatch.schema import (
+    ALERT_DOCUMENT,
+    ALERT_INPUT_FIELDS,
+    ALERT_MESSAGE,
+    TOPIC_ORDER,
+    WINDOW_FIGURES,
+)
 from swipewatch.settings import AMOUNT_THRESHOLD, WindowRule
 
 # The order in which the store's documents were written.
 STORE_ORDER = ("processed_at", "document_id")
 
-# The message fields from which alerts are made.
-ALERT_INPUT_FIELDS = (
-    "transaction_id",
-    "timestamp",
-    "amount",
-    "merchant_id",
-    "merchant_category",
-    "customer_id",
-    "card_last_4",
-    "location",
-    "risk_score",
-    "is_fraud",
-    "fraud_reason",
-)
-
 # Alert fields that are not the transaction's column of the same name.
 _TAKEN_FROM = {
     "country": "location.country",
@@ -131,3 +122,28 @@ def reconcile(store: DataFrame, feed: DataFrame) -> DataFrame:
         )
         .withColumn("status", status)
     )
+
+
+def outdated(
+    store: DataFrame, records: DataFrame, threshold: float = AMOUNT_THRESHOLD
+) -> DataFrame:
+    """Stored alerts that the last JSON record of their transaction no longer supports.
+
+    The `action` is `retract` if that record is not flagged, and `amend` if only the amount differs.
+    """
+    decoded = decode_json(records, fields=["transaction_id", "amount", "is_fraud"])
+    last_stored = F.max(F.struct(*STORE_ORDER, "amount"))["amount"].alias("stored_amount")
+    last_record = F.max(F.struct(*TOPIC_ORDER, "amount", is_alert(threshold).alias("flagged")))
+    stored = identified(store).groupBy("transaction_id").agg(last_stored)
+    current = identified(decoded).groupBy("transaction_id").agg(last_record.alias("current"))
+    changed = ~F.equal_null("stored_amount", "current.amount")
+    return (
+        stored.join(current, "transaction_id")
+        .select(
+            "transaction_id",
+            "stored_amount",
+            F.col("current.amount").alias("current_amount"),
+            F.when(~F.col("current.flagged"), "retract").when(changed, "amend").alias("action"),
+        )
+        .where(F.isnotnull("action"))
+    )

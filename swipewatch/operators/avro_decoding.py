@@ -40,16 +40,18 @@ def _decoder(shipped: Mapping[int, str], kept: list[str]) -> Callable[[_Batches]
     message_type = to_arrow_type(MESSAGE_V2)
 
     def decode_alike(batch: pa.RecordBatch) -> pa.RecordBatch:
-        first = batch.select({"schema_id", "definition"} & set(batch.column_names))[:1].to_pylist()[0]
-        definition = first.get("definition", shipped.get(first["schema_id"]))
-        writer = avro_binary.parse_record_schema(definition)
+        if "definition" in batch.column_names:
+            definition = batch["definition"][0].as_py()
+        else:
+            definition = shipped.get(batch["schema_id"][0].as_py())
+        writer, values = avro_binary.parse_record_schema(definition), batch["record_value"]
         if writer is None:
             message, failure = pa.nulls(len(batch), message_type), UNKNOWN_SCHEMA
         else:
-            message = avro_binary.decode_column(batch["record_value"], writer, message_type, DEFAULTS)
+            message = avro_binary.decode_column(values, writer, message_type, DEFAULTS)
             failure = CORRUPT
         columns = {name: batch[name] for name in kept}
-        columns["record_value"] = pc.if_else(message.is_valid(), None, batch["record_value"])
+        columns["record_value"] = pc.if_else(message.is_valid(), None, values)
         status = pc.if_else(message.is_valid(), OK, failure)
         return pa.record_batch({**columns, "status": status, "message": message})
 

@@ -1,12 +1,16 @@
 """What other thresholds, windows and cut-offs would have flagged in history."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import replace
 from functools import reduce
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from swipewatch.functions.clock import delivery_delay_ms, floor_div
+from swipewatch.functions.money import as_amount
 from swipewatch.functions.verdicts import holds, is_alert, is_high_amount
 from swipewatch.operators import windows
 from swipewatch.operators.rules import with_velocity
@@ -44,16 +48,53 @@ def compare_thresholds(
     return _one_row_each(transactions, [figures(threshold) for threshold in thresholds])
 
 
+def compare_allowances(
+    deliveries: DataFrame,
+    minutes: Sequence[int] = (1, 5, 10, 30, 60, 1440),
+    threshold: float = AMOUNT_THRESHOLD,
+) -> DataFrame:
+    """The deliveries and alerts that each lateness allowance would have turned away."""
+    delay = F.col("delay")
+
+    def figures(allowed_minutes: int) -> Column:
+        late = delay >= allowed_minutes * MINUTE_MS
+        return F.struct(
+            F.lit(allowed_minutes).alias("allowed_minutes"),
+            F.count_if((delay >= 0) & ~late).alias("on_time"),
+            F.count_if(late).alias("late"),
+            F.count_if(late & is_alert(threshold)).alias("late_alerts"),
+            F.try_divide(F.count_if(late), F.count_if(delay >= 0)).alias("late_share"),
+        )
+
+    delayed = deliveries.withColumn("delay", delivery_delay_ms())
+    return _one_row_each(delayed, [figures(allowed_minutes) for allowed_minutes in minutes])
+
+
 def _window_outcomes(
-    transactions: DataFrame, key: str, shape: WindowRule, thresholds: Sequence[int]
+    transactions: DataFrame, settings: Sequence[tuple[str, WindowRule]], thresholds: Sequence[int]
 ) -> DataFrame:
-    """One row per threshold. The thresholds share the windows, which are the costly part."""
-    frauds = F.count_if("is_fraud").alias("frauds")
-    placed = windows.placed_rows(transactions, [key])
-    panes = windows.panes_with_windows(placed, shape, [key], extra=[frauds])
+    """One row per setting (key field and window shape) and threshold, from a single scan.
+
+    The shapes must have equally many panes. With time counted in slides they are then all the same
+    window, so every row is offered once per setting to one shared aggregation.
+    """
+    in_slides = replace(settings[0][1], length_ms=settings[0][1].panes, slide_ms=1)
+    views = [
+        F.struct(
+            F.lit(number).alias("setting"),
+            F.col(key).alias("key"),
+            floor_div(F.col("timestamp"), shape.slide_ms).alias("timestamp"),
+        )
+        for number, (key, shape) in enumerate(settings)
+    ]
+    keys, frauds = ["setting", "key"], F.count_if("is_fraud").alias("frauds")
+    offered = transactions.select("amount", "is_fraud", F.inline(F.array(*views)))
+    panes = windows.panes_with_windows(
+        windows.placed_rows(offered, keys), in_slides, keys, extra=[frauds]
+    )
 
     def flagged_at(threshold: int) -> Column:
-        return windows.flagged_only("windows", replace(shape, amount_threshold=threshold))
+        return windows.flagged_only("windows", replace(in_slides, amount_threshold=threshold))
 
     def per_key(threshold: int) -> Column:
         covered = F.size(flagged_at(threshold)) > 0
@@ -63,8 +104,9 @@ def _window_outcomes(
             F.sum(F.when(covered, F.col("frauds"))).alias("frauds"),
         )
 
-    def overall(index: int, threshold: int) -> Column:
-        outcome = F.col("outcomes")[index]
+    def overall(number: int, threshold: int) -> Column:
+        key, shape = settings[number]
+        outcome = F.when(F.col("setting") == number, F.col("outcomes")[thresholds.index(threshold)])
         return F.struct(
             F.lit(key).alias("key_field"),
             F.lit(shape.length_ms // MINUTE_MS).alias("window_minutes"),
@@ -75,12 +117,13 @@ def _window_outcomes(
             F.zeroifnull(F.sum(outcome["frauds"])).alias("flagged_frauds"),
         )
 
-    keys = (
+    flagged_keys = (
         panes.where(F.size(flagged_at(min(thresholds))) > 0)
-        .groupBy(key)
+        .groupBy(*keys)
         .agg(F.array(*map(per_key, thresholds)).alias("outcomes"))
     )
-    return _one_row_each(keys, [overall(*numbered) for numbered in enumerate(thresholds)])
+    combinations = product(range(len(settings)), thresholds)
+    return _one_row_each(flagged_keys, [overall(*each) for each in combinations])
 
 
 def compare_window_settings(
@@ -90,9 +133,10 @@ def compare_window_settings(
     thresholds: Sequence[int] = (5000, 10000),
 ) -> DataFrame:
     """The windows, keys, rows and known frauds that each combination of settings flags."""
-    outcomes = [
-        _window_outcomes(transactions, key, shape, thresholds) for key in keys for shape in shapes
-    ]
+    alike = defaultdict(list)
+    for key, shape in product(keys, shapes):
+        alike[shape.panes, shape.min_count].append((key, shape))
+    outcomes = [_window_outcomes(transactions, each, thresholds) for each in alike.values()]
     return reduce(DataFrame.unionByName, outcomes)
 
 
@@ -121,7 +165,7 @@ def rule_combinations(
             holds(over_total).alias("by_window_amount"),
             holds(over_count).alias("by_window_count"),
         )
-        .agg(F.sum("rows").alias("row_count"), F.sum("total").cast("double").alias("total_amount"))
+        .agg(F.sum("rows").alias("row_count"), as_amount(F.sum("total")).alias("total_amount"))
     )
 
 

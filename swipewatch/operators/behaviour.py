@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from swipewatch.functions.clock import instant, whole_days_between
 from swipewatch.functions.geo import great_circle_km, is_on_globe
-from swipewatch.functions.money import exact_amount, mean_amount
+from swipewatch.functions.money import as_amount, cents, mean_amount
 from swipewatch.functions.verdicts import is_alert
 from swipewatch.operators.running import (
     Running,
@@ -21,7 +21,7 @@ from swipewatch.settings import AMOUNT_THRESHOLD, HOUR_MS
 _PROFILE_MERGES = {
     "transaction_count": F.sum,
     "amounts": F.sum,
-    "exact_total": F.sum,
+    "total_cents": F.sum,
     "first_timestamp": F.min,
     "last_timestamp": F.max,
     "alerts": F.sum,
@@ -39,7 +39,7 @@ def profile_features(deliveries: DataFrame) -> DataFrame:
         deliveries,
         previous_transactions=count_before(),
         amounts=count_before(F.isnotnull("amount")),
-        total=sum_before(exact_amount()),
+        total=sum_before(cents()),
         first_timestamp=min_before(F.col("timestamp")),
     )
     first_seen = F.least("first_timestamp", "timestamp")
@@ -55,15 +55,15 @@ def profile_features(deliveries: DataFrame) -> DataFrame:
 
 def outsized_amounts(deliveries: DataFrame, factor: int = 10, min_history: int = 5) -> DataFrame:
     """Payments of more than `factor` times the mean of the customer's earlier payments."""
-    payments = deliveries.where(F.col("amount") >= 0.01).withColumn("exact", exact_amount())
-    history = _with_history(payments, history_count=count_before(), total=sum_before(F.col("exact")))
-    exact, count, total = F.col("exact"), F.col("history_count"), F.col("total")
+    payments = deliveries.where(F.col("amount") >= 0.01).withColumn("cents", cents())
+    own, count, total = F.col("cents"), F.col("history_count"), F.col("total")
+    history = _with_history(payments, history_count=count_before(), total=sum_before(own))
     # Multiplied out, the comparison with the mean needs no inexact division.
-    outsized = history.where((count >= min_history) & (exact * count > total * factor))
+    outsized = history.where((count >= min_history) & (own * count > total * factor))
     return outsized.select(
         "record_id",
         "customer_id",
-        exact.cast("double").alias("amount"),
+        as_amount(own).alias("amount"),
         count,
         mean_amount(total, count).alias("history_average"),
     ).withColumn("ratio", F.col("amount") / F.col("history_average"))
@@ -97,7 +97,7 @@ def profile_sums(transactions: DataFrame, threshold: float = AMOUNT_THRESHOLD) -
         .agg(
             F.count("*").alias("transaction_count"),
             F.count("amount").alias("amounts"),
-            F.sum(exact_amount()).alias("exact_total"),
+            F.sum(cents()).alias("total_cents"),
             F.min("timestamp").alias("first_timestamp"),
             F.max("timestamp").alias("last_timestamp"),
             F.count_if(is_alert(threshold)).alias("alerts"),
@@ -112,11 +112,11 @@ def merge_profile_sums(sums: DataFrame) -> DataFrame:
 
 def profiles(sums: DataFrame) -> DataFrame:
     """Profile sums as people read them: with the mean amount, and times as instants."""
-    total = F.col("exact_total")
+    total = F.col("total_cents")
     return sums.select(
         "customer_id",
         "transaction_count",
-        total.cast("double").alias("total_amount"),
+        as_amount(total).alias("total_amount"),
         mean_amount(total, F.col("amounts")).alias("average_transaction_amount"),
         instant(F.col("first_timestamp")).alias("first_seen"),
         instant(F.col("last_timestamp")).alias("last_seen"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
 from swipewatch.functions.clock import received_date
-from swipewatch.operators.json_decoding import value_text, with_json_object, with_message
+from swipewatch.operators.json_decoding import value_text, with_json_object
 from swipewatch.schema import MESSAGE_V2, NON_NULL_FIELDS, REQUIRED_FIELDS, SYMBOLS, TEXT, layout
 
 VALID = "valid"
@@ -47,8 +47,8 @@ def validate(records: DataFrame) -> DataFrame:
         .when(unknown, "unknown_symbol")
         .otherwise(VALID)
     )
-    judged = with_message(records).withColumns({"value_bytes": value_bytes(), "status": status})
-    return judged.drop("mistyped")
+    parsed = with_json_object(records, MESSAGE_V2, value_text())
+    return parsed.withColumns({"value_bytes": value_bytes(), "status": status}).drop("mistyped")
 
 
 def unknown_symbols(deliveries: DataFrame) -> DataFrame:

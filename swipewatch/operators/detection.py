@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from swipewatch.functions.clock import transaction_time, utc_date
 from swipewatch.functions.verdicts import flag_reason, fraud_flag, is_high_amount
 from swipewatch.operators.evolution import as_v2, with_defaults
-from swipewatch.schema import VERDICT_FIELDS
+from swipewatch.operators.json_decoding import decode_json
+from swipewatch.schema import ALERT_INPUT_FIELDS, MESSAGE_VERSIONS, VERDICT_FIELDS
 from swipewatch.settings import AMOUNT_THRESHOLD
 
 DETECTION_COLUMNS = ("is_fraud_detected", "fraud_detection_reason")
@@ -39,6 +40,25 @@ def detect(
     return readable.withColumns(verdict).drop(*absent)
 
 
+def detect_records(
+    records: DataFrame,
+    threshold: float = AMOUNT_THRESHOLD,
+    schema_version: str = "V2",
+    strict: bool = False,
+    alerts_only: bool = False,
+) -> DataFrame:
+    """Raw JSON records as lake rows: decoded, stamped and flagged.
+
+    `alerts_only` decodes just the fields that alerts are made of.
+    """
+    if schema_version not in MESSAGE_VERSIONS:
+        raise ValueError(f"the schema version must be one of {', '.join(MESSAGE_VERSIONS)}")
+    schema = MESSAGE_VERSIONS[schema_version]
+    fields = [name for name in schema.names if name in ALERT_INPUT_FIELDS or not alerts_only]
+    detected = detect(with_times(decode_json(records, schema, fields)), threshold, strict)
+    return detected.withColumn("consumer_version", F.lit(schema_version))
+
+
 def compare_with_strict(transactions: DataFrame, threshold: float = AMOUNT_THRESHOLD) -> DataFrame:
     """Add the verdict as `detect` gives it by default and, next to it, as it would be if strict."""
     return with_defaults(detect(transactions, threshold), VERDICT_FIELDS).withColumns(

@@ -63,7 +63,7 @@ def _chain_shortcuts(arcs: DataFrame, scratch: Scratch) -> list[DataFrame]:
         "tail",
         F.col("head").alias("second"),
         "head",
-        F.when(F.col("tail") == F.col("one"), F.col("other")).otherwise(F.col("one")).alias("onward"),
+        F.expr("if(tail = one, other, one) AS onward"),
         F.col("head").alias("least"),
         "length",
     )

@@ -10,10 +10,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType, VariantType
 
-from swipewatch.schema import FLAG, MESSAGE_V2, TEXT, field_paths, layout, subset
+from swipewatch.schema import (
+    DELIVERY,
+    FLAG,
+    MESSAGE_V2,
+    POSITION,
+    TEXT,
+    field_paths,
+    layout,
+    subset,
+)
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _RAW_COLUMNS = ("record_key", "record_value")
+_OFFSETS_PER_PARTITION = 2**48
 
 
 def value_text() -> Column:
@@ -76,17 +86,17 @@ def _parsed_once(parsed: DataFrame) -> DataFrame:
 
 
 def with_json_object(records: DataFrame, schema: StructType | MapType, text: Column) -> DataFrame:
-    """Add `message`, the object in `text`, with values of any type accepted by text fields."""
-    return _parsed_once(_with_parse(records, schema, text)).drop("mistyped")
+    """Add `message`, the object in `text` or null; its text fields accept values of any type.
 
+    `mistyped` tells of a decoded message whether another field had the wrong type.
+    """
+    return _parsed_once(_with_parse(records, schema, text))
 
-def with_message(records: DataFrame, schema: StructType = MESSAGE_V2) -> DataFrame:
-    """Add `message`, the decoded `record_value` or null, and `mistyped`.
 
-    `mistyped` tells of a decoded message whether a field other than text had the wrong type.
-    Text fields take numbers as text.
-    """
-    return _parsed_once(_without_false_text(_with_parse(records, schema, value_text()), schema))
+def with_message(records: DataFrame, schema: StructType = MESSAGE_V2) -> DataFrame:
+    """Add `message`, the decoded `record_value` or null. Text fields take numbers as text."""
+    parsed = _with_parse(records, schema, value_text()).drop("mistyped")
+    return _parsed_once(_without_false_text(parsed, schema))
 
 
 def decode_json(
@@ -101,6 +111,15 @@ def decode_json(
     return decoded.select(*envelope, "message.*")
 
 
+def as_deliveries(records: DataFrame) -> DataFrame:
+    """Decode JSON records into the archive's layout, with a `record_id` made of their position."""
+    partition, offset = map(F.col, POSITION)
+    record_id = F.when(
+        offset.between(0, _OFFSETS_PER_PARTITION - 1), partition * _OFFSETS_PER_PARTITION + offset
+    ).otherwise(F.raise_error("the record's offset does not fit into a record id"))
+    return decode_json(records).select(record_id.alias("record_id"), *DELIVERY.names[1:])
+
+
 def _metadata_text() -> Column:
     pairs = F.transform(
         F.sort_array(F.map_entries("metadata")),

@@ -1,4 +1,4 @@
-"""Turning archived deliveries back into keyed topic records."""
+"""Turning archived deliveries back into keyed messages."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,8 +7,6 @@ from pyspark.sql.types import StructType
 from swipewatch.operators.running import with_position
 from swipewatch.schema import MESSAGE_V1, MESSAGE_V2
 
-_SENDING_ORDER = ("_arrival", "record_id")
-
 
 def _as_json(schema: StructType) -> Column:
     return F.to_json(F.struct(*schema.names), {"ignoreNullFields": "false"})
@@ -17,8 +15,8 @@ def _as_json(schema: StructType) -> Column:
 def to_topic_records(deliveries: DataFrame, partitions: int = 3) -> DataFrame:
     """One JSON record per delivery that has a customer, keyed by that customer.
 
-    A delivery without a verdict is written as V1. A key's records share a partition, where their
-    offsets follow their order of arrival; `key_position` numbers them from 1.
+    A delivery without a verdict is written as V1. A key's records share a partition, in which the
+    offsets follow the order of arrival without gaps.
     """
     is_v1 = F.isnull("is_fraud")
     message = F.when(is_v1, _as_json(MESSAGE_V1)).otherwise(_as_json(MESSAGE_V2))
@@ -28,8 +26,8 @@ def to_topic_records(deliveries: DataFrame, partitions: int = 3) -> DataFrame:
             "_arrival": F.unix_micros("received_at"),
         }
     )
-    per_key = with_position(routed, ["customer_id"], _SENDING_ORDER, "key_position")
-    return with_position(per_key, ["partition_id"], _SENDING_ORDER, "record_offset").select(
+    numbered = with_position(routed, ["partition_id"], ["_arrival", "record_id"], "record_offset")
+    return numbered.select(
         "partition_id",
         "record_offset",
         "received_at",
@@ -37,5 +35,9 @@ def to_topic_records(deliveries: DataFrame, partitions: int = 3) -> DataFrame:
         message.cast("binary").alias("record_value"),
         "record_id",
         F.when(is_v1, "V1").otherwise("V2").alias("schema_version"),
-        "key_position",
     )
+
+
+def with_key_position(records: DataFrame) -> DataFrame:
+    """Number each key's records from 1, in the order in which a consumer meets them."""
+    return with_position(records, ["partition_id", "record_key"], ["record_offset"], "key_position")

@@ -66,8 +66,8 @@ def distance_to_fraud(transactions: DataFrame, threshold: float = AMOUNT_THRESHO
         edges = _shared_uses(usage, scratch).select(customer, device)
         sources = usage.where("is_source").select(customer).distinct()
         # A link between two customers is two edges: to the device and away from it.
-        reached = nearest_sources(edges, sources, scratch).where(F.col("node").startswith(_CUSTOMER))
-        routes = reached.select(
+        reached = nearest_sources(edges, sources, scratch)
+        routes = reached.where(F.col("node").startswith(_CUSTOMER)).select(
             F.substr("node", F.lit(2)).alias("customer_id"),
             (F.col("distance") / 2).cast("int").alias("hops"),
             F.substr("source", F.lit(2)).alias("nearest_source"),

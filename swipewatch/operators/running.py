@@ -15,7 +15,6 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 MIN_BLOCK_ROWS = 5_000
 # Bounds the sample, the list of cuts and the broadcast block totals, whatever the input's size.
@@ -62,21 +61,22 @@ def _choose_cuts(positions: DataFrame) -> list[Row]:
     return [cut for drawn in by_key for cut in drawn[spacing::spacing]]
 
 
-def _with_block(rows: DataFrame, position: Column, cuts: list[Row], cut_type: StructType) -> DataFrame:
-    """Add `_block`, the number of cuts at or before the row's position.
+def _with_block(rows: DataFrame, position: Column, cuts: list[Row], layout: str) -> DataFrame:
+    """Add `_block`, the number of cuts at or before the row's position, a struct of that `layout`.
 
     This is a binary search with one column per halving, which keeps it in generated code.
     """
-    halvings = [position.alias("_position"), F.lit(0).alias("_half_0")]
+    halvings = [position.cast(layout).alias("_position"), F.lit(0).alias("_half_0")]
     depth = len(cuts).bit_length()
     for level in range(depth):
         stride = 2 ** (depth - level)
         middles = json.dumps([cut.asDict() for cut in cuts[stride // 2 - 1 :: stride]])
         half = F.col(f"_half_{level}")
-        middle = F.get(F.from_json(F.lit(middles), f"array<{cut_type.simpleString()}>"), half)
+        middle = F.get(F.from_json(F.lit(middles), f"array<{layout}>"), half)
         beyond = F.when(middle <= F.col("_position"), 1).otherwise(0)
         halvings.append((half * 2 + beyond).alias(f"_half_{level + 1}"))
-    return rows.select("*", *halvings).select(*rows.columns, F.col(f"_half_{depth}").alias("_block"))
+    block = F.col(f"_half_{depth}").alias("_block")
+    return rows.select("*", *halvings).select(*rows.columns, block)
 
 
 def _accumulate(
@@ -105,7 +105,7 @@ def with_running(
         alone = {name: run.merge(F.col(name), F.lit(None)) for name, run in aggregates.items()}
         return _accumulate(values, keys, order, aggregates).withColumns(alone)
 
-    blocked = _with_block(values, F.struct(key_hash, *order), cuts, positions.schema)
+    blocked = _with_block(values, F.struct(key_hash, *order), cuts, positions.schema.simpleString())
     block_totals = (
         blocked.where(key_hash.isin(sorted({cut["_key_hash"] for cut in cuts})))
         .groupBy(*keys, "_block")

@@ -92,10 +92,10 @@ def heavy_hitters(
         values = F.call_function("approx_top_k_estimate", merged, F.lit(most_listed))
         return F.struct(F.lit(field).alias("field_name"), values.alias("values"))
 
+    # Grouping by a constant gives no row for an empty table, where there is no sketch to merge.
     return (
-        partial.agg(
-            F.sum("rows").alias("total_rows"), F.array(*map(frequent, fields)).alias("fields")
-        )
+        partial.groupBy(F.lit(True))
+        .agg(F.sum("rows").alias("total_rows"), F.array(*map(frequent, fields)).alias("fields"))
         .select("total_rows", F.inline("fields"))
         .select("total_rows", "field_name", F.inline("values").alias("key_value", "estimated_rows"))
         .where(F.isnotnull("key_value"))

@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swipewatch.functions.money import exact_amount, mean_amount
+from swipewatch.functions.money import as_amount, cents, mean_amount
 from swipewatch.operators.running import sum_before, with_running
 from swipewatch.settings import WindowRule
 
@@ -28,8 +28,8 @@ class Trailing(NamedTuple):
     horizon: int
 
 
-def _events(*phases_and_delays: tuple[int, int]) -> Column:
-    structs = (f"struct({phase} AS _phase, {delay}L AS _delay)" for phase, delay in phases_and_delays)
+def _events(*lifetime: tuple[int, int]) -> Column:
+    structs = (f"struct({phase} AS _phase, {delay}L AS _delay)" for phase, delay in lifetime)
     return F.expr(f"array({', '.join(structs)})")
 
 
@@ -105,12 +105,12 @@ def with_trailing_features(
     sums = {
         "_rows": Trailing(F.lit(1), horizon_ms),
         "_amounts": Trailing(F.col("amount").isNotNull().cast("int"), horizon_ms),
-        "_total": Trailing(exact_amount(), horizon_ms),
+        "_total": Trailing(cents(), horizon_ms),
     }
     rows, amounts, total = map(F.col, sums)
     features = {
         "window_transaction_count": F.when(rows > 0, rows),
-        "window_total_amount": F.when(amounts > 0, total.cast("double")),
+        "window_total_amount": F.when(amounts > 0, as_amount(total)),
         "window_avg_amount": mean_amount(total, amounts),
     }
     summed = with_trailing_sums(transactions, keys, sums, include_ties=True, only=only)

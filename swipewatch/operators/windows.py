@@ -12,10 +12,10 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from swipewatch.functions.clock import floor_div, instant
-from swipewatch.functions.money import exact_amount, exceeds, mean_amount
+from swipewatch.functions.clock import floor_div, instant, is_on_time
+from swipewatch.functions.money import as_amount, cents, exceeds, mean_amount
 from swipewatch.functions.verdicts import REASON_SEPARATOR, WINDOW_AMOUNT, WINDOW_VELOCITY
-from swipewatch.settings import WindowRule
+from swipewatch.settings import ALLOWED_LATENESS_MS, WindowRule
 
 CARD = ("card_last_4",)
 # The salts present in a pane are kept as the bits of one long.
@@ -55,7 +55,7 @@ def placed_rows(transactions: DataFrame, keys: Sequence[str] = CARD) -> DataFram
 
 
 def _pane_figures() -> list[Column]:
-    return [F.count("*").alias("rows"), F.sum(exact_amount()).alias("total")]
+    return [F.count("*").alias("rows"), F.sum(cents()).alias("total")]
 
 
 def _window_figures(transactions: DataFrame, rule: WindowRule, keys: Sequence[str]) -> DataFrame:
@@ -85,7 +85,7 @@ def sliding_windows(
         pane_start(first_pane, rule).alias("window_start"),
         pane_start(first_pane + rule.panes, rule).alias("window_end"),
         rows.alias("window_transaction_count"),
-        total.cast("double").alias("window_total_amount"),
+        as_amount(total).alias("window_total_amount"),
         mean_amount(total, F.col("amounts")).alias("window_avg_amount"),
         F.col("peak").alias("window_max_amount"),
         amount_exceeded(total, rule).alias("amount_exceeded"),
@@ -172,7 +172,7 @@ def _join_flagged_windows(
 
 def _figures(window: Column) -> dict[str, Column]:
     return {
-        "window_total_amount": window["total"].cast("double"),
+        "window_total_amount": as_amount(window["total"]),
         "window_transaction_count": window["rows"],
     }
 
@@ -261,7 +261,7 @@ def episodes(transactions: DataFrame, rule: WindowRule = WindowRule()) -> DataFr
             pane_start(F.max("closes"), rule).alias("episode_end"),
             F.sum("new_windows").alias("flagged_windows"),
             F.sum("rows").alias("transaction_count"),
-            F.sum("total").cast("double").alias("total_amount"),
+            as_amount(F.sum("total")).alias("total_amount"),
         )
         .drop("opens")
     )
@@ -285,7 +285,43 @@ def suffix_collisions(transactions: DataFrame, rule: WindowRule = WindowRule())
             pane_start(F.col("first_pane"), rule).alias("window_start"),
             "customers",
             rows.alias("window_transaction_count"),
-            total.cast("double").alias("window_total_amount"),
+            as_amount(total).alias("window_total_amount"),
             (~F.col("tripped_alone")).alias("spurious"),
         )
     )
+
+
+def late_corrections(
+    deliveries: DataFrame,
+    rule: WindowRule = WindowRule(),
+    allowed_lateness_ms: int = ALLOWED_LATENESS_MS,
+) -> DataFrame:
+    """Card windows that the stream judged wrongly because it saw only the on-time rows.
+
+    The `correction` is `missed` if the window is flagged only with all rows, and `withdrawn` if it
+    is flagged only without the others, as after a late refund.
+    """
+    rows, total, on_time = F.col("rows"), F.col("total"), F.col("on_time")
+    seen_rows, seen_total = F.col("seen_rows"), F.col("seen_total")
+    marked = deliveries.withColumn("on_time", is_on_time(allowed_lateness_ms))
+    flagged = _trips(rows, total, rule)
+    return (
+        _window_figures(marked, rule, [*CARD, "on_time"])
+        .groupBy(*CARD, "first_pane")
+        .agg(
+            F.sum(F.when(on_time, rows).otherwise(0)).alias("seen_rows"),
+            F.sum(F.when(on_time, total)).alias("seen_total"),
+            F.sum(rows).alias("rows"),
+            F.sum(total).alias("total"),
+        )
+        .where(flagged != _trips(seen_rows, seen_total, rule))
+        .select(
+            *CARD,
+            pane_start(F.col("first_pane"), rule).alias("window_start"),
+            seen_rows.alias("on_time_count"),
+            as_amount(seen_total).alias("on_time_amount"),
+            rows.alias("window_transaction_count"),
+            as_amount(total).alias("window_total_amount"),
+            F.when(flagged, "missed").otherwise("withdrawn").alias("correction"),
+        )
+    )

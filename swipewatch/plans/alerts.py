@@ -3,15 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from swipewatch.operators import alerts
+from swipewatch.operators.detection import detect_records
 from swipewatch.plans.common import output_folder
 from swipewatch.schema import ALERT_DOCUMENT, ALERT_MESSAGE, POSITION, WINDOW_FIGURES
 from swipewatch.settings import AMOUNT_THRESHOLD
-from swipewatch.sinks.outlets import replace_table
+from swipewatch.sinks.swap import replace_table
 from swipewatch.sources.tables import read_archive, read_table, read_topic
-from swipewatch.streaming.detection import detect_records
 
 
-def topic_alerts(spark: SparkSession, data_dir: str, threshold: float = AMOUNT_THRESHOLD) -> DataFrame:
+def topic_alerts(
+    spark: SparkSession, data_dir: str, threshold: float = AMOUNT_THRESHOLD
+) -> DataFrame:
     """Show the alert documents that the live job would raise on the topic, writing nothing."""
     detected = detect_records(read_topic(spark, data_dir), threshold, alerts_only=True)
     documents = alerts.alert_documents(detected, keep=POSITION)
@@ -24,7 +26,8 @@ def alert_documents_enriched(
     """Store the archive's alerts, each with its card's total and count of the last five minutes."""
     documents = alerts.enriched_documents(read_archive(spark, data_dir))
     stored = replace_table(documents, f"{output_folder(spark, output_dir)}/documents")
-    return stored.select("record_id", *ALERT_DOCUMENT.names, *WINDOW_FIGURES.names).drop("processed_at")
+    shown = ("record_id", *ALERT_DOCUMENT.names, *WINDOW_FIGURES.names)
+    return stored.select(*shown).drop("processed_at")
 
 
 def alert_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,3 +51,11 @@ def alert_sink_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find alerts that the store or the alert topic lost, repeated or holds with another amount."""
     store, feed = (read_table(spark, data_dir, name) for name in ("alert_store", "alert_feed"))
     return alerts.reconcile(store, feed)
+
+
+def stale_alerts(
+    spark: SparkSession, data_dir: str, threshold: float = AMOUNT_THRESHOLD
+) -> DataFrame:
+    """Find stored alerts to retract or amend, because the topic has corrected their payment."""
+    store = read_table(spark, data_dir, "alert_store")
+    return alerts.outdated(store, read_topic(spark, data_dir), threshold)

@@ -75,3 +75,19 @@ SELECT transaction_id, coalesce(stored.copies, 0) AS store_copies,
          ELSE 'matched' END AS status
 FROM stored FULL JOIN fed USING (transaction_id)
 """
+
+STALE_ALERTS = f"""
+SELECT transaction_id, stored_amount, current_amount, if(flagged, 'amend', 'retract') AS action
+FROM (
+    SELECT transaction_id, last(amount ORDER BY processed_at, document_id) AS stored_amount
+    FROM alert_store GROUP BY transaction_id
+)
+JOIN (
+    SELECT transaction_id, amount AS current_amount, coalesce(is_fraud_detected, false) AS flagged
+    FROM {DETECTED_MESSAGES}
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY transaction_id
+        ORDER BY received_at DESC, partition_id DESC, record_offset DESC)
+) USING (transaction_id)
+WHERE NOT flagged OR stored_amount IS DISTINCT FROM current_amount
+"""

@@ -6,28 +6,37 @@ from pyspark.sql import functions as F
 from swipewatch.operators import windows
 from swipewatch.operators.trailing import with_trailing_features
 from swipewatch.schema import WINDOW_FIGURES
+from swipewatch.settings import WindowRule
 from swipewatch.sources.tables import read_archive
 
 
-def sliding_card_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def sliding_card_windows(
+    spark: SparkSession, data_dir: str, window: WindowRule = WindowRule()
+) -> DataFrame:
     """Count, total, mean and maximum of each card's amounts in windows that slide by a minute."""
-    figures = windows.sliding_windows(read_archive(spark, data_dir))
+    figures = windows.sliding_windows(read_archive(spark, data_dir), window)
     return figures.drop("amount_exceeded", "velocity_exceeded")
 
 
-def window_amount_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def window_amount_alerts(
+    spark: SparkSession, data_dir: str, window: WindowRule = WindowRule()
+) -> DataFrame:
     """Find cards that spend more than the threshold within a window, even in small pieces."""
-    return windows.amount_alerts(windows.sliding_windows(read_archive(spark, data_dir)))
+    return windows.amount_alerts(windows.sliding_windows(read_archive(spark, data_dir), window))
 
 
-def window_velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def window_velocity_alerts(
+    spark: SparkSession, data_dir: str, window: WindowRule = WindowRule()
+) -> DataFrame:
     """Find cards that are used five times or more within a window."""
-    return windows.velocity_alerts(windows.sliding_windows(read_archive(spark, data_dir)))
+    return windows.velocity_alerts(windows.sliding_windows(read_archive(spark, data_dir), window))
 
 
-def transactions_in_flagged_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def transactions_in_flagged_windows(
+    spark: SparkSession, data_dir: str, window: WindowRule = WindowRule()
+) -> DataFrame:
     """List the transactions of each flagged window, as the evidence for its alert."""
-    return windows.match_flagged_windows(read_archive(spark, data_dir)).select(
+    return windows.match_flagged_windows(read_archive(spark, data_dir), window).select(
         "record_id",
         "window_start",
         "transaction_id",
@@ -40,15 +49,26 @@ def transactions_in_flagged_windows(spark: SparkSession, data_dir: str) -> DataF
 
 def trailing_card_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each transaction the count, total and mean of its card's last five minutes."""
-    payments = read_archive(spark, data_dir).select("record_id", "card_last_4", "timestamp", "amount")
-    return with_trailing_features(payments).drop("amount")
+    needed = ("record_id", "card_last_4", "timestamp", "amount")
+    return with_trailing_features(read_archive(spark, data_dir).select(*needed)).drop("amount")
 
 
-def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_episodes(
+    spark: SparkSession, data_dir: str, window: WindowRule = WindowRule()
+) -> DataFrame:
     """Merge a card's overlapping flagged windows, so that a burst is investigated once."""
-    return windows.episodes(read_archive(spark, data_dir))
+    return windows.episodes(read_archive(spark, data_dir), window)
 
 
-def card_suffix_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def card_suffix_collisions(
+    spark: SparkSession, data_dir: str, window: WindowRule = WindowRule()
+) -> DataFrame:
     """Find window alerts that mix customers whose cards merely end in the same four digits."""
-    return windows.suffix_collisions(read_archive(spark, data_dir))
+    return windows.suffix_collisions(read_archive(spark, data_dir), window)
+
+
+def late_window_corrections(
+    spark: SparkSession, data_dir: str, window: WindowRule = WindowRule()
+) -> DataFrame:
+    """Find the window alerts that the stream missed or raised wrongly because rows came late."""
+    return windows.late_corrections(read_archive(spark, data_dir), window)

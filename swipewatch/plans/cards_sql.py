@@ -2,6 +2,7 @@
 
 from swipewatch.plans.common_sql import (
     CENTS,
+    ON_TIME_DELIVERIES,
     TOTAL,
     card_windows,
     in_flagged_windows,
@@ -80,3 +81,14 @@ FROM (
 GROUP BY card_last_4, start_ms
 HAVING count(*) >= 2 AND (sum(payments) >= 5 OR sum(spent) > 5000)
 """
+
+LATE_WINDOW_CORRECTIONS = f"""
+SELECT card_last_4, window_start, coalesce(seen.window_transaction_count, 0) AS on_time_count,
+    seen.window_total_amount AS on_time_amount, whole.window_transaction_count,
+    whole.window_total_amount,
+    if(whole.amount_exceeded OR whole.velocity_exceeded, 'missed', 'withdrawn') AS correction
+FROM {_WINDOWS} AS whole
+LEFT JOIN {card_windows(ON_TIME_DELIVERIES)} AS seen USING (card_last_4, window_start)
+WHERE (whole.amount_exceeded OR whole.velocity_exceeded)
+    <> coalesce(seen.amount_exceeded OR seen.velocity_exceeded, false)
+"""

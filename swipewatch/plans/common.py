@@ -8,8 +8,6 @@ from pyspark.sql.types import StructType
 from swipewatch import storage
 from swipewatch.schema import DELIVERY, ENVELOPE, FLAG, INSTANT, TEXT, layout, subset
 from swipewatch.sources.replay import Replay
-from swipewatch.sources.tables import LAYOUTS, table_path
-from swipewatch.sources.topics import FolderTopic, StartPosition
 from swipewatch.streaming.service import StreamService
 
 _KNOWN_COLUMNS = layout(
@@ -31,16 +29,6 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return output_dir or storage.NewFolder(spark, "output").path
 
 
-def stream_table(
-    spark: SparkSession,
-    data_dir: str,
-    name: str = "topic_records",
-    start: StartPosition | None = None,
-) -> DataFrame:
-    """A table's files as a stream, in no particular order."""
-    return FolderTopic(table_path(data_dir, name), LAYOUTS[name]).stream(spark, start)
-
-
 def catch_up_service(spark: SparkSession, folder: str) -> StreamService:
     """A service that finishes when the input is used up, with its checkpoints in `folder`."""
     return StreamService(spark, f"{folder}/checkpoints", until_caught_up=True)

@@ -17,6 +17,7 @@ DAY_FOLDER = ", ".join(
 
 DELAY_MS = '(epoch_us(received_at) // 1000 - "timestamp")'
 IS_ON_TIME = f"{DELAY_MS} BETWEEN 0 AND 599999"
+ON_TIME_DELIVERIES = f"(SELECT * FROM card_transactions WHERE {IS_ON_TIME})"
 IS_ALERT = "coalesce(is_fraud OR amount > 5000, false)"
 
 _NUMBERS = "'BIGINT', 'UBIGINT', 'DOUBLE'"
@@ -118,10 +119,11 @@ def card_windows(rows: str) -> str:
         make_timestamp(start_ms * 1000) AS window_start,
         make_timestamp((start_ms + 300000) * 1000) AS window_end,
         count(*) AS window_transaction_count,
+        sum({CENTS}) AS exact_total,
         {TOTAL} AS window_total_amount,
         {TOTAL} / nullif(count(amount), 0) AS window_avg_amount,
         max(amount) AS window_max_amount,
-        coalesce(sum({CENTS}) > 5000, false) AS amount_exceeded,
+        coalesce(exact_total > 5000, false) AS amount_exceeded,
         count(*) >= 5 AS velocity_exceeded
     FROM {in_windows(rows)} GROUP BY card_last_4, start_ms)"""
 

@@ -6,24 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipewatch import storage
-from swipewatch.functions.clock import event_date, floor_div
+from swipewatch.functions.clock import floor_div
 from swipewatch.functions.money import total_amount
-from swipewatch.operators.alerts import alert_documents
 from swipewatch.operators.dedup import latest_versions, unidentified
 from swipewatch.operators.detection import DETECTION_COLUMNS, detect, with_times
-from swipewatch.operators.json_decoding import decode_json
 from swipewatch.plans.common import columns, output_folder
-from swipewatch.schema import ARCHIVE_ORDER, MESSAGE_V2, POSITION, TEXT, TOPIC_ORDER, layout
+from swipewatch.schema import ARCHIVE_ORDER, MESSAGE_V2, POSITION, TEXT, layout
 from swipewatch.settings import AMOUNT_THRESHOLD, DAY_MS
+from swipewatch.sinks.corrections import merge_records, reprocess_records
 from swipewatch.sinks.lake import DAY_COLUMNS, TARGET_FILE_BYTES, Lake, join_days
-from swipewatch.sinks.outlets import replace_table
+from swipewatch.sinks.swap import replace_table
 from swipewatch.sources.tables import read_archive, read_topic
-from swipewatch.streaming.detection import detect_records
 
 
 def _new_lake(spark: SparkSession, output_dir: str | None) -> Lake:
     lake = Lake(spark, f"{output_folder(spark, output_dir)}/lake")
-    if storage.exists(spark, lake.path):
+    if lake.exists():
         raise FileExistsError(f"loading the archive into {lake.path} again would double its rows")
     return lake
 
@@ -86,20 +84,13 @@ def lake_compaction(
     return join_days(join_days(contents, before), file_counts("files_after"))
 
 
-def merge_records(lake: Lake, records: DataFrame, without_id_path: str) -> None:
-    """Upsert the last JSON record of each transaction; records without an id are set aside."""
-    with storage.Scratch() as scratch:
-        decoded = scratch.store(decode_json(records))
-        replace_table(unidentified(decoded), without_id_path)
-        changes = latest_versions(decoded, TOPIC_ORDER).select(*MESSAGE_V2.names)
-        lake.upsert(changes, ["transaction_id"], action="merge_action")
-
-
-def lake_merge_topic(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def lake_merge_topic(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Merge the topic into a lake of each transaction's current state, begun from the archive."""
     folder = output_folder(spark, output_dir)
     lake, archive = Lake(spark, f"{folder}/lake"), read_archive(spark, data_dir)
-    if not storage.exists(spark, lake.path):
+    if not lake.exists():
         replace_table(unidentified(archive), f"{folder}/archived_without_id")
         lake.append(latest_versions(archive, ARCHIVE_ORDER).select(*MESSAGE_V2.names))
     merge_records(lake, read_topic(spark, data_dir), f"{folder}/records_without_id")
@@ -114,18 +105,6 @@ def lake_merge_topic(spark: SparkSession, data_dir: str, output_dir: str | None
     )
 
 
-def reprocess_records(
-    lake: Lake, records: DataFrame, alerts_path: str, threshold: float = AMOUNT_THRESHOLD
-) -> DataFrame:
-    """Judge JSON records anew, replace their rows in the lake, and return the rebuilt alerts.
-
-    Lake rows of records that the topic no longer holds stay as they are, and so do their alerts.
-    """
-    detected = detect_records(records, threshold)
-    lake.upsert(detected, TOPIC_ORDER)
-    return replace_table(alert_documents(lake.read(detected.schema), keep=POSITION), alerts_path)
-
-
 def reprocess_topic(
     spark: SparkSession,
     data_dir: str,
@@ -139,11 +118,11 @@ def reprocess_topic(
     reprocess_records(lake, records, f"{folder}/alerts", old_threshold)
     alerts = reprocess_records(lake, records, f"{folder}/alerts", new_threshold)
 
-    stored = lake.read(columns(*POSITION, "transaction_id", "timestamp", "amount", *DETECTION_COLUMNS))
+    stored = lake.read(columns(*POSITION, "transaction_id", "amount", *DETECTION_COLUMNS))
     return stored.join(alerts.groupBy(*POSITION).count(), list(POSITION), "left").select(
         *POSITION,
         "transaction_id",
-        event_date().alias("event_date"),
+        F.make_date(*DAY_COLUMNS).alias("event_date"),
         "amount",
         *DETECTION_COLUMNS,
         F.zeroifnull("count").alias("alert_copies"),

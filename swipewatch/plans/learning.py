@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from swipewatch import storage
 from swipewatch.models.anomaly import AnomalyModel, flag_most_unusual
 from swipewatch.models.risk import RiskModel, quality
-from swipewatch.plans.common import catch_up_service, columns, output_folder, stream_table
+from swipewatch.plans.common import catch_up_service, columns, output_folder
 from swipewatch.schema import DOUBLE, POSITION, layout
-from swipewatch.sinks.outlets import FolderSink, replace_table
-from swipewatch.sources.tables import read_archive
+from swipewatch.sinks.outlets import FolderSink
+from swipewatch.sinks.swap import replace_table
+from swipewatch.sources.tables import read_archive, stored_topic
 from swipewatch.streaming.scoring import start_scoring
 
 
@@ -29,8 +30,8 @@ def risk_model(
     is_history = F.col("received_at") < cut
     model = RiskModel.fit(archive.where(is_history))
     model.save(f"{folder}/model")
-    held_out = model.score(archive.where(~is_history)).select("record_id", "is_fraud", "model_score")
-    scores = replace_table(held_out, f"{folder}/scores")
+    later = model.score(archive.where(~is_history)).select("record_id", "is_fraud", "model_score")
+    scores = replace_table(later, f"{folder}/scores")
     replace_table(quality(scores), f"{folder}/quality")
     return scores
 
@@ -43,7 +44,7 @@ def stream_risk_scoring(
     model_path, scores = f"{folder}/model", FolderSink(f"{folder}/scores")
     if not storage.exists(spark, model_path):
         RiskModel.fit(read_archive(spark, data_dir)).save(model_path)
-    records = stream_table(spark, data_dir)
+    records = stored_topic(data_dir).stream(spark)
     catch_up_service(spark, folder).run(start_scoring, records, model_path, output=scores)
     shown = layout(columns(*POSITION, "transaction_id", "is_fraud"), model_score=DOUBLE)
     return scores.read(spark, shown)

@@ -11,19 +11,13 @@ from swipewatch.operators.alerts import decode_alert_messages
 from swipewatch.operators.detection import DEBUG_COLUMNS, DETECTION_COLUMNS
 from swipewatch.operators.evolution import with_defaults
 from swipewatch.operators.json_decoding import decode_json
-from swipewatch.plans.common import (
-    catch_up_service,
-    columns,
-    output_folder,
-    replay_service,
-    stream_table,
-)
+from swipewatch.plans.common import catch_up_service, columns, output_folder, replay_service
 from swipewatch.schema import ALERT_DOCUMENT, ALERT_MESSAGE, POSITION, TEXT, VERDICT_FIELDS, layout
 from swipewatch.settings import AMOUNT_THRESHOLD
 from swipewatch.sinks.lake import DAY_COLUMNS, Lake
 from swipewatch.sinks.outlets import FolderSink
 from swipewatch.sources.replay import Replay
-from swipewatch.sources.tables import read_table, read_topic
+from swipewatch.sources.tables import read_table, read_topic, stored_topic
 from swipewatch.sources.topics import LATEST, StartPosition
 from swipewatch.streaming.detection import start_avro_detection, start_detection
 from swipewatch.streaming.metrics import PROGRESS, summarize
@@ -46,7 +40,7 @@ class _Deployment:
         self.durable = {"lake": self.lake, "documents": self.documents, "messages": self.messages}
 
     def detect(self, data_dir: str, **settings: object) -> list[StreamStatus]:
-        records = stream_table(self.service.spark, data_dir)
+        records = stored_topic(data_dir).stream(self.service.spark)
         return self.service.run(start_detection, records, **settings)
 
     def published(self) -> DataFrame:
@@ -71,8 +65,8 @@ def stream_detect_and_route(
         "documents": live.documents.read(spark, ALERT_DOCUMENT).withColumnsRenamed(as_verdict),
         "messages": decode_alert_messages(live.published()).withColumnsRenamed(as_verdict),
     }
-    labelled = [rows.select(F.lit(sink).alias("sink"), *_VERDICT_VIEW) for sink, rows in held.items()]
-    return reduce(DataFrame.union, labelled)
+    views = [rows.select(F.lit(sink).alias("sink"), *_VERDICT_VIEW) for sink, rows in held.items()]
+    return reduce(DataFrame.union, views)
 
 
 def stream_lake_ingest(
@@ -126,7 +120,7 @@ def stream_avro_detection(
     live = _Deployment(spark, output_dir)
     live.service.run(
         start_avro_detection,
-        stream_table(spark, data_dir, "avro_records"),
+        stored_topic(data_dir, "avro_records").stream(spark),
         lambda: read_table(spark, data_dir, "schema_registry"),
         lake=live.lake,
         documents=live.documents,
@@ -170,7 +164,7 @@ def stream_start_at_latest(
     """Deploy the live job on a topic with a backlog, which it skips."""
     live = _Deployment(spark, output_dir)
     start = StartPosition(live.service.checkpoint_dir, position, first_start)
-    live.service.run(start_detection, stream_table(spark, data_dir, start=start), lake=live.lake)
+    live.service.run(start_detection, stored_topic(data_dir).stream(spark, start), lake=live.lake)
     stored = live.lake.read(columns(*POSITION, "transaction_id", "is_fraud_detected"))
     return stored.drop(*DAY_COLUMNS)
 

@@ -7,11 +7,12 @@ from swipewatch.operators import conformance
 from swipewatch.operators.avro_decoding import decode_avro
 from swipewatch.operators.evolution import defaults_needed, with_defaults
 from swipewatch.operators.json_decoding import decode_json, flatten, with_message
-from swipewatch.operators.publishing import to_topic_records
+from swipewatch.operators.publishing import to_topic_records, with_key_position
+from swipewatch.operators.registry import schema_usage
 from swipewatch.plans.common import output_folder
 from swipewatch.schema import DEFAULTS, MESSAGE_V2, POSITION, subset
 from swipewatch.sinks.quarantine import Quarantine
-from swipewatch.sources.tables import read_archive, read_table, read_topic
+from swipewatch.sources.tables import read_archive, read_table, read_topic, stored_topic
 from swipewatch.sources.topics import FolderTopic
 
 
@@ -22,11 +23,17 @@ def parse_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_avro_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode Avro records of any registered version into the V2 layout, with a status each."""
-    records = read_table(spark, data_dir, "avro_records").drop("received_at")
+    records = stored_topic(data_dir, "avro_records").read(spark).drop("received_at")
     decoded = decode_avro(records, read_table(spark, data_dir, "schema_registry"))
     return flatten(decoded.drop("record_value"))
 
 
+def avro_schema_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which schema versions senders still use, and which upgrades and rollbacks are safe."""
+    records = stored_topic(data_dir, "avro_records").read(spark).drop(*POSITION)
+    return schema_usage(records, read_table(spark, data_dir, "schema_registry"))
+
+
 def quarantine_messages(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -85,7 +92,7 @@ def publish_transactions(
     records = to_topic_records(read_archive(spark, data_dir), partitions)
     topic = FolderTopic(f"{output_folder(spark, output_dir)}/topic", records.schema)
     topic.publish(records)
-    return topic.read(spark).select(
+    return with_key_position(topic.read(spark)).select(
         "record_id",
         F.col("record_key").cast("string").alias("message_key"),
         "schema_version",

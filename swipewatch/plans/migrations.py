@@ -5,11 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from swipewatch.operators.evolution import as_v1, migrate
 from swipewatch.operators.json_decoding import flatten
 from swipewatch.plans.common import output_folder
-from swipewatch.sinks.outlets import replace_table
+from swipewatch.sinks.swap import replace_table
 from swipewatch.sources.tables import read_archive, read_table
 
 
-def migrate_v1_to_v2(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def migrate_v1_to_v2(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Bring the old V1 files and the archive into one V2 table. A rerun replaces it."""
     legacy = read_table(spark, data_dir, "legacy_transactions")
     migrated = migrate(legacy, read_archive(spark, data_dir))

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from swipewatch.operators import monitoring, sketches
-from swipewatch.sources.tables import read_archive, read_table, read_topic
+from swipewatch.operators import backtests, monitoring, sketches
+from swipewatch.sources.tables import read_archive, read_table
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -11,14 +11,19 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.lateness_by_day(read_archive(spark, data_dir))
 
 
+def lateness_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare lateness allowances from a minute to a day by the deliveries and alerts they lose."""
+    return backtests.compare_allowances(read_archive(spark, data_dir))
+
+
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ranges of lost records that the live job skips without a word."""
-    return monitoring.offset_gaps(read_topic(spark, data_dir))
+    return monitoring.offset_gaps(read_table(spark, data_dir, "topic_records"))
 
 
 def topic_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure load and key skew per topic partition and hour."""
-    return monitoring.hourly_load(read_topic(spark, data_dir))
+    return monitoring.hourly_load(read_table(spark, data_dir, "topic_records"))
 
 
 def alert_latency(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,17 @@ SELECT {RECEIVED_DATE} AS received_date, count(*) AS deliveries,
 FROM (SELECT *, {DELAY_MS} AS delay FROM card_transactions) GROUP BY received_date
 """
 
+LATENESS_BACKTEST = " UNION ALL ".join(
+    f"""
+SELECT {minutes} AS allowed_minutes, {count_if(f"delay < {minutes} * 60000")} AS on_time,
+    count(*) - on_time AS late,
+    {count_if(f"delay >= {minutes} * 60000 AND {IS_ALERT}")} AS late_alerts,
+    late / nullif(count(*), 0) AS late_share
+FROM (SELECT *, {DELAY_MS} AS delay FROM card_transactions) WHERE delay >= 0
+"""
+    for minutes in (1, 5, 10, 30, 60, 1440)
+)
+
 TOPIC_OFFSET_GAPS = f"""
 SELECT partition_id, lag(record_offset) OVER in_order + 1 AS first_missing,
     record_offset - 1 AS last_missing, record_offset - first_missing AS missing_records,

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from swipewatch.operators import statistics
 from swipewatch.operators.dedup import first_deliveries
 from swipewatch.plans.common import output_folder
-from swipewatch.sinks.outlets import replace_table
+from swipewatch.sinks.swap import replace_table
 from swipewatch.sources.tables import read_archive, read_topic
 
 

@@ -32,6 +32,13 @@ def sampled_rule_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.sample_flags(read_archive(spark, data_dir))
 
 
+def four_rule_labels(
+    spark: SparkSession, data_dir: str, threshold: float = AMOUNT_THRESHOLD
+) -> DataFrame:
+    """Give every transaction, V1 ones too, a verdict by all four rules, none of them random."""
+    return rules.label_by_evidence(read_archive(spark, data_dir), threshold)
+
+
 def sender_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the senders' verdicts, which the live job trusts, against the recomputed rules."""
     return rules.audit_labels(read_archive(spark, data_dir))

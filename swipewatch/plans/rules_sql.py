@@ -9,6 +9,7 @@ from swipewatch.plans.common_sql import (
     in_flagged_windows,
     in_windows,
 )
+from swipewatch.plans.customers_sql import AMOUNT_ANOMALIES, SUSPICIOUS_LOCATION_JUMPS
 
 _WITH_DEFAULTS = """(
     SELECT * REPLACE (
@@ -41,6 +42,19 @@ FROM {_RULED}
 """
 SAMPLING_ELIGIBILITY = f"SELECT record_id, rule_reason = 'none' AS eligible FROM {_RULED}"
 
+FOUR_RULE_LABELS = f"""
+SELECT record_id, sender_fraud, reason <> 'none' AS is_fraud, reason AS fraud_reason
+FROM (
+    SELECT record_id, is_fraud AS sender_fraud,
+        CASE WHEN rule_reason <> 'none' THEN rule_reason
+             WHEN record_id IN (SELECT record_id FROM ({SUSPICIOUS_LOCATION_JUMPS}))
+                THEN 'suspicious_location'
+             WHEN record_id IN (SELECT record_id FROM ({AMOUNT_ANOMALIES})) THEN 'anomaly_detected'
+             ELSE 'none' END AS reason
+    FROM {_RULED}
+)
+"""
+
 SENDER_LABEL_AUDIT = f"""
 SELECT is_fraud AS sender_fraud, fraud_reason AS sender_reason, rule_reason, count(*) AS row_count,
     count(DISTINCT customer_id) AS customers, is_fraud = (rule_reason <> 'none') AS verdicts_agree

@@ -7,15 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from swipewatch.operators.behaviour import profiles
-from swipewatch.plans.common import (
-    catch_up_service,
-    columns,
-    output_folder,
-    play_in_arrival_order,
-    stream_table,
-)
+from swipewatch.plans.common import catch_up_service, columns, output_folder, play_in_arrival_order
 from swipewatch.schema import (
     ALERT_DOCUMENT,
+    ARCHIVE_ORDER,
     DOUBLE,
     FLAG,
     INSTANT,
@@ -26,86 +21,126 @@ from swipewatch.schema import (
     WINDOW_FIGURES,
     layout,
 )
-from swipewatch.settings import DAY_MS
+from swipewatch.settings import AMOUNT_THRESHOLD, DAY_MS, VelocityRule, WindowRule
 from swipewatch.sinks.lake import Lake
 from swipewatch.sinks.outlets import FolderSink
-from swipewatch.sources.tables import read_archive, read_table, read_topic
+from swipewatch.sources.tables import read_archive, read_table, read_topic, stored_topic
 from swipewatch.streaming import arrival_counts, tables, windowed
 from swipewatch.streaming.dedup import start_dedup
+from swipewatch.streaming.event_time import Lateness
 
 _CARD_FIGURES = layout(
     window_transaction_count=LONG, window_total_amount=DOUBLE, window_avg_amount=DOUBLE
 )
 
 
-def _over_on_time_archive(
-    spark: SparkSession,
-    data_dir: str,
+def _deliveries(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
+    """Only what a job needs is replayed; `record_id` leads back to the rest of a delivery."""
+    return read_archive(spark, data_dir).select(*ARCHIVE_ORDER, *fields)
+
+
+def _play_setting_aside(
+    deliveries: DataFrame,
     output_dir: str | None,
     job: Callable[..., None],
     result: StructType,
+    **settings: object,
 ) -> DataFrame:
-    """Play the archive through a job that sets aside the rows that are not on time."""
-    folder = output_folder(spark, output_dir)
+    """Play deliveries through a job that sets aside those that are not on time."""
+    folder = output_folder(deliveries.sparkSession, output_dir)
     output, set_aside = FolderSink(f"{folder}/results"), FolderSink(f"{folder}/not_on_time")
-    archive = read_archive(spark, data_dir)
-    play_in_arrival_order(archive, folder, job, output=output, set_aside=set_aside)
-    return output.read(spark, result)
+    play_in_arrival_order(deliveries, folder, job, output=output, set_aside=set_aside, **settings)
+    return output.read(deliveries.sparkSession, result)
 
 
 def stream_sliding_windows(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    window: WindowRule = WindowRule(),
+    lateness: Lateness = Lateness(),
 ) -> DataFrame:
     """Keep sliding card windows on the stream, and emit each with its verdicts when it closes."""
+    payments = _deliveries(spark, data_dir, "card_last_4", "timestamp", "amount")
     result = layout(
         layout(card_last_4=TEXT, window_start=INSTANT),
         _CARD_FIGURES,
         amount_exceeded=FLAG,
         velocity_exceeded=FLAG,
     )
-    return _over_on_time_archive(spark, data_dir, output_dir, windowed.start_sliding_windows, result)
+    return _play_setting_aside(
+        payments, output_dir, windowed.start_sliding_windows, result, rule=window, lateness=lateness
+    )
 
 
 def stream_window_join(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    window: WindowRule = WindowRule(),
+    lateness: Lateness = Lateness(),
 ) -> DataFrame:
     """Match the stream with its own flagged windows, passing on unmatched transactions too."""
+    payments = _deliveries(spark, data_dir, "card_last_4", "timestamp", "amount")
     result = layout(
         layout(record_id=LONG, window_start=INSTANT),
         columns("card_last_4", "amount"),
         WINDOW_FIGURES,
     )
-    return _over_on_time_archive(spark, data_dir, output_dir, windowed.start_window_join, result)
+    return _play_setting_aside(
+        payments, output_dir, windowed.start_window_join, result, rule=window, lateness=lateness
+    )
 
 
-def stream_velocity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_velocity(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    velocity: VelocityRule = VelocityRule(),
+    lateness: Lateness = Lateness(),
+) -> DataFrame:
     """Raise velocity alerts in event time on a stream whose rows arrive out of order."""
-    result = layout(
-        columns("record_id", "transaction_id", "customer_id", "timestamp"),
-        previous_count=LONG,
-        fraud_reason=TEXT,
+    fields = ("transaction_id", "customer_id", "timestamp")
+    payments = _deliveries(spark, data_dir, *fields)
+    result = layout(columns("record_id", *fields), previous_count=LONG, fraud_reason=TEXT)
+    return _play_setting_aside(
+        payments, output_dir, windowed.start_velocity, result, rule=velocity, lateness=lateness
     )
-    return _over_on_time_archive(spark, data_dir, output_dir, windowed.start_velocity, result)
 
 
 def stream_trailing_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    lateness: Lateness = Lateness(),
 ) -> DataFrame:
     """Give each streamed transaction the figures of its card's last five minutes of event time."""
-    job, result = windowed.start_trailing_features, columns("record_id", "card_last_4")
-    return _over_on_time_archive(spark, data_dir, output_dir, job, layout(result, _CARD_FIGURES))
+    payments = _deliveries(spark, data_dir, "card_last_4", "timestamp", "amount")
+    result = layout(columns("record_id", "card_last_4"), _CARD_FIGURES)
+    return _play_setting_aside(
+        payments, output_dir, windowed.start_trailing_features, result, lateness=lateness
+    )
 
 
-def stream_dedup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_dedup(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    lateness: Lateness = Lateness(),
+) -> DataFrame:
     """Suppress resent transactions on the stream, so that a retry raises no second alert."""
-    result = layout(
-        columns("record_id", "transaction_id", "timestamp", "customer_id", "amount"), alerted=FLAG
-    )
-    return _over_on_time_archive(spark, data_dir, output_dir, start_dedup, result)
+    fields = ("transaction_id", "timestamp", "customer_id", "amount")
+    payments = _deliveries(spark, data_dir, *fields, "is_fraud")
+    result = layout(columns("record_id", *fields), alerted=FLAG)
+    return _play_setting_aside(payments, output_dir, start_dedup, result, lateness=lateness)
 
 
 def stream_windowed_detection(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    window: WindowRule = WindowRule(),
+    lateness: Lateness = Lateness(),
 ) -> DataFrame:
     """Detect fraud on the topic by sender verdict and card windows, and fill the lake."""
     folder = output_folder(spark, output_dir)
@@ -116,18 +151,26 @@ def stream_windowed_detection(
         windowed.start_windowed_detection,
         lake=Lake(spark, f"{folder}/lake"),
         documents=documents,
+        rule=window,
+        lateness=lateness,
     )
     stored = documents.read(spark, layout(columns(*POSITION), ALERT_DOCUMENT, WINDOW_FIGURES))
     return stored.drop("processed_at")
 
 
 def stream_rule_labelling(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    threshold: float = AMOUNT_THRESHOLD,
 ) -> DataFrame:
     """Label each transaction as it arrives, by its amount and its customer's recent arrivals."""
     folder = output_folder(spark, output_dir)
-    labels, archive = FolderSink(f"{folder}/labels"), read_archive(spark, data_dir)
-    play_in_arrival_order(archive, folder, arrival_counts.start_rule_labelling, output=labels)
+    labels = FolderSink(f"{folder}/labels")
+    payments = _deliveries(spark, data_dir, "transaction_id", "customer_id", "amount")
+    play_in_arrival_order(
+        payments, folder, arrival_counts.start_rule_labelling, output=labels, threshold=threshold
+    )
     counted = layout(columns("record_id", "customer_id"), count_60s=LONG, count_24h=LONG)
     return labels.read(spark, layout(counted, columns(*VERDICT_FIELDS)))
 
@@ -154,7 +197,7 @@ def stream_customer_profiles(
     """Start a customer profile table from the archive and keep it current from the topic."""
     folder = output_folder(spark, output_dir)
     table = tables.profile_table(f"{folder}/profiles")
-    records, archive = stream_table(spark, data_dir), read_archive(spark, data_dir)
+    records, archive = stored_topic(data_dir).stream(spark), read_archive(spark, data_dir)
     catch_up_service(spark, folder).run(tables.start_profiles, records, archive, table=table)
     return profiles(table.read(spark))
 
@@ -164,7 +207,8 @@ def stream_fraud_stats(
 ) -> DataFrame:
     """Keep live counts of messages, frauds and alerts per day of arrival."""
     folder = output_folder(spark, output_dir)
-    table, records = tables.counter_table(f"{folder}/counters"), stream_table(spark, data_dir)
+    table = tables.counter_table(f"{folder}/counters")
+    records = stored_topic(data_dir).stream(spark)
     catch_up_service(spark, folder).run(tables.start_counters, records, table=table)
     return table.read(spark)
 
@@ -177,7 +221,7 @@ def alert_store_upsert(
     store = tables.alert_table(f"{folder}/alerts")
     catch_up_service(spark, folder).run(
         tables.start_alert_upsert,
-        stream_table(spark, data_dir),
+        stored_topic(data_dir).stream(spark),
         read_table(spark, data_dir, "alert_store"),
         store=store,
         without_id=FolderSink(f"{folder}/alerts_without_id"),

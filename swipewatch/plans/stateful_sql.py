@@ -5,6 +5,7 @@ from swipewatch.plans.common_sql import (
     IS_ALERT,
     IS_ON_TIME,
     MESSAGES,
+    ON_TIME_DELIVERIES,
     RECEIVED_DATE,
     TOTAL,
     TRANSACTION_TIME,
@@ -15,36 +16,36 @@ from swipewatch.plans.common_sql import (
     with_trailing_figures,
 )
 
-_ON_TIME = f"(SELECT * FROM card_transactions WHERE {IS_ON_TIME})"
 _ARRIVAL = "epoch_us(received_at)"
 _MINUTE, _DAY = 60_000_000, 86_400_000_000
 
 STREAM_SLIDING_WINDOWS = f"""
 SELECT card_last_4, window_start, window_transaction_count, window_total_amount,
     window_avg_amount, amount_exceeded, velocity_exceeded
-FROM {card_windows(_ON_TIME)}
+FROM {card_windows(ON_TIME_DELIVERIES)}
 """
 
 STREAM_WINDOW_JOIN = f"""
 SELECT record_id, window_start, own.card_last_4, own.amount, window_total_amount,
     window_transaction_count
-FROM {_ON_TIME} AS own LEFT JOIN {in_flagged_windows(_ON_TIME)} USING (record_id)
+FROM {ON_TIME_DELIVERIES} AS own
+LEFT JOIN {in_flagged_windows(ON_TIME_DELIVERIES)} USING (record_id)
 """
 
 STREAM_VELOCITY = f"""
 SELECT record_id, transaction_id, customer_id, "timestamp",
     {earlier_within(60_000)} AS previous_count, 'velocity_check_failed' AS fraud_reason
-FROM {_ON_TIME} QUALIFY previous_count >= 5
+FROM {ON_TIME_DELIVERIES} QUALIFY previous_count >= 5
 """
 
 STREAM_TRAILING_FEATURES = f"""
 SELECT record_id, card_last_4, window_transaction_count, window_total_amount, window_avg_amount
-FROM {with_trailing_figures(_ON_TIME)} WHERE card_last_4 IS NOT NULL
+FROM {with_trailing_figures(ON_TIME_DELIVERIES)} WHERE card_last_4 IS NOT NULL
 """
 
 STREAM_DEDUP = f"""
 SELECT record_id, transaction_id, "timestamp", customer_id, amount, {IS_ALERT} AS alerted
-FROM {_ON_TIME}
+FROM {ON_TIME_DELIVERIES}
 QUALIFY transaction_id IS NULL OR 1 = row_number()
     OVER (PARTITION BY transaction_id, "timestamp" ORDER BY received_at, record_id)
 """
@@ -57,7 +58,7 @@ worst AS (
     FROM {in_flagged_windows(f"(SELECT * FROM messages WHERE {IS_ON_TIME})")}
     QUALIFY 1 = row_number() OVER (
         PARTITION BY partition_id, record_offset
-        ORDER BY window_total_amount DESC NULLS LAST, start_ms)
+        ORDER BY exact_total DESC NULLS LAST, start_ms)
 )
 SELECT partition_id, record_offset, transaction_id, {TRANSACTION_TIME} AS transaction_time,
     customer_id, card_last_4, amount, merchant_id, merchant_category, country, city,

@@ -119,6 +119,20 @@ AVRO_RECORD = layout(ENVELOPE, record_key=BYTES, schema_id=LONG, record_value=BY
 DELIVERY = layout(layout(record_id=LONG, received_at=INSTANT), MESSAGE_V2)
 REGISTERED_SCHEMA = layout(schema_id=LONG, subject=TEXT, schema_version=INT, definition=TEXT)
 
+# The message fields from which alerts are made.
+ALERT_INPUT_FIELDS = (
+    "transaction_id",
+    "timestamp",
+    "amount",
+    "merchant_id",
+    "merchant_category",
+    "customer_id",
+    "card_last_4",
+    "location",
+    "risk_score",
+    "is_fraud",
+    "fraud_reason",
+)
 ALERT_DOCUMENT = layout(
     transaction_id=TEXT,
     transaction_time=INSTANT,

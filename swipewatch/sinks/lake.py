@@ -1,12 +1,13 @@
 """The Parquet lake, with one year/month/day folder per UTC day of event time.
 
 It is a plain folder tree without a log, so batch jobs can compact and correct what the stream has
-written, and any Parquet reader can query it. Only one job may write to a given day at a time.
+written, and any Parquet reader can query it. Only one job may write to a lake at a time.
 """
 
 import json
+import random
 from collections.abc import Iterable, Mapping, Sequence
-from datetime import date
+from datetime import date, timedelta
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -18,6 +19,7 @@ from swipewatch import storage
 from swipewatch.functions.clock import event_date, instant
 from swipewatch.schema import BYTES, ENVELOPE, INSTANT, INT, LONG, TEXT, layout, subset
 from swipewatch.sinks.base import Batch
+from swipewatch.sinks.swap import finish_swaps, replace_folders
 
 DAY_LAYOUT = layout(year=INT, month=INT, day=INT)
 DAY_COLUMNS = tuple(DAY_LAYOUT.names)
@@ -26,8 +28,8 @@ TARGET_FILE_BYTES = 128 * 1024 * 1024
 _FILE_LAYOUT = layout(path=TEXT, modificationTime=INSTANT, length=LONG, content=BYTES)
 # How Spark names the folder of a null partition value.
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
-# Readers skip names that begin with an underscore.
-_REWRITES, _READY, _DONE = "_rewrites", "_ready", "_done"
+# Names the folder in which Hadoop gathers the output of finished tasks.
+_ATTEMPT_OPTION = "mapreduce.job.application.attempt.id"
 
 
 class Day(NamedTuple):
@@ -51,14 +53,15 @@ def _day_code() -> Column:
     return F.concat_ws("/", *DAY_COLUMNS)
 
 
-def _is_in(days: Iterable[Day]) -> Column:
-    return _day_code().isin([day.code for day in days])
-
-
 def _days_of(rows: DataFrame) -> set[Day]:
     return {Day(*row) for row in rows.select(*DAY_COLUMNS).distinct().collect()}
 
 
+def _gathered_by_day(rows: DataFrame) -> DataFrame:
+    """Few files per day, while adaptive execution spreads a busy day over many tasks."""
+    return rows.hint("rebalance", *DAY_COLUMNS)
+
+
 def with_day(rows: DataFrame) -> DataFrame:
     """Add the columns that name a row's folder."""
     day = event_date()
@@ -72,38 +75,46 @@ def join_days(left: DataFrame, right: DataFrame) -> DataFrame:
 
 
 class Lake:
-    """Appends to, reads, compacts and corrects the lake at `path`."""
+    """Appends to, reads, compacts and corrects the lake at `path`.
+
+    Every writer first finishes the folder swap of an interrupted compaction or upsert.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
         self._spark = spark
 
+    def exists(self) -> bool:
+        """Whether the lake has any day folder yet."""
+        return storage.any_match(self._spark, f"{self.path}/{DAY_COLUMNS[0]}=*")
+
     def append(self, rows: DataFrame) -> None:
-        """Add rows that have a `timestamp`. A busy day is spread over several tasks and files."""
-        self.finish_rewrites()
-        by_day = with_day(rows).hint("rebalance", *DAY_COLUMNS)
-        by_day.write.partitionBy(*DAY_COLUMNS).mode("append").parquet(self.path)
+        """Add rows that have a `timestamp`."""
+        finish_swaps(self._spark, self.path)
+        writer = _gathered_by_day(with_day(rows)).write.partitionBy(*DAY_COLUMNS).mode("append")
+        # Under the default number, this write would also publish what a crashed one left behind.
+        writer.option(_ATTEMPT_OPTION, random.SystemRandom().randrange(1, 2**31)).parquet(self.path)
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
         """Append a micro-batch of topic records, so that each is stored exactly once."""
-        if batch.maybe_repeated and storage.exists(self._spark, self.path):
-            self.finish_rewrites()
+        if batch.maybe_repeated and self.exists():
+            finish_swaps(self._spark, self.path)
             rows = self._not_yet_stored(rows)
         self.append(rows)
 
     def read(self, schema: StructType | None = None) -> DataFrame:
         """The whole lake: the day and the columns of `schema`, or else all that any file has."""
-        if schema is None:
-            return self._read_folders([self.path])
-        return self._load("parquet", layout(schema, DAY_LAYOUT))
+        return self._read_folders(self._root(), schema)
 
     def read_days(self, first: date, last: date, schema: StructType | None = None) -> DataFrame:
-        """The rows from `first` to `last`, both included. Other folders are not opened."""
-        return self.read(schema).where(F.make_date(*DAY_COLUMNS).between(first, last))
+        """The rows from `first` to `last`, both included. Other folders are not even listed."""
+        asked = (first + timedelta(days) for days in range((last - first).days + 1))
+        folders = self._folders_with_files(Day(day.year, day.month, day.day) for day in asked)
+        return self._read_folders(folders, schema)
 
     def files(self) -> DataFrame:
         """The day and `length` in bytes of every data file, without opening any."""
-        return self._load("binaryFile", layout(_FILE_LAYOUT, DAY_LAYOUT)).drop("content")
+        return self._read_folders(self._root(), _FILE_LAYOUT, "binaryFile").drop("content")
 
     def inventory(self) -> DataFrame:
         """Rows, time span, files and bytes of each folder that holds rows."""
@@ -130,7 +141,7 @@ class Lake:
 
         `before` spares the recent days, and the folder without a date.
         """
-        self.finish_rewrites()
+        finish_swaps(self._spark, self.path)
         files = self.files()
         if before is not None:
             files = files.where(F.make_date(*DAY_COLUMNS) < before)
@@ -145,7 +156,7 @@ class Lake:
         )
         wanted = {Day(*row[:3]): row["wanted"] for row in fragmented.collect()}
         if wanted:
-            self._rewrite(self._dealt_into_files(wanted), wanted, sum(wanted.values()))
+            self._replace_days(wanted, self._dealt_into_files(wanted))
         return list(wanted)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], action: str | None = None) -> None:
@@ -155,8 +166,8 @@ class Lake:
         new day; folders that neither gain nor lose a row stay untouched. If `action` names a
         column, it records whether each change was `updated` or `inserted`.
         """
-        self.finish_rewrites()
-        if not storage.exists(self._spark, self.path):
+        finish_swaps(self._spark, self.path)
+        if not self.exists():
             self.append(changes.withColumn(action, F.lit("inserted")) if action else changes)
             return
         with storage.Scratch() as scratch:
@@ -168,75 +179,52 @@ class Lake:
                 known = outgoing.groupBy(*keys).agg(F.lit("updated").alias(action))
                 incoming = incoming.join(known, list(keys), "left").fillna({action: "inserted"})
             content = incoming
-            if folders := self._existing_folders(days):
+            if folders := self._folders_with_files(days):
                 staying = self._read_folders(folders).join(outgoing, list(keys), "left_anti")
                 content = staying.unionByName(incoming, allowMissingColumns=True)
-            self._rewrite(content, days)
-
-    def finish_rewrites(self) -> None:
-        """Complete what an interrupted compaction or upsert began. Every writer does this first."""
-        parent = f"{self.path}/{_REWRITES}"
-        done = set(storage.marked_folders(self._spark, parent, _DONE))
-        for name in storage.marked_folders(self._spark, parent, _READY):
-            if name not in done:
-                self._publish(f"{parent}/{name}")
-
-    def _load(self, file_format: str, schema: StructType) -> DataFrame:
-        if not storage.exists(self._spark, self.path):
-            return storage.no_rows(self._spark, schema)
-        return self._spark.read.format(file_format).schema(schema).load(self.path)
-
-    def _existing_folders(self, days: Iterable[Day]) -> list[str]:
-        folders = (f"{self.path}/{day.folder}" for day in days)
-        return [folder for folder in folders if storage.exists(self._spark, folder)]
+            self._replace_days(days, _gathered_by_day(content))
+
+    def _root(self) -> list[str]:
+        return [self.path] if self.exists() else []
 
-    def _read_folders(self, folders: Sequence[str]) -> DataFrame:
-        rows = self._spark.read.options(basePath=self.path, mergeSchema=True).parquet(*folders)
+    def _folders_with_files(self, days: Iterable[Day]) -> list[str]:
+        folders = (f"{self.path}/{day.folder}" for day in days)
+        return [each for each in folders if storage.any_match(self._spark, f"{each}/*.parquet")]
+
+    def _read_folders(
+        self, folders: list[str], schema: StructType | None = None, file_format: str = "parquet"
+    ) -> DataFrame:
+        known = layout(schema or layout(), DAY_LAYOUT)
+        if not folders:
+            return storage.no_rows(self._spark, known)
+        reader = self._spark.read.format(file_format).option("basePath", self.path)
+        if schema is not None:
+            return reader.schema(known).load(folders)
+        rows = reader.load(folders, mergeSchema=True)
         return rows.withColumns({name: F.col(name).cast(INT) for name in DAY_COLUMNS})
 
     def _not_yet_stored(self, records: DataFrame) -> DataFrame:
         """Leave out the records that an attempt before a crash stored, wholly or in part."""
         earliest = F.min(F.unix_micros("received_at"))
-        arrivals = with_day(records).groupBy(*DAY_COLUMNS).agg(earliest).collect()
-        since = F.timestamp_micros(F.lit(min((row[-1] for row in arrivals), default=0)))
-        recent = _is_in(Day(*row[:3]) for row in arrivals) & (F.col("received_at") >= since)
+        arrivals = dict(with_day(records).groupBy(_day_code()).agg(earliest).collect())
+        since = F.timestamp_micros(F.lit(min(arrivals.values(), default=0)))
+        recent = _day_code().isin(list(arrivals)) & (F.col("received_at") >= since)
         stored = self.read(ENVELOPE).where(recent)
         return records.join(stored, ENVELOPE.names, "left_anti").select(*records.columns)
 
     def _dealt_into_files(self, wanted: Mapping[Day, int]) -> DataFrame:
-        """The rows of these days, each day's spread evenly over its own range of `_file` numbers."""
+        """The rows of these days, each day's spread evenly over its own range of partitions."""
         starts = accumulate(wanted.values(), initial=0)
         ranges = {day.code: [start, count] for (day, count), start in zip(wanted.items(), starts)}
         own = F.from_json(F.lit(json.dumps(ranges)), "map<string,array<int>>")[_day_code()]
         spread = F.hash("_metadata.file_name", "_metadata.row_index")
-        rows = self._read_folders(self._existing_folders(wanted))
-        return rows.withColumn("_file", own[0] + F.pmod(spread, own[1]))
-
-    def _rewrite(self, content: DataFrame, days: Iterable[Day], files: int | None = None) -> None:
-        """Replace whole folders.
+        return (
+            self._read_folders(self._folders_with_files(wanted))
+            .withColumn("_file", own[0] + F.pmod(spread, own[1]))
+            .repartitionById(sum(wanted.values()), "_file")
+            .drop("_file")
+        )
 
-        Spark swaps folders one by one, and a crash in between would lose a day. The new content
-        is therefore stored in full first, and that copy lasts until the swap is complete.
-        """
-        staged = storage.NewFolder(self._spark, "rewrite", f"{self.path}/{_REWRITES}")
-        staged.store(content)
-        plan = json.dumps({"days": list(days), "files": files})
-        storage.write_marker(self._spark, staged.path, _READY, plan)
-        self._publish(staged.path)
-        staged.discard()
-
-    def _publish(self, staged: str) -> None:
-        plan = json.loads(storage.read_marker(self._spark, staged, _READY))
-        content = self._spark.read.parquet(staged)
-        if plan["files"]:
-            arranged = content.repartitionById(plan["files"], "_file").drop("_file")
-        else:
-            arranged = content.hint("rebalance", *DAY_COLUMNS)
-        writer = arranged.write.partitionBy(*DAY_COLUMNS).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.path)
-
-        # A dynamic overwrite does not touch a day that has lost its last row.
-        emptied = {Day(*day) for day in plan["days"]} - _days_of(content)
-        for folder in self._existing_folders(emptied):
-            arranged.drop(*DAY_COLUMNS).limit(0).write.mode("overwrite").parquet(folder)
-        storage.write_marker(self._spark, staged, _DONE)
+    def _replace_days(self, days: Iterable[Day], content: DataFrame) -> None:
+        writer = content.write.partitionBy(*DAY_COLUMNS)
+        replace_folders(self._spark, self.path, [day.folder for day in days], writer.parquet)

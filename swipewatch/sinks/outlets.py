@@ -1,4 +1,4 @@
-"""Plain destinations: a folder of batches, any Spark connector, the terminal, a single table."""
+"""Plain destinations: a folder of batches, any Spark connector, the terminal."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -12,13 +12,20 @@ from swipewatch.sinks.base import Batch
 
 @dataclass(frozen=True)
 class FolderSink:
-    """Stores each row exactly once: a batch has a subfolder of its own, which a repeat replaces."""
+    """Stores each row exactly once: a batch becomes a subfolder, whole or not at all."""
 
     path: str
     file_format: str = "parquet"
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
-        rows.write.format(self.file_format).mode("overwrite").save(f"{self.path}/{batch.label}")
+        spark, target = rows.sparkSession, f"{self.path}/{batch.label}"
+        draft = storage.NewFolder(spark, "_draft", self.path)
+        # A repeated batch is computed as well, since only that saves a stateful stream's state.
+        rows.write.format(self.file_format).mode("append").save(draft.path)
+        if storage.exists(spark, target):
+            draft.discard()
+        else:
+            storage.move(spark, draft.path, target)
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """The columns in `schema` of all that has been written."""
@@ -52,9 +59,3 @@ class ConsoleSink:
     def write(self, rows: DataFrame, batch: Batch) -> None:
         print(f"Batch {batch.number}")
         rows.show(self.rows_shown, truncate=False)
-
-
-def replace_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write a batch result over its previous edition, and read it back under the same schema."""
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from swipewatch.operators.conformance import VALID
 from swipewatch.schema import ENVELOPE, LONG, MESSAGE_V2, TEXT, TOPIC_RECORD, layout
 from swipewatch.sinks.outlets import FolderSink
+from swipewatch.sinks.swap import replace_table
 
 _VERDICT = layout(value_bytes=LONG, status=TEXT)
 
@@ -30,8 +31,7 @@ class Quarantine:
                 "record_value": F.when(~is_valid, F.col("record_value")),
             }
         ).select("outcome", *TOPIC_RECORD.names, *_VERDICT.names, "message.*")
-        writer = routed.write.partitionBy("outcome").option("partitionOverwriteMode", "static")
-        writer.mode("overwrite").parquet(self.path)
+        replace_table(routed, self.path, partition_by=["outcome"])
 
     def accepted(self) -> DataFrame:
         folder = FolderSink(f"{self.path}/outcome=accepted")

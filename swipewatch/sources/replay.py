@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swipewatch import storage
-from swipewatch.sources.topics import FolderTopic
 
-ROWS_PER_CORE_AND_SLICE = 2_000_000
+# Keeps the state that one micro-batch builds up well within the memory of a task.
+ROWS_PER_CORE_AND_SLICE = 400_000
 
 
 def _even_boundaries(rows: DataFrame, slices: int | None) -> list[Column]:
@@ -39,7 +39,8 @@ class Replay:
         self._spark = rows.sparkSession
         self._folder = storage.NewFolder(self._spark, "replay")
         self._waiting = f"{self._folder.path}/waiting"
-        self._topic = FolderTopic(f"{self._folder.path}/released", rows.schema, None)
+        self._released = f"{self._folder.path}/released"
+        self._schema = rows.schema
 
         boundaries = [F.lit(moment) for moment in at] or _even_boundaries(rows, slices)
         self.slices = len(boundaries) + 1
@@ -48,7 +49,7 @@ class Replay:
             lambda boundary: boundary <= F.col("received_at"),
         )
         rows.withColumn("slice", F.size(passed)).write.partitionBy("slice").parquet(self._waiting)
-        storage.make_folder(self._spark, self._topic.path)
+        storage.make_folder(self._spark, self._released)
 
     def __enter__(self) -> "Replay":
         return self
@@ -58,12 +59,13 @@ class Replay:
 
     def stream(self) -> DataFrame:
         """What has been released. Each slice arrives whole, within one micro-batch."""
-        return self._topic.stream(self._spark)
+        reader = self._spark.readStream.schema(self._schema)
+        return reader.parquet(self._released, recursiveFileLookup=True)
 
     def release(self) -> Iterator[bool]:
         """Release one more slice at each step, and yield whether it was the last."""
         for index in range(self.slices):
             waiting = f"{self._waiting}/slice={index}"
             if storage.exists(self._spark, waiting):
-                storage.move(self._spark, waiting, f"{self._topic.path}/{index}")
+                storage.move(self._spark, waiting, f"{self._released}/{index}")
             yield index == self.slices - 1

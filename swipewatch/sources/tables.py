@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from swipewatch import schema
+from swipewatch.sources.topics import FolderTopic
 
 LAYOUTS = {
     "card_transactions": schema.DELIVERY,
@@ -24,11 +25,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(LAYOUTS[name]).parquet(table_path(data_dir, name))
 
 
+def stored_topic(data_dir: str, name: str = "topic_records") -> FolderTopic:
+    return FolderTopic(table_path(data_dir, name), LAYOUTS[name])
+
+
 def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive of decoded messages, one row per delivery."""
     return read_table(spark, data_dir, "card_transactions")
 
 
 def read_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw records of the transaction topic."""
-    return read_table(spark, data_dir, "topic_records")
+    """The raw records of the transaction topic, spread over the cores for decoding."""
+    return stored_topic(data_dir).read(spark)

@@ -7,17 +7,19 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from swipewatch import storage
-from swipewatch.schema import TOPIC_RECORD
+from swipewatch.schema import POSITION, TOPIC_RECORD
 
 EARLIEST, LATEST = "earliest", "latest"
 MAX_BYTES_PER_BATCH = 64 * 1024**3
 
 _PINNED = "_pinned"
+_SMALL_FILE_BYTES = 256 * 1024**2
 
 
 @dataclass(frozen=True)
@@ -43,11 +45,11 @@ class FolderTopic:
 
     path: str
     schema: StructType = field(default_factory=lambda: TOPIC_RECORD)
-    max_bytes_per_batch: int | None = MAX_BYTES_PER_BATCH
+    max_bytes_per_batch: int = MAX_BYTES_PER_BATCH
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All records, from the beginning."""
-        return spark.read.schema(self.schema).parquet(self.path, recursiveFileLookup=True)
+        return self._on_all_cores(self._stored(spark))
 
     def stream(self, spark: SparkSession, start: StartPosition | None = None) -> DataFrame:
         """The records as a stream, from the beginning unless `start` says otherwise."""
@@ -56,16 +58,15 @@ class FolderTopic:
             # A file stream takes a folder or a pattern, but not the plain name of a file.
             folder, slash, name = source.rpartition("/")
             source = f"{folder}{slash}{{{name}}}"
-        reader = spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
-        if self.max_bytes_per_batch is not None:
-            reader = reader.option("maxBytesPerTrigger", self.max_bytes_per_batch)
-        records = reader.parquet(source)
-        if start is None:
-            return records
-        in_backlog = (F.col("partition_id") == F.col("backlog_partition")) & (
-            F.col("record_offset") <= F.col("backlog_end")
+        records = (
+            spark.readStream.schema(self.schema)
+            .options(recursiveFileLookup=True, maxBytesPerTrigger=self.max_bytes_per_batch)
+            .parquet(source)
         )
-        return records.join(self._backlog_ends(spark, start), in_backlog, "left_anti")
+        if start is not None:
+            in_backlog = F.expr("partition_id = backlog_partition AND record_offset <= backlog_end")
+            records = records.join(self._backlog_ends(spark, start), in_backlog, "left_anti")
+        return self._on_all_cores(records)
 
     def publish(self, records: DataFrame) -> None:
         """Fill the topic, which must be new: a folder per partition, each file in offset order."""
@@ -74,13 +75,26 @@ class FolderTopic:
         )
         in_order.write.partitionBy("partition").parquet(self.path)
 
+    def _stored(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(self.schema).parquet(self.path, recursiveFileLookup=True)
+
+    def _on_all_cores(self, records: DataFrame) -> DataFrame:
+        """Deal out a topic of a few small files: decoding costs far more than shuffling."""
+        spark = records.sparkSession
+        files, cores = self._stored(spark).inputFiles(), spark.sparkContext.defaultParallelism
+        if 0 < 2 * len(files) <= cores:
+            if all(storage.size_in_bytes(spark, file) < _SMALL_FILE_BYTES for file in files):
+                return records.repartition(cores, *POSITION)
+        return records
+
     def _backlog_ends(self, spark: SparkSession, start: StartPosition) -> DataFrame:
         """The last offset to skip in each partition, settled once, at the first start."""
         parent = f"{start.checkpoint_dir}/start-position"
         if not storage.marked_folders(spark, parent, _PINNED):
-            backlog = self.read(spark).where(F.col("received_at") < (start.at or datetime.now(UTC)))
+            before_start = F.col("received_at") < (start.at or datetime.now(UTC))
             ends = (
-                backlog.where(F.lit(start.position == LATEST))
+                self._stored(spark)
+                .where(before_start & F.lit(start.position == LATEST))
                 .groupBy(F.col("partition_id").alias("backlog_partition"))
                 .agg(F.max("record_offset").alias("backlog_end"))
             )
@@ -126,14 +140,23 @@ class KafkaTopic:
         return {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return from_kafka_layout(spark.read.load(format="kafka", **self.reader_options()))
+        return self._load(spark, spark.read, None)
 
     def stream(self, spark: SparkSession, start: StartPosition | None = None) -> DataFrame:
-        options = self.reader_options(start)
-        return from_kafka_layout(spark.readStream.load(format="kafka", **options))
+        return self._load(spark, spark.readStream, start)
 
     def publish(self, records: DataFrame) -> None:
         """Send the records. Kafka keeps order only per sender, so one task sends all of a key."""
         in_order = records.repartition("record_key").sortWithinPartitions("record_offset")
         keyed = in_order.selectExpr("record_key AS key", "record_value AS value")
         keyed.write.save(format="kafka", mode="append", **self.writer_options())
+
+    def _load(
+        self,
+        spark: SparkSession,
+        reader: DataFrameReader | DataStreamReader,
+        start: StartPosition | None,
+    ) -> DataFrame:
+        # Offset ranges are split over all cores, however few or uneven the topic's partitions are.
+        split = reader.option("minPartitions", spark.sparkContext.defaultParallelism)
+        return from_kafka_layout(split.load(format="kafka", **self.reader_options(start)))

@@ -4,6 +4,7 @@ import json
 import tempfile
 import uuid
 from collections.abc import Iterable
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -28,14 +29,34 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return files.isFile(located)
 
 
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    files, located = _locate(spark, pattern)
+    return bool(files.globStatus(located))
+
+
+def size_in_bytes(spark: SparkSession, uri: str) -> int:
+    """The size of a file that is named by a URI, as `DataFrame.inputFiles` gives them."""
+    files, located = _locate(spark, unquote(uri))
+    return files.getFileStatus(located).getLen()
+
+
+def parent_and_name(spark: SparkSession, path: str) -> tuple[str, str]:
+    files, located = _locate(spark, path)
+    return files.makeQualified(located).getParent().toString(), located.getName()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     files, located = _locate(spark, path)
     files.mkdirs(located)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
-    files, located = _locate(spark, source)
-    if not files.rename(located, _locate(spark, target)[1]):
+    """Rename a file or folder to a `target` that does not exist yet."""
+    (files, origin), (_, destination) = _locate(spark, source), _locate(spark, target)
+    if files.exists(destination):
+        raise FileExistsError(target)
+    files.mkdirs(destination.getParent())
+    if not files.rename(origin, destination):
         raise OSError(f"could not move {source} to {target}")
 
 

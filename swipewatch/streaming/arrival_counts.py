@@ -70,22 +70,24 @@ class ArrivalCounter:
             return
         fresh = _as_arrivals(rows, archived=False)
         first, last = fresh.agg(F.min("arrival"), F.max("arrival")).first()
+        with storage.Scratch() as scratch:
+            past = scratch.store(self._recall(fresh, first, last))
+            counted = self._count(fresh, past).select(*rows.columns, *self._counts)
+            self._output.write(self._finish(counted), batch)
+        still_counts = F.col("arrival") > last - self._horizons[-1]
+        self._history.write(_tally(fresh.where(still_counts)), batch, keep=still_counts)
 
+    def _count(self, fresh: DataFrame, past: DataFrame) -> DataFrame:
         # What is remembered came before any row of this batch that arrived at the same instant.
         goes_first = {name: F.lit(-(2**63)) for name in self._row_id}
-        past = self._recall(fresh, first, last).withColumns(goes_first)
-        counted = with_trailing_sums(
-            fresh.unionByName(past, allowMissingColumns=True),
+        return with_trailing_sums(
+            fresh.unionByName(past.withColumns(goes_first), allowMissingColumns=True),
             ["customer_id"],
             self._counts,
             time="arrival",
             row_id=self._row_id,
             only=F.isnotnull("received_at"),
         )
-        self._output.write(self._finish(counted.select(*rows.columns, *self._counts)), batch)
-
-        still_counts = F.col("arrival") > last - self._horizons[-1]
-        self._history.write(_tally(fresh.where(still_counts)), batch, keep=still_counts)
 
     def _recall(self, fresh: DataFrame, first: int, last: int) -> DataFrame:
         """The history that matters to a batch which arrived from `first` to `last`.
@@ -99,8 +101,11 @@ class ArrivalCounter:
         relevant = self._history.read(fresh.sparkSession).where(
             arrival.between(first - longest + 1, last)
         )
-        condensed = relevant.withColumn("arrival", F.when(is_steady, steady_until).otherwise(arrival))
-        return _tally(condensed).join(fresh.select("customer_id").distinct(), "customer_id", "left_semi")
+        condensed = F.when(is_steady, steady_until).otherwise(arrival)
+        customers = fresh.select("customer_id").distinct()
+        return _tally(relevant.withColumn("arrival", condensed)).join(
+            customers, "customer_id", "left_semi"
+        )
 
 
 def start_rule_labelling(

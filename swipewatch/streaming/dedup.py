@@ -44,5 +44,6 @@ def start_dedup(
         .where("is_new")
         .select("transaction_id", "first.*")
     )
-    service.start("dedup", passed, [Output("passed", output)], trigger=trigger, output_mode="update")
+    outputs = [Output("passed", output)]
+    service.start("dedup", passed, outputs, trigger=trigger, output_mode="update")
     start_setting_aside(service, deliveries, set_aside, lateness, trigger)

@@ -6,33 +6,15 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swipewatch.operators.alerts import ALERT_INPUT_FIELDS, alert_documents, alert_messages
+from swipewatch.operators.alerts import alert_documents, alert_messages
 from swipewatch.operators.avro_decoding import OK, decode_avro
-from swipewatch.operators.detection import debug_view, detect, with_times
-from swipewatch.operators.json_decoding import decode_json
-from swipewatch.schema import ENVELOPE, MESSAGE_VERSIONS
+from swipewatch.operators.detection import debug_view, detect, detect_records, with_times
+from swipewatch.schema import ENVELOPE
 from swipewatch.settings import ALERT_TRIGGER, AMOUNT_THRESHOLD, LAKE_TRIGGER
 from swipewatch.sinks.base import Sink
 from swipewatch.streaming.service import Output, StreamService
 
 
-def detect_records(
-    records: DataFrame,
-    threshold: float = AMOUNT_THRESHOLD,
-    schema_version: str = "V2",
-    strict: bool = False,
-    alerts_only: bool = False,
-) -> DataFrame:
-    """Raw JSON records as lake rows: decoded, stamped and flagged, on a table or a stream.
-
-    `alerts_only` decodes just the fields that alerts are made of.
-    """
-    schema = MESSAGE_VERSIONS[schema_version]
-    fields = [name for name in schema.names if name in ALERT_INPUT_FIELDS or not alerts_only]
-    detected = detect(with_times(decode_json(records, schema, fields)), threshold, strict)
-    return detected.withColumn("consumer_version", F.lit(schema_version))
-
-
 def start_detection(
     service: StreamService,
     records: DataFrame,

@@ -37,6 +37,10 @@ class Lateness:
     disorder_ms: int = 0
     span_ms: int = 5 * MINUTE_MS
 
+    def __post_init__(self) -> None:
+        if self.allowed_ms <= 0 or self.span_ms <= 0 or self.disorder_ms < 0:
+            raise ValueError("the allowance and the span must be positive, the disorder at least 0")
+
     @property
     def on_time(self) -> Column:
         return is_on_time(self.allowed_ms)
@@ -82,14 +86,17 @@ def settled_spans(
         duration(lateness.span_ms),
         duration(-before_ms % lateness.span_ms),
     )
-    into_span = F.col("timestamp") - F.unix_millis("reach.start") - before_ms
-    others = [name for name in stream.columns if name not in margin_columns]
+    time = F.col("timestamp")
+    own_reach_start = time - F.pmod(time, F.lit(lateness.span_ms)) - before_ms
+    others = [name for name in stream.columns if name not in (*margin_columns, "received_at")]
+    in_own_span = F.when(
+        F.unix_millis("reach.start") == own_reach_start,
+        F.struct(F.lit(True).alias(IN_SPAN), *others),
+    )
     return (
         watermarked(service, stream, lateness)
         .select(reach.alias("reach"), *stream.columns)
-        .withColumn(IN_SPAN, into_span.between(0, lateness.span_ms - 1))
-        .withColumns({name: F.when(F.col(IN_SPAN), F.col(name)) for name in others})
-        .groupBy("reach", IN_SPAN, *stream.columns)
+        .groupBy("reach", *margin_columns, in_own_span.alias("own"))
         .count()
-        .select(F.unix_millis("reach.start").alias(SPAN), IN_SPAN, *stream.columns)
+        .select(F.unix_millis("reach.start").alias(SPAN), *margin_columns, "own.*")
     )

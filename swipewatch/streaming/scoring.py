@@ -31,7 +31,7 @@ def start_scoring(
         storage.write_marker(spark, checkpoints, _MODEL_IN_USE, model_path)
     in_use = storage.read_marker(spark, checkpoints, _MODEL_IN_USE)
     if in_use != model_path:
-        raise ValueError(f"this checkpoint scores with {in_use}; a new model needs a new checkpoint")
+        raise ValueError(f"this checkpoint scores with {in_use}; a new model needs a new one")
 
     fields = ["transaction_id", "timestamp", "customer_id", "is_fraud", *FEATURE_INPUTS]
     scored = RiskModel.load(model_path).score(identified(decode_json(records, fields=fields)))

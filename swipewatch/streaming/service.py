@@ -99,7 +99,8 @@ class _Delivery:
             began, written = time.perf_counter(), Observation()
             output.sink.write(output.select(rows).observe(written, F.count("*").alias("n")), batch)
             duration_ms = (reading + time.perf_counter() - began) * 1000
-            progress.append(Progress(output.name, batch.number, rows_in, written.get["n"], duration_ms))
+            rows_out = written.get["n"]
+            progress.append(Progress(output.name, batch.number, rows_in, rows_out, duration_ms))
         self._metrics.write(progress_rows(rows.sparkSession, progress), batch)
 
 
@@ -117,8 +118,11 @@ class StreamService:
         self.checkpoint_dir = checkpoint_dir
         self._until_caught_up = until_caught_up
         self._queries: dict[str, StreamingQuery] = {}
+        self._stop_requested = False
 
-    def run(self, job: Callable[..., None], *inputs: object, **settings: object) -> list[StreamStatus]:
+    def run(
+        self, job: Callable[..., None], *inputs: object, **settings: object
+    ) -> list[StreamStatus]:
         """Let `job` start its streams and wait for them.
 
         None is left running afterwards, even on an interrupt. If one fails, `StreamFailure` is
@@ -129,7 +133,8 @@ class StreamService:
             job(self, *inputs, **settings)
             self._wait()
         finally:
-            statuses = self.stop()
+            statuses = [self._stop(name, query) for name, query in self._queries.items()]
+            self._stop_requested = False
         if any(status.error for status in statuses):
             raise StreamFailure(statuses)
         return statuses
@@ -160,9 +165,9 @@ class StreamService:
             .start(checkpointLocation=f"{self.checkpoint_dir}/{name}")
         )
 
-    def stop(self) -> list[StreamStatus]:
-        """Stop the streams that still run, and report on all of them."""
-        return [self._stop(name, query) for name, query in self._queries.items()]
+    def request_stop(self) -> None:
+        """Make `run` stop the streams and return. Safe in a signal handler or another thread."""
+        self._stop_requested = True
 
     def end_input(self) -> None:
         """Declare that no more input will come, so that the next batch closes all open windows.
@@ -182,7 +187,8 @@ class StreamService:
     def _wait(self) -> None:
         while active := [query for query in self._queries.values() if query.isActive]:
             ended = [query for query in self._queries.values() if query not in active]
-            if any(query.exception() or not self._until_caught_up for query in ended):
+            broken = any(query.exception() or not self._until_caught_up for query in ended)
+            if broken or self._stop_requested:
                 return
             with suppress(StreamingQueryException):
                 active[0].awaitTermination(_POLL_SECONDS)

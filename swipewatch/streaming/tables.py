@@ -7,13 +7,13 @@ from swipewatch import storage
 from swipewatch.operators.alerts import STORE_ORDER, alert_documents
 from swipewatch.operators.behaviour import merge_profile_sums, profile_sums
 from swipewatch.operators.dedup import latest_versions, unidentified
+from swipewatch.operators.detection import detect_records
 from swipewatch.operators.json_decoding import decode_json
 from swipewatch.operators.statistics import daily_counters
 from swipewatch.schema import ALERT_DOCUMENT, ENVELOPE, TOPIC_ORDER
 from swipewatch.settings import ALERT_TRIGGER, AMOUNT_THRESHOLD
 from swipewatch.sinks.base import Batch, Sink
 from swipewatch.sinks.versioned import VersionedTable
-from swipewatch.streaming.detection import detect_records
 from swipewatch.streaming.service import Output, StreamService
 
 

@@ -9,18 +9,17 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swipewatch.functions.money import exact_amount, mean_amount
+from swipewatch.functions.money import as_amount, cents, mean_amount
 from swipewatch.functions.verdicts import VELOCITY_FAILED, holds
 from swipewatch.operators import windows
-from swipewatch.operators.alerts import ALERT_INPUT_FIELDS, alert_documents
-from swipewatch.operators.detection import with_times
+from swipewatch.operators.alerts import alert_documents
+from swipewatch.operators.detection import detect_records, with_times
 from swipewatch.operators.json_decoding import decode_json
 from swipewatch.operators.rules import with_velocity
 from swipewatch.operators.trailing import with_trailing_features
-from swipewatch.schema import POSITION, WINDOW_FIGURES
+from swipewatch.schema import ALERT_INPUT_FIELDS, POSITION, WINDOW_FIGURES
 from swipewatch.settings import ALERT_TRIGGER, VelocityRule, WindowRule
 from swipewatch.sinks.base import Sink
-from swipewatch.streaming.detection import detect_records
 from swipewatch.streaming.event_time import (
     EVENT_TIME,
     IN_SPAN,
@@ -56,7 +55,7 @@ def _start_on_spans(
 
 
 def _own_rows(judged: DataFrame) -> DataFrame:
-    return judged.where(IN_SPAN).drop(SPAN, IN_SPAN, "received_at")
+    return judged.where(IN_SPAN).drop(SPAN, IN_SPAN)
 
 
 def _window_margin_ms(rule: WindowRule, lateness: Lateness) -> int:
@@ -76,16 +75,16 @@ def start_sliding_windows(
     trigger: str = ALERT_TRIGGER,
 ) -> None:
     """Append every card window with its figures and the verdicts of both window rules."""
-    rows, total = F.count("*"), F.sum("exact")
-    carded = deliveries.where(F.isnotnull("card_last_4")).withColumn("exact", exact_amount())
+    rows, total = F.count("*"), F.sum("cents")
+    carded = deliveries.where(F.isnotnull("card_last_4")).withColumn("cents", cents())
     sliding = F.window(EVENT_TIME, duration(rule.length_ms), duration(rule.slide_ms))
     closed = (
         watermarked(service, carded, lateness)
         .groupBy("card_last_4", sliding)
         .agg(
             rows.alias("window_transaction_count"),
-            total.cast("double").alias("window_total_amount"),
-            mean_amount(total, F.count("exact")).alias("window_avg_amount"),
+            as_amount(total).alias("window_total_amount"),
+            mean_amount(total, F.count("cents")).alias("window_avg_amount"),
             windows.amount_exceeded(total, rule).alias("amount_exceeded"),
             windows.velocity_exceeded(rows, rule).alias("velocity_exceeded"),
         )
@@ -167,7 +166,7 @@ def start_trailing_features(
 
 
 def _windowed_documents(judged: DataFrame) -> DataFrame:
-    """Documents for rows in a flagged window or with the sender's verdict; the window goes first."""
+    """Documents for rows in a flagged window or, failing that, with the sender's verdict."""
     verdict = {
         "is_fraud_detected": F.isnotnull("window_reason") | holds(F.col("is_fraud")),
         "fraud_detection_reason": F.coalesce("window_reason", "fraud_reason"),
@@ -202,7 +201,8 @@ def start_windowed_detection(
         return _windowed_documents(with_times(_own_rows(judged)))
 
     outputs = [Output("documents", documents, alerts_without_window), Output("lake", lake)]
-    service.start("intake", detect_records(records, rule.amount_threshold), outputs, trigger=trigger)
+    detected = detect_records(records, rule.amount_threshold)
+    service.start("intake", detected, outputs, trigger=trigger)
 
     rows = decode_json(records, fields=ALERT_INPUT_FIELDS).where(has_card)
     margin = _window_margin_ms(rule, lateness)

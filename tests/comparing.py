@@ -7,7 +7,6 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
 from swipewatch.catalog import JOBS
 from swipewatch.sources.tables import LAYOUTS, table_path
@@ -37,6 +36,10 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def fetch(sql: str, data_dir: str) -> list[dict]:
+    return run_sql(sql, data_dir).to_pylist(maps_as_pydicts="strict")
+
+
 def _plain(column: pa.ChunkedArray) -> pa.ChunkedArray:
     if pa.types.is_timestamp(column.type):
         return column.cast(pa.int64())
@@ -57,11 +60,20 @@ def _same(found: object, expected: object) -> bool:
     return found == expected
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    """The same columns, types and rows, in any order."""
-    found, expected = result.toArrow(), run_sql(sql, data_dir)
+def _assert_same_rows(found: pa.Table, expected: pa.Table) -> None:
     assert found.column_names == expected.column_names
     assert [_plain(each).type for each in found] == [_plain(each).type for each in expected]
     for found_row, expected_row in zip(_sorted_rows(found), _sorted_rows(expected)):
         assert all(map(_same, found_row, expected_row)), f"{found_row} != {expected_row}"
     assert found.num_rows == expected.num_rows
+
+
+def assert_matches_sql(result: pa.Table, sql: str, data_dir: str) -> None:
+    """The same columns, types and rows, in any order."""
+    _assert_same_rows(result, run_sql(sql, data_dir))
+
+
+def assert_has_part(result: pa.Table, sql: str, data_dir: str) -> None:
+    """The same, for those columns of the result that the SQL states."""
+    expected = run_sql(sql, data_dir)
+    _assert_same_rows(result.select(expected.column_names), expected)
