@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swipewatch.schema import DEFAULTS, MESSAGE_V1, MESSAGE_V2, VERDICT_FIELDS, field_paths
+from swipewatch.storage import materialize
 
 _TYPES = dict(field_paths(MESSAGE_V2))
 
@@ -55,8 +56,12 @@ def migrate(legacy: DataFrame, archive: DataFrame) -> DataFrame:
     """
     # Rows without an id match nothing, and would all meet in one task of the join.
     has_id = F.col("transaction_id").isNotNull()
-    archived_ids = archive.where(has_id).select("transaction_id").distinct()
-    only_legacy = legacy.where(has_id).join(archived_ids, "transaction_id", "left_anti")
+    legacy_ids, archived_ids = (
+        rows.where(has_id).select("transaction_id").distinct() for rows in (legacy, archive)
+    )
+    # Against a stored table, Spark can broadcast few shared ids or split a much-resent one.
+    shared_ids = materialize(legacy_ids.join(archived_ids, "transaction_id", "left_semi"))
+    only_legacy = legacy.where(has_id).join(shared_ids, "transaction_id", "left_anti")
     old = as_v2(only_legacy.unionByName(legacy.where(~has_id)))
 
     def tagged(rows: DataFrame, origin: str) -> DataFrame:

@@ -31,22 +31,31 @@ def value_text() -> Column:
     return F.try_validate_utf8(F.col("record_value").cast("string"))
 
 
-def _with_parse(records: DataFrame, schema: StructType | MapType, text: Column) -> DataFrame:
+def _reaches_its_end(framed: Column) -> Column:
+    """Check the syntax alone, which is quick: no value is converted."""
+    return F.from_json(framed, layout(closed=FLAG), _STRICT)["closed"]
+
+
+def _with_parse(records: DataFrame, schema: StructType | MapType, source: Column) -> DataFrame:
     # `from_json` ignores whatever follows the first value. Inside this frame, anything but a
     # single whole value breaks the syntax, adds an item or hides the closing field.
-    framed = F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}'))
-    frame = layout(items=ArrayType(schema), closed=FLAG, rejected=TEXT)
-    options = {**_STRICT, "columnNameOfCorruptRecord": "rejected"}
-    parsed = records.withColumn("_frame", F.from_json(framed, frame, options))
-
+    text, rejected = F.col("_text"), F.col("_frame.rejected")
+    frame = F.from_json(
+        F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}')),
+        layout(items=ArrayType(schema), closed=FLAG, rejected=TEXT),
+        {**_STRICT, "columnNameOfCorruptRecord": "rejected"},
+    )
     # The parser reports bad syntax and wrong types alike. A second look at the few rejected
     # values, without any types, tells the two apart.
-    rejected = F.col("_frame.rejected")
-    well_formed = F.when(rejected.isNull(), F.col("_frame.closed")).otherwise(
-        F.from_json(rejected, layout(closed=FLAG), _STRICT)["closed"]
-    )
-    message = F.when(well_formed & (F.size("_frame.items") == 1), F.get("_frame.items", 0))
-    return parsed.withColumns({"message": message, "mistyped": rejected.isNotNull()}).drop("_frame")
+    closed = F.when(rejected.isNull(), F.col("_frame.closed")).otherwise(_reaches_its_end(rejected))
+    # Text that closes the frame's bracket itself does not also fit a frame without one.
+    unbracketed = F.concat(F.lit('{"item":'), text, F.lit(',"closed":true}'))
+    stays_inside = ~text.contains("]") | _reaches_its_end(unbracketed)
+
+    whole = closed & stays_inside & (F.size("_frame.items") == 1)
+    outcome = {"message": F.when(whole, F.get("_frame.items", 0)), "mistyped": rejected.isNotNull()}
+    parsed = records.withColumn("_text", source).withColumn("_frame", frame)
+    return parsed.withColumns(outcome).drop("_text", "_frame")
 
 
 def _text_fields_as_variants(schema: StructType) -> StructType:

@@ -1,14 +1,11 @@
 """A Parquet table that a stream changes batch by batch, where no table format is at hand."""
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from swipewatch import storage
-from swipewatch.operators.dedup import last_per_key
 from swipewatch.sinks.base import Batch
 
 _COMPLETE = "_complete"
@@ -31,15 +28,22 @@ class _Version(NamedTuple):
 class VersionedTable:
     """A snapshot followed by one folder of changes per batch, merged when read.
 
-    A changed row replaces the row with the same non-null `keys`; without keys, rows are only
-    added. A batch thus writes just what it changed, and every `snapshot_every` batches the changes
-    are folded into a new snapshot. A folder counts once it is marked complete, so readers never
-    see half a batch, and a repeated batch is recognised and skipped. One stream writes at a time.
+    `merge` reduces the rows of each key to one, and must not care in which order or groups it gets
+    them. An upsert therefore writes only the batch's changes and reads nothing, however large the
+    table; every `snapshot_every` batches the changes are folded into a new snapshot.
+
+    A folder counts once it is marked complete, so readers never see half a batch, and a repeated
+    batch is recognised and skipped. One stream writes at a time.
     """
 
-    def __init__(self, path: str, keys: Sequence[str] = (), snapshot_every: int = 16) -> None:
+    def __init__(
+        self,
+        path: str,
+        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        snapshot_every: int = 30,
+    ) -> None:
         self.path = path
-        self._keys = list(keys)
+        self._merge = merge
         self._snapshot_every = snapshot_every
         self._own_folders: list[storage.NewFolder] = []
 
@@ -55,10 +59,10 @@ class VersionedTable:
         return any(version.written_by == batch.label for version in self._versions(spark))
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._merged(spark, self._versions(spark))
+        return self._merge(self._stored(spark, self._versions(spark)))
 
     def write(self, rows: DataFrame, batch: Batch, keep: Column | None = None) -> None:
-        """Apply a batch of changes. Rows that fail `keep` are dropped from the next snapshot."""
+        """Upsert a batch of changes. Rows that fail `keep` are dropped from the next snapshot."""
         spark = rows.sparkSession
         versions = self._versions(spark)
         if not versions:
@@ -69,7 +73,7 @@ class VersionedTable:
         elif len(versions) < self._snapshot_every:
             self._add(rows, versions[-1].number + 1, _CHANGES, batch.label)
         else:
-            merged = self._merged(spark, versions, rows)
+            merged = self._merge(self._stored(spark, versions).unionByName(rows))
             kept = merged if keep is None else merged.where(keep)
             self._add(kept, versions[-1].number + 1, _SNAPSHOT, batch.label)
             # Readers may still be using the versions that were current until now.
@@ -82,21 +86,10 @@ class VersionedTable:
             current = [version] if version.kind == _SNAPSHOT else [*current, version]
         return current
 
-    def _merged(
-        self, spark: SparkSession, versions: Sequence[_Version], *unwritten: DataFrame
-    ) -> DataFrame:
+    def _stored(self, spark: SparkSession, versions: Sequence[_Version]) -> DataFrame:
         if not versions:
             raise FileNotFoundError(f"no table has been written to {self.path}")
-        first, *later = (f"{self.path}/{version.folder}" for version in versions)
-        snapshot = spark.read.parquet(first)
-        batches = [*map(spark.read.schema(snapshot.schema).parquet, later), *unwritten]
-        if not batches or not self._keys:
-            return reduce(DataFrame.unionByName, batches, snapshot)
-        numbered = [rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(batches)]
-        changes = reduce(DataFrame.unionByName, numbered)
-        newest = last_per_key(changes, self._keys, ["_age"]).drop("_age")
-        unchanged = snapshot.join(changes, self._keys, "left_anti")
-        return unchanged.unionByName(newest).select(*snapshot.columns)
+        return spark.read.parquet(*(f"{self.path}/{version.folder}" for version in versions))
 
     def _add(self, rows: DataFrame, number: int, kind: str, written_by: str) -> None:
         spark = rows.sparkSession

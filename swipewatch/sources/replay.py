@@ -11,12 +11,14 @@ from swipewatch import storage
 
 # Keeps the state that one micro-batch builds up well within the memory of a task.
 ROWS_PER_CORE_AND_SLICE = 400_000
+# Beyond this number, slices grow instead.
+MAX_SLICES = 512
 
 
 def _even_boundaries(rows: DataFrame, slices: int | None) -> list[Column]:
     if slices is None:
         capacity = ROWS_PER_CORE_AND_SLICE * rows.sparkSession.sparkContext.defaultParallelism
-        slices = max(2, math.ceil(rows.count() / capacity))
+        slices = min(max(2, math.ceil(rows.count() / capacity)), MAX_SLICES)
     shares = [index / slices for index in range(1, slices)]
     if not shares:
         return []
@@ -24,6 +26,16 @@ def _even_boundaries(rows: DataFrame, slices: int | None) -> list[Column]:
     return [F.timestamp_micros(F.lit(micros)) for micros in found.first()[0] or ()]
 
 
+def _slice_number(boundaries: Sequence[Column], first: int = 0) -> Column:
+    """How many of the sorted `boundaries` a row's arrival has passed, found by halving."""
+    if not boundaries:
+        return F.lit(first)
+    middle = len(boundaries) // 2
+    earlier = _slice_number(boundaries[:middle], first)
+    later = _slice_number(boundaries[middle + 1 :], first + middle + 1)
+    return F.when(F.col("received_at") < boundaries[middle], earlier).otherwise(later)
+
+
 class Replay:
     """Feeds a stream slice by slice. No row of a slice arrived before a row of an earlier one.
 
@@ -42,13 +54,10 @@ class Replay:
         self._released = f"{self._folder.path}/released"
         self._schema = rows.schema
 
-        boundaries = [F.lit(moment) for moment in at] or _even_boundaries(rows, slices)
+        boundaries = [F.lit(moment) for moment in sorted(at)] or _even_boundaries(rows, slices)
         self.slices = len(boundaries) + 1
-        passed = F.filter(
-            F.array(*boundaries).cast("array<timestamp>"),
-            lambda boundary: boundary <= F.col("received_at"),
-        )
-        rows.withColumn("slice", F.size(passed)).write.partitionBy("slice").parquet(self._waiting)
+        sliced = rows.withColumn("slice", _slice_number(boundaries))
+        sliced.write.partitionBy("slice").parquet(self._waiting)
         storage.make_folder(self._spark, self._released)
 
     def __enter__(self) -> "Replay":

@@ -4,6 +4,7 @@ import json
 import tempfile
 import uuid
 from collections.abc import Iterable
+from contextlib import ExitStack
 from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
@@ -149,16 +150,18 @@ class Scratch:
     """Intermediate tables in the shared folder that last until the end of a `with` block."""
 
     def __init__(self) -> None:
+        self._cleanup = ExitStack()
         self._folders: dict[DataFrame, NewFolder] = {}
 
     def __enter__(self) -> "Scratch":
         return self
 
     def __exit__(self, *error: object) -> None:
-        self.release(*self._folders)
+        self._cleanup.close()
 
     def store(self, rows: DataFrame) -> DataFrame:
         folder = NewFolder(rows.sparkSession, "scratch")
+        self._cleanup.callback(folder.discard)
         stored = folder.store(rows)
         self._folders[stored] = folder
         return stored

@@ -1,12 +1,14 @@
 """Streaming jobs that keep a keyed table current: alerts, customer profiles and daily counters."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swipewatch import storage
 from swipewatch.operators.alerts import STORE_ORDER, alert_documents
 from swipewatch.operators.behaviour import merge_profile_sums, profile_sums
-from swipewatch.operators.dedup import latest_versions, unidentified
+from swipewatch.operators.dedup import last_per_key, latest_versions, unidentified
 from swipewatch.operators.detection import detect_records
 from swipewatch.operators.json_decoding import decode_json
 from swipewatch.operators.statistics import daily_counters
@@ -17,20 +19,21 @@ from swipewatch.sinks.versioned import VersionedTable
 from swipewatch.streaming.service import Output, StreamService
 
 
+def _newest_alerts(alerts: DataFrame) -> DataFrame:
+    return latest_versions(alerts, TOPIC_ORDER, preexisting=F.bool_or("preexisting"))
+
+
 def alert_table(path: str) -> VersionedTable:
-    return VersionedTable(path, ["transaction_id"])
+    return VersionedTable(path, _newest_alerts)
 
 
 def profile_table(path: str) -> VersionedTable:
-    return VersionedTable(path, ["customer_id"])
+    return VersionedTable(path, merge_profile_sums)
 
 
 def counter_table(path: str) -> VersionedTable:
-    return VersionedTable(path, ["received_date"])
-
-
-def _stored_for(table: VersionedTable, changes: DataFrame, key: str) -> DataFrame:
-    return table.read(changes.sparkSession).join(changes.select(key).distinct(), key, "left_semi")
+    """A day's counters only grow, so its latest row is the one with the most messages."""
+    return VersionedTable(path, partial(last_per_key, keys=["received_date"], order=["messages"]))
 
 
 def start_alert_upsert(
@@ -55,13 +58,12 @@ def start_alert_upsert(
         without_id.write(unidentified(existing).select(*columns), Batch("existing", 0))
         store.seed(latest_versions(existing, STORE_ORDER).select(*columns))
 
-    def newest(alerts: DataFrame) -> DataFrame:
-        candidates = alerts.unionByName(_stored_for(store, alerts, "transaction_id"))
-        return latest_versions(candidates, TOPIC_ORDER, preexisting=F.bool_or("preexisting"))
-
     detected = detect_records(records, threshold, alerts_only=True)
     alerts = alert_documents(detected, keep=ENVELOPE.names).withColumn("preexisting", F.lit(False))
-    outputs = [Output("without_id", without_id, unidentified), Output("store", store, newest)]
+    outputs = [
+        Output("without_id", without_id, unidentified),
+        Output("store", store, _newest_alerts),
+    ]
     service.start("alert-upsert", alerts, outputs, trigger=trigger)
 
 
@@ -82,15 +84,10 @@ def start_profiles(
     trigger: str = ALERT_TRIGGER,
 ) -> None:
     """Start the profile table from the archive, then upsert the customers of each batch."""
-
-    def changed_profiles(batch: DataFrame) -> DataFrame:
-        before = _stored_for(table, batch, "customer_id")
-        return merge_profile_sums(before.unionByName(profile_sums(batch, threshold)))
-
     table.seed(profile_sums(archive, threshold))
     rows = decode_json(records, fields=["customer_id", "timestamp", "amount", "is_fraud"])
-    output = Output("profiles", table, changed_profiles)
-    service.start("profiles", rows, [output], trigger=trigger, reread=True)
+    output = Output("profiles", table, partial(profile_sums, threshold=threshold))
+    service.start("profiles", rows, [output], trigger=trigger)
 
 
 def start_counters(

@@ -91,12 +91,15 @@ def records(spark: SparkSession, *values: dict | str | bytes | None) -> DataFram
     return frame(spark, (record(*numbered) for numbered in enumerate(values)), TOPIC_RECORD)
 
 
-def rows_of(result: DataFrame, *expressions: str) -> list[tuple]:
-    """The values of SQL expressions, sorted with nulls first."""
-    rows = map(tuple, result.selectExpr(*expressions).collect())
+def nulls_first(rows: Iterable[tuple]) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def rows_of(result: DataFrame, *expressions: str) -> list[tuple]:
+    """The values of SQL expressions, sorted."""
+    return nulls_first(map(tuple, result.selectExpr(*expressions).collect()))
+
+
 def values_of(result: DataFrame, expression: str, by: str = "record_id") -> list:
     """The values of a SQL expression in the order of another."""
     return [value for _, value in rows_of(result, by, expression)]

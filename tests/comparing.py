@@ -10,6 +10,7 @@ import pyarrow as pa
 
 from swipewatch.catalog import JOBS
 from swipewatch.sources.tables import LAYOUTS, table_path
+from tests.building import nulls_first
 
 
 def _stated_sql() -> dict[str, str]:
@@ -50,8 +51,7 @@ def _plain(column: pa.ChunkedArray) -> pa.ChunkedArray:
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     exact_first = sorted(table.columns, key=lambda column: pa.types.is_floating(column.type))
-    rows = zip(*(_plain(column).to_pylist() for column in exact_first))
-    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+    return nulls_first(zip(*(_plain(column).to_pylist() for column in exact_first)))
 
 
 def _same(found: object, expected: object) -> bool:

@@ -1,11 +1,16 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from swipewatch.operators import running
+from swipewatch.schema import TOPIC_RECORD
 from swipewatch.session import build_session
+from swipewatch.sinks.lake import Lake
+from swipewatch.streaming.service import StreamService
+from tests.building import Feed
 
 pytest.register_assert_rewrite("tests.comparing")
 
@@ -45,3 +50,33 @@ def data_dir(request: pytest.FixtureRequest) -> str:
 def tiny_blocks(monkeypatch: pytest.MonkeyPatch) -> None:
     """Make running aggregates split keys of a few dozen rows, as they would split huge ones."""
     monkeypatch.setattr(running, "MIN_BLOCK_ROWS", 16)
+
+
+@pytest.fixture
+def configure(spark: SparkSession) -> Iterator[Callable[[Mapping[str, str]], None]]:
+    """Changes settings of the session until the end of the test."""
+    former = {}
+
+    def change(settings: Mapping[str, str]) -> None:
+        for key, value in settings.items():
+            former.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in former.items():
+        spark.conf.set(key, value)
+
+
+@pytest.fixture
+def lake(spark: SparkSession, tmp_path: Path) -> Lake:
+    return Lake(spark, str(tmp_path / "lake"))
+
+
+@pytest.fixture
+def topic(spark: SparkSession, tmp_path: Path) -> Feed:
+    return Feed(spark, tmp_path / "topic", TOPIC_RECORD)
+
+
+@pytest.fixture
+def service(spark: SparkSession, tmp_path: Path) -> StreamService:
+    return StreamService(spark, str(tmp_path / "checkpoints"), until_caught_up=True)
