@@ -3,10 +3,11 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from swipewatch.schema import GREATEST_LONG, LEAST_LONG
 from swipewatch.settings import DAY_MS
 
 # Spark holds instants as 64-bit microseconds.
-_LAST_INSTANT_MS = (2**63 - 1) // 1000
+_LAST_INSTANT_MS = GREATEST_LONG // 1000
 
 # Groups: date with hour and minute; seconds with fraction; offset from UTC.
 _ISO_8601 = r"\A([+-]?\d{4,6}-\d\d-\d\d[T ]\d\d:\d\d)(:\d\d(?:\.\d+)?)?(Z|[+-]\d\d(?::?\d\d)?)?\z"
@@ -50,7 +51,7 @@ def received_date() -> Column:
 def delivery_delay_ms() -> Column:
     """How long after its event time a message arrived; negative if it is dated in the future."""
     received, sent = F.unix_millis("received_at"), F.col("timestamp")
-    on_overflow = F.when(sent < received, 2**63 - 1).when(sent > received, -(2**63))
+    on_overflow = F.when(sent < received, GREATEST_LONG).when(sent > received, LEAST_LONG)
     return F.coalesce(F.try_subtract(received, sent), on_overflow)
 
 

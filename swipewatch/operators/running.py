@@ -1,38 +1,29 @@
 """Running aggregates in which no key is too large for a task.
 
-A plain window function sorts each key in one task. Here a small sample finds the large keys and
-cuts their rows into consecutive blocks of about equal size. Each block is its own window, and a
-short table of block totals supplies what came before it. The cuts follow the data, so they also
-split a burst, or millions of copies with one timestamp. Where they fall never changes a result.
+A plain window function sorts each key in one task. Here a large key is cut into blocks, each block
+is its own window, and one extra row at its start brings in the total of the blocks before it.
 """
 
-import json
-import math
 from collections.abc import Callable, Mapping, Sequence
-from itertools import groupby
-from operator import itemgetter
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MIN_BLOCK_ROWS = 5_000
-# Bounds the sample, the list of cuts and the broadcast block totals, whatever the input's size.
-MAX_BLOCKS = 16_384
-_SAMPLES_PER_BLOCK = 8
+from swipewatch.operators.blocks import BLOCK, Blocks, sample_positions
 
 
 class Running(NamedTuple):
-    """An aggregate of `value` whose partial results can be merged."""
+    """An aggregate of `value` that can also be applied to its own partial results."""
 
     value: Column
     aggregate: Callable[[Column], Column]
-    merge: Callable[[Column, Column], Column]
+    if_none: int | None = None
 
 
 def sum_before(value: Column) -> Running:
     """The sum of `value` over the earlier rows; 0 if there are none."""
-    return Running(value, F.sum, lambda own, carried: F.zeroifnull(own) + F.zeroifnull(carried))
+    return Running(value, F.sum, if_none=0)
 
 
 def count_before(condition: Column | None = None) -> Running:
@@ -41,42 +32,12 @@ def count_before(condition: Column | None = None) -> Running:
 
 
 def min_before(value: Column) -> Running:
-    return Running(value, F.min, F.least)
+    return Running(value, F.min)
 
 
 def max_before(value: Column) -> Running:
     """The greatest earlier value. For a struct that starts with the order, the previous row."""
-    return Running(value, F.max, F.greatest)
-
-
-def _choose_cuts(positions: DataFrame) -> list[Row]:
-    """Sorted positions at which to cut the keys that hold more than a block of rows."""
-    total = positions.count()
-    block_rows = max(MIN_BLOCK_ROWS, math.ceil(total / MAX_BLOCKS))
-    if total <= block_rows:
-        return []
-    spacing = min(_SAMPLES_PER_BLOCK, block_rows)
-    sample = sorted(positions.sample(spacing / block_rows, seed=0).collect())
-    by_key = (list(drawn) for _, drawn in groupby(sample, key=itemgetter(0)))
-    return [cut for drawn in by_key for cut in drawn[spacing::spacing]]
-
-
-def _with_block(rows: DataFrame, position: Column, cuts: list[Row], layout: str) -> DataFrame:
-    """Add `_block`, the number of cuts at or before the row's position, a struct of that `layout`.
-
-    This is a binary search with one column per halving, which keeps it in generated code.
-    """
-    halvings = [position.cast(layout).alias("_position"), F.lit(0).alias("_half_0")]
-    depth = len(cuts).bit_length()
-    for level in range(depth):
-        stride = 2 ** (depth - level)
-        middles = json.dumps([cut.asDict() for cut in cuts[stride // 2 - 1 :: stride]])
-        half = F.col(f"_half_{level}")
-        middle = F.get(F.from_json(F.lit(middles), f"array<{layout}>"), half)
-        beyond = F.when(middle <= F.col("_position"), 1).otherwise(0)
-        halvings.append((half * 2 + beyond).alias(f"_half_{level + 1}"))
-    block = F.col(f"_half_{depth}").alias("_block")
-    return rows.select("*", *halvings).select(*rows.columns, block)
+    return Running(value, F.max)
 
 
 def _accumulate(
@@ -85,10 +46,26 @@ def _accumulate(
     """Replace each named value column by its aggregate over the earlier rows."""
     earlier = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     return rows.withColumns(
-        {name: running.aggregate(F.col(name)).over(earlier) for name, running in aggregates.items()}
+        {
+            name: F.coalesce(running.aggregate(F.col(name)).over(earlier), F.lit(running.if_none))
+            for name, running in aggregates.items()
+        }
     )
 
 
+def with_carried_rows(
+    numbered: DataFrame, keys: Sequence[str], counted: Column, aggregates: Mapping[str, Running]
+) -> DataFrame:
+    """Add a row to each block with `counted` rows that aggregates those of the earlier blocks.
+
+    Its other columns are null, which sorts it first in its block.
+    """
+    totals = [running.aggregate(running.value).alias(name) for name, running in aggregates.items()]
+    block_totals = numbered.where(counted).groupBy(*keys, BLOCK).agg(*totals)
+    carried = _accumulate(block_totals, keys, [BLOCK], aggregates)
+    return numbered.unionByName(carried, allowMissingColumns=True)
+
+
 def with_running(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Running
 ) -> DataFrame:
@@ -97,36 +74,13 @@ def with_running(
     The `order` columns must be numeric, never null and together unique within a key. The input
     is shuffled once but scanned more often, so materialize it first if it is costly to compute.
     """
-    key_hash = F.xxhash64(F.lit(0), *keys).alias("_key_hash")
-    positions = rows.select(key_hash, *order)
-    cuts = _choose_cuts(positions)
-    values = rows.withColumns({name: running.value for name, running in aggregates.items()})
-    if not cuts:
-        alone = {name: run.merge(F.col(name), F.lit(None)) for name, run in aggregates.items()}
-        return _accumulate(values, keys, order, aggregates).withColumns(alone)
-
-    blocked = _with_block(values, F.struct(key_hash, *order), cuts, positions.schema.simpleString())
-    block_totals = (
-        blocked.where(key_hash.isin(sorted({cut["_key_hash"] for cut in cuts})))
-        .groupBy(*keys, "_block")
-        .agg(*[running.aggregate(F.col(name)).alias(name) for name, running in aggregates.items()])
-    )
-    # Structs compare null members as equal, so a null key finds its totals like any other.
-    cell = F.struct(*keys, "_block")
-    carried = _accumulate(block_totals, keys, ["_block"], aggregates).select(
-        cell.alias("_cell"), F.struct(*aggregates).alias("_carried")
-    )
-    merged = {
-        name: running.merge(F.col(name), F.col("_carried")[name])
-        for name, running in aggregates.items()
-    }
-    return (
-        _accumulate(blocked, [*keys, "_block"], order, aggregates)
-        .withColumn("_cell", cell)
-        .join(F.broadcast(carried), "_cell", "left")
-        .withColumns(merged)
-        .drop("_block", "_cell", "_carried")
-    )
+    blocks = Blocks(sample_positions(rows, keys, order), keys, order)
+    own_values = {name: running.value for name, running in aggregates.items()}
+    values = blocks.numbered(rows).withColumns(own_values)
+    if blocks.any_cut:
+        values = with_carried_rows(values, keys, blocks.is_cut, aggregates)
+    accumulated = _accumulate(values, [*keys, BLOCK], order, aggregates)
+    return accumulated.where(F.isnotnull(order[0])).drop(BLOCK)
 
 
 def with_position(

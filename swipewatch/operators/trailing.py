@@ -1,20 +1,24 @@
 """Sums over the stretch of time that ends at each row.
 
-Spark evaluates a sliding range frame afresh for every row, which is quadratic for a busy key.
-Here a row instead enters a running sum at its own time and leaves it one horizon later, so the
-work is a single sort that `with_running` spreads over the cluster.
+Spark evaluates a sliding range frame afresh for every row, which is quadratic for a busy key. Here
+a trailing sum is the difference of two growing sums: all that has entered, less what has expired.
+
+A large key is cut into blocks. A row that outlives its block is carried into the following ones,
+and a copy with the opposite sign takes it out again in the block where it expires.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import reduce
 from operator import and_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from swipewatch.functions.money import as_amount, cents, mean_amount
-from swipewatch.operators.running import sum_before, with_running
+from swipewatch.operators.blocks import BLOCK, Blocks, sample_positions
+from swipewatch.operators.running import sum_before, with_carried_rows
+from swipewatch.schema import GREATEST_LONG
 from swipewatch.settings import WindowRule
 
 # What happens first at one instant: a row exactly one horizon old is already outside.
@@ -28,9 +32,36 @@ class Trailing(NamedTuple):
     horizon: int
 
 
-def _events(*lifetime: tuple[int, int]) -> Column:
-    structs = (f"struct({phase} AS _phase, {delay}L AS _delay)" for phase, delay in lifetime)
-    return F.expr(f"array({', '.join(structs)})")
+def _events(outliving: Sequence[int], include_ties: bool) -> Iterator[tuple[int, int, bool]]:
+    """(phase, delay, reads) for each event of a row whose `outliving` horizons end in other blocks.
+
+    Ties may lie in later blocks too, so such a row reads its sums only after all have entered.
+    """
+    reads_later = include_ties and bool(outliving)
+    yield _ENTER, 0, not reads_later
+    if reads_later:
+        yield _READ, 0, True
+    for horizon in outliving:
+        yield _LEAVE, horizon, False
+
+
+def _with_events(rows: DataFrame, horizons: Sequence[int], include_ties: bool) -> DataFrame:
+    """Repeat each row for its events, given the time `_at` and the `_next_cut` after it."""
+
+    def listed(outliving: Sequence[int]) -> Column:
+        structs = (
+            f"struct({phase} _phase, {delay}L _delay, {reads} _reads, {len(outliving)} _outliving)"
+            for phase, delay, reads in _events(outliving, include_ties)
+        )
+        return F.expr(f"array({', '.join(structs)})")
+
+    at = F.col("_at")
+    by_shortest_outliving = [
+        F.when(F.col("_next_cut") <= at + horizon, listed(horizons[index:]))
+        for index, horizon in enumerate(horizons)
+    ]
+    events = F.inline(F.coalesce(*by_shortest_outliving, listed([])))
+    return rows.select("*", events).withColumn("_at", at + F.col("_delay"))
 
 
 def with_trailing_sums(
@@ -50,35 +81,55 @@ def with_trailing_sums(
     picks the rows to return; the others still count.
     """
     horizons = sorted({trailing.horizon for trailing in sums.values()})
-    read_phase = _READ if include_ties else _ENTER
-    lifetime = [(phase, 0) for phase in {_ENTER, read_phase}] + [(_LEAVE, h) for h in horizons]
-
-    counts = reduce(and_, [F.col(name).isNotNull() for name in (*keys, time)])
-    phase, delay = F.col("_phase"), F.col("_delay")
-    reads = (phase == read_phase) if only is None else (phase == read_phase) & only
-
-    def change(name: str, horizon: int) -> Column:
-        return F.when(phase == _ENTER, F.col(name)).when(delay == horizon, -F.col(name)).alias(name)
-
-    payload = [name for name in rows.columns if name not in (*keys, *row_id)]
-    events = (
-        rows.withColumns({name: F.when(counts, sum_.value) for name, sum_ in sums.items()})
-        .select("*", F.inline(_events(*lifetime)))
-        .select(
-            *keys,
-            *row_id,
-            phase,
-            F.try_add(F.coalesce(time, F.lit(0)), delay).alias("_at"),
-            reads.alias("_reads"),
-            *[F.when(reads, F.col(name)).alias(name) for name in payload],
-            *[change(name, sum_.horizon) for name, sum_ in sums.items()],
-        )
-        .where(F.col("_at").isNotNull() & ((phase != _READ) | F.col("_reads")))
+    counts = reduce(and_, [F.isnotnull(name) for name in (*keys, time)])
+    # Times stay one horizon clear of the ends of their type, so that no bound overflows.
+    limit = GREATEST_LONG - horizons[-1]
+    at = F.least(F.greatest(F.zeroifnull(time), F.lit(-limit)), F.lit(limit))
+    values = {name: F.when(counts, trailing.value) for name, trailing in sums.items()}
+    timed = rows.withColumns({"_at": at, **values})
+
+    sampled_events = [
+        (key, sampled_at + delay, phase, *identity)
+        for key, sampled_at, *identity in sample_positions(timed, keys, ["_at", *row_id])
+        for phase, delay, _ in _events(horizons, include_ties)
+    ]
+    order = ["_at", "_phase", *row_id]
+    blocks = Blocks(sampled_events, keys, order)
+
+    enters, reads = F.col("_phase") == _ENTER, F.col("_reads")
+    wanted = reads if only is None else reads & only
+    payload = {name: F.when(wanted, F.col(name)) for name in set(rows.columns) - {*keys, *row_id}}
+    changes = {
+        name: F.when(enters, F.col(name)).when(F.col("_delay") == horizon, -F.col(name))
+        for name, (_, horizon) in sums.items()
+    }
+    events = _with_events(blocks.with_next_cut(timed, "_next_cut"), horizons, include_ties)
+    events = blocks.numbered(events).withColumns({"_reads": wanted, **payload, **changes})
+    if blocks.any_cut:
+        outliving = F.col("_outliving")
+        carried = {
+            name: sum_before(F.when(outliving > horizons[::-1].index(horizon), F.col(name)))
+            for name, (_, horizon) in sums.items()
+        }
+        events = with_carried_rows(events, keys, outliving > 0, carried)
+
+    in_block, start = Window.partitionBy(*keys, BLOCK), Window.unboundedPreceding
+    by_time = in_block.orderBy("_at")
+    so_far = (
+        by_time.rangeBetween(start, 0)
+        if include_ties
+        else in_block.orderBy(*order).rowsBetween(start, -1)
     )
-    totals = {name: sum_before(F.col(name)) for name in sums}
-    summed = with_running(events, keys, ["_at", "_phase", *row_id], **totals).where("_reads")
-    return summed.select(
-        *rows.columns, *[F.when(counts, F.col(name)).otherwise(0).alias(name) for name in sums]
+
+    def still_inside(name: str, horizon: int) -> Column:
+        expired = F.sum(F.when(enters, F.col(name))).over(by_time.rangeBetween(start, -horizon))
+        return F.zeroifnull(F.when(counts, F.col(f"_entered_{name}") - F.zeroifnull(expired)))
+
+    return (
+        events.withColumns({f"_entered_{name}": F.sum(name).over(so_far) for name in sums})
+        .withColumns({name: still_inside(name, horizon) for name, (_, horizon) in sums.items()})
+        .where(reads)
+        .select(*rows.columns, *sums)
     )
 
 

@@ -18,6 +18,7 @@ from pyspark.sql.types import (
 
 TEXT, BYTES, FLAG, INSTANT = StringType(), BinaryType(), BooleanType(), TimestampType()
 INT, LONG, DOUBLE = IntegerType(), LongType(), DoubleType()
+LEAST_LONG, GREATEST_LONG = -(2**63), 2**63 - 1
 
 
 def layout(*parts: StructType, **fields: DataType) -> StructType:

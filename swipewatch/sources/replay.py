@@ -4,10 +4,12 @@ import math
 from collections.abc import Iterator, Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swipewatch import storage
+from swipewatch.operators.blocks import with_cuts_passed
+from swipewatch.schema import INSTANT
 
 # Keeps the state that one micro-batch builds up well within the memory of a task.
 ROWS_PER_CORE_AND_SLICE = 400_000
@@ -15,25 +17,14 @@ ROWS_PER_CORE_AND_SLICE = 400_000
 MAX_SLICES = 512
 
 
-def _even_boundaries(rows: DataFrame, slices: int | None) -> list[Column]:
+def _even_boundaries(rows: DataFrame, slices: int | None) -> list[int]:
     if slices is None:
         capacity = ROWS_PER_CORE_AND_SLICE * rows.sparkSession.sparkContext.defaultParallelism
         slices = min(max(2, math.ceil(rows.count() / capacity)), MAX_SLICES)
     shares = [index / slices for index in range(1, slices)]
     if not shares:
         return []
-    found = rows.agg(F.percentile_approx(F.unix_micros("received_at"), shares, 50 * slices))
-    return [F.timestamp_micros(F.lit(micros)) for micros in found.first()[0] or ()]
-
-
-def _slice_number(boundaries: Sequence[Column], first: int = 0) -> Column:
-    """How many of the sorted `boundaries` a row's arrival has passed, found by halving."""
-    if not boundaries:
-        return F.lit(first)
-    middle = len(boundaries) // 2
-    earlier = _slice_number(boundaries[:middle], first)
-    later = _slice_number(boundaries[middle + 1 :], first + middle + 1)
-    return F.when(F.col("received_at") < boundaries[middle], earlier).otherwise(later)
+    return rows.agg(F.percentile_approx("_arrival", shares, 50 * slices)).first()[0] or []
 
 
 class Replay:
@@ -54,9 +45,10 @@ class Replay:
         self._released = f"{self._folder.path}/released"
         self._schema = rows.schema
 
-        boundaries = [F.lit(moment) for moment in sorted(at)] or _even_boundaries(rows, slices)
+        timed = rows.withColumn("_arrival", F.unix_micros("received_at"))
+        boundaries = sorted(map(INSTANT.toInternal, at)) or _even_boundaries(timed, slices)
         self.slices = len(boundaries) + 1
-        sliced = rows.withColumn("slice", _slice_number(boundaries))
+        sliced = with_cuts_passed(timed, "_arrival", boundaries, "slice").drop("_arrival")
         sliced.write.partitionBy("slice").parquet(self._waiting)
         storage.make_folder(self._spark, self._released)
 

@@ -14,7 +14,7 @@ from swipewatch import storage
 from swipewatch.functions.verdicts import NO_REASON, rule_reason
 from swipewatch.operators.json_decoding import decode_json
 from swipewatch.operators.trailing import Trailing, with_trailing_sums
-from swipewatch.schema import FLAG, LONG, POSITION, TEXT, layout
+from swipewatch.schema import FLAG, LEAST_LONG, LONG, POSITION, TEXT, layout
 from swipewatch.settings import ALERT_TRIGGER, AMOUNT_THRESHOLD, DAY_MS, VelocityRule
 from swipewatch.sinks.base import Batch, Sink
 from swipewatch.sinks.versioned import VersionedTable
@@ -79,7 +79,7 @@ class ArrivalCounter:
 
     def _count(self, fresh: DataFrame, past: DataFrame) -> DataFrame:
         # What is remembered came before any row of this batch that arrived at the same instant.
-        goes_first = {name: F.lit(-(2**63)) for name in self._row_id}
+        goes_first = {name: F.lit(LEAST_LONG) for name in self._row_id}
         return with_trailing_sums(
             fresh.unionByName(past.withColumns(goes_first), allowMissingColumns=True),
             ["customer_id"],

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from swipewatch.operators import running
+from swipewatch.operators import blocks
 from swipewatch.schema import TOPIC_RECORD
 from swipewatch.session import build_session
 from swipewatch.sinks.lake import Lake
@@ -49,7 +49,7 @@ def data_dir(request: pytest.FixtureRequest) -> str:
 @pytest.fixture
 def tiny_blocks(monkeypatch: pytest.MonkeyPatch) -> None:
     """Make running aggregates split keys of a few dozen rows, as they would split huge ones."""
-    monkeypatch.setattr(running, "MIN_BLOCK_ROWS", 16)
+    monkeypatch.setattr(blocks, "MIN_BLOCK_ROWS", 16)
 
 
 @pytest.fixture

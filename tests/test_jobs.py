@@ -15,7 +15,7 @@ import pyarrow as pa
 import pytest
 
 from swipewatch.catalog import JOBS
-from swipewatch.operators import running
+from swipewatch.operators import blocks
 from swipewatch.plans import lake_sql, live_sql, messages_sql, operations_sql, rules_sql
 from swipewatch.schema import MESSAGE_VERSIONS
 from tests.awkward_tables import write_awkward_tables, write_empty_tables
@@ -32,7 +32,7 @@ def tables(request, tmp_path_factory) -> Iterator[str]:
         yield write_empty_tables(tmp_path_factory.mktemp("empty"))
     else:
         with pytest.MonkeyPatch.context() as patch:
-            patch.setattr(running, "MIN_BLOCK_ROWS", 16)
+            patch.setattr(blocks, "MIN_BLOCK_ROWS", 16)
             yield write_awkward_tables(tmp_path_factory.mktemp("awkward"))
 
 

@@ -25,11 +25,11 @@ def random_rows(times: list) -> list[dict]:
     return [
         {
             "record_id": number,
-            "key": draw.choice(["hot", "hot", "hot", None, "", f"k{draw.randrange(30)}"]),
-            "timestamp": draw.choice([*times, draw.randint(-50, 50)]),
+            "key": draw.choice(["hot", "hot", "hot", None, "", f"k{draw.randrange(8)}"]),
+            "timestamp": draw.choice([draw.choice(times), draw.randint(-300, 300)]),
             "value": draw.choice([None, draw.randint(-9, 9)]),
         }
-        for number in range(500)
+        for number in range(900)
     ]
 
 
