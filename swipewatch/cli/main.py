@@ -45,6 +45,7 @@ def _declare(add_parser: Callable[..., argparse.ArgumentParser], name: str, run:
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="swipewatch", description=summary)
+    parser.add_argument("--spark-ui", action="store_true", help="serve Spark's web page")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, command in COMMANDS.items():
         _declare(commands.add_parser, name, command)
@@ -72,5 +73,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("swipewatch").setLevel(logging.INFO)
-    with build_session(f"swipewatch {options.run.__name__}") as spark:
+    settings = {"spark.ui.enabled": str(options.spark_ui).lower()}
+    with build_session(f"swipewatch {options.run.__name__}", settings) as spark:
         return execute(spark, options)

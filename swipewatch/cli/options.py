@@ -3,7 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable, Iterator
-from dataclasses import is_dataclass
+from dataclasses import asdict, is_dataclass
 from datetime import UTC, date, datetime
 from types import NoneType
 from typing import get_args
@@ -56,6 +56,8 @@ def add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
         flag, text = f"--{parameter.name.replace('_', '-')}", _HELP.get(parameter.name, "")
         if is_dataclass(kind):
             add_options(parser, kind)
+            if is_dataclass(parameter.default):
+                parser.set_defaults(**asdict(parameter.default))
         elif kind is bool:
             parser.add_argument(flag, action="store_true", help=text)
         elif parameter.default is parameter.empty:

@@ -78,7 +78,8 @@ def _window_outcomes(
     The shapes must have equally many panes. With time counted in slides they are then all the same
     window, so every row is offered once per setting to one shared aggregation.
     """
-    in_slides = replace(settings[0][1], length_ms=settings[0][1].panes, slide_ms=1)
+    _, some_shape = settings[0]
+    in_slides = WindowRule(some_shape.panes, 1, min(thresholds), some_shape.min_count)
     views = [
         F.struct(
             F.lit(number).alias("setting"),
@@ -89,9 +90,7 @@ def _window_outcomes(
     ]
     keys, frauds = ["setting", "key"], F.count_if("is_fraud").alias("frauds")
     offered = transactions.select("amount", "is_fraud", F.inline(F.array(*views)))
-    panes = windows.panes_with_windows(
-        windows.placed_rows(offered, keys), in_slides, keys, extra=[frauds]
-    )
+    panes = windows.flagged_panes(offered, in_slides, keys, extra=[frauds])
 
     def flagged_at(threshold: int) -> Column:
         return windows.flagged_only("windows", replace(in_slides, amount_threshold=threshold))
@@ -117,11 +116,7 @@ def _window_outcomes(
             F.zeroifnull(F.sum(outcome["frauds"])).alias("flagged_frauds"),
         )
 
-    flagged_keys = (
-        panes.where(F.size(flagged_at(min(thresholds))) > 0)
-        .groupBy(*keys)
-        .agg(F.array(*map(per_key, thresholds)).alias("outcomes"))
-    )
+    flagged_keys = panes.groupBy(*keys).agg(F.array(*map(per_key, thresholds)).alias("outcomes"))
     combinations = product(range(len(settings)), thresholds)
     return _one_row_each(flagged_keys, [overall(*each) for each in combinations])
 
@@ -158,8 +153,9 @@ def rule_combinations(
     judged = with_velocity(deliveries, velocity).withColumns(row_rules)
     over_total = F.exists("windows", lambda each: windows.amount_exceeded(each["total"], window))
     over_count = F.exists("windows", lambda each: windows.velocity_exceeded(each["rows"], window))
+    panes = windows.pane_sums(judged, window, split_by=list(row_rules))
     return (
-        windows.panes_with_windows(judged, window, split_by=list(row_rules))
+        windows.with_windows(panes, window)
         .groupBy(
             *row_rules,
             holds(over_total).alias("by_window_amount"),

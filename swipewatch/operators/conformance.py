@@ -13,10 +13,6 @@ from swipewatch.schema import MESSAGE_V2, NON_NULL_FIELDS, REQUIRED_FIELDS, SYMB
 
 VALID = "valid"
 
-# A JSON string; the group is all that follows its opening quote.
-_JSON_STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
-_STRING_MARK = "s"
-
 
 def value_bytes() -> Column:
     return F.zeroifnull(F.octet_length("record_value")).cast("long")
@@ -110,12 +106,15 @@ def _last_entry_per_key(members: Column) -> Column:
 
 def field_census(records: DataFrame) -> DataFrame:
     """Every top-level key and JSON type in use, which shows added, renamed and retyped fields."""
-    # Read as text, "true" and true look the same. Marking every string first keeps them apart.
-    marked = F.regexp_replace(value_text(), _JSON_STRING, f'"{_STRING_MARK}$1')
+    # Read as text, "true" and true look the same. A space after every quote marks the strings;
+    # after a closing quote it is mere white space.
+    quote, marked_quote = F.lit('"'), F.lit('" ')
+    marked = F.replace(value_text(), quote, marked_quote)
+    unmarked_name = F.replace(F.substr("field_name", F.lit(2)), marked_quote, quote)
     start = F.substring("value", 1, 1)
     json_type = (
         F.when(start.isNull(), "null")
-        .when(start == _STRING_MARK, "string")
+        .when(start == " ", "string")
         .when(start == "{", "object")
         .when(start == "[", "array")
         .when(start.isin("t", "f"), "boolean")
@@ -124,7 +123,8 @@ def field_census(records: DataFrame) -> DataFrame:
     return (
         with_json_object(records, MapType(TEXT, TEXT), marked)
         .select("received_at", F.inline(_last_entry_per_key(F.col("message"))))
-        .groupBy(F.substr("key", F.lit(2)).alias("field_name"), json_type.alias("json_type"))
+        .groupBy(F.col("key").alias("field_name"), json_type.alias("json_type"))
         .agg(F.count("*").alias("messages"), *_first_and_last_received())
+        .withColumn("field_name", unmarked_name)
         .withColumn("declared", F.col("field_name").isin(MESSAGE_V2.names))
     )

@@ -49,7 +49,7 @@ def component_roots(edges: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def _chain_shortcuts(arcs: DataFrame, scratch: Scratch) -> list[DataFrame]:
-    """Arcs of length 2, 4, 8, ... along chains, that is, through nodes with two neighbours.
+    """Arcs that span 2, 4, 8, ... edges along chains, that is, through nodes with two neighbours.
 
     A chain goes on in exactly one way, so no level has more arcs than the graph.
     """
@@ -90,15 +90,15 @@ def _chain_shortcuts(arcs: DataFrame, scratch: Scratch) -> list[DataFrame]:
 def nearest_sources(edges: DataFrame, sources: DataFrame, scratch: Scratch) -> DataFrame:
     """(node, distance, source) for each node that a source reaches; ties go to the least source.
 
-    `edges` has two columns and lists each edge once; `sources` has one column without repeats.
-    Only the nodes that improved in the last pass make offers to their neighbours.
+    `edges` lists each edge once, as two nodes and a positive `length`; `sources` has one column
+    without repeats. Only the nodes that improved in the last pass make offers to their neighbours.
     """
-    one, other = edges.columns
+    one, other, _ = edges.columns
     both_ways = [
         F.struct(F.col(tail).alias("tail"), F.col(head).alias("head"))
         for tail, head in ((one, other), (other, one))
     ]
-    arcs = scratch.store(edges.select(F.inline(F.array(both_ways)), F.lit(1).alias("length")))
+    arcs = scratch.store(edges.select(F.inline(F.array(both_ways)), "length"))
     routes = reduce(DataFrame.unionByName, _chain_shortcuts(arcs, scratch), arcs)
 
     # `fresh` sorts last, so an offer that only equals the known route does not count as news.

@@ -17,7 +17,7 @@ _CUSTOMER, _DEVICE = "c", "d"
 
 
 def _node(kind: str, column: str) -> Column:
-    return F.concat(F.lit(kind), column).alias(f"{column}_node")
+    return F.concat(F.lit(kind), column)
 
 
 def _usage(transactions: DataFrame, figure: Column, scratch: Scratch) -> DataFrame:
@@ -27,7 +27,7 @@ def _usage(transactions: DataFrame, figure: Column, scratch: Scratch) -> DataFra
 
 
 def _shared_uses(usage: DataFrame, scratch: Scratch) -> DataFrame:
-    """The uses of devices that several customers have used, with each device's `least_user`."""
+    """The uses of devices with several `users`, each with the device's `least_user`."""
     uses = usage.where(F.col("device_id") != "").select("customer_id", "device_id")
     shared = (
         uses.groupBy("device_id")
@@ -57,15 +57,25 @@ def sharing_groups(transactions: DataFrame, threshold: float = AMOUNT_THRESHOLD)
         return materialize(members.join(groups, "group_id").select("customer_id", *groups.columns))
 
 
+def _half_link_edges(uses: DataFrame) -> DataFrame:
+    """Edges along which linked customers are 2 apart. A device of just two users needs no node."""
+    is_pair = F.col("users") == 2
+    other = F.when(is_pair, _node(_CUSTOMER, "least_user")).otherwise(_node(_DEVICE, "device_id"))
+    edges = uses.select(
+        _node(_CUSTOMER, "customer_id").alias("one"),
+        other.alias("other"),
+        F.when(is_pair, 2).otherwise(1).alias("length"),
+    )
+    return edges.where("one != other").distinct()
+
+
 def distance_to_fraud(transactions: DataFrame, threshold: float = AMOUNT_THRESHOLD) -> DataFrame:
     """Each customer's fewest device links to a customer on whom both live rules fired at once."""
     both_rules = holds(F.col("is_fraud") & is_high_amount(threshold))
-    customer, device = _node(_CUSTOMER, "customer_id"), _node(_DEVICE, "device_id")
     with Scratch() as scratch:
         usage = _usage(transactions, F.bool_or(both_rules).alias("is_source"), scratch)
-        edges = _shared_uses(usage, scratch).select(customer, device)
-        sources = usage.where("is_source").select(customer).distinct()
-        # A link between two customers is two edges: to the device and away from it.
+        edges = _half_link_edges(_shared_uses(usage, scratch))
+        sources = usage.where("is_source").select(_node(_CUSTOMER, "customer_id")).distinct()
         reached = nearest_sources(edges, sources, scratch)
         routes = reached.where(F.col("node").startswith(_CUSTOMER)).select(
             F.substr("node", F.lit(2)).alias("customer_id"),

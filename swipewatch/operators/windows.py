@@ -49,21 +49,26 @@ def _pane(keys: Sequence[str], rule: WindowRule) -> Column:
     return F.when(has_key, floor_div(F.col("timestamp"), rule.slide_ms)).alias("pane")
 
 
-def placed_rows(transactions: DataFrame, keys: Sequence[str] = CARD) -> DataFrame:
+def _placed_rows(transactions: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows that are in windows at all: those with key and time."""
     return transactions.where(reduce(and_, [F.col(c).isNotNull() for c in (*keys, "timestamp")]))
 
 
-def _pane_figures() -> list[Column]:
-    return [F.count("*").alias("rows"), F.sum(cents()).alias("total")]
+def pane_sums(
+    transactions: DataFrame,
+    rule: WindowRule,
+    keys: Sequence[str] = CARD,
+    split_by: Sequence[str] = (),
+    extra: Sequence[Column] = (),
+) -> DataFrame:
+    """One row per key, `pane` and `split_by`, with its `rows`, `total` and `extra` aggregates."""
+    figures = [F.count("*").alias("rows"), F.sum(cents()).alias("total"), *extra]
+    return transactions.groupBy(*keys, _pane(keys, rule), *split_by).agg(*figures)
 
 
 def _window_figures(transactions: DataFrame, rule: WindowRule, keys: Sequence[str]) -> DataFrame:
-    panes = (
-        placed_rows(transactions, keys)
-        .groupBy(*keys, _pane(keys, rule))
-        .agg(*_pane_figures(), F.count("amount").alias("amounts"), F.max("amount").alias("peak"))
-    )
+    extra = [F.count("amount").alias("amounts"), F.max("amount").alias("peak")]
+    panes = pane_sums(_placed_rows(transactions, keys), rule, keys, extra=extra)
     first_panes = F.sequence(F.col("pane") - (rule.panes - 1), "pane")
     return (
         panes.withColumn("first_pane", F.explode(first_panes))
@@ -111,19 +116,11 @@ def velocity_alerts(windows: DataFrame) -> DataFrame:
     return _window_alerts(windows, "velocity_exceeded", WINDOW_VELOCITY)
 
 
-def panes_with_windows(
-    transactions: DataFrame,
-    rule: WindowRule,
-    keys: Sequence[str] = CARD,
-    split_by: Sequence[str] = (),
-    extra: Sequence[Column] = (),
-) -> DataFrame:
-    """One row per key, `pane` and `split_by`, with its `rows`, `total` and the `extra` aggregates.
+def with_windows(panes: DataFrame, rule: WindowRule, keys: Sequence[str] = CARD) -> DataFrame:
+    """Add the `windows` that hold each pane, earliest first, as (first_pane, rows, total).
 
-    `windows` lists the windows that hold the pane, earliest first, as (first_pane, rows, total);
-    it is null for rows without key or time. `previous_pane` is the key's last occupied pane before.
+    The list is null for rows without key or time.
     """
-    panes = transactions.groupBy(*keys, _pane(keys, rule), *split_by).agg(*_pane_figures(), *extra)
     in_time = Window.partitionBy(*keys).orderBy("pane")
 
     def window(back: int) -> Column:
@@ -135,11 +132,22 @@ def panes_with_windows(
         )
 
     windows = F.array(*[window(back) for back in reversed(range(rule.panes))])
-    return panes.withColumns(
-        {
-            "windows": F.when(F.col("pane").isNotNull(), windows),
-            "previous_pane": F.lag("pane").over(in_time),
-        }
+    return panes.withColumn("windows", F.when(F.isnotnull("pane"), windows))
+
+
+def flagged_panes(
+    transactions: DataFrame,
+    rule: WindowRule,
+    keys: Sequence[str] = CARD,
+    extra: Sequence[Column] = (),
+) -> DataFrame:
+    """The panes that lie in flagged `windows`, each with the key's occupied `previous_pane`."""
+    panes = pane_sums(_placed_rows(transactions, keys), rule, keys, extra=extra)
+    return (
+        with_windows(panes, rule, keys)
+        .withColumn("previous_pane", F.lag("pane").over(Window.partitionBy(*keys).orderBy("pane")))
+        .withColumn("windows", flagged_only("windows", rule))
+        .where(F.size("windows") > 0)
     )
 
 
@@ -160,11 +168,8 @@ def _join_flagged_windows(
     salted = transactions.withColumn("_salt", F.pmod(F.hash(*row_id), F.lit(_SALTS)))
     salts = F.expr("bit_or(shiftleft(1L, _salt))").alias("_salts")
     used = F.filter(F.sequence(F.lit(0), F.lit(_SALTS - 1)), lambda s: F.getbit("_salts", s) == 1)
-    flagged = (
-        panes_with_windows(placed_rows(salted, keys), rule, keys, extra=[salts])
-        .withColumn("windows", flagged_only("windows", rule))
-        .where(F.size("windows") > 0)
-        .select(*keys, "pane", F.explode(used).alias("_salt"), "windows")
+    flagged = flagged_panes(salted, rule, keys, extra=[salts]).select(
+        *keys, "pane", F.explode(used).alias("_salt"), "windows"
     )
     joined = salted.select("*", _pane(keys, rule)).join(flagged, [*keys, "pane", "_salt"], how)
     return joined.select(*transactions.columns, "windows")
@@ -238,17 +243,12 @@ def episodes(transactions: DataFrame, rule: WindowRule = WindowRule()) -> DataFr
 
     An incident covers exactly the panes that lie in a flagged window, so no row counts twice.
     """
-    flagged = (
-        panes_with_windows(placed_rows(transactions), rule)
-        .withColumn("windows", flagged_only("windows", rule))
-        .where(F.size("windows") > 0)
-        .withColumns(
-            {
-                "opens": F.array_min("windows.first_pane"),
-                "closes": F.array_max("windows.first_pane") + rule.panes,
-                "new_windows": first_seen_count("windows"),
-            }
-        )
+    flagged = flagged_panes(transactions, rule).withColumns(
+        {
+            "opens": F.array_min("windows.first_pane"),
+            "closes": F.array_max("windows.first_pane") + rule.panes,
+            "new_windows": first_seen_count("windows"),
+        }
     )
     in_time = Window.partitionBy(*CARD).orderBy("pane")
     continues = F.col("opens") <= F.lag("closes").over(in_time)

@@ -21,7 +21,7 @@ from swipewatch.schema import (
     WINDOW_FIGURES,
     layout,
 )
-from swipewatch.settings import AMOUNT_THRESHOLD, DAY_MS, VelocityRule, WindowRule
+from swipewatch.settings import AMOUNT_THRESHOLD, DAY_MS, HOUR_MS, VelocityRule, WindowRule
 from swipewatch.sinks.lake import Lake
 from swipewatch.sinks.outlets import FolderSink
 from swipewatch.sources.tables import read_archive, read_table, read_topic, stored_topic
@@ -29,6 +29,9 @@ from swipewatch.streaming import arrival_counts, tables, windowed
 from swipewatch.streaming.dedup import start_dedup
 from swipewatch.streaming.event_time import Lateness
 
+# Nobody waits for the single results of a replay, so it uses long spans and keeps less state.
+_IN_REPLAY = Lateness(span_ms=HOUR_MS)
+
 _CARD_FIGURES = layout(
     window_transaction_count=LONG, window_total_amount=DOUBLE, window_avg_amount=DOUBLE
 )
@@ -58,7 +61,7 @@ def stream_sliding_windows(
     data_dir: str,
     output_dir: str | None = None,
     window: WindowRule = WindowRule(),
-    lateness: Lateness = Lateness(),
+    lateness: Lateness = _IN_REPLAY,
 ) -> DataFrame:
     """Keep sliding card windows on the stream, and emit each with its verdicts when it closes."""
     payments = _deliveries(spark, data_dir, "card_last_4", "timestamp", "amount")
@@ -78,7 +81,7 @@ def stream_window_join(
     data_dir: str,
     output_dir: str | None = None,
     window: WindowRule = WindowRule(),
-    lateness: Lateness = Lateness(),
+    lateness: Lateness = _IN_REPLAY,
 ) -> DataFrame:
     """Match the stream with its own flagged windows, passing on unmatched transactions too."""
     payments = _deliveries(spark, data_dir, "card_last_4", "timestamp", "amount")
@@ -97,7 +100,7 @@ def stream_velocity(
     data_dir: str,
     output_dir: str | None = None,
     velocity: VelocityRule = VelocityRule(),
-    lateness: Lateness = Lateness(),
+    lateness: Lateness = _IN_REPLAY,
 ) -> DataFrame:
     """Raise velocity alerts in event time on a stream whose rows arrive out of order."""
     fields = ("transaction_id", "customer_id", "timestamp")
@@ -112,7 +115,7 @@ def stream_trailing_features(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    lateness: Lateness = Lateness(),
+    lateness: Lateness = _IN_REPLAY,
 ) -> DataFrame:
     """Give each streamed transaction the figures of its card's last five minutes of event time."""
     payments = _deliveries(spark, data_dir, "card_last_4", "timestamp", "amount")
@@ -126,7 +129,7 @@ def stream_dedup(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    lateness: Lateness = Lateness(),
+    lateness: Lateness = _IN_REPLAY,
 ) -> DataFrame:
     """Suppress resent transactions on the stream, so that a retry raises no second alert."""
     fields = ("transaction_id", "timestamp", "customer_id", "amount")
@@ -140,7 +143,7 @@ def stream_windowed_detection(
     data_dir: str,
     output_dir: str | None = None,
     window: WindowRule = WindowRule(),
-    lateness: Lateness = Lateness(),
+    lateness: Lateness = _IN_REPLAY,
 ) -> DataFrame:
     """Detect fraud on the topic by sender verdict and card windows, and fill the lake."""
     folder = output_folder(spark, output_dir)

@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -21,9 +20,13 @@ RECOMMENDED_SETTINGS = {
 def build_session(
     app_name: str = "swipewatch", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session. `settings` and the cluster's own configuration beat the recommended ones."""
-    conf = SparkConf().setAppName(app_name).setAll(list((settings or {}).items()))
-    spark = SparkSession.builder.config(conf=conf).getOrCreate()
+    """Start a session. `settings` and the cluster's own configuration beat the recommended ones.
+
+    Spark's web page shows plans and paths to anyone who can reach it, and so is off unless
+    `settings` turn it on.
+    """
+    chosen = {"spark.ui.enabled": "false", **(settings or {})}
+    spark = SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
     for key, value in RECOMMENDED_SETTINGS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

@@ -48,8 +48,9 @@ def finish_swaps(spark: SparkSession, root: str) -> None:
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a batch result in place of its previous edition, if any, and read it back."""
     spark, writer = rows.sparkSession, rows.write.partitionBy(list(partition_by))
+    parent, name = storage.parent_and_name(spark, path)
+    finish_swaps(spark, parent)
     if storage.exists(spark, path):
-        parent, name = storage.parent_and_name(spark, path)
         replace_folders(spark, parent, [name], lambda staged: writer.parquet(f"{staged}/{name}"))
     else:
         writer.parquet(path)

@@ -11,11 +11,14 @@ from swipewatch.catalog import JOBS
 from swipewatch.cli.addresses import documents_at, messages_at, topic_at
 from swipewatch.cli.main import build_parser, execute
 from swipewatch.cli.options import arguments_for
-from swipewatch.schema import MESSAGE_V2, TOPIC_RECORD
+from swipewatch.schema import ENVELOPE, MESSAGE_V2, TEXT, TOPIC_RECORD, layout
 from swipewatch.settings import WindowRule
 from swipewatch.sinks.outlets import ConnectorSink, ConsoleSink, FolderSink
+from swipewatch.sources.tables import table_path
 from swipewatch.sources.topics import StartPosition, from_kafka_layout
-from tests.building import T0, at, deliveries, message, record, rows_of
+from tests.building import HOUR, T0, at, deliveries, message, record, rows_of
+
+CATCH_UP = "--checkpoint-dir ~/checkpoints --start earliest --until-caught-up"
 
 
 @pytest.fixture
@@ -34,11 +37,11 @@ def settings(line: str) -> dict:
     return arguments_for(options.run, options)
 
 
-def test_every_job_needs_only_its_data_folder():
+def test_every_job_needs_only_its_data_folder_and_keeps_its_defaults():
     parser = build_parser()
     for name, job in JOBS.items():
         options = parser.parse_args(["run", name, "--data-dir", "tables"])
-        assert arguments_for(job, options)["data_dir"] == "tables"
+        assert tuple(arguments_for(job, options).values()) == ("tables", *(job.__defaults__ or ()))
 
 
 def test_options_arrive_as_typed_settings():
@@ -60,8 +63,7 @@ def test_published_transactions_come_out_of_the_live_job_unchanged(spark, swipew
     sent.write.parquet(str(tmp_path / "archive"))
     for line in (
         "publish --archive ~/archive --topic ~/topic",
-        "detect --topic ~/topic --checkpoint-dir ~/checkpoints --start earliest --until-caught-up "
-        "--lake ~/lake --messages ~/messages --threshold 100",
+        f"detect --topic ~/topic {CATCH_UP} --lake ~/lake --messages ~/messages --threshold 100",
         "compact --lake ~/lake",
         "scan --lake ~/lake --first-day 2026-02-10 --last-day 2026-02-10 --save ~/day",
     ):
@@ -72,6 +74,39 @@ def test_published_transactions_come_out_of_the_live_job_unchanged(spark, swipew
     assert json.loads(alert)["transaction_id"] == "t1"
 
 
+@pytest.mark.parametrize(
+    ("command", "alerts"),
+    [
+        ("detect-windows --lake ~/lake --min-count 3", 3),
+        ("detect-velocity --set-aside ~/late --min-previous 1", 2),
+        ("dedup --set-aside ~/late", 2),
+    ],
+)
+def test_stateful_services_run_on_a_topic(spark, swipewatch, topic, tmp_path, command, alerts):
+    resends = [record(offset, message()) for offset in range(3)]
+    topic.add(*resends, record(3, message(timestamp=T0 + HOUR)))
+    assert swipewatch(f"{command} --topic {topic.path} {CATCH_UP} --documents ~/out") == 0
+    assert FolderSink(str(tmp_path / "out")).read(spark, layout(customer_id=TEXT)).count() == alerts
+
+
+def test_the_avro_service_stores_or_sets_aside_every_record(spark, swipewatch, data_dir, tmp_path):
+    topic, registry = (table_path(data_dir, name) for name in ("avro_records", "schema_registry"))
+    sinks = "--lake ~/lake --documents ~/alerts --undecodable ~/bad"
+    assert swipewatch(f"detect-avro --topic {topic} --registry {registry} {CATCH_UP} {sinks}") == 0
+    stored = [FolderSink(str(tmp_path / name)).read(spark, ENVELOPE) for name in ("lake", "bad")]
+    assert sum(each.count() for each in stored) == spark.read.parquet(topic).count()
+
+
+@pytest.mark.parametrize(
+    ("command", "rows"), [("reprocess --alerts ~/alerts", 2), ("merge --without-id ~/aside", 1)]
+)
+def test_corrections_can_start_a_lake(spark, swipewatch, topic, tmp_path, command, rows):
+    topic.add(record(0, message()), record(1, message()))
+    assert swipewatch(f"{command} --topic {topic.path} --lake ~/lake") == 0
+    assert swipewatch("inventory --lake ~/lake --save ~/days") == 0
+    assert rows_of(spark.read.parquet(str(tmp_path / "days")), "row_count") == [(rows,)]
+
+
 def test_a_termination_signal_stops_the_live_job_cleanly(spark, swipewatch, topic, monkeypatch):
     monkeypatch.setattr(ConsoleSink, "write", lambda *_: os.kill(os.getpid(), signal.SIGTERM))
     topic.add(record(0, message()))

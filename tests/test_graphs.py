@@ -65,8 +65,9 @@ def test_components_in_few_passes(spark):
 def test_distances_in_few_passes(spark):
     edges, sources = mixed_graph()
     origins = literal_rows(spark, zip(sources), layout(node=LONG))
+    unit_edges = edge_table(spark, edges).selectExpr("*", "1 AS length")
     with CountingScratch() as scratch:
-        reached = nearest_sources(edge_table(spark, edges), origins, scratch)
+        reached = nearest_sources(unit_edges, origins, scratch)
         found = dict(rows_of(reached, "node", "struct(distance, source)"))
     assert found == search(edges, sources)
     assert scratch.tables < 50

@@ -12,7 +12,7 @@ from swipewatch.operators.dedup import last_per_key
 from swipewatch.schema import LONG, layout
 from swipewatch.sinks.base import Batch
 from swipewatch.sinks.outlets import ConnectorSink, FolderSink
-from swipewatch.sinks.swap import REPLACED, replace_table
+from swipewatch.sinks.swap import REPLACED, finish_swaps, replace_table
 from swipewatch.sinks.versioned import VersionedTable
 from tests.building import rows_of
 
@@ -49,6 +49,23 @@ def test_a_replaced_table_is_kept_and_a_failed_write_changes_nothing(spark, tmp_
     assert spark.read.parquet(str(previous)).count() == 1
 
 
+def test_an_interrupted_replacement_cannot_undo_a_later_one(spark, tmp_path):
+    path, move = str(tmp_path / "report"), storage.move
+
+    def move_and_crash(spark, source, target):
+        move(spark, source, target)
+        if REPLACED in target:
+            raise ConnectionError("the job is lost")
+
+    replace_table(spark.range(1), path)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(storage, "move", move_and_crash)
+        replace_table(spark.range(2), path)
+    replace_table(spark.range(3), path)
+    finish_swaps(spark, str(tmp_path))
+    assert spark.read.parquet(path).count() == 3
+
+
 def test_a_folder_sink_stores_a_repeated_batch_once_and_a_failed_one_not_at_all(spark, tmp_path):
     sink = FolderSink(str(tmp_path / "sink"))
     for batch in (Batch("one", 0), Batch("one", 0), Batch("other", 0)):
