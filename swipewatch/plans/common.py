@@ -7,9 +7,13 @@ from pyspark.sql.types import StructType
 
 from swipewatch import storage
 from swipewatch.schema import DELIVERY, ENVELOPE, FLAG, INSTANT, TEXT, layout, subset
+from swipewatch.session import STATE_ON_DISK, by_default
 from swipewatch.sources.replay import Replay
 from swipewatch.streaming.service import StreamService
 
+# Above this, state goes to RocksDB unless the session has chosen a state store of its own.
+_ROWS_PER_CORE_IN_MEMORY = 200_000
+
 _KNOWN_COLUMNS = layout(
     subset(ENVELOPE, ["partition_id", "record_offset"]),
     DELIVERY,
@@ -48,7 +52,9 @@ def play_in_arrival_order(
     """Stream `rows` through `job`, resuming it from its checkpoints for each slice of them."""
     service = replay_service(rows.sparkSession, folder)
     with Replay(rows) as replay:
-        for is_last in replay.release():
-            if is_last:
-                service.end_input()
-            service.run(job, replay.stream(), *inputs, **settings)
+        is_large = replay.rows_per_core > _ROWS_PER_CORE_IN_MEMORY
+        with by_default(service.spark, STATE_ON_DISK if is_large else {}):
+            for is_last in replay.release():
+                if is_last:
+                    service.end_input()
+                service.run(job, replay.stream(), *inputs, **settings)

@@ -17,10 +17,7 @@ ROWS_PER_CORE_AND_SLICE = 400_000
 MAX_SLICES = 512
 
 
-def _even_boundaries(rows: DataFrame, slices: int | None) -> list[int]:
-    if slices is None:
-        capacity = ROWS_PER_CORE_AND_SLICE * rows.sparkSession.sparkContext.defaultParallelism
-        slices = min(max(2, math.ceil(rows.count() / capacity)), MAX_SLICES)
+def _even_boundaries(rows: DataFrame, slices: int) -> list[int]:
     shares = [index / slices for index in range(1, slices)]
     if not shares:
         return []
@@ -45,6 +42,9 @@ class Replay:
         self._released = f"{self._folder.path}/released"
         self._schema = rows.schema
 
+        self.rows_per_core = rows.count() / self._spark.sparkContext.defaultParallelism
+        needed = math.ceil(self.rows_per_core / ROWS_PER_CORE_AND_SLICE)
+        slices = slices or min(max(2, needed), MAX_SLICES)
         timed = rows.withColumn("_arrival", F.unix_micros("received_at"))
         boundaries = sorted(map(INSTANT.toInternal, at)) or _even_boundaries(timed, slices)
         self.slices = len(boundaries) + 1

@@ -16,9 +16,9 @@ from swipewatch import storage
 from swipewatch.schema import POSITION, TOPIC_RECORD
 
 EARLIEST, LATEST = "earliest", "latest"
-MAX_BYTES_PER_BATCH = 64 * 1024**3
 
 _PINNED = "_pinned"
+_BATCH_BYTES_PER_CORE = 128 * 1024**2
 _SMALL_FILE_BYTES = 256 * 1024**2
 
 
@@ -41,11 +41,14 @@ class StartPosition:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """Parquet files of records, to which new files may be added. Missing offsets do no harm."""
+    """Parquet files of records, to which new files may be added. Missing offsets do no harm.
+
+    A backlog is taken in batches that suit the cluster, unless `max_bytes_per_batch` is given.
+    """
 
     path: str
     schema: StructType = field(default_factory=lambda: TOPIC_RECORD)
-    max_bytes_per_batch: int = MAX_BYTES_PER_BATCH
+    max_bytes_per_batch: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All records, from the beginning."""
@@ -58,10 +61,11 @@ class FolderTopic:
             # A file stream takes a folder or a pattern, but not the plain name of a file.
             folder, slash, name = source.rpartition("/")
             source = f"{folder}{slash}{{{name}}}"
+        suitable = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
         records = (
             spark.readStream.schema(self.schema)
-            .options(recursiveFileLookup=True, maxBytesPerTrigger=self.max_bytes_per_batch)
-            .parquet(source)
+            .option("maxBytesPerTrigger", self.max_bytes_per_batch or suitable)
+            .parquet(source, recursiveFileLookup=True)
         )
         if start is not None:
             in_backlog = F.expr("partition_id = backlog_partition AND record_offset <= backlog_end")

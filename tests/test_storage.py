@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from swipewatch import storage
 from swipewatch.operators.dedup import last_per_key
 from swipewatch.schema import LONG, layout
+from swipewatch.session import by_default
 from swipewatch.sinks.base import Batch
 from swipewatch.sinks.outlets import ConnectorSink, FolderSink
 from swipewatch.sinks.swap import REPLACED, finish_swaps, replace_table
@@ -28,6 +29,14 @@ def test_a_cluster_must_name_its_shared_folder():
         storage.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_temporary_defaults_yield_to_the_session_and_leave_no_trace(spark):
+    chosen, left_open = "spark.sql.session.timeZone", "spark.sql.files.maxRecordsPerFile"
+    zone = spark.conf.get(chosen)
+    with by_default(spark, {chosen: "Europe/Paris", left_open: "7"}):
+        assert (spark.conf.get(chosen), spark.conf.get(left_open)) == (zone, "7")
+    assert (spark.conf.get(chosen), spark.conf.get(left_open, None)) == (zone, None)
+
+
 def test_scratch_tables_are_removed_even_after_an_error(spark):
     shared = Path(storage.shared_folder(spark))
     before = set(shared.iterdir())
