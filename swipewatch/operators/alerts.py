@@ -6,19 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from swipewatch.functions.clock import parse_iso_instant
-from swipewatch.functions.verdicts import is_alert
+from swipewatch.functions.verdicts import fraud_flag, is_alert
 from swipewatch.operators.dedup import identified
 from swipewatch.operators.detection import detect, with_times
 from swipewatch.operators.json_decoding import decode_json
 from swipewatch.operators.running import with_position
 from swipewatch.operators.trailing import with_trailing_features
-from swipewatch.schema import (
-    ALERT_DOCUMENT,
-    ALERT_INPUT_FIELDS,
-    ALERT_MESSAGE,
-    TOPIC_ORDER,
-    WINDOW_FIGURES,
-)
+from swipewatch.schema import ALERT_DOCUMENT, ALERT_MESSAGE, TOPIC_ORDER, WINDOW_FIGURES
 from swipewatch.settings import AMOUNT_THRESHOLD, WindowRule
 
 # The order in which the store's documents were written.
@@ -59,8 +53,11 @@ def enriched_documents(
     horizon_ms: int = WindowRule.length_ms,
 ) -> DataFrame:
     """Alert documents with the total and count of the card's trailing window."""
-    needed = deliveries.select("record_id", *ALERT_INPUT_FIELDS)
-    alerts = with_trailing_features(needed, horizon_ms, only=is_alert(threshold))
+    narrow = deliveries.select("record_id", "card_last_4", "timestamp", "amount", "is_fraud")
+    figures = with_trailing_features(narrow, horizon_ms).where(is_alert(threshold))
+    alerts = deliveries.where(fraud_flag(threshold)).join(
+        figures.select("record_id", *WINDOW_FIGURES.names), "record_id"
+    )
     return alert_documents(
         detect(with_times(alerts), threshold), keep=[*WINDOW_FIGURES.names, "record_id"]
     )

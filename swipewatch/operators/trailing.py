@@ -45,23 +45,69 @@ def _events(outliving: Sequence[int], include_ties: bool) -> Iterator[tuple[int,
         yield _LEAVE, horizon, False
 
 
-def _with_events(rows: DataFrame, horizons: Sequence[int], include_ties: bool) -> DataFrame:
-    """Repeat each row for its events, given the time `_at` and the `_next_cut` after it."""
+def _blocks_of_events(
+    timed: DataFrame,
+    keys: Sequence[str],
+    row_id: Sequence[str],
+    horizons: Sequence[int],
+    include_ties: bool,
+) -> Blocks:
+    """Blocks that stay small even if every row has all its events."""
+    sample = [
+        (key, at + delay, phase, *identity)
+        for key, at, *identity in sample_positions(timed, keys, ["_at", *row_id])
+        for phase, delay, _ in _events(horizons, include_ties)
+    ]
+    return Blocks(sample, keys, ["_at", "_phase", *row_id])
+
+
+def _as_events(
+    timed: DataFrame, blocks: Blocks, horizons: Sequence[int], include_ties: bool
+) -> DataFrame:
+    """Each row once per event, in that event's block.
+
+    `_outlives_from` is the shortest horizon that ends beyond the row's own block, if any does.
+    """
 
     def listed(outliving: Sequence[int]) -> Column:
+        shortest = f"bigint({min(outliving, default='NULL')}) _outlives_from"
         structs = (
-            f"struct({phase} _phase, {delay}L _delay, {reads} _reads, {len(outliving)} _outliving)"
+            f"struct({phase} _phase, {delay}L _delay, {reads} _reads, {shortest})"
             for phase, delay, reads in _events(outliving, include_ties)
         )
         return F.expr(f"array({', '.join(structs)})")
 
     at = F.col("_at")
-    by_shortest_outliving = [
+    choices = [
         F.when(F.col("_next_cut") <= at + horizon, listed(horizons[index:]))
         for index, horizon in enumerate(horizons)
     ]
-    events = F.inline(F.coalesce(*by_shortest_outliving, listed([])))
-    return rows.select("*", events).withColumn("_at", at + F.col("_delay"))
+    return blocks.numbered(
+        blocks.with_next_cut(timed, "_next_cut")
+        .select("*", F.inline(F.coalesce(*choices, listed([]))))
+        .withColumn("_at", at + F.col("_delay"))
+    )
+
+
+def _as_changes(
+    events: DataFrame, blocks: Blocks, keys: Sequence[str], horizon_of: Mapping[str, int]
+) -> DataFrame:
+    """Sign each event's values, and start each block with what earlier blocks leave to it."""
+    enters, delay = F.col("_phase") == _ENTER, F.col("_delay")
+    changes = events.withColumns(
+        {
+            name: F.when(enters, F.col(name)).when(delay == horizon, -F.col(name))
+            for name, horizon in horizon_of.items()
+        }
+    )
+    if not blocks.any_cut:
+        return changes
+    outlives_from = F.col("_outlives_from")
+    carried = {
+        name: sum_before(F.when(outlives_from <= horizon, F.col(name)))
+        for name, horizon in horizon_of.items()
+    }
+    return with_carried_rows(changes, keys, outlives_from.isNotNull(), carried)
 
 
 def with_trailing_sums(
@@ -72,63 +118,42 @@ def with_trailing_sums(
     time: str = "timestamp",
     row_id: Sequence[str] = ("record_id",),
     include_ties: bool = False,
-    only: Column | None = None,
 ) -> DataFrame:
     """Add trailing sums over the earlier rows with the same `keys`.
 
     Earlier means by `time`, then by the numeric `row_id`. With `include_ties`, the row itself and
-    all rows at its time count too. Rows without key or time get 0 and count for nobody. `only`
-    picks the rows to return; the others still count.
+    all rows at its time count too. Rows without key or time get 0 and count for nobody.
     """
-    horizons = sorted({trailing.horizon for trailing in sums.values()})
+    horizon_of = {name: trailing.horizon for name, trailing in sums.items()}
+    horizons = sorted(set(horizon_of.values()))
     counts = reduce(and_, [F.isnotnull(name) for name in (*keys, time)])
+    values = {name: F.when(counts, trailing.value) for name, trailing in sums.items()}
     # Times stay one horizon clear of the ends of their type, so that no bound overflows.
     limit = GREATEST_LONG - horizons[-1]
     at = F.least(F.greatest(F.zeroifnull(time), F.lit(-limit)), F.lit(limit))
-    values = {name: F.when(counts, trailing.value) for name, trailing in sums.items()}
     timed = rows.withColumns({"_at": at, **values})
 
-    sampled_events = [
-        (key, sampled_at + delay, phase, *identity)
-        for key, sampled_at, *identity in sample_positions(timed, keys, ["_at", *row_id])
-        for phase, delay, _ in _events(horizons, include_ties)
-    ]
-    order = ["_at", "_phase", *row_id]
-    blocks = Blocks(sampled_events, keys, order)
-
-    enters, reads = F.col("_phase") == _ENTER, F.col("_reads")
-    wanted = reads if only is None else reads & only
-    payload = {name: F.when(wanted, F.col(name)) for name in set(rows.columns) - {*keys, *row_id}}
-    changes = {
-        name: F.when(enters, F.col(name)).when(F.col("_delay") == horizon, -F.col(name))
-        for name, (_, horizon) in sums.items()
-    }
-    events = _with_events(blocks.with_next_cut(timed, "_next_cut"), horizons, include_ties)
-    events = blocks.numbered(events).withColumns({"_reads": wanted, **payload, **changes})
-    if blocks.any_cut:
-        outliving = F.col("_outliving")
-        carried = {
-            name: sum_before(F.when(outliving > horizons[::-1].index(horizon), F.col(name)))
-            for name, (_, horizon) in sums.items()
-        }
-        events = with_carried_rows(events, keys, outliving > 0, carried)
+    blocks = _blocks_of_events(timed, keys, row_id, horizons, include_ties)
+    events = _as_events(timed, blocks, horizons, include_ties)
 
     in_block, start = Window.partitionBy(*keys, BLOCK), Window.unboundedPreceding
     by_time = in_block.orderBy("_at")
     so_far = (
         by_time.rangeBetween(start, 0)
         if include_ties
-        else in_block.orderBy(*order).rowsBetween(start, -1)
+        else in_block.orderBy("_at", "_phase", *row_id).rowsBetween(start, -1)
     )
 
-    def still_inside(name: str, horizon: int) -> Column:
-        expired = F.sum(F.when(enters, F.col(name))).over(by_time.rangeBetween(start, -horizon))
-        return F.zeroifnull(F.when(counts, F.col(f"_entered_{name}") - F.zeroifnull(expired)))
+    def still_inside(name: str) -> Column:
+        entering = F.when(F.col("_phase") == _ENTER, F.col(name))
+        expired = F.sum(entering).over(by_time.rangeBetween(start, -horizon_of[name]))
+        return F.zeroifnull(F.when(counts, F.col(f"_so_far_{name}") - F.zeroifnull(expired)))
 
     return (
-        events.withColumns({f"_entered_{name}": F.sum(name).over(so_far) for name in sums})
-        .withColumns({name: still_inside(name, horizon) for name, (_, horizon) in sums.items()})
-        .where(reads)
+        _as_changes(events, blocks, keys, horizon_of)
+        .withColumns({f"_so_far_{name}": F.sum(name).over(so_far) for name in sums})
+        .withColumns({name: still_inside(name) for name in sums})
+        .where("_reads")
         .select(*rows.columns, *sums)
     )
 
@@ -147,7 +172,6 @@ def with_trailing_features(
     transactions: DataFrame,
     horizon_ms: int = WindowRule.length_ms,
     keys: Sequence[str] = ("card_last_4",),
-    only: Column | None = None,
 ) -> DataFrame:
     """Add the count, total and mean of the card's transactions up to and including each row's time.
 
@@ -164,5 +188,5 @@ def with_trailing_features(
         "window_total_amount": F.when(amounts > 0, as_amount(total)),
         "window_avg_amount": mean_amount(total, amounts),
     }
-    summed = with_trailing_sums(transactions, keys, sums, include_ties=True, only=only)
+    summed = with_trailing_sums(transactions, keys, sums, include_ties=True)
     return summed.withColumns(features).drop(*sums)

@@ -12,7 +12,7 @@ from swipewatch.sources.replay import Replay
 from swipewatch.streaming.service import StreamService
 
 # Above this, state goes to RocksDB unless the session has chosen a state store of its own.
-_ROWS_PER_CORE_IN_MEMORY = 200_000
+_ROWS_PER_CORE_IN_MEMORY = 1_000_000
 
 _KNOWN_COLUMNS = layout(
     subset(ENVELOPE, ["partition_id", "record_offset"]),

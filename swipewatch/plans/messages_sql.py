@@ -86,16 +86,21 @@ FROM (
 """
 
 SCHEMA_DRIFT_REPORT = f"""
-SELECT member.key AS field_name,
-    CASE WHEN member.type = 'VARCHAR' THEN 'string'
-         WHEN member.type IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
-         ELSE lower(member.type) END AS json_type,
+SELECT key AS field_name,
+    CASE WHEN type = 'VARCHAR' THEN 'string'
+         WHEN type IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
+         ELSE lower(type) END AS json_type,
     count(*) AS messages, min({RECEIVED}) AS first_received, max({RECEIVED}) AS last_received,
-    member.key IN ({", ".join(f"'{path}'" for path in MESSAGE_FIELDS if "." not in path)})
-        AS declared
-FROM {MESSAGES}, LATERAL (
-    SELECT key, arg_max(type, id) AS type FROM json_each(body) GROUP BY key
-) AS member
+    key IN ({", ".join(f"'{path}'" for path in MESSAGE_FIELDS if "." not in path)}) AS declared
+FROM (
+    SELECT received_at, key, arg_max(type, place) AS type
+    FROM (
+        SELECT partition_id, record_offset, received_at, unnest(json_keys(body)) AS key,
+            unnest(json_type(body, '$.*')) AS type, generate_subscripts(json_keys(body), 1) AS place
+        FROM {MESSAGES}
+    )
+    GROUP BY partition_id, record_offset, received_at, key
+)
 GROUP BY ALL
 """
 

@@ -26,9 +26,9 @@ FROM card_transactions
 
 RUNNING_STATS = f"""
 SELECT row_number() OVER so_far AS message_count, record_id, {RECEIVED} AS received_at,
-    {count_if("is_fraud")} OVER so_far AS fraud_count
+    CAST(sum(if(is_fraud, 1, 0)) OVER so_far AS BIGINT) AS fraud_count
 FROM card_transactions AS archived
-WINDOW so_far AS (ORDER BY archived.received_at, record_id)
+WINDOW so_far AS (ORDER BY archived.received_at, record_id ROWS UNBOUNDED PRECEDING)
 QUALIFY message_count % 10 = 0
 """
 

@@ -82,16 +82,18 @@ FROM (
 
 STREAM_ACTIVITY_WARM_START = f"""
 SELECT partition_id, record_offset, customer_id, from_archive,
-    from_archive + from_topic AS count_24h
+    from_archive + {earlier_within(_DAY, _ARRIVAL, "partition_id, record_offset")} AS count_24h
 FROM (
-    SELECT *, {earlier_within(_DAY, _ARRIVAL, "partition_id, record_offset")} AS from_topic, (
-        SELECT count(*) FROM card_transactions AS archived
-        WHERE archived.customer_id = message.customer_id
-          AND epoch_us(message.received_at) - epoch_us(archived.received_at)
-              BETWEEN 0 AND {_DAY - 1}
-    ) AS from_archive
-    FROM {MESSAGES} AS message WHERE customer_id IS NOT NULL
+    SELECT *, count(record_id) OVER (
+        PARTITION BY customer_id ORDER BY {_ARRIVAL}
+        RANGE BETWEEN {_DAY - 1} PRECEDING AND CURRENT ROW) AS from_archive
+    FROM (
+        SELECT partition_id, record_offset, customer_id, received_at FROM {MESSAGES}
+        UNION ALL BY NAME
+        SELECT record_id, customer_id, received_at FROM card_transactions
+    )
 )
+WHERE record_id IS NULL AND customer_id IS NOT NULL
 """
 
 STREAM_CUSTOMER_PROFILES = f"""

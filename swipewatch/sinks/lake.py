@@ -178,11 +178,12 @@ class Lake:
             if action:
                 known = outgoing.groupBy(*keys).agg(F.lit("updated").alias(action))
                 incoming = incoming.join(known, list(keys), "left").fillna({action: "inserted"})
-            content = incoming
+            content = _gathered_by_day(incoming)
             if folders := self._folders_with_files(days):
+                # These rows already lie together by day and need no shuffle for that.
                 staying = self._read_folders(folders).join(outgoing, list(keys), "left_anti")
-                content = staying.unionByName(incoming, allowMissingColumns=True)
-            self._replace_days(days, _gathered_by_day(content))
+                content = staying.unionByName(content, allowMissingColumns=True)
+            self._replace_days(days, content)
 
     def _root(self) -> list[str]:
         return [self.path] if self.exists() else []

@@ -86,8 +86,7 @@ class ArrivalCounter:
             self._counts,
             time="arrival",
             row_id=self._row_id,
-            only=F.isnotnull("received_at"),
-        )
+        ).where(F.isnotnull("received_at"))
 
     def _recall(self, fresh: DataFrame, first: int, last: int) -> DataFrame:
         """The history that matters to a batch which arrived from `first` to `last`.

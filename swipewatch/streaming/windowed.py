@@ -156,7 +156,7 @@ def start_trailing_features(
     """Append each on-time row with the count, total and mean of its card's trailing window."""
 
     def judge(spans: DataFrame) -> DataFrame:
-        return _own_rows(with_trailing_features(spans, horizon_ms, _CARD_IN_SPAN, F.col(IN_SPAN)))
+        return _own_rows(with_trailing_features(spans, horizon_ms, _CARD_IN_SPAN))
 
     columns = ["record_id", *_WINDOW_INPUTS]
     rows = deliveries.where(F.isnotnull("card_last_4")).select("received_at", *columns)
