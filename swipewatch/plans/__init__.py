@@ -1,6 +1,7 @@
 """Ready-made jobs over a folder of tables.
 
 Each takes `(spark, data_dir)` and returns a DataFrame. Those that write take an `output_dir` as
-well; without one they write to a new folder under `spark.checkpoint.dir`. Beside each module, a
-`_sql` module states the same results in plain DuckDB SQL, for the tests to compare with.
+well; without one they write to a new folder under `spark.checkpoint.dir`. A streaming job that is
+given the same `output_dir` again resumes from its checkpoints. The `_sql` modules state the same
+results in plain DuckDB SQL, for the tests to compare with.
 """

@@ -38,23 +38,14 @@ def catch_up_service(spark: SparkSession, folder: str) -> StreamService:
     return StreamService(spark, f"{folder}/checkpoints", until_caught_up=True)
 
 
-def replay_service(spark: SparkSession, folder: str) -> StreamService:
-    """The same for a replay, which always starts from the beginning and so cannot be resumed."""
-    service = catch_up_service(spark, folder)
-    if storage.exists(spark, service.checkpoint_dir):
-        raise FileExistsError(f"a replay needs a new output folder, but {folder} has been used")
-    return service
-
-
 def play_in_arrival_order(
     rows: DataFrame, folder: str, job: Callable[..., None], *inputs: object, **settings: object
 ) -> None:
-    """Stream `rows` through `job`, resuming it from its checkpoints for each slice of them."""
-    service = replay_service(rows.sparkSession, folder)
-    with Replay(rows) as replay:
-        is_large = replay.rows_per_core > _ROWS_PER_CORE_IN_MEMORY
-        with by_default(service.spark, STATE_ON_DISK if is_large else {}):
-            for is_last in replay.release():
-                if is_last:
-                    service.end_input()
-                service.run(job, replay.stream(), *inputs, **settings)
+    """Stream `rows` through `job` to their end. Called again, it goes on where it was stopped."""
+    service, replay = catch_up_service(rows.sparkSession, folder), Replay(rows, f"{folder}/replay")
+    is_large = replay.rows_per_core > _ROWS_PER_CORE_IN_MEMORY
+    with by_default(service.spark, STATE_ON_DISK if is_large else {}):
+        for step in replay:
+            if step.is_last:
+                service.end_input()
+            service.run(job, step.stream, *inputs, **settings)

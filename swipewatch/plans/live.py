@@ -11,7 +11,7 @@ from swipewatch.operators.alerts import decode_alert_messages
 from swipewatch.operators.detection import DEBUG_COLUMNS, DETECTION_COLUMNS
 from swipewatch.operators.evolution import with_defaults
 from swipewatch.operators.json_decoding import decode_json
-from swipewatch.plans.common import catch_up_service, columns, output_folder, replay_service
+from swipewatch.plans.common import catch_up_service, columns, output_folder
 from swipewatch.schema import ALERT_DOCUMENT, ALERT_MESSAGE, POSITION, TEXT, VERDICT_FIELDS, layout
 from swipewatch.settings import AMOUNT_THRESHOLD
 from swipewatch.sinks.lake import DAY_COLUMNS, Lake
@@ -134,12 +134,11 @@ def stream_restart_recovery(
 ) -> DataFrame:
     """Stop the live job midway, restart it twice, and count each record's copies in the sinks."""
     live = _Deployment(spark, output_dir)
-    service = replay_service(spark, live.folder)
     settings = {"lake": live.lake, "documents": live.documents, "document_extras": POSITION}
-    with Replay(read_topic(spark, data_dir)) as replay:
-        for _ in replay.release():
-            service.run(start_detection, replay.stream(), **settings)
-        service.run(start_detection, replay.stream(), **settings)
+    for step in Replay(read_topic(spark, data_dir), f"{live.folder}/replay"):
+        live.service.run(start_detection, step.stream, **settings)
+        if step.is_last:
+            live.service.run(start_detection, step.stream, **settings)
 
     stored = live.lake.read(columns(*POSITION, "transaction_id")).withColumn("in_lake", F.lit(True))
     alerted = live.documents.read(spark, columns(*POSITION)).withColumn("in_lake", F.lit(False))
@@ -177,10 +176,9 @@ def stream_schema_upgrade(
 ) -> DataFrame:
     """Consume as V1, go on as V2 from the same checkpoint, and read the one lake as V2."""
     live = _Deployment(spark, output_dir)
-    service = replay_service(spark, live.folder)
-    with Replay(read_topic(spark, data_dir), at=[upgrade_at]) as replay:
-        for version, _ in zip(("V1", "V2"), replay.release()):
-            service.run(start_detection, replay.stream(), lake=live.lake, schema_version=version)
+    for step in Replay(read_topic(spark, data_dir), f"{live.folder}/replay", at=[upgrade_at]):
+        version = "V2" if step.is_last else "V1"
+        live.service.run(start_detection, step.stream, lake=live.lake, schema_version=version)
     shown = columns(*POSITION, "transaction_id", "amount", "consumer_version", *VERDICT_FIELDS)
     return with_defaults(live.lake.read(shown), VERDICT_FIELDS).drop(*DAY_COLUMNS)
 

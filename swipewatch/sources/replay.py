@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterator, Sequence
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,12 +17,14 @@ ROWS_PER_CORE_AND_SLICE = 400_000
 # Beyond this number, slices grow instead.
 MAX_SLICES = 512
 
+_SLICE_COUNT, _FINISHED = "_slice_count", "_finished"
 
-def _even_boundaries(rows: DataFrame, slices: int) -> list[int]:
-    shares = [index / slices for index in range(1, slices)]
-    if not shares:
-        return []
-    return rows.agg(F.percentile_approx("_arrival", shares, 50 * slices)).first()[0] or []
+
+class Slice(NamedTuple):
+    """A step of a replay. The `stream` has all slices so far; each comes in one micro-batch."""
+
+    is_last: bool
+    stream: DataFrame
 
 
 class Replay:
@@ -34,39 +37,49 @@ class Replay:
     """
 
     def __init__(
-        self, rows: DataFrame, slices: int | None = None, at: Sequence[datetime] = ()
+        self, rows: DataFrame, path: str, slices: int | None = None, at: Sequence[datetime] = ()
     ) -> None:
-        self._spark = rows.sparkSession
-        self._folder = storage.NewFolder(self._spark, "replay")
-        self._waiting = f"{self._folder.path}/waiting"
-        self._released = f"{self._folder.path}/released"
-        self._schema = rows.schema
-
+        self._spark, self._rows, self._path, self._at = rows.sparkSession, rows, path, at
         self.rows_per_core = rows.count() / self._spark.sparkContext.defaultParallelism
         needed = math.ceil(self.rows_per_core / ROWS_PER_CORE_AND_SLICE)
-        slices = slices or min(max(2, needed), MAX_SLICES)
-        timed = rows.withColumn("_arrival", F.unix_micros("received_at"))
-        boundaries = sorted(map(INSTANT.toInternal, at)) or _even_boundaries(timed, slices)
-        self.slices = len(boundaries) + 1
+        self._even_slices = slices or min(max(2, needed), MAX_SLICES)
+
+    def __iter__(self) -> Iterator[Slice]:
+        """Release the slices. After an interruption, go on with the one that was released last."""
+        spark, made_here = self._spark, None
+        if storage.exists(spark, f"{self._path}/{_FINISHED}"):
+            return
+        if not storage.marked_folders(spark, self._path, _SLICE_COUNT):
+            made_here = storage.NewFolder(spark, "slices", self._path)
+            self._cut_into(made_here.path)
+        folder = f"{self._path}/{storage.marked_folders(spark, self._path, _SLICE_COUNT)[0]}"
+        count = int(storage.read_marker(spark, folder, _SLICE_COUNT))
+        for number in range(count):
+            if not storage.exists(spark, f"{folder}/released/{number + 1}"):
+                yield Slice(number == count - 1, self._release(folder, number))
+        storage.write_marker(spark, self._path, _FINISHED)
+        if made_here:
+            made_here.discard()
+
+    def _cut_into(self, folder: str) -> None:
+        timed = self._rows.withColumn("_arrival", F.unix_micros("received_at"))
+        boundaries = sorted(map(INSTANT.toInternal, self._at)) or self._even_boundaries(timed)
         sliced = with_cuts_passed(timed, "_arrival", boundaries, "slice").drop("_arrival")
-        sliced.write.partitionBy("slice").parquet(self._waiting)
-        storage.make_folder(self._spark, self._released)
-
-    def __enter__(self) -> "Replay":
-        return self
-
-    def __exit__(self, *error: object) -> None:
-        self._folder.discard()
-
-    def stream(self) -> DataFrame:
-        """What has been released. Each slice arrives whole, within one micro-batch."""
-        reader = self._spark.readStream.schema(self._schema)
-        return reader.parquet(self._released, recursiveFileLookup=True)
-
-    def release(self) -> Iterator[bool]:
-        """Release one more slice at each step, and yield whether it was the last."""
-        for index in range(self.slices):
-            waiting = f"{self._waiting}/slice={index}"
-            if storage.exists(self._spark, waiting):
-                storage.move(self._spark, waiting, f"{self._released}/{index}")
-            yield index == self.slices - 1
+        sliced.write.partitionBy("slice").parquet(f"{folder}/waiting")
+        storage.write_marker(self._spark, folder, _SLICE_COUNT, str(len(boundaries) + 1))
+
+    def _even_boundaries(self, timed: DataFrame) -> list[int]:
+        shares = [number / self._even_slices for number in range(1, self._even_slices)]
+        if not shares:
+            return []
+        estimates = F.percentile_approx("_arrival", shares, 50 * self._even_slices)
+        return timed.agg(estimates).first()[0] or []
+
+    def _release(self, folder: str, number: int) -> DataFrame:
+        waiting, released = f"{folder}/waiting/slice={number}", f"{folder}/released"
+        if storage.exists(self._spark, waiting):
+            storage.move(self._spark, waiting, f"{released}/{number}")
+        else:
+            storage.make_folder(self._spark, f"{released}/{number}")
+        reader = self._spark.readStream.schema(self._rows.schema)
+        return reader.parquet(released, recursiveFileLookup=True)

@@ -2,6 +2,7 @@
 
 import json
 import threading
+from itertools import islice
 from pathlib import Path
 
 import pytest
@@ -167,12 +168,13 @@ def test_avro_records_of_an_unknown_schema_are_kept_apart_until_it_is_registered
     assert documents.values("fraud_reason") == ["Spark: High Amount"]
 
 
-def test_a_replay_delivers_every_row_once_in_order_of_arrival(spark, service):
+def test_a_replay_keeps_the_order_of_arrival_across_an_interruption(spark, service, tmp_path):
     table = deliveries(spark, *({"timestamp": T0 + n * 7 % 20 * HOUR} for n in range(60)))
     seen = Collected()
-    with Replay(table.repartition(4), slices=4) as replay:
-        for _ in replay.release():
-            service.run(StreamService.start, "replay", replay.stream(), [Output("seen", seen)])
+    for steps_before_stop in (2, None, None):
+        replay = Replay(table.repartition(4), str(tmp_path / "replay"), slices=4)
+        for step in islice(replay, steps_before_stop):
+            service.run(StreamService.start, "replay", step.stream, [Output("seen", seen)])
     arrivals = [sorted(row.received_at for row in batch) for batch in seen.batches.values()]
     assert len(arrivals) == 4 and sum(arrivals, []) == seen.values("received_at")
     assert seen.values("record_id") == list(range(60))

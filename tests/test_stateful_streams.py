@@ -5,16 +5,19 @@ from itertools import batched
 
 import pytest
 
+from swipewatch.catalog import JOBS
 from swipewatch.operators import windows
 from swipewatch.operators.behaviour import profiles
 from swipewatch.operators.rules import with_velocity
 from swipewatch.operators.trailing import with_trailing_features
 from swipewatch.schema import DELIVERY, STORED_ALERT
 from swipewatch.settings import VelocityRule, WindowRule
+from swipewatch.sinks.outlets import FolderSink
 from swipewatch.sinks.versioned import VersionedTable
 from swipewatch.streaming import arrival_counts, tables, windowed
 from swipewatch.streaming.dedup import start_dedup
 from swipewatch.streaming.event_time import Lateness
+from swipewatch.streaming.service import StreamFailure
 from tests.building import (
     DAY,
     HOUR,
@@ -30,6 +33,7 @@ from tests.building import (
     record,
     rows_of,
 )
+from tests.comparing import STATED_SQL, assert_matches_sql
 from tests.streams import Collected, forget_last_commit, state_rows
 
 FIGURES = ("window_transaction_count", "window_total_amount")
@@ -224,3 +228,20 @@ def test_an_older_or_clean_record_never_replaces_a_stored_alert(spark, service,
         ("t", 7000.0, "updated"),
     ]
     assert without_id.values("record_offset") == [6]
+
+
+@pytest.mark.parametrize("name", ["stream_trailing_features", "stream_activity_warm_start"])
+def test_a_ready_made_job_resumes_in_its_output_folder(spark, data_dir, tmp_path, name):
+    write = FolderSink.write
+
+    def write_or_crash(sink, rows, batch):
+        write(sink, rows, batch)
+        if batch.number > 0:
+            raise ConnectionError("the job is lost")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamFailure):
+        patch.setattr(FolderSink, "write", write_or_crash)
+        JOBS[name](spark, data_dir, str(tmp_path))
+    for _ in range(2):
+        result = JOBS[name](spark, data_dir, str(tmp_path))
+        assert_matches_sql(result.toArrow(), STATED_SQL[name], data_dir)
