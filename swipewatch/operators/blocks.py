@@ -32,9 +32,8 @@ def _array_like(rows: DataFrame, column: str, values: Sequence[float]) -> Column
 def with_cuts_passed(rows: DataFrame, column: str, cuts: Sequence[float], name: str) -> DataFrame:
     """Add how many of the sorted `cuts` are at or below the value of a numeric column.
 
-    This is a binary search with one column per halving. It allocates nothing and uses no checked
-    arithmetic, which keeps the generated code quick to compile. Do not filter on the result:
-    Catalyst would copy every halving into the next.
+    This is a binary search with one column per halving. It builds no structs and uses no checked
+    arithmetic, which keeps the generated code quick to compile.
     """
     depth, halvings = len(cuts).bit_length(), [F.lit(0).alias("_half_0")]
     for level in range(depth):
@@ -42,7 +41,10 @@ def with_cuts_passed(rows: DataFrame, column: str, cuts: Sequence[float], name:
         middle = F.get(_array_like(rows, column, cuts[stride // 2 - 1 :: stride]), half)
         beyond = F.when(middle <= F.col(column), 1).otherwise(0)
         halvings.append(F.shiftleft(half, 1).bitwiseOR(beyond).alias(f"_half_{level + 1}"))
-    return rows.select("*", *halvings).select(*rows.columns, F.col(f"_half_{depth}").alias(name))
+    # A generator ends the generated method before it grows too long for the JVM to compile. It also
+    # stops filters, into which Catalyst would copy every halving twice per level.
+    passed = F.explode(F.array(f"_half_{depth}"))
+    return rows.select("*", *halvings).select(*rows.columns, passed.alias(name))
 
 
 def _key_hash(keys: Sequence[str]) -> Column:

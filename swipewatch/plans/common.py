@@ -7,13 +7,10 @@ from pyspark.sql.types import StructType
 
 from swipewatch import storage
 from swipewatch.schema import DELIVERY, ENVELOPE, FLAG, INSTANT, TEXT, layout, subset
-from swipewatch.session import STATE_ON_DISK, by_default
+from swipewatch.session import by_default
 from swipewatch.sources.replay import Replay
 from swipewatch.streaming.service import StreamService
 
-# Above this, state goes to RocksDB unless the session has chosen a state store of its own.
-_ROWS_PER_CORE_IN_MEMORY = 1_000_000
-
 _KNOWN_COLUMNS = layout(
     subset(ENVELOPE, ["partition_id", "record_offset"]),
     DELIVERY,
@@ -43,8 +40,7 @@ def play_in_arrival_order(
 ) -> None:
     """Stream `rows` through `job` to their end. Called again, it goes on where it was stopped."""
     service, replay = catch_up_service(rows.sparkSession, folder), Replay(rows, f"{folder}/replay")
-    is_large = replay.rows_per_core > _ROWS_PER_CORE_IN_MEMORY
-    with by_default(service.spark, STATE_ON_DISK if is_large else {}):
+    with by_default(service.spark, replay.state_settings()):
         for step in replay:
             if step.is_last:
                 service.end_input()

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from swipewatch import storage
 from swipewatch.operators.blocks import with_cuts_passed
 from swipewatch.schema import INSTANT
+from swipewatch.session import STATE_ON_DISK
 
 # Keeps the state that one micro-batch builds up well within the memory of a task.
-ROWS_PER_CORE_AND_SLICE = 400_000
+ROWS_PER_TASK = 400_000
 # Beyond this number, slices grow instead.
 MAX_SLICES = 512
 
@@ -40,10 +41,17 @@ class Replay:
         self, rows: DataFrame, path: str, slices: int | None = None, at: Sequence[datetime] = ()
     ) -> None:
         self._spark, self._rows, self._path, self._at = rows.sparkSession, rows, path, at
-        self.rows_per_core = rows.count() / self._spark.sparkContext.defaultParallelism
-        needed = math.ceil(self.rows_per_core / ROWS_PER_CORE_AND_SLICE)
+        self._cores = self._spark.sparkContext.defaultParallelism
+        self._task_loads = rows.count() / ROWS_PER_TASK
+        needed = math.ceil(self._task_loads / self._cores)
         self._even_slices = slices or min(max(2, needed), MAX_SLICES)
 
+    def state_settings(self) -> dict[str, str]:
+        """Spark settings that suit the slices: a state partition per task, on disk if large."""
+        tasks = max(self._cores, math.ceil(self._task_loads / self._even_slices))
+        is_large = self._task_loads > 2 * self._cores
+        return {"spark.sql.shuffle.partitions": str(tasks), **(STATE_ON_DISK if is_large else {})}
+
     def __iter__(self) -> Iterator[Slice]:
         """Release the slices. After an interruption, go on with the one that was released last."""
         spark, made_here = self._spark, None

@@ -6,6 +6,11 @@ import pytest
 from pyspark.sql import DataFrame
 
 from swipewatch.catalog import JOBS
+from swipewatch.operators import blocks
+from swipewatch.operators.trailing import with_trailing_features
+
+# The JVM only interprets methods with more bytes of code than this.
+LONGEST_COMPILED_METHOD = 8000
 
 
 @pytest.fixture
@@ -68,3 +73,19 @@ def test_a_filter_on_message_fields_does_not_parse_again(plan_of):
 
 def test_merchants_are_cut_to_the_top_before_the_last_shuffle(plan_of):
     assert re.search(r"row_number\(\), 10, Partial", plan_of("top_alerted_merchants"))
+
+
+def test_generated_code_stays_compilable_with_the_greatest_number_of_blocks(
+    spark, capsys, configure, monkeypatch
+):
+    configure({"spark.sql.shuffle.partitions": "2000", "spark.sql.adaptive.enabled": "false"})
+    monkeypatch.setattr(blocks, "MIN_BLOCK_ROWS", 8)
+    half_in_a_flood = spark.range(8 * blocks.MAX_BLOCKS).selectExpr(
+        "id AS record_id",
+        "nullif(string(id div 1000000), '') AS card_last_4",
+        "nullif(id * (id % 2), 1) AS timestamp",
+        "nullif(id / 100, 1) AS amount",
+    )
+    with_trailing_features(half_in_a_flood).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(-?\d+)", capsys.readouterr().out)
+    assert sizes and all(0 < int(size) < LONGEST_COMPILED_METHOD for size in sizes)
