@@ -78,7 +78,8 @@ def with_running(
     own_values = {name: running.value for name, running in aggregates.items()}
     values = blocks.numbered(rows).withColumns(own_values)
     if blocks.any_cut:
-        values = with_carried_rows(values, keys, blocks.is_cut, aggregates)
+        of_columns = {name: each._replace(value=F.col(name)) for name, each in aggregates.items()}
+        values = with_carried_rows(values, keys, blocks.is_cut, of_columns)
     accumulated = _accumulate(values, [*keys, BLOCK], order, aggregates)
     return accumulated.where(F.isnotnull(order[0])).drop(BLOCK)
 

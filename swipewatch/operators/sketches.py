@@ -9,32 +9,35 @@ from swipewatch.functions.clock import received_date
 
 KEY_FIELDS = ("customer_id", "card_last_4", "merchant_id", "device_id", "ip_address")
 
-# A quantile's rank is off by at most one part in this many.
-_QUANTILE_ACCURACY = 20_000
+# A KLL sketch of this size misses a quantile's rank by less than 0.01% of the rows.
+_KLL_SIZE = 32_768
 # 2**15 registers give distinct counts a standard error of 0.6%.
 _HLL_LOG_REGISTERS = 15
 # Counts are off by at most 0.1% of the rows.
 _TRACKED_VALUES = 3_000
-# Sketches merge in this many groups first, so no task has to read those of all the others.
-_MERGE_GROUPS = 64
+_MERGE_GROUPS = 256
+
+
+def _merge_group() -> Column:
+    """Sketches merge within these groups first, so that no task reads those of all the others."""
+    return F.spark_partition_id() % _MERGE_GROUPS
 
 
 def amount_quantiles(
     transactions: DataFrame, permilles: Sequence[int] = (500, 950, 990, 999)
 ) -> DataFrame:
     """Estimated quantiles of the amount in each merchant category; each is a real amount."""
-    shares = [permille / 1000 for permille in permilles]
+    shares = F.lit([permille / 1000 for permille in permilles])
+    sketch = F.kll_sketch_agg_double("amount", _KLL_SIZE)
+    estimates = F.kll_sketch_get_quantile_double(F.kll_merge_agg_double("sketch"), shares)
     return (
         transactions.where(F.isnotnull("amount"))
+        .groupBy("merchant_category", _merge_group())
+        .agg(F.count("*").alias("rows"), sketch.alias("sketch"))
         .groupBy("merchant_category")
-        .agg(
-            F.count("*").alias("amounts"),
-            F.lit(list(permilles)).alias("permille"),
-            F.percentile_approx("amount", shares, _QUANTILE_ACCURACY).alias("amount_estimate"),
-        )
-        .select(
-            "merchant_category", "amounts", F.inline(F.arrays_zip("permille", "amount_estimate"))
-        )
+        .agg(F.sum("rows").alias("amounts"), estimates.alias("estimates"))
+        .select("*", F.posexplode("estimates").alias("index", "amount_estimate"))
+        .withColumn("permille", F.lit(list(permilles))[F.col("index")])
         .select("merchant_category", "permille", "amounts", "amount_estimate")
     )
 
@@ -49,16 +52,23 @@ def active_keys(deliveries: DataFrame, trailing_days: int = 7) -> DataFrame:
 
     The longer figure is a union of the daily sketches and needs no second look at the rows.
     """
-    daily = deliveries.groupBy(received_date().alias("day")).agg(
-        F.count("*").alias("deliveries"),
-        _distinct_sketch("customer_id").alias("sketch"),
-        F.hll_sketch_estimate(_distinct_sketch("customer_id")).alias("customers"),
-        F.hll_sketch_estimate(_distinct_sketch("card_last_4")).alias("cards"),
-        F.hll_sketch_estimate(_distinct_sketch("device_id")).alias("devices"),
+    counted = {"customers": "customer_id", "cards": "card_last_4", "devices": "device_id"}
+    daily = (
+        deliveries.groupBy(received_date().alias("day"), _merge_group())
+        .agg(
+            F.count("*").alias("rows"),
+            *[_distinct_sketch(field).alias(name) for name, field in counted.items()],
+        )
+        .groupBy("day")
+        .agg(
+            F.sum("rows").alias("deliveries"),
+            *[F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted],
+            F.hll_union_agg("customers").alias("sketch"),
+        )
     )
     own_figures = [
         F.max(F.when(F.col("age") == 0, F.col(name))).alias(name)
-        for name in ("deliveries", "customers", "cards", "devices")
+        for name in ("deliveries", *counted)
     ]
     trailing = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
     return (
@@ -79,7 +89,7 @@ def heavy_hitters(
     listed_share = 0.75 * min_share
     tracked = max(_TRACKED_VALUES, int(30 / min_share))
     most_listed = int(1 / listed_share) + 2
-    partial = transactions.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(
+    partial = transactions.groupBy(_merge_group()).agg(
         F.count("*").alias("rows"),
         *[
             F.call_function("approx_top_k_accumulate", F.col(field), F.lit(tracked)).alias(field)

@@ -18,6 +18,7 @@ ROWS_PER_TASK = 400_000
 # Beyond this number, slices grow instead.
 MAX_SLICES = 512
 
+_SAMPLES_PER_SLICE = 100
 _SLICE_COUNT, _FINISHED = "_slice_count", "_finished"
 
 
@@ -42,14 +43,14 @@ class Replay:
     ) -> None:
         self._spark, self._rows, self._path, self._at = rows.sparkSession, rows, path, at
         self._cores = self._spark.sparkContext.defaultParallelism
-        self._task_loads = rows.count() / ROWS_PER_TASK
-        needed = math.ceil(self._task_loads / self._cores)
+        self._row_count = rows.count()
+        needed = math.ceil(self._row_count / (ROWS_PER_TASK * self._cores))
         self._even_slices = slices or min(max(2, needed), MAX_SLICES)
 
     def state_settings(self) -> dict[str, str]:
         """Spark settings that suit the slices: a state partition per task, on disk if large."""
-        tasks = max(self._cores, math.ceil(self._task_loads / self._even_slices))
-        is_large = self._task_loads > 2 * self._cores
+        tasks = max(self._cores, math.ceil(self._row_count / (ROWS_PER_TASK * self._even_slices)))
+        is_large = self._row_count > 2 * ROWS_PER_TASK * self._cores
         return {"spark.sql.shuffle.partitions": str(tasks), **(STATE_ON_DISK if is_large else {})}
 
     def __iter__(self) -> Iterator[Slice]:
@@ -77,11 +78,12 @@ class Replay:
         storage.write_marker(self._spark, folder, _SLICE_COUNT, str(len(boundaries) + 1))
 
     def _even_boundaries(self, timed: DataFrame) -> list[int]:
-        shares = [number / self._even_slices for number in range(1, self._even_slices)]
-        if not shares:
-            return []
-        estimates = F.percentile_approx("_arrival", shares, 50 * self._even_slices)
-        return timed.agg(estimates).first()[0] or []
+        """Even cuts through a bounded sample of arrivals. They decide only the slices' sizes."""
+        wanted = _SAMPLES_PER_SLICE * self._even_slices
+        fraction = wanted / max(self._row_count, wanted)
+        sample = sorted(timed.select("_arrival").sample(fraction, seed=0).collect())
+        places = (len(sample) * n // self._even_slices for n in range(1, self._even_slices))
+        return [sample[place]["_arrival"] for place in places] if sample else []
 
     def _release(self, folder: str, number: int) -> DataFrame:
         waiting, released = f"{folder}/waiting/slice={number}", f"{folder}/released"

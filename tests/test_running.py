@@ -83,6 +83,13 @@ def test_trailing_sums(spark, include_ties):
     assert values_of(result, "struct(short, long)") == expected
 
 
+@pytest.mark.usefixtures("tiny_blocks")
+def test_an_aggregate_may_replace_the_column_that_it_reads(spark):
+    ones = spark.range(200).withColumn("value", F.lit(1))
+    summed = running.with_running(ones, [], ["id"], value=sum_before(F.col("value") * 2))
+    assert values_of(summed, "value", by="id") == list(range(0, 400, 2))
+
+
 def test_one_key_at_one_instant_is_spread_over_all_tasks(spark, configure):
     configure({"spark.sql.shuffle.partitions": "8", "spark.sql.adaptive.enabled": "false"})
     flood = spark.range(400_000).selectExpr("id", "'hot' AS key", "0L AS timestamp")
