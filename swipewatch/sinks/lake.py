@@ -23,7 +23,8 @@ from swipewatch.sinks.swap import finish_swaps, replace_folders
 
 DAY_LAYOUT = layout(year=INT, month=INT, day=INT)
 DAY_COLUMNS = tuple(DAY_LAYOUT.names)
-TARGET_FILE_BYTES = 128 * 1024 * 1024
+TARGET_FILE_BYTES = 128 * 1024**2
+MAX_BROADCAST_BYTES = 32 * 1024**2
 
 _FILE_LAYOUT = layout(path=TEXT, modificationTime=INSTANT, length=LONG, content=BYTES)
 # How Spark names the folder of a null partition value.
@@ -62,6 +63,17 @@ def _gathered_by_day(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance", *DAY_COLUMNS)
 
 
+def _without(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """The `stored` rows that have none of the `keys`, still together by day.
+
+    Few keys are broadcast, which leaves the rows where they are. Many need a join that mixes days.
+    """
+    size = keys.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    if size <= MAX_BROADCAST_BYTES:
+        return stored.join(F.broadcast(keys), keys.columns, "left_anti")
+    return _gathered_by_day(stored.join(keys, keys.columns, "left_anti"))
+
+
 def with_day(rows: DataFrame) -> DataFrame:
     """Add the columns that name a row's folder."""
     day = event_date()
@@ -180,8 +192,7 @@ class Lake:
                 incoming = incoming.join(known, list(keys), "left").fillna({action: "inserted"})
             content = _gathered_by_day(incoming)
             if folders := self._folders_with_files(days):
-                # These rows already lie together by day and need no shuffle for that.
-                staying = self._read_folders(folders).join(outgoing, list(keys), "left_anti")
+                staying = _without(self._read_folders(folders), outgoing.select(*keys))
                 content = staying.unionByName(content, allowMissingColumns=True)
             self._replace_days(days, content)
 

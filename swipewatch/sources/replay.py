@@ -18,6 +18,8 @@ ROWS_PER_TASK = 400_000
 # Beyond this number, slices grow instead.
 MAX_SLICES = 512
 
+# With more slices than this, rows are first gathered by slice, to keep the number of files down.
+_MAX_FILES_PER_TASK = 8
 _SAMPLES_PER_SLICE = 100
 _SLICE_COUNT, _FINISHED = "_slice_count", "_finished"
 
@@ -74,6 +76,8 @@ class Replay:
         timed = self._rows.withColumn("_arrival", F.unix_micros("received_at"))
         boundaries = sorted(map(INSTANT.toInternal, self._at)) or self._even_boundaries(timed)
         sliced = with_cuts_passed(timed, "_arrival", boundaries, "slice").drop("_arrival")
+        if len(boundaries) >= _MAX_FILES_PER_TASK:
+            sliced = sliced.hint("rebalance", "slice")
         sliced.write.partitionBy("slice").parquet(f"{folder}/waiting")
         storage.write_marker(self._spark, folder, _SLICE_COUNT, str(len(boundaries) + 1))
 

@@ -116,7 +116,11 @@ def test_task_output_of_a_crashed_append_is_never_published(spark, lake):
     assert lake.read().count() == 2
 
 
-def test_a_merge_moves_corrected_rows_and_spares_other_days(spark, lake, tmp_path):
+@pytest.mark.parametrize("broadcast_bytes", [2**20, -1], ids=["few changes", "many changes"])
+def test_a_merge_moves_corrected_rows_and_spares_other_days(
+    spark, lake, tmp_path, monkeypatch, broadcast_bytes
+):
+    monkeypatch.setattr("swipewatch.sinks.lake.MAX_BROADCAST_BYTES", broadcast_bytes)
     lake.append(deliveries(spark, {}, {"timestamp": T0 + DAY}))
     untouched, aside = files(lake, FIRST_DAY), str(tmp_path / "without-id")
     changes = records(

@@ -168,13 +168,14 @@ def test_avro_records_of_an_unknown_schema_are_kept_apart_until_it_is_registered
     assert documents.values("fraud_reason") == ["Spark: High Amount"]
 
 
-def test_a_replay_keeps_the_order_of_arrival_across_an_interruption(spark, service, tmp_path):
+@pytest.mark.parametrize("slices", [4, 10])
+def test_a_replay_keeps_its_order_across_an_interruption(spark, service, tmp_path, slices):
     table = deliveries(spark, *({"timestamp": T0 + n * 7 % 20 * HOUR} for n in range(60)))
     seen = Collected()
     for steps_before_stop in (2, None, None):
-        replay = Replay(table.repartition(4), str(tmp_path / "replay"), slices=4)
+        replay = Replay(table.repartition(4), str(tmp_path / "replay"), slices)
         for step in islice(replay, steps_before_stop):
             service.run(StreamService.start, "replay", step.stream, [Output("seen", seen)])
     arrivals = [sorted(row.received_at for row in batch) for batch in seen.batches.values()]
-    assert len(arrivals) == 4 and sum(arrivals, []) == seen.values("received_at")
+    assert len(arrivals) == slices and sum(arrivals, []) == seen.values("received_at")
     assert seen.values("record_id") == list(range(60))
