@@ -6,15 +6,17 @@ from pyspark.sql import functions as F
 from swipewatch.operators import behaviour
 from swipewatch.operators.rules import with_velocity
 from swipewatch.operators.trailing import with_previous_count
-from swipewatch.settings import DAY_MS
+from swipewatch.settings import DAY_MS, VelocityRule
 from swipewatch.sources.tables import read_archive
 
 _WHO_AND_WHEN = ("record_id", "customer_id", "timestamp")
 
 
-def velocity_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def velocity_check(
+    spark: SparkSession, data_dir: str, velocity: VelocityRule = VelocityRule()
+) -> DataFrame:
     """Flag transactions that follow five or more of the same customer within a minute."""
-    return with_velocity(read_archive(spark, data_dir).select(*_WHO_AND_WHEN))
+    return with_velocity(read_archive(spark, data_dir).select(*_WHO_AND_WHEN), velocity)
 
 
 def activity_count_24h(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from swipewatch.operators import backtests, rules
 from swipewatch.operators.detection import DETECTION_COLUMNS, compare_with_strict
-from swipewatch.settings import AMOUNT_THRESHOLD
+from swipewatch.settings import AMOUNT_THRESHOLD, VelocityRule, WindowRule
 from swipewatch.sources.tables import read_archive
 
 
@@ -22,31 +22,55 @@ def detect_archive(
     )
 
 
-def rule_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_scoring(
+    spark: SparkSession,
+    data_dir: str,
+    threshold: float = AMOUNT_THRESHOLD,
+    velocity: VelocityRule = VelocityRule(),
+) -> DataFrame:
     """Label and score every transaction by the amount and velocity rules."""
-    return rules.score(read_archive(spark, data_dir))
+    return rules.score(read_archive(spark, data_dir), threshold, velocity)
 
 
-def sampled_rule_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+def sampled_rule_flags(
+    spark: SparkSession,
+    data_dir: str,
+    threshold: float = AMOUNT_THRESHOLD,
+    velocity: VelocityRule = VelocityRule(),
+) -> DataFrame:
     """Flag a repeatable 5% of clean transactions for location, then 5% of the rest as anomalies."""
-    return rules.sample_flags(read_archive(spark, data_dir))
+    return rules.sample_flags(read_archive(spark, data_dir), threshold, velocity)
 
 
 def four_rule_labels(
-    spark: SparkSession, data_dir: str, threshold: float = AMOUNT_THRESHOLD
+    spark: SparkSession,
+    data_dir: str,
+    threshold: float = AMOUNT_THRESHOLD,
+    velocity: VelocityRule = VelocityRule(),
 ) -> DataFrame:
     """Give every transaction, V1 ones too, a verdict by all four rules, none of them random."""
-    return rules.label_by_evidence(read_archive(spark, data_dir), threshold)
+    return rules.label_by_evidence(read_archive(spark, data_dir), threshold, velocity)
 
 
-def sender_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def sender_label_audit(
+    spark: SparkSession,
+    data_dir: str,
+    threshold: float = AMOUNT_THRESHOLD,
+    velocity: VelocityRule = VelocityRule(),
+) -> DataFrame:
     """Check the senders' verdicts, which the live job trusts, against the recomputed rules."""
-    return rules.audit_labels(read_archive(spark, data_dir))
+    return rules.audit_labels(read_archive(spark, data_dir), threshold, velocity)
 
 
-def rule_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_overlap(
+    spark: SparkSession,
+    data_dir: str,
+    threshold: float = AMOUNT_THRESHOLD,
+    velocity: VelocityRule = VelocityRule(),
+    window: WindowRule = WindowRule(),
+) -> DataFrame:
     """Show what each of the five rules catches that the others miss."""
-    return backtests.rule_combinations(read_archive(spark, data_dir))
+    return backtests.rule_combinations(read_archive(spark, data_dir), threshold, velocity, window)
 
 
 def threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

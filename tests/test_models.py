@@ -3,9 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
+from swipewatch.cli import services
 from swipewatch.models.anomaly import AnomalyModel, flag_most_unusual
 from swipewatch.models.risk import RiskModel, quality
 from swipewatch.sources.tables import read_archive
+from swipewatch.sources.topics import EARLIEST
 from swipewatch.streaming.scoring import start_scoring
 from tests.building import deliveries, message, record, rows_of, values_of
 from tests.streams import Collected
@@ -47,6 +49,15 @@ def test_a_stream_scores_like_a_batch_and_sticks_to_its_model(spark, service, to
         service.run(start_scoring, topic.stream(), f"{saved_model}-2", output=scored)
 
 
+def test_the_score_command_appends_to_its_documents(spark, topic, saved_model, tmp_path):
+    topic.add(record(0, message()), record(1, message(transaction_id=None)))
+    checkpoints = str(tmp_path / "checkpoints")
+    source = services.Subscription(topic.path, checkpoints, EARLIEST, until_caught_up=True)
+    statuses = services.score(spark, source, saved_model, str(tmp_path / "scores"))
+    assert rows_of(statuses, "state") == [("finished",)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/scores/*"), "model_score > 0") == [(True,)]
+
+
 def test_quality_counts_tied_scores_half(spark):
     cases = [(True, 0.75), (True, 0.25), (False, 0.25), (False, 0.0), (None, 1.0)]
     rows = deliveries(spark, *({"is_fraud": label, "risk_score": risk} for label, risk in cases))
