@@ -245,3 +245,11 @@ def test_a_ready_made_job_resumes_in_its_output_folder(spark, data_dir, tmp_path
     for _ in range(2):
         result = JOBS[name](spark, data_dir, str(tmp_path))
         assert_matches_sql(result.toArrow(), STATED_SQL[name], data_dir)
+
+
+def test_losing_every_cached_batch_costs_only_time(spark, data_dir, monkeypatch):
+    never_cached = []
+    monkeypatch.setattr(type(spark.range(0)), "persist", lambda rows: never_cached.append(rows))
+    result = JOBS["stream_window_join"](spark, data_dir).toArrow()
+    assert never_cached
+    assert_matches_sql(result, STATED_SQL["stream_window_join"], data_dir)
