@@ -9,7 +9,6 @@ import duckdb
 import pyarrow as pa
 
 from swipewatch.catalog import JOBS
-from swipewatch.sources.tables import LAYOUTS, table_path
 from tests.building import nulls_first
 
 
@@ -30,10 +29,9 @@ STATED_SQL = _stated_sql()
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in LAYOUTS:
-            path = Path(table_path(data_dir, name))
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         return pa.table(connection.sql(sql))
 
 
