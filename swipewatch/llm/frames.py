@@ -29,6 +29,27 @@ def row_key() -> list[Column]:
     ]
 
 
+def carrying(rows: DataFrame, *working: Column | str) -> DataFrame:
+    """The `working` columns, followed by all those of `rows` under names that cannot clash."""
+    both = rows.select(*working, "*")
+    neutral = (f"carried_{index}" for index in range(len(rows.columns)))
+    return both.toDF(*both.columns[: len(working)], *neutral)
+
+
+def carried(rows: DataFrame, name: str) -> Column:
+    """A column of `rows` while it is being carried."""
+    return F.col(f"carried_{rows.columns.index(name)}")
+
+
+def restored(work: DataFrame, names: Sequence[str], **results: Column) -> DataFrame:
+    """The carried columns under their `names` again, with `results` added or in their places."""
+    columns = {name: F.col(f"carried_{index}") for index, name in enumerate(names)}
+    replaced = {name.lower() for name in results}
+    kept = [name for name in names if name in results or name.lower() not in replaced]
+    merged = {name: columns[name] for name in kept} | results
+    return work.select([column.alias(name) for name, column in merged.items()])
+
+
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Scratch]:
     """Scratch tables for a job of several steps. A stored step frees its shuffle files at once."""
@@ -49,7 +70,8 @@ def lookup(
     keys = list(keys)
     heavy = table.where(F.col(weight) >= MIN_HOT_ROWS)
     hot = F.broadcast(heavy.orderBy(F.desc(weight), *keys).limit(MAX_HOT_KEYS))
-    return rows.join(hot, keys, "left_anti").join(table, keys, how).unionByName(rows.join(hot, keys))
+    shuffled = rows.join(hot, keys, "left_anti").join(table, keys, how)
+    return shuffled.unionByName(rows.join(hot, keys))
 
 
 class _WithCode:

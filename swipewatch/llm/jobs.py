@@ -1,14 +1,19 @@
-"""Ready-made corpus jobs: each takes `(spark, data_dir)` and applies an operator to a whole table."""
+"""Ready-made corpus jobs. Each takes `(spark, data_dir)` and works on a whole table."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipewatch.llm.language_id import identify_language, train_language_model
+from swipewatch.llm.licenses import scan_licenses
+from swipewatch.llm.mixing import cycling_weights, plan_mixture
 from swipewatch.llm.near_dedup import near_duplicate_groups
 from swipewatch.llm.packing import pack_documents
+from swipewatch.llm.sharding import assign_shards, write_shards
 from swipewatch.llm.substring_dedup import remove_repeats
+from swipewatch.llm.top_k import build_index, quantise, search_top_k
+from swipewatch.llm.warc import WarcArchive
 from swipewatch.sources.tables import table_path
-from swipewatch.storage import size_in_bytes
+from swipewatch.storage import NewFolder, size_in_bytes
 
 MIN_TASK_BYTES = 1 << 19
 ROW_GROUP_BYTES = 1 << 27
@@ -64,3 +69,59 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def document_shards(
+    spark: SparkSession, data_dir: str, shards: int = 64, output_dir: str | None = None
+) -> DataFrame:
+    """Write the documents into even shards, and list where each one is stored."""
+    folder = output_dir or NewFolder(spark, "corpus").path
+    placed = assign_shards(read_corpus(spark, data_dir), range(shards))
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return write_shards(placed, f"{folder}/shards").select(
+        "doc_id", "slot", "shard", size.alias("n_bytes")
+    )
+
+
+def standard_mixture(docs: DataFrame) -> DataFrame:
+    """The plan for 150% of the words: sources weigh 3, 1, 2 in turn, up to two epochs each."""
+    return plan_mixture(docs, cycling_weights(3, 1, 2), volume=1.5, max_epochs=2)
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mix the sources to their weights, and list the words that are taken of each document."""
+    return standard_mixture(read_corpus(spark, data_dir)).select(
+        "doc_id",
+        "size",
+        "source_size",
+        "target",
+        "taken",
+        F.array_join(F.col("shards").cast("array<string>"), ",").alias("shards"),
+    )
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every license notice with its coverage and span, and nulls for documents without."""
+    scanned = scan_licenses(read_corpus(spark, data_dir))
+    return scanned.select("doc_id", F.inline_outer("matches")).withColumnsRenamed(
+        {"start": "start_byte", "end": "end_byte"}
+    )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search all embeddings for the 20 best matches of every twentieth one."""
+    vectors = quantise(read_corpus(spark, data_dir, "embeddings"), scale=64)
+    return search_top_k(build_index(vectors), vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Archive the pages as WARC, with copies as revisits, and describe the records read back."""
+    archive = WarcArchive(spark, output_dir or NewFolder(spark, "warc").path)
+    archive.write(read_corpus(spark, data_dir, "pages"), min_revisit_bytes=100)
+    return archive.read(archive.index()).select(
+        "page_id",
+        F.coalesce(F.length("payload"), "payload_bytes").alias("payload_bytes"),
+        F.coalesce(F.sha2("payload", 256), "payload_digest").alias("payload_digest"),
+        "record_type",
+        "refers_to",
+    )

@@ -19,10 +19,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from swipewatch.llm.batches import flat_bytes, owners, split_batches
-from swipewatch.llm.frames import ship, utf8, workspace
+from swipewatch.llm.frames import carrying, restored, ship, utf8, workspace
 from swipewatch.storage import Scratch
 
 UNDETERMINED = "und"
+LETTER = r"\p{L}"
 MAX_MODEL_GRAMS = 1 << 24
 STEP_BYTES = 1 << 22
 # Code lengths are added as integers, so that a text's total does not depend on its batch.
@@ -76,7 +77,7 @@ class ContextTree:
             shorter, parent = np.unique(grams & _last_bytes(length), return_inverse=True)
             shorter_counts = np.bincount(parent, counts)
             contexts, node = np.unique(grams >> np.uint64(8), return_inverse=True)
-            sums = (np.bincount(node, weights) for weights in (counts, None, shorter_counts[parent]))
+            sums = (np.bincount(node, each) for each in (counts, None, shorter_counts[parent]))
             self._levels.append(_Level(grams, counts, contexts, *sums))
             grams, counts = shorter, shorter_counts
 
@@ -118,7 +119,8 @@ class LanguageModel:
             starts = np.union1d(first, bounds[(bounds > first) & (bounds < first + len(grams))])
             for column, tree in enumerate(self.trees.values()):
                 costs[ascending] = np.rint(tree.code_lengths(distinct[ascending]) * UNITS_PER_BIT)
-                units[owners(bounds, starts), column] += np.add.reduceat(costs[which], starts - first)
+                totals = np.add.reduceat(costs[which], starts - first)
+                units[owners(bounds, starts), column] += totals
         return units / UNITS_PER_BIT
 
     def predict(self, texts: pa.Array) -> pa.Array:
@@ -204,12 +206,27 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
         predict = F.arrow_udf(
             lambda texts: shared.value.predict(texts), "lang string, score double, bits double"
         )
-        verdict = F.when(F.col("text").rlike(r"\p{L}"), predict(utf8("text")))
-    judged = docs.select(F.struct("*").alias("row"), verdict.alias("verdict"))
-    return judged.select(
-        F.col("row")
-        .withField("lang_pred", F.coalesce("verdict.lang", F.lit(UNDETERMINED)))
-        .withField("score", F.coalesce("verdict.score", F.lit(0.0)))
-        .withField("bits_per_byte", F.try_divide("verdict.bits", F.octet_length("row.text")))
-        .alias("row")
-    ).select("row.*")
+        verdict = F.when(F.col("text").rlike(LETTER), predict(utf8("text")))
+    return restored(
+        carrying(docs, verdict.alias("verdict"), F.octet_length("text").alias("bytes")),
+        docs.columns,
+        lang_pred=F.coalesce("verdict.lang", F.lit(UNDETERMINED)),
+        score=F.coalesce("verdict.score", F.lit(0.0)),
+        bits_per_byte=F.try_divide("verdict.bits", "bytes"),
+    )
+
+
+def keep_known_languages(
+    docs: DataFrame, model: LanguageModel, min_score: float = 0.5, max_bits_per_byte: float = 8
+) -> DataFrame:
+    """The rows, unchanged, whose text is in one of the model's languages.
+
+    Rejected are texts that are null or have no letter, those for which no language reaches
+    `min_score`, and those that even the best one codes in more than `max_bits_per_byte`; at 8 it
+    does not compress them at all. A model without languages can only reject the first kind.
+    """
+    if not model.trees:
+        return docs.where(F.col("text").rlike(LETTER))
+    judged = identify_language(carrying(docs, "text"), model)
+    is_known = (F.col("score") >= min_score) & (F.col("bits_per_byte") <= max_bits_per_byte)
+    return restored(judged.where(is_known), docs.columns)

@@ -8,7 +8,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from swipewatch.llm.frames import lookup, row_key, utf8, workspace
+from swipewatch.llm.frames import carrying, lookup, restored, row_key, utf8, workspace
 from swipewatch.llm.trie_join import trie_links
 from swipewatch.operators.graphs import component_roots
 from swipewatch.storage import materialize
@@ -68,7 +68,7 @@ def _with_leaders(
         groups = store(
             rooted.groupBy("root").agg(F.count("*").alias("size"), F.min("first").alias("leader"))
         )
-        led = store(lookup(rooted, groups, ["root"], "size").select("fingerprint", "rows", "leader"))
+        led = store(lookup(rooted.drop("first"), groups, ["root"], "size").drop("root", "size"))
         return materialize(lookup(rows, led, ["fingerprint"], "rows").drop("rows"))
 
 
@@ -101,7 +101,7 @@ def drop_near_duplicates(
     """
     led = _with_leaders(docs, shingle_words, max_distance, leaf_size)
     leaders = led.where("own = leader").select("own.key", "own.check")
-    rows = docs.select(*row_key(), F.struct("*").alias("row"))
+    rows = carrying(docs, *row_key())
     copy = F.row_number().over(Window.partitionBy(*leaders.columns).orderBy("key"))
     kept = rows.join(leaders, leaders.columns, "left_semi").withColumn("copy", copy)
-    return kept.where("copy = 1").select("row.*")
+    return restored(kept.where("copy = 1"), docs.columns)

@@ -31,7 +31,16 @@ from swipewatch.llm.batches import (
     sliding_minimum,
     split_batches,
 )
-from swipewatch.llm.frames import lookup, row_key, utf8, workspace
+from swipewatch.llm.frames import (
+    WORD,
+    carried,
+    carrying,
+    lookup,
+    restored,
+    row_key,
+    utf8,
+    workspace,
+)
 from swipewatch.llm.induced_sorting import permuted_common_prefixes, suffix_array
 from swipewatch.storage import Scratch, materialize
 
@@ -70,21 +79,38 @@ def remove_repeats(
     grams = sorted({window // 3, window - window // 12, window})
     with workspace(docs.sparkSession) as scratch:
         search = _Search(window, shard_bytes, max_anchor_segments, scratch)
-        found = materialize(search.spans(docs.select(*row_key(), utf8("text").alias("data")), grams))
+        texts = docs.select(*row_key(), utf8("text").alias("data"))
+        found = materialize(search.spans(texts, grams))
 
-    data = utf8("row.text")
+    # Declared nondeterministic only so that a later filter does not get a second copy of it.
     excise = F.arrow_udf(
         lambda texts, spans: _excise(texts, spans, whole_characters), f"spans {SPANS}, kept binary"
+    ).asNondeterministic()
+    data = utf8(carried(docs, "text"))
+    rows = carrying(docs, *row_key()).join(found, PIECE, "left")
+    return restored(
+        rows.withColumn("cut", excise(F.when(F.isnotnull("spans"), data), "spans")),
+        docs.columns,
+        n_bytes=F.length(data).cast("long"),
+        spans=F.col("cut.spans"),
+        kept=F.coalesce("cut.kept", data),
     )
-    rows = docs.select(*row_key(), F.struct("*").alias("row")).join(found, PIECE, "left")
-    cut = rows.select("row", excise(F.when(F.isnotnull("spans"), data), "spans").alias("cut"))
-    return cut.select(
-        F.col("row")
-        .withField("n_bytes", F.length(data).cast("long"))
-        .withField("spans", F.col("cut.spans"))
-        .withField("kept", F.coalesce("cut.kept", data))
-        .alias("row")
-    ).select("row.*")
+
+
+def drop_repeated_passages(docs: DataFrame, window: int = 400) -> DataFrame:
+    """`docs` with the repeats of `remove_repeats` cut out of `text`, at whole characters.
+
+    `n_chars`, if there is such a column, follows. A document that loses everything but white space
+    goes; one that loses nothing stays exactly as it is, even if it is empty or null.
+    """
+    given = carrying(docs, "doc_id", "text").drop(carried(docs, "text"))
+    is_intact, rest = F.size("spans") == 0, F.col("kept").cast("string")
+    results = {"text": F.when(is_intact, F.col("text")).otherwise(rest)}
+    if "n_chars" in docs.columns:
+        n_chars = F.length(rest).cast(docs.schema["n_chars"].dataType)
+        results["n_chars"] = F.when(is_intact, carried(docs, "n_chars")).otherwise(n_chars)
+    cleaned = remove_repeats(given, window, whole_characters=True)
+    return restored(cleaned.where(is_intact | rest.rlike(WORD)), docs.columns, **results)
 
 
 class _Search:

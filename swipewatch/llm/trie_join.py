@@ -69,13 +69,14 @@ def _descend(pairs: np.ndarray, ones_before: np.ndarray, budget: int) -> np.ndar
 def _unite(roots: np.ndarray, one: np.ndarray, other: np.ndarray) -> None:
     """Join the sets of each pair in a forest whose members all point straight at their roots."""
     while (roots[one] != roots[other]).any():
-        np.minimum.at(roots, np.maximum(roots[one], roots[other]), np.minimum(roots[one], roots[other]))
+        ends = roots[one], roots[other]
+        np.minimum.at(roots, np.maximum(*ends), np.minimum(*ends))
         while (roots != roots[roots]).any():
             roots[:] = roots[roots]
 
 
 def _link_subtries(batches: Iterator[pa.RecordBatch], budget: int) -> Iterator[pa.RecordBatch]:
-    """Walk each pair of subtries, and reduce its close pairs to stars that connect the same keys."""
+    """Walk each pair of subtries, and reduce its close pairs to stars over the same keys."""
     for batch in batches:
         for depth, *sides in zip(batch["depth"].to_pylist(), batch["left"], batch["right"]):
             left, right = (np.sort(side.values.to_numpy().view(np.uint64)) for side in sides)
@@ -107,7 +108,8 @@ def _keys_below(keys: DataFrame, pairs: DataFrame, depth: int) -> DataFrame:
     nodes = pairs.select(F.explode(F.array("one", "other")).alias("node")).distinct()
     # Salted, since the nodes near the root are few and huge.
     salted = nodes.select("node", F.explode(F.sequence(F.lit(0), F.lit(255))).alias("salt"))
-    placed = keys.select("key", _prefix("key", depth).alias("node"), F.expr("hash(key) & 255 AS salt"))
+    salt = F.expr("hash(key) & 255 AS salt")
+    placed = keys.select("key", _prefix("key", depth).alias("node"), salt)
     return placed.join(salted, ["node", "salt"], "left_semi").drop("salt")
 
 

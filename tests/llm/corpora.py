@@ -54,3 +54,18 @@ def odd_rows() -> list[tuple]:
         (-(2**63), "one", "en", "web"),
         (2**63 - 1, "12 34", "en", "web"),
     ]
+
+
+def clustered_keys(seed: int) -> list[int]:
+    """Random walks from a few centres, the extremes among them, and a fully occupied subtrie."""
+    draw, keys = random.Random(seed), set(range(1 << 40, (1 << 40) + 40))
+    for key in (0, 2**64 - 1, *(draw.getrandbits(64) for _ in range(20))):
+        for _ in range(15):
+            keys.add(key)
+            for bit in draw.sample(range(64), draw.randint(1, 3)):
+                key ^= 1 << bit
+    return sorted(keys)
+
+
+def signed(key: int) -> int:
+    return key - (key >> 63 << 64)

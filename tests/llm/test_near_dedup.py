@@ -1,4 +1,3 @@
-import random
 import re
 import string
 
@@ -9,7 +8,7 @@ import xxhash
 from swipewatch.llm import jobs, trie_join
 from swipewatch.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
 from swipewatch.storage import Scratch
-from tests.llm.corpora import corpus, odd_rows, prose, with_clashes
+from tests.llm.corpora import clustered_keys, corpus, odd_rows, prose, signed, with_clashes
 
 TO_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -34,17 +33,6 @@ def all_close_pairs(keys, budget: int) -> set[tuple[int, int]]:
     return {(a, b) for a in keys for b in keys if a < b and (a ^ b).bit_count() <= budget}
 
 
-def clustered_keys(seed: int) -> list[int]:
-    """Random walks from a few centres, the extremes among them, and a fully occupied subtrie."""
-    draw, keys = random.Random(seed), set(range(1 << 40, (1 << 40) + 40))
-    for key in (0, 2**64 - 1, *(draw.getrandbits(64) for _ in range(20))):
-        for _ in range(15):
-            keys.add(key)
-            for bit in draw.sample(range(64), draw.randint(1, 3)):
-                key ^= 1 << bit
-    return sorted(keys)
-
-
 @pytest.mark.parametrize("budget", [0, 1, 2, 4])
 def test_the_trie_walk_finds_each_close_pair_once(budget, monkeypatch):
     monkeypatch.setattr(trie_join, "PAIRS_PER_STEP", 500)
@@ -58,7 +46,7 @@ def test_the_trie_walk_finds_each_close_pair_once(budget, monkeypatch):
 @pytest.mark.parametrize("leaf_size", [16, 1000])
 def test_links_connect_what_brute_force_connects_at_any_leaf_size(spark, leaf_size):
     keys = clustered_keys(7)
-    signed = spark.createDataFrame([(key - (key >> 63 << 64),) for key in keys], "key long")
+    signed = spark.createDataFrame([(signed(key),) for key in keys], "key long")
     with Scratch() as scratch:
         links = trie_join.trie_links(scratch.store(signed), 2, leaf_size, scratch).collect()
     unsigned = [(one % 2**64, other % 2**64) for one, other in links]

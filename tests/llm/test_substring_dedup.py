@@ -86,7 +86,7 @@ def test_tiny_shards_and_crowded_anchors_change_nothing(spark, window):
     draw = random.Random(window)
     passages = [prose(seed, 12)[:size] for seed, size in enumerate((10, 22, 23, 24, 40, 70))]
     texts = [
-        "".join(draw.choice([*passages, prose(draw.random(), 3, "abé"), "ab" * 30]) for _ in range(4))
+        "".join(draw.choices([*passages, prose(draw.random(), 3, "abé"), "ab" * 30], k=4))
         for _ in range(150)
     ]
     docs = corpus(spark, enumerate([*texts, *[texts[0]] * 300, prose(9, 500)]))
@@ -115,5 +115,6 @@ def test_the_job_agrees_with_brute_force(spark, data_dir):
     expected = {}
     for doc, (spans, kept) in zip(docs, brute_force([doc.text for doc in docs], 400)):
         size = len((doc.text or "").encode())
-        expected[doc.doc_id] = (size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-    assert {row[0]: row[1:] for row in jobs.repeated_passages(spark, data_dir).collect()} == expected
+        expected[doc.doc_id] = size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()
+    found = jobs.repeated_passages(spark, data_dir).collect()
+    assert {row[0]: row[1:] for row in found} == expected
