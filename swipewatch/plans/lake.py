@@ -15,14 +15,19 @@ from swipewatch.schema import ARCHIVE_ORDER, MESSAGE_V2, POSITION, TEXT, layout
 from swipewatch.settings import AMOUNT_THRESHOLD, DAY_MS
 from swipewatch.sinks.corrections import merge_records, reprocess_records
 from swipewatch.sinks.lake import DAY_COLUMNS, TARGET_FILE_BYTES, Lake, join_days
-from swipewatch.sinks.swap import replace_table
+from swipewatch.sinks.swap import replace_folder, replace_table
 from swipewatch.sources.tables import read_archive, read_topic
 
 
-def _new_lake(spark: SparkSession, output_dir: str | None) -> Lake:
+def _loaded_lake(spark: SparkSession, output_dir: str | None, *loads: DataFrame) -> Lake:
+    """A lake made by one append per load. A rerun replaces it, so no row is doubled."""
+
+    def load(path: str) -> None:
+        for rows in loads:
+            Lake(spark, path).append(rows)
+
     lake = Lake(spark, f"{output_folder(spark, output_dir)}/lake")
-    if lake.exists():
-        raise FileExistsError(f"loading the archive into {lake.path} again would double its rows")
+    replace_folder(spark, lake.path, load)
     return lake
 
 
@@ -34,8 +39,7 @@ def lake_day_scan(
     last_day: date = date(2026, 1, 2),
 ) -> DataFrame:
     """Load the flagged archive into a lake and read a range of event days back."""
-    lake = _new_lake(spark, output_dir)
-    lake.append(detect(with_times(read_archive(spark, data_dir))))
+    lake = _loaded_lake(spark, output_dir, detect(with_times(read_archive(spark, data_dir))))
     wanted = columns(
         "record_id",
         "transaction_id",
@@ -49,9 +53,7 @@ def lake_day_scan(
 
 def lake_inventory(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the archive into a lake and list its day folders with their rows, files and bytes."""
-    lake = _new_lake(spark, output_dir)
-    lake.append(read_archive(spark, data_dir))
-    return lake.inventory()
+    return _loaded_lake(spark, output_dir, read_archive(spark, data_dir)).inventory()
 
 
 def lake_compaction(
@@ -62,10 +64,10 @@ def lake_compaction(
     appends: int = 3,
 ) -> DataFrame:
     """Load the archive in one append per part of the day, compact the lake, and take stock."""
-    lake, archive = _new_lake(spark, output_dir), read_archive(spark, data_dir)
-    time_of_day = F.pmod(F.unix_millis("received_at"), F.lit(DAY_MS))
-    for part in range(appends):
-        lake.append(archive.where(floor_div(time_of_day * appends, DAY_MS) == part))
+    archive = read_archive(spark, data_dir)
+    part_of_day = floor_div(F.pmod(F.unix_millis("received_at"), F.lit(DAY_MS)) * appends, DAY_MS)
+    loads = (archive.where(part_of_day == part) for part in range(appends))
+    lake = _loaded_lake(spark, output_dir, *loads)
 
     def file_counts(name: str) -> DataFrame:
         return lake.files().groupBy(*DAY_COLUMNS).agg(F.count("*").alias(name))

@@ -1,6 +1,7 @@
 """Training and applying the learned scores."""
 
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from swipewatch.models.risk import RiskModel, quality
 from swipewatch.plans.common import catch_up_service, columns, output_folder
 from swipewatch.schema import DOUBLE, POSITION, layout
 from swipewatch.sinks.outlets import FolderSink
-from swipewatch.sinks.swap import replace_table
+from swipewatch.sinks.swap import replace_folder, replace_table
 from swipewatch.sources.tables import read_archive, stored_topic
 from swipewatch.streaming.scoring import start_scoring
 
@@ -29,7 +30,7 @@ def risk_model(
     folder, archive = output_folder(spark, output_dir), read_archive(spark, data_dir)
     is_history = F.col("received_at") < cut
     model = RiskModel.fit(archive.where(is_history))
-    model.save(f"{folder}/model")
+    replace_folder(spark, f"{folder}/model", model.save)
     later = model.score(archive.where(~is_history)).select("record_id", "is_fraud", "model_score")
     scores = replace_table(later, f"{folder}/scores")
     replace_table(quality(scores), f"{folder}/quality")
@@ -43,7 +44,7 @@ def stream_risk_scoring(
     folder = output_folder(spark, output_dir)
     model_path, scores = f"{folder}/model", FolderSink(f"{folder}/scores")
     if not storage.exists(spark, model_path):
-        RiskModel.fit(read_archive(spark, data_dir)).save(model_path)
+        replace_folder(spark, model_path, RiskModel.fit(read_archive(spark, data_dir)).save)
     records = stored_topic(data_dir).stream(spark)
     catch_up_service(spark, folder).run(start_scoring, records, model_path, output=scores)
     shown = layout(columns(*POSITION, "transaction_id", "is_fraud"), model_score=DOUBLE)
@@ -56,6 +57,6 @@ def behaviour_anomaly_model(
     """Learn usual spending without labels, save it, and flag the most unusual transactions."""
     archive = read_archive(spark, data_dir)
     model = AnomalyModel.fit(archive)
-    model.save(spark, f"{output_folder(spark, output_dir)}/model")
+    replace_folder(spark, f"{output_folder(spark, output_dir)}/model", partial(model.save, spark))
     scored = model.score(archive).select("record_id", "is_fraud", "anomaly_score")
     return flag_most_unusual(scored, share)

@@ -9,7 +9,7 @@ from swipewatch.operators.detection import detect_records
 from swipewatch.operators.json_decoding import decode_json, with_message
 from swipewatch.schema import MESSAGE_V2, POSITION, TOPIC_ORDER, subset
 from swipewatch.settings import AMOUNT_THRESHOLD
-from swipewatch.sinks.lake import Lake
+from swipewatch.sinks.lake import DAY_COLUMNS, Lake, days_of
 from swipewatch.sinks.swap import replace_table
 
 
@@ -28,10 +28,17 @@ def merge_records(lake: Lake, records: DataFrame, without_id_path: str) -> None:
 def reprocess_records(
     lake: Lake, records: DataFrame, alerts_path: str, threshold: float = AMOUNT_THRESHOLD
 ) -> DataFrame:
-    """Judge JSON records anew, replace their rows in the lake, and return the rebuilt alerts.
+    """Judge JSON records anew, replace their rows in the lake, and return the table of alerts.
 
-    Lake rows of records that the topic no longer holds stay as they are, and so do their alerts.
+    The alerts lie in day folders like the lake. A record's event day cannot change, so only those
+    days are read and rewritten in either, unless the table of alerts is new. Lake rows of records
+    that the topic no longer holds stay as they are, and so do their alerts.
     """
-    detected = detect_records(records, threshold)
-    lake.upsert(detected, TOPIC_ORDER)
-    return replace_table(alert_documents(lake.read(detected.schema), keep=POSITION), alerts_path)
+    detected, alerts = detect_records(records, threshold), Lake(records.sparkSession, alerts_path)
+    days = lake.upsert(detected, TOPIC_ORDER, days_can_change=False)
+    if not alerts.exists():
+        days = days_of(lake.files())
+    stored = lake.read_only(days, detected.schema)
+    documents = alert_documents(stored, keep=[*POSITION, *DAY_COLUMNS])
+    alerts.replace_days(days, documents)
+    return alerts.read(documents.drop(*DAY_COLUMNS).schema).drop(*DAY_COLUMNS)

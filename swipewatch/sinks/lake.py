@@ -1,7 +1,8 @@
 """The Parquet lake, with one year/month/day folder per UTC day of event time.
 
 It is a plain folder tree without a log, so batch jobs can compact and correct what the stream has
-written, and any Parquet reader can query it. Only one job may write to a lake at a time.
+written, and any Parquet reader can query it. They replace just the files that they read, so the
+stream may go on appending meanwhile. Only one job may rewrite a lake at a time.
 """
 
 import json
@@ -19,7 +20,7 @@ from swipewatch import storage
 from swipewatch.functions.clock import event_date, instant
 from swipewatch.schema import BYTES, ENVELOPE, INSTANT, INT, LONG, TEXT, layout, subset
 from swipewatch.sinks.base import Batch
-from swipewatch.sinks.swap import finish_swaps, replace_folders
+from swipewatch.sinks.swap import finish_swaps, replace_files
 
 DAY_LAYOUT = layout(year=INT, month=INT, day=INT)
 DAY_COLUMNS = tuple(DAY_LAYOUT.names)
@@ -54,7 +55,7 @@ def _day_code() -> Column:
     return F.concat_ws("/", *DAY_COLUMNS)
 
 
-def _days_of(rows: DataFrame) -> set[Day]:
+def days_of(rows: DataFrame) -> set[Day]:
     return {Day(*row) for row in rows.select(*DAY_COLUMNS).distinct().collect()}
 
 
@@ -63,17 +64,34 @@ def _gathered_by_day(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance", *DAY_COLUMNS)
 
 
+def fits_broadcast(keys: DataFrame) -> bool:
+    size = keys.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return size <= MAX_BROADCAST_BYTES
+
+
 def _without(stored: DataFrame, keys: DataFrame) -> DataFrame:
     """The `stored` rows that have none of the `keys`, still together by day.
 
     Few keys are broadcast, which leaves the rows where they are. Many need a join that mixes days.
     """
-    size = keys.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= MAX_BROADCAST_BYTES:
+    if fits_broadcast(keys):
         return stored.join(F.broadcast(keys), keys.columns, "left_anti")
     return _gathered_by_day(stored.join(keys, keys.columns, "left_anti"))
 
 
+def _dealt_into_files(stored: DataFrame, wanted: Mapping[Day, int]) -> DataFrame:
+    """Spread each day's rows evenly over its own range of partitions."""
+    starts = accumulate(wanted.values(), initial=0)
+    ranges = {day.code: [start, count] for (day, count), start in zip(wanted.items(), starts)}
+    own = F.from_json(F.lit(json.dumps(ranges)), "map<string,array<int>>")[_day_code()]
+    spread = F.hash("_metadata.file_name", "_metadata.row_index")
+    return (
+        stored.withColumn("_file", own[0] + F.pmod(spread, own[1]))
+        .repartitionById(sum(wanted.values()), "_file")
+        .drop("_file")
+    )
+
+
 def with_day(rows: DataFrame) -> DataFrame:
     """Add the columns that name a row's folder."""
     day = event_date()
@@ -89,7 +107,7 @@ def join_days(left: DataFrame, right: DataFrame) -> DataFrame:
 class Lake:
     """Appends to, reads, compacts and corrects the lake at `path`.
 
-    Every writer first finishes the folder swap of an interrupted compaction or upsert.
+    A writer that relies on the stored rows first finishes an interrupted compaction or upsert.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -102,7 +120,6 @@ class Lake:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows that have a `timestamp`."""
-        finish_swaps(self._spark, self.path)
         writer = _gathered_by_day(with_day(rows)).write.partitionBy(*DAY_COLUMNS).mode("append")
         # Under the default number, this write would also publish what a crashed one left behind.
         writer.option(_ATTEMPT_OPTION, random.SystemRandom().randrange(1, 2**31)).parquet(self.path)
@@ -121,8 +138,11 @@ class Lake:
     def read_days(self, first: date, last: date, schema: StructType | None = None) -> DataFrame:
         """The rows from `first` to `last`, both included. Other folders are not even listed."""
         asked = (first + timedelta(days) for days in range((last - first).days + 1))
-        folders = self._folders_with_files(Day(day.year, day.month, day.day) for day in asked)
-        return self._read_folders(folders, schema)
+        return self.read_only((Day(day.year, day.month, day.day) for day in asked), schema)
+
+    def read_only(self, days: Iterable[Day], schema: StructType | None = None) -> DataFrame:
+        """The rows of the given folders, without listing any other."""
+        return self._read_folders(self._folders_with_files(days), schema)
 
     def files(self) -> DataFrame:
         """The day and `length` in bytes of every data file, without opening any."""
@@ -168,33 +188,45 @@ class Lake:
         )
         wanted = {Day(*row[:3]): row["wanted"] for row in fragmented.collect()}
         if wanted:
-            self._replace_days(wanted, self._dealt_into_files(wanted))
+            stored = self.read_only(wanted)
+            self._replace(stored, _dealt_into_files(stored, wanted))
         return list(wanted)
 
-    def upsert(self, changes: DataFrame, keys: Sequence[str], action: str | None = None) -> None:
+    def upsert(
+        self,
+        changes: DataFrame,
+        keys: Sequence[str],
+        action: str | None = None,
+        days_can_change: bool = True,
+    ) -> set[Day]:
         """Replace the stored rows that have the `keys` of a change, and add the other changes.
 
         Keys must be non-null and unique among the changes. A row whose time changed moves to its
-        new day; folders that neither gain nor lose a row stay untouched. If `action` names a
-        column, it records whether each change was `updated` or `inserted`.
+        new day, which takes a search of all stored keys; unless `days_can_change`, only the days
+        of the changes are read. The folders that gain or lose a row are returned, and no other is
+        touched. If `action` names a column, it says whether a change was `updated` or `inserted`.
         """
         finish_swaps(self._spark, self.path)
-        if not self.exists():
-            self.append(changes.withColumn(action, F.lit("inserted")) if action else changes)
-            return
         with storage.Scratch() as scratch:
-            incoming = scratch.store(with_day(changes))
-            stored_keys = self.read(subset(changes.schema, keys))
-            outgoing = scratch.store(stored_keys.join(incoming, list(keys), "left_semi").distinct())
-            days = _days_of(outgoing.unionByName(incoming.select(*outgoing.columns)))
+            incoming, columns = scratch.store(with_day(changes)), subset(changes.schema, keys)
+            days = days_of(incoming)
+            searched = self.read(columns) if days_can_change else self.read_only(days, columns)
+            outgoing = scratch.store(searched.join(incoming, list(keys), "left_semi").distinct())
+            days |= days_of(outgoing)
             if action:
                 known = outgoing.groupBy(*keys).agg(F.lit("updated").alias(action))
                 incoming = incoming.join(known, list(keys), "left").fillna({action: "inserted"})
-            content = _gathered_by_day(incoming)
-            if folders := self._folders_with_files(days):
-                staying = _without(self._read_folders(folders), outgoing.select(*keys))
+            stored, content = self.read_only(days), _gathered_by_day(incoming)
+            if stored.inputFiles():
+                staying = _without(stored, outgoing.select(*keys))
                 content = staying.unionByName(content, allowMissingColumns=True)
-            self._replace_days(days, content)
+            self._replace(stored, content)
+        return days
+
+    def replace_days(self, days: Iterable[Day], rows: DataFrame) -> None:
+        """Put `rows`, which have the day columns, in place of all that these folders hold."""
+        finish_swaps(self._spark, self.path)
+        self._replace(self.read_only(days, layout(timestamp=LONG)), _gathered_by_day(rows))
 
     def _root(self) -> list[str]:
         return [self.path] if self.exists() else []
@@ -218,25 +250,12 @@ class Lake:
     def _not_yet_stored(self, records: DataFrame) -> DataFrame:
         """Leave out the records that an attempt before a crash stored, wholly or in part."""
         earliest = F.min(F.unix_micros("received_at"))
-        arrivals = dict(with_day(records).groupBy(_day_code()).agg(earliest).collect())
-        since = F.timestamp_micros(F.lit(min(arrivals.values(), default=0)))
-        recent = _day_code().isin(list(arrivals)) & (F.col("received_at") >= since)
-        stored = self.read(ENVELOPE).where(recent)
-        return records.join(stored, ENVELOPE.names, "left_anti").select(*records.columns)
-
-    def _dealt_into_files(self, wanted: Mapping[Day, int]) -> DataFrame:
-        """The rows of these days, each day's spread evenly over its own range of partitions."""
-        starts = accumulate(wanted.values(), initial=0)
-        ranges = {day.code: [start, count] for (day, count), start in zip(wanted.items(), starts)}
-        own = F.from_json(F.lit(json.dumps(ranges)), "map<string,array<int>>")[_day_code()]
-        spread = F.hash("_metadata.file_name", "_metadata.row_index")
-        return (
-            self._read_folders(self._folders_with_files(wanted))
-            .withColumn("_file", own[0] + F.pmod(spread, own[1]))
-            .repartitionById(sum(wanted.values()), "_file")
-            .drop("_file")
-        )
-
-    def _replace_days(self, days: Iterable[Day], content: DataFrame) -> None:
-        writer = content.write.partitionBy(*DAY_COLUMNS)
-        replace_folders(self._spark, self.path, [day.folder for day in days], writer.parquet)
+        arrivals = with_day(records).groupBy(*DAY_COLUMNS).agg(earliest).collect()
+        since = F.timestamp_micros(F.lit(min((row[-1] for row in arrivals), default=0)))
+        stored = self.read_only((Day(*row[:-1]) for row in arrivals), ENVELOPE)
+        recent = stored.where(F.col("received_at") >= since)
+        return records.join(recent, ENVELOPE.names, "left_anti").select(*records.columns)
+
+    def _replace(self, stored: DataFrame, content: DataFrame) -> None:
+        """Put `content` in place of exactly the files that `stored` was read from."""
+        replace_files(self.path, storage.files_read(stored, len(DAY_COLUMNS)), content, DAY_COLUMNS)

@@ -1,57 +1,93 @@
-"""Replacing stored folders so that neither a crash nor a mistake loses data.
+"""Replacing stored data so that neither a crash nor a mistake loses any.
 
 Spark's overwrite mode deletes the old files before the new ones are in place. Here the new content
 is written in full first and then swapped in by renaming, and an interrupted swap can be finished.
+Both the staged and the replaced files lie beside the table, so a reader of its folder sees neither.
 """
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
 from swipewatch import storage
 
-# Spark skips names that begin with an underscore when it reads a table.
 REPLACED = "_replaced"
 _PENDING, _READY = "_swaps", "_ready"
+_PARALLEL_MOVES = 8
 
 
-def replace_folders(
-    spark: SparkSession, root: str, folders: Sequence[str], write: Callable[[str], None]
+def _swap(
+    spark: SparkSession, table: str, outgoing: Iterable[str], write: Callable[[str], list[str]]
 ) -> None:
-    """Replace the `folders` of `root` by those that `write` creates under the path it is given.
+    """Exchange the `outgoing` parts of a table for those that `write` creates and returns."""
+    parent, name = storage.parent_and_name(spark, table)
+    staged = storage.NewFolder(spark, "swap", f"{parent}/{_PENDING}/{name}")
+    try:
+        incoming = write(f"{staged.path}/{name}")
+    except BaseException:
+        staged.discard()
+        raise
+    storage.write_marker(spark, staged.path, _READY, json.dumps([list(outgoing), incoming]))
+    _carry_out(spark, table, staged.name)
+    staged.discard()
 
-    A folder that `write` leaves out ends up empty. The old ones are kept in `root/_replaced`.
+
+def _carry_out(spark: SparkSession, table: str, swap: str) -> None:
+    """Make the moves of a swap whose content is complete. Each is safe to repeat."""
+    parent, name = storage.parent_and_name(spark, table)
+    staged, kept = f"{parent}/{_PENDING}/{name}/{swap}", f"{parent}/{REPLACED}/{swap}"
+    outgoing, incoming = json.loads(storage.read_marker(spark, staged, _READY))
+
+    def move_once(source: str, target: str) -> None:
+        if storage.exists(spark, source) and not storage.exists(spark, target):
+            storage.move(spark, source, target)
+
+    routes = (outgoing, table, f"{kept}/{name}"), (incoming, f"{staged}/{name}", table)
+    with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+        for parts, *ends in routes:
+            list(pool.map(move_once, *([f"{end}/{part}" for part in parts] for end in ends)))
+
+
+def finish_swaps(spark: SparkSession, table: str) -> None:
+    """Complete the swaps of a table that were interrupted after their content was written."""
+    parent, name = storage.parent_and_name(spark, table)
+    pending = f"{parent}/{_PENDING}/{name}"
+    for swap in storage.marked_folders(spark, pending, _READY):
+        _carry_out(spark, table, swap)
+        storage.move(spark, f"{pending}/{swap}", f"{parent}/{REPLACED}/{swap}/_journal")
+
+
+def replace_files(
+    table: str, outgoing: Iterable[str], rows: DataFrame, partition_by: Sequence[str]
+) -> None:
+    """Put `rows` in place of the `outgoing` files or folders, named relative to the `table`.
+
+    Nothing else is touched, so files that another job adds meanwhile stay.
     """
-    finish_swaps(spark, root)
-    staged = storage.NewFolder(spark, "swap", f"{root}/{_PENDING}")
-    write(f"{staged.path}/new")
-    for folder in folders:
-        storage.make_folder(spark, f"{staged.path}/new/{folder}")
-    storage.write_marker(spark, staged.path, _READY, json.dumps(list(folders)))
-    finish_swaps(spark, root)
-
-
-def finish_swaps(spark: SparkSession, root: str) -> None:
-    """Carry out the swaps whose content is complete. Every step is safe to repeat."""
-    for name in storage.marked_folders(spark, f"{root}/{_PENDING}", _READY):
-        staged, kept = f"{root}/{_PENDING}/{name}", f"{root}/{REPLACED}/{name}"
-        for folder in json.loads(storage.read_marker(spark, staged, _READY)):
-            new, current = f"{staged}/new/{folder}", f"{root}/{folder}"
-            if storage.exists(spark, new):
-                if storage.exists(spark, current):
-                    storage.move(spark, current, f"{kept}/{folder}")
-                storage.move(spark, new, current)
-        storage.move(spark, staged, f"{kept}/_journal")
+    spark = rows.sparkSession
+
+    def write(staged: str) -> list[str]:
+        rows.write.partitionBy(*partition_by).parquet(staged)
+        written = spark.read.schema(rows.schema).parquet(staged)
+        return storage.files_read(written, len(partition_by))
+
+    _swap(spark, table, outgoing, write)
+
+
+def replace_folder(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Put the folder that `write` creates at `path`, whole, in place of any that is there."""
+
+    def write_whole(staged: str) -> list[str]:
+        write(staged)
+        return [""]
+
+    finish_swaps(spark, path)
+    _swap(spark, path, [""] if storage.exists(spark, path) else [], write_whole)
 
 
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a batch result in place of its previous edition, if any, and read it back."""
-    spark, writer = rows.sparkSession, rows.write.partitionBy(list(partition_by))
-    parent, name = storage.parent_and_name(spark, path)
-    finish_swaps(spark, parent)
-    if storage.exists(spark, path):
-        replace_folders(spark, parent, [name], lambda staged: writer.parquet(f"{staged}/{name}"))
-    else:
-        writer.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    replace_folder(rows.sparkSession, path, rows.write.partitionBy(list(partition_by)).parquet)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -16,7 +16,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
@@ -30,9 +30,24 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return files.isFile(located)
 
 
-def any_match(spark: SparkSession, pattern: str) -> bool:
+def count_matches(spark: SparkSession, pattern: str) -> int:
     files, located = _locate(spark, pattern)
-    return bool(files.globStatus(located))
+    return len(files.globStatus(located) or ())
+
+
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    return count_matches(spark, pattern) > 0
+
+
+def visible_names(spark: SparkSession, folder: str) -> list[str]:
+    """Sorted names of what a folder holds, without those that Spark's readers skip."""
+    files, pattern = _locate(spark, f"{folder}/[!_.]*")
+    return sorted(status.getPath().getName() for status in files.globStatus(pattern) or ())
+
+
+def files_read(rows: DataFrame, folders: int) -> list[str]:
+    """The files behind `rows`, each named with the given number of folders above it."""
+    return ["/".join(unquote(uri).split("/")[-1 - folders :]) for uri in rows.inputFiles()]
 
 
 def size_in_bytes(spark: SparkSession, uri: str) -> int:

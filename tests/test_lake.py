@@ -1,15 +1,18 @@
 """The day-partitioned lake: layout, pruning, compaction, corrections and crashes."""
 
 import shutil
+from collections import Counter
 from datetime import date
 from itertools import count
 from pathlib import Path
 
+import duckdb
 import pytest
 
 from swipewatch import storage
 from swipewatch.operators.detection import detect_records
 from swipewatch.schema import DELIVERY
+from swipewatch.sinks import swap
 from swipewatch.sinks.base import Batch
 from swipewatch.sinks.corrections import merge_records, reprocess_records
 from swipewatch.sinks.lake import Day, Lake
@@ -148,3 +151,41 @@ def test_reprocessing_spares_rows_that_have_left_the_topic(spark, lake, tmp_path
         alerts = reprocess_records(lake, topic.where("record_offset > 0"), path, threshold=10_000)
         assert values_of(lake.read(), "is_fraud_detected", by="record_offset") == [True, False]
         assert rows_of(alerts, "record_offset") == [(0,)]
+    for table, rows in ((lake.path, 2), (path, 1)):
+        assert duckdb.sql(f"SELECT count(*) FROM '{table}/**/*.parquet'").fetchall() == [(rows,)]
+
+
+@pytest.mark.parametrize("rewrite", ["compact", "upsert"])
+def test_an_append_during_a_rewrite_is_kept(spark, lake, monkeypatch, rewrite):
+    fragment(spark, lake)
+    carry_out, newcomer = swap._carry_out, {"timestamp": T0 + DAY, "transaction_id": "new"}
+
+    def append_first(*arguments):
+        lake.append(deliveries(spark, newcomer))
+        carry_out(*arguments)
+
+    monkeypatch.setattr(swap, "_carry_out", append_first)
+    if rewrite == "compact":
+        lake.compact()
+    else:
+        lake.upsert(deliveries(spark, newcomer | {"transaction_id": "other"}), ["transaction_id"])
+    ids = Counter(values_of(lake.read(), "transaction_id"))
+    assert ids == Counter(t0=4, t1=3, new=1, other=rewrite == "upsert")
+
+
+def test_restarts_and_reprocessing_list_only_their_own_days(spark, lake, tmp_path, monkeypatch):
+    topic = records(spark, *(message(amount=6000.0, timestamp=T0 + n * DAY) for n in range(3)))
+    path, first = tmp_path / "alerts", topic.where("record_offset = 0")
+    reprocess_records(lake, topic, str(path))
+    untouched = data_files(path / "year=2026/month=2/day=11")
+    listed, read = set(), lake._read_folders
+
+    def note_folders(folders, *arguments):
+        listed.update(folders)
+        return read(folders, *arguments)
+
+    monkeypatch.setattr(lake, "_read_folders", note_folders)
+    lake.write(detect_records(first), Batch("stream", 0))
+    assert reprocess_records(lake, first, str(path), threshold=10_000).count() == 2
+    assert listed == {f"{lake.path}/{FIRST_DAY}"}
+    assert data_files(path / "year=2026/month=2/day=11") == untouched != {}
