@@ -5,6 +5,7 @@ This module imports nothing from the library, so that it can be sent to executor
 """
 
 import json
+import sys
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -14,7 +15,6 @@ import pyarrow.compute as pc
 
 _PRIMITIVES = ("null", "boolean", "int", "long", "float", "double", "bytes", "string")
 _FLOATS = {"float": np.dtype("<f4"), "double": np.dtype("<f8")}
-_MAX_DEPTH = 100
 
 
 @dataclass(eq=False)
@@ -55,7 +55,7 @@ def _resolve(declared: object, known: dict[str, AvroType], namespace: str) -> Av
 
 
 def parse_record_schema(definition: str | None) -> AvroType | None:
-    """The record type that a JSON definition declares, or None if it declares none."""
+    """The record type that a definition declares, or None. Validating it is up to the caller."""
     try:
         writer = _resolve(json.loads(definition), {}, "")
     except (AttributeError, KeyError, TypeError, ValueError):
@@ -96,7 +96,7 @@ class _Reader:
         self.content = np.frombuffer(content or b"", np.uint8)
         self.at, self.end = bounds[:-1].copy(), bounds[1:]
         self.broken = records.is_null().to_numpy(zero_copy_only=False)
-        self.defaults = defaults
+        self.defaults, self.open_records = defaults, set()
 
     def _advance(self, rows: np.ndarray, sizes: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
         starts = self.at[rows]
@@ -172,10 +172,15 @@ class _Reader:
 
     def _record(self, writer: AvroType, wanted: pa.DataType, rows: np.ndarray, path: tuple):
         types = {each.name: each.type for each in wanted} if pa.types.is_struct(wanted) else {}
+        # A record that holds itself before any byte is read would never end.
+        if (entry := (writer, rows.tobytes(), self.at[rows].tobytes())) in self.open_records:
+            self.broken[rows] = True
+        self.open_records.add(entry)
         members = {
-            name: self.read(part, types.get(name, pa.null()), rows, (*path, name))
+            name: self.read(part, types.get(name, pa.null()), rows, (*path, name) if types else ())
             for name, part in zip(writer.names, writer.parts)
         }
+        self.open_records.discard(entry)
         if not types:
             return pa.nulls(len(rows), wanted)
         for name in types.keys() - members.keys():
@@ -201,7 +206,7 @@ class _Reader:
             owners.append(going)
             if writer.kind == "map":
                 keys.append(self._strings(rows[going]))
-            values.append(self.read(writer.parts[0], element, rows[going], (*path, "element")))
+            values.append(self.read(writer.parts[0], element, rows[going], path))
             # Entries that take no bytes need not be read one by one.
             took_bytes = self.at[rows[going]] > before
             left_in_block[going] = np.where(took_bytes, left_in_block[going] - 1, 0)
@@ -217,8 +222,6 @@ class _Reader:
         self, writer: AvroType, wanted: pa.DataType, rows: np.ndarray, path: tuple
     ) -> pa.Array:
         """The next value of each record as the `wanted` type; the null type just skips it."""
-        if len(path) > _MAX_DEPTH:
-            self.broken[rows] = True
         if self.broken[rows].all():
             return pa.nulls(len(rows), wanted)
         if writer.kind == "union":
@@ -237,6 +240,9 @@ def decode_column(
 
     Fields are matched by name. Those that the writer lacks take `defaults`, by dotted path.
     """
+    # Every level of nesting takes a byte of the record and a few frames, which lie on the heap.
+    longest = pc.max(pc.binary_length(records)).as_py() or 0
+    sys.setrecursionlimit(max(sys.getrecursionlimit(), min(1000 + 100 * longest, 2**31 - 1)))
     reader, rows = _Reader(records, defaults), np.arange(len(records))
     decoded = reader.read(writer, wanted, rows, ())
     return decoded.take(pa.array(rows, mask=reader.broken | (reader.at != reader.end)))

@@ -4,10 +4,14 @@ from collections.abc import Callable, Iterator, Mapping
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from swipewatch.functions import avro_binary
 from swipewatch.schema import DEFAULTS, MESSAGE_V2, TEXT, layout
@@ -36,8 +40,18 @@ def split_header(records: DataFrame) -> DataFrame:
     )
 
 
-def _decoder(shipped: Mapping[int, str], kept: list[str]) -> Callable[[_Batches], _Batches]:
-    message_type = to_arrow_type(MESSAGE_V2)
+def parse_definition(spark: SparkSession, definition: str | None) -> JavaObject | None:
+    """The schema as Avro's own parser reads it, or None if that finds it invalid."""
+    try:
+        return spark._jvm.org.apache.avro.Schema.Parser().parse(definition or "")
+    except (Py4JJavaError, PySparkException):
+        return None
+
+
+def _decoder(
+    shipped: Mapping[int, str], kept: list[str], wanted: StructType
+) -> Callable[[_Batches], _Batches]:
+    message_type = to_arrow_type(wanted)
 
     def decode_alike(batch: pa.RecordBatch) -> pa.RecordBatch:
         if "definition" in batch.column_names:
@@ -64,19 +78,25 @@ def _decoder(shipped: Mapping[int, str], kept: list[str]) -> Callable[[_Batches]
     return decode
 
 
-def decode_avro(records: DataFrame, registry: DataFrame) -> DataFrame:
-    """Add a `status` and the 19 message fields to records with `schema_id` and `record_value`.
+def decode_avro(
+    records: DataFrame, registry: DataFrame, wanted: StructType = MESSAGE_V2
+) -> DataFrame:
+    """Add a `status` and the `wanted` fields to records with `schema_id` and `record_value`.
 
-    A bad record never fails the job: its fields are null, and it alone keeps its `record_value`.
+    Definitions are validated before any is used, and an invalid one counts as unknown. A bad record
+    never fails the job: its fields are null, and it alone keeps its `record_value`.
     """
-    records = records.drop("record_key")
-    definitions = registry.select("schema_id", "definition")
-    size = definitions.agg(F.sum(F.octet_length("definition") + 8)).first()[0] or 0
-    if size <= MAX_SHIPPED_REGISTRY_BYTES:
-        source, shipped = records, dict(definitions.collect())
-    else:
-        source, shipped = records.join(definitions, "schema_id", "left"), {}
-    decoded = source.mapInArrow(
-        _decoder(shipped, records.columns), layout(records.schema, status=TEXT, message=MESSAGE_V2)
-    )
+    records, definitions = records.drop("record_key"), registry.select("schema_id", "definition")
+    shipped, invalid, size = {}, [], 0
+    for schema_id, definition in definitions.toLocalIterator():
+        if parse_definition(records.sparkSession, definition) is None:
+            invalid.append(schema_id)
+        elif (size := size + len(definition) + 8) <= MAX_SHIPPED_REGISTRY_BYTES:
+            shipped[schema_id] = definition
+    source = records
+    if size > MAX_SHIPPED_REGISTRY_BYTES:
+        valid = definitions.where(~F.col("schema_id").isin(invalid))
+        source, shipped = records.join(valid, "schema_id", "left"), {}
+    result = layout(records.schema, status=TEXT, message=wanted)
+    decoded = source.mapInArrow(_decoder(shipped, records.columns, wanted), result)
     return decoded.select(*records.columns, "status", "message.*")

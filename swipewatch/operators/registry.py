@@ -1,17 +1,16 @@
 """The registered schema versions: which are in use, and whether senders can move between them."""
 
 from collections.abc import Iterator
-from itertools import pairwise
 
 from py4j.java_gateway import JavaObject
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swipewatch.operators.avro_decoding import OK, decode_avro
-from swipewatch.schema import LONG, TEXT, layout
+from swipewatch.operators.avro_decoding import OK, decode_avro, parse_definition
+from swipewatch.schema import LONG, MESSAGE_V2, TEXT, layout, subset
 from swipewatch.storage import literal_rows
 
+UNREADABLE = "UNREADABLE"
 # By whether the newer version reads the older one's records, and the older the newer one's.
 _COMPATIBILITY = {
     (True, True): "FULL",
@@ -23,37 +22,40 @@ _COMPATIBILITY = {
 
 def compatibility(spark: SparkSession, older: str, newer: str) -> str:
     """Judge the step between two Avro schemas, with the Avro library that comes with Spark."""
-    avro = spark._jvm.org.apache.avro
+    checker = spark._jvm.org.apache.avro.SchemaCompatibility
 
     def reads(reader: JavaObject, writer: JavaObject) -> bool:
-        verdict = avro.SchemaCompatibility.checkReaderWriterCompatibility(reader, writer)
+        verdict = checker.checkReaderWriterCompatibility(reader, writer)
         return verdict.getType().name() == "COMPATIBLE"
 
-    try:
-        old, new = (avro.Schema.Parser().parse(definition) for definition in (older, newer))
-    except Py4JJavaError:
-        return _COMPATIBILITY[False, False]
+    old, new = (parse_definition(spark, definition) for definition in (older, newer))
+    if old is None or new is None:
+        return UNREADABLE
     return _COMPATIBILITY[reads(new, old), reads(old, new)]
 
 
 def _steps(registry: DataFrame) -> Iterator[tuple[int, str]]:
-    versions = registry.orderBy("subject", "schema_version", "schema_id").toLocalIterator()
-    for older, newer in pairwise(versions):
-        if older.subject == newer.subject:
-            verdict = compatibility(registry.sparkSession, older.definition, newer.definition)
-            yield newer.schema_id, verdict
+    spark, older = registry.sparkSession, None
+    for newer in registry.orderBy("subject", "schema_version", "schema_id").toLocalIterator():
+        if parse_definition(spark, newer.definition) is None:
+            yield newer.schema_id, UNREADABLE
+            continue
+        if older and older.subject == newer.subject:
+            yield newer.schema_id, compatibility(spark, older.definition, newer.definition)
+        older = newer
 
 
 def schema_usage(records: DataFrame, registry: DataFrame) -> DataFrame:
     """Per schema id that is registered or used: its traffic and its `compatibility`.
 
-    That is judged against the subject's version before it, and null for a first version.
+    That is `UNREADABLE` for a definition that is no valid schema. Any other is judged against the
+    subject's last valid version before it, and has null if there is none.
     """
     steps = literal_rows(
         registry.sparkSession, _steps(registry), layout(schema_id=LONG, compatibility=TEXT)
     )
     traffic = (
-        decode_avro(records, registry)
+        decode_avro(records, registry, subset(MESSAGE_V2, ["timestamp"]))
         .groupBy("schema_id")
         .agg(
             F.count("*").alias("records"),

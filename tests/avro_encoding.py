@@ -50,6 +50,15 @@ def record_of(name: str = "Payment", /, **fields: object) -> dict:
     return {"type": "record", "name": name, "fields": members}
 
 
+# A repeated field, a repeated union branch, an illegal name and an impossible size.
+INVALID_DEFINITIONS = [
+    record_of() | {"fields": [{"name": "a", "type": "null"}, {"name": "a", "type": "int"}]},
+    record_of(a=["string", "string"]),
+    record_of("not a name", a="int"),
+    record_of(a={"type": "fixed", "name": "Huge", "size": 2**70}),
+]
+
+
 def nullable_schema(kind: DataType, name: str = "Payment") -> str | dict:
     """The Avro type for a Spark type, with every field optional."""
     if isinstance(kind, StructType):

@@ -11,7 +11,7 @@ from swipewatch.functions.avro_binary import decode_column, parse_record_schema
 from swipewatch.operators import avro_decoding
 from swipewatch.operators.registry import compatibility, schema_usage
 from swipewatch.schema import AVRO_RECORD, MESSAGE_V1, MESSAGE_V2, REGISTERED_SCHEMA
-from tests.avro_encoding import encode, nullable_schema, record_of, zigzag
+from tests.avro_encoding import INVALID_DEFINITIONS, encode, nullable_schema, record_of, zigzag
 from tests.building import frame, message, record, records, values_of
 
 EVERY_TYPE = record_of(
@@ -112,12 +112,28 @@ def test_maps_may_come_in_several_blocks_with_sizes():
     assert decoded["tags"] == {"a": "a", "b": "b"}
 
 
-def test_a_record_type_may_refer_to_itself():
+@pytest.mark.parametrize("depth", [1, 120, 3000])
+def test_a_record_type_may_refer_to_itself(depth):
     chain = record_of("Link", count="long", rest=["null", "Link"])
-    (decoded,) = decode([zigzag(7) + zigzag(1) + zigzag(8) + zigzag(0)], chain)
+    (decoded,) = decode([zigzag(7) + (zigzag(1) + zigzag(8)) * depth + zigzag(0)], chain)
     assert decoded["count"] == 7
 
 
+def test_a_record_that_always_holds_itself_is_corrupt():
+    assert decode([b"", b"\x00"], record_of("Loop", again="Loop")) == [None, None]
+
+
+@pytest.mark.parametrize("shipped_bytes", [2**20, 0], ids=["shipped", "joined"])
+def test_an_invalid_definition_is_unknown_and_unreadable(spark, monkeypatch, shipped_bytes):
+    monkeypatch.setattr(avro_decoding, "MAX_SHIPPED_REGISTRY_BYTES", shipped_bytes)
+    registry = registry_of(spark, record_of(a="int"), *INVALID_DEFINITIONS, record_of(a="long"))
+    topic = frame(spark, [record(n, b"\x00", schema_id=n) for n in range(1, 7)], AVRO_RECORD)
+    statuses = values_of(avro_decoding.decode_avro(topic, registry), "status", by="schema_id")
+    assert statuses == ["ok", *["unknown_schema"] * 4, "ok"]
+    verdicts = values_of(schema_usage(topic, registry), "compatibility", by="schema_id")
+    assert verdicts == [None, *["UNREADABLE"] * 4, "BACKWARD"]
+
+
 @pytest.mark.parametrize("text", [None, "", "{", '"string"', json.dumps(record_of(a="Unknown"))])
 def test_only_a_record_is_a_usable_definition(text):
     assert parse_record_schema(text) is None
@@ -165,7 +181,7 @@ WITH_DEFAULT["fields"].append({"name": "b", "type": "boolean", "default": False}
         (record_of(a="string", b="boolean"), "FORWARD"),
         (record_of(a="int"), "NONE"),
         (record_of(renamed="string"), "NONE"),
-        ({"type": "record"}, "NONE"),
+        ({"type": "record"}, "UNREADABLE"),
     ],
 )
 def test_compatibility_of_a_change(spark, newer, verdict):
