@@ -92,6 +92,12 @@ def earliest_documents(store: DataFrame, how_many: int = 5) -> DataFrame:
     return earliest.withColumn("sample_rank", F.row_number().over(Window.orderBy(*STORE_ORDER)))
 
 
+def first_transactions(documents: DataFrame, how_many: int = 5) -> DataFrame:
+    """The alert documents about the earliest transactions. They need no `document_id`."""
+    order = ("transaction_time", "transaction_id", "customer_id", "amount", "fraud_reason")
+    return documents.orderBy(*map(F.asc_nulls_last, order)).limit(how_many)
+
+
 def reconcile(store: DataFrame, feed: DataFrame) -> DataFrame:
     """Per transaction, its copies and last amount in each alert sink, and how they compare.
 
@@ -126,21 +132,30 @@ def outdated(
 ) -> DataFrame:
     """Stored alerts that the last JSON record of their transaction no longer supports.
 
-    The `action` is `retract` if that record is not flagged, and `amend` if only the amount differs.
+    An alert of the row rules is to `retract` if that record is clean, to `review` if it lacks the
+    verdict or amount to tell, and to `amend` if it is flagged with another amount. A window's alert
+    never rested on the row's flag: if the amount changed, the `action` is to `recompute` it.
     """
     decoded = decode_json(records, fields=["transaction_id", "amount", "is_fraud"])
-    last_stored = F.max(F.struct(*STORE_ORDER, "amount"))["amount"].alias("stored_amount")
-    last_record = F.max(F.struct(*TOPIC_ORDER, "amount", is_alert(threshold).alias("flagged")))
-    stored = identified(store).groupBy("transaction_id").agg(last_stored)
+    by_window = F.isnotnull(F.coalesce(*WINDOW_FIGURES.names)).alias("by_window")
+    last_stored = F.max(F.struct(*STORE_ORDER, "amount", by_window))
+    last_record = F.max(F.struct(*TOPIC_ORDER, "amount", fraud_flag(threshold).alias("flag")))
+    stored = identified(store).groupBy("transaction_id").agg(last_stored.alias("stored"))
     current = identified(decoded).groupBy("transaction_id").agg(last_record.alias("current"))
-    changed = ~F.equal_null("stored_amount", "current.amount")
+    changed = ~F.equal_null("stored.amount", "current.amount")
+    action = (
+        F.when(F.col("stored.by_window"), F.when(changed, "recompute"))
+        .when(F.isnull("current.flag"), "review")
+        .when(~F.col("current.flag"), "retract")
+        .when(changed, "amend")
+    )
     return (
         stored.join(current, "transaction_id")
         .select(
             "transaction_id",
-            "stored_amount",
+            F.col("stored.amount").alias("stored_amount"),
             F.col("current.amount").alias("current_amount"),
-            F.when(~F.col("current.flagged"), "retract").when(changed, "amend").alias("action"),
+            action.alias("action"),
         )
         .where(F.isnotnull("action"))
     )

@@ -29,18 +29,27 @@ def _first_and_last_received() -> list[Column]:
     ]
 
 
+def _lacks_required() -> Column:
+    return reduce(or_, [F.col(f"message.{path}").isNull() for path in REQUIRED_FIELDS])
+
+
+def _has_unknown_symbol() -> Column:
+    return reduce(or_, [~F.col(f"message.{field}").isin(*SYMBOLS[field]) for field in SYMBOLS])
+
+
+def breaks_declaration() -> Column:
+    """Whether `message` is null, lacks a required field or has an unknown symbol. Never null."""
+    return _lacks_required() | _has_unknown_symbol()
+
+
 def validate(records: DataFrame) -> DataFrame:
     """Add the decoded `message`, `value_bytes` and a `status` that names the first fault found."""
-    missing = reduce(or_, [F.col(f"message.{path}").isNull() for path in REQUIRED_FIELDS])
-    unknown = reduce(
-        or_, [~F.col(f"message.{field}").isin(*symbols) for field, symbols in SYMBOLS.items()]
-    )
     status = (
         F.when(value_bytes() == 0, "empty")
         .when(F.col("message").isNull(), "malformed")
         .when(F.col("mistyped"), "wrong_type")
-        .when(missing, "missing_required")
-        .when(unknown, "unknown_symbol")
+        .when(_lacks_required(), "missing_required")
+        .when(_has_unknown_symbol(), "unknown_symbol")
         .otherwise(VALID)
     )
     parsed = with_json_object(records, MESSAGE_V2, value_text())
@@ -94,8 +103,9 @@ def version_counts(records: DataFrame) -> DataFrame:
     )
 
 
-def _last_entry_per_key(members: Column) -> Column:
-    entries, keys = F.map_entries(members), F.map_keys(members)
+def last_entry_per_key(keys: Column, values: Column) -> Column:
+    """The `key` and `value` of an object's members; of a key that repeats, the last one counts."""
+    entries = F.arrays_zip(keys.alias("key"), values.alias("value"))
 
     def is_last(entry: Column, index: Column) -> Column:
         return ~F.array_contains(F.slice(keys, index + 2, F.size(keys)), entry["key"])
@@ -107,10 +117,8 @@ def _last_entry_per_key(members: Column) -> Column:
 def field_census(records: DataFrame) -> DataFrame:
     """Every top-level key and JSON type in use, which shows added, renamed and retyped fields."""
     # Read as text, "true" and true look the same. A space after every quote marks the strings;
-    # after a closing quote it is mere white space.
-    quote, marked_quote = F.lit('"'), F.lit('" ')
-    marked = F.replace(value_text(), quote, marked_quote)
-    unmarked_name = F.replace(F.substr("field_name", F.lit(2)), marked_quote, quote)
+    # after a closing quote it is mere white space. The names come from the text as it is.
+    marked = F.replace(value_text(), F.lit('"'), F.lit('" '))
     start = F.substring("value", 1, 1)
     json_type = (
         F.when(start.isNull(), "null")
@@ -122,9 +130,10 @@ def field_census(records: DataFrame) -> DataFrame:
     )
     return (
         with_json_object(records, MapType(TEXT, TEXT), marked)
-        .select("received_at", F.inline(_last_entry_per_key(F.col("message"))))
+        .where(F.isnotnull("message"))
+        .withColumn("names", F.json_object_keys(value_text()))
+        .select("*", F.inline(last_entry_per_key(F.col("names"), F.map_values("message"))))
         .groupBy(F.col("key").alias("field_name"), json_type.alias("json_type"))
         .agg(F.count("*").alias("messages"), *_first_and_last_received())
-        .withColumn("field_name", unmarked_name)
         .withColumn("declared", F.col("field_name").isin(MESSAGE_V2.names))
     )

@@ -77,17 +77,21 @@ FROM stored FULL JOIN fed USING (transaction_id)
 """
 
 STALE_ALERTS = f"""
-SELECT transaction_id, stored_amount, current_amount, if(flagged, 'amend', 'retract') AS action
+SELECT transaction_id, stored_amount, current_amount,
+    CASE WHEN by_window THEN 'recompute' WHEN flagged THEN 'amend'
+         WHEN NOT flagged THEN 'retract' ELSE 'review' END AS action
 FROM (
-    SELECT transaction_id, last(amount ORDER BY processed_at, document_id) AS stored_amount
+    SELECT transaction_id, last(amount ORDER BY processed_at, document_id) AS stored_amount,
+        last(window_total_amount IS NOT NULL OR window_transaction_count IS NOT NULL
+             ORDER BY processed_at, document_id) AS by_window
     FROM alert_store GROUP BY transaction_id
 )
 JOIN (
-    SELECT transaction_id, amount AS current_amount, coalesce(is_fraud_detected, false) AS flagged
+    SELECT transaction_id, amount AS current_amount, is_fraud_detected AS flagged
     FROM {DETECTED_MESSAGES}
     QUALIFY 1 = row_number() OVER (
         PARTITION BY transaction_id
         ORDER BY received_at DESC, partition_id DESC, record_offset DESC)
 ) USING (transaction_id)
-WHERE NOT flagged OR stored_amount IS DISTINCT FROM current_amount
+WHERE (flagged IS NOT true AND NOT by_window) OR stored_amount IS DISTINCT FROM current_amount
 """

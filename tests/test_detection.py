@@ -4,11 +4,11 @@ import json
 
 import pytest
 
-from swipewatch.operators import rules, statistics
-from swipewatch.operators.alerts import alert_documents, alert_messages
+from swipewatch.operators import backtests, rules, statistics
+from swipewatch.operators.alerts import alert_documents, alert_messages, outdated
 from swipewatch.operators.detection import detect, detect_records
-from swipewatch.schema import ALERT_DOCUMENT
-from tests.building import MINUTE, T0, deliveries, message, records, rows_of, values_of
+from swipewatch.schema import ALERT_DOCUMENT, STORED_ALERT
+from tests.building import MINUTE, T0, at, deliveries, frame, message, records, rows_of, values_of
 
 # is_fraud, amount and fraud_reason, then the flag and reason that they give.
 VERDICTS = [
@@ -96,3 +96,47 @@ def test_v1_messages_do_not_dilute_the_fraud_rate(spark):
     verdicts = [None] * 20 + [True] * 7 + [False] * 23
     rate = statistics.overall_rate(deliveries(spark, *({"is_fraud": each} for each in verdicts)))
     assert rate.first() == (50, 30, 7, pytest.approx(23.3, abs=0.05))
+
+
+def test_only_alerts_of_the_row_rules_are_retracted_and_only_when_clean(spark):
+    cases = [
+        (None, {"amount": 10.0}, "retract"),
+        (None, {"amount": 7000.0}, "amend"),
+        (None, {"amount": 6000.0}, None),
+        (None, {"amount": None}, "review"),
+        (None, {"is_fraud": None}, "review"),
+        (5, {"amount": 10.0}, "recompute"),
+        (5, {"amount": 6000.0}, None),
+    ]
+    stored, sent = [], []
+    for number, (window_count, changes, _) in enumerate(cases):
+        own = {"transaction_id": str(number)}
+        stored.append(own | {"amount": 6000.0, "window_transaction_count": window_count})
+        sent.append(message(**own, **changes))
+    found = outdated(frame(spark, stored, STORED_ALERT), records(spark, *sent))
+    expected = [(str(number), action) for number, (*_, action) in enumerate(cases) if action]
+    assert rows_of(found, "transaction_id", "action") == expected
+
+
+def test_the_four_rules_take_precedence_in_their_order(spark):
+    sydney = {"location": {"latitude": -33.9, "longitude": 151.2}}
+    steps = [
+        *[(0, {}, "none")] * 5,
+        (0, {"amount": 5001.0}, "velocity_check_failed"),
+        (2, {"amount": 5001.0} | sydney, "unusual_amount"),
+        *[(minute, {"customer_id": "other"}, "none") for minute in range(5)],
+        (6, {"customer_id": "other", "amount": 101.0} | sydney, "suspicious_location"),
+        (7, {"customer_id": "other", "amount": 252.0} | sydney, "anomaly_detected"),
+        (8, {"customer_id": "other", "amount": 575.0} | sydney, "none"),
+    ]
+    rows = (changes | {"timestamp": T0 + minute * MINUTE} for minute, changes, _ in steps)
+    labelled = rules.label_by_evidence(deliveries(spark, *rows))
+    assert values_of(labelled, "fraud_reason") == [reason for *_, reason in steps]
+
+
+def test_an_allowance_turns_away_what_takes_that_long_or_longer(spark):
+    delays = {-1: True, 0: False, MINUTE - 1: True, MINUTE: True, 10 * MINUTE: False}
+    rows = ({"received_at": at(T0 + delay), "is_fraud": delays[delay]} for delay in delays)
+    compared = backtests.compare_allowances(deliveries(spark, *rows, {"timestamp": None}), [1, 10])
+    figures = "allowed_minutes", "on_time", "late", "late_alerts", "late_share"
+    assert rows_of(compared, *figures) == [(1, 2, 2, 1, 0.5), (10, 3, 1, 0, 0.25)]

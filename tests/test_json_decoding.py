@@ -132,3 +132,13 @@ def test_record_ids_follow_partition_and_offset(spark):
     assert values_of(numbered, "amount") == [offset for _, offset in positions]
     with pytest.raises(PySparkException, match="does not fit"):
         as_deliveries(frame(spark, [record(2**48, "{}")], TOPIC_RECORD)).collect()
+
+
+def test_a_key_is_one_field_however_it_is_escaped(spark):
+    texts = r'{"a\" b": 1}', r'{"a\u0022 b": 2}', r'{"a\u0022b": 3}', r'{"a\\u0022": "\u0022"}'
+    census = conformance.field_census(records(spark, *texts))
+    assert rows_of(census, "field_name", "json_type", "messages") == [
+        ('a" b', "number", 2),
+        ('a"b', "number", 1),
+        ("a\\u0022", "string", 1),
+    ]
