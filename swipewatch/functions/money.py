@@ -1,45 +1,68 @@
-"""Amounts travel as doubles and are added as whole cents, so that no total depends on row order."""
+"""Amounts travel as doubles and are added as whole cents, so that no total depends on row order.
+
+A sum of money is a struct of two parts. `cents` is exact, and takes every amount of up to 26
+digits. Larger ones fit no decimal; they are added apart, as doubles, in `vast`.
+"""
 
 from decimal import Decimal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 # Leaves room in a 38-digit sum for ten thousand million amounts of the greatest size.
 _CENTS = "decimal(28,0)"
-_MOST_CENTS = Decimal("9" * 28)
+VAST_FROM = 1e26
+# Every vast amount is a whole number of these, and their sums cannot overflow on the way.
+VAST_UNIT = 2.0**34
 
 
 def cents() -> Column:
-    """The `amount` in whole cents, halves going away from zero.
-
-    An amount of more than 26 digits saturates: it still trips every rule and cannot stop a job.
-    """
-    amount, most = F.col("amount"), F.lit(_MOST_CENTS)
+    """The `amount` in whole cents, halves going away from zero; null if it is vast."""
+    amount = F.col("amount")
     nearest = F.rint(amount * 100)
     # Casting a double to a decimal goes through text. Ordinary amounts can skip that.
     has_two_decimals = (F.abs(amount) < 1e13) & (nearest / 100 == amount)
-    return F.coalesce(
-        F.when(has_two_decimals, nearest.cast("long")).cast(_CENTS),
-        (amount.try_cast("decimal(28,2)") * 100).cast(_CENTS),
-        F.when(amount > 0, most).when(amount < 0, -most),
+    return F.when(has_two_decimals, nearest.cast("long").cast(_CENTS)).when(
+        F.abs(amount) < VAST_FROM, (amount.cast("decimal(28,2)") * 100).cast(_CENTS)
     )
 
 
-def as_amount(total_cents: Column) -> Column:
-    return total_cents.cast("double") / 100
+def vast() -> Column:
+    """A vast `amount` in units of `VAST_UNIT`; null for any other."""
+    return F.when(F.abs("amount") >= VAST_FROM, F.col("amount") / VAST_UNIT)
+
+
+def money(in_cents: Column | None = None, in_units: Column | None = None) -> Column:
+    """A sum of money from its two parts; by default the row's `amount`."""
+    parts = (cents(), vast()) if in_cents is None else (in_cents, in_units)
+    return F.struct(parts[0].alias("cents"), parts[1].alias("vast"))
+
+
+def add_up(sums: Column, over: WindowSpec | None = None) -> Column:
+    """Aggregate, or window function: the total of sums of money."""
+    totals = (F.sum(sums[part]) for part in ("cents", "vast"))
+    return money(*(total if over is None else total.over(over) for total in totals))
+
+
+def as_amount(total: Column) -> Column:
+    """A sum of money as a double, null if it holds no amount."""
+    ordinary = total["cents"].cast("double") / 100
+    with_vast = total["vast"] * VAST_UNIT + F.coalesce(ordinary, F.lit(0.0))
+    return F.when(total["vast"].isNull(), ordinary).otherwise(with_vast)
 
 
 def total_amount(only_if: Column | None = None) -> Column:
-    """Aggregate: the exact total of the amounts as a double, null if there are none."""
-    return as_amount(F.sum(cents() if only_if is None else F.when(only_if, cents())))
+    """Aggregate: the total of the amounts as a double, null if there are none."""
+    return as_amount(add_up(money() if only_if is None else F.when(only_if, money())))
 
 
-def mean_amount(total_cents: Column, amounts: Column) -> Column:
-    """A total divided by the number of amounts in it, null if there are none."""
-    return F.try_divide(as_amount(total_cents), amounts)
+def mean_amount(total: Column, amounts: Column) -> Column:
+    """A sum of money divided by the number of amounts in it, null if there are none."""
+    return F.try_divide(as_amount(total), amounts)
 
 
-def exceeds(total_cents: Column, threshold: float) -> Column:
-    """Whether a total is strictly over an amount. Never null."""
-    return F.coalesce(total_cents > F.lit(Decimal(str(threshold)) * 100), F.lit(False))
+def exceeds(total: Column, threshold: float) -> Column:
+    """Whether a sum of money is strictly over an amount. Never null."""
+    exactly = total["cents"] > F.lit(Decimal(str(threshold)) * 100)
+    over = F.when(total["vast"] != 0, as_amount(total) > threshold).otherwise(exactly)
+    return F.coalesce(over, F.lit(False))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swipewatch.functions.clock import delivery_delay_ms, floor_div
-from swipewatch.functions.money import as_amount
+from swipewatch.functions.money import add_up, as_amount
 from swipewatch.functions.verdicts import holds, is_alert, is_high_amount
 from swipewatch.operators import windows
 from swipewatch.operators.rules import with_velocity
@@ -161,7 +161,10 @@ def rule_combinations(
             holds(over_total).alias("by_window_amount"),
             holds(over_count).alias("by_window_count"),
         )
-        .agg(F.sum("rows").alias("row_count"), as_amount(F.sum("total")).alias("total_amount"))
+        .agg(
+            F.sum("rows").alias("row_count"),
+            as_amount(add_up(F.col("total"))).alias("total_amount"),
+        )
     )
 
 

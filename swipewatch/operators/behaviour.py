@@ -1,11 +1,11 @@
 """What a customer's own history says about each of their transactions."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swipewatch.functions.clock import instant, whole_days_between
 from swipewatch.functions.geo import great_circle_km, is_on_globe
-from swipewatch.functions.money import as_amount, cents, mean_amount
+from swipewatch.functions.money import add_up, as_amount, cents, mean_amount, money, vast
 from swipewatch.functions.verdicts import is_alert
 from swipewatch.operators.running import (
     Running,
@@ -21,7 +21,7 @@ from swipewatch.settings import AMOUNT_THRESHOLD, HOUR_MS
 _PROFILE_MERGES = {
     "transaction_count": F.sum,
     "amounts": F.sum,
-    "total_cents": F.sum,
+    "total": add_up,
     "first_timestamp": F.min,
     "last_timestamp": F.max,
     "alerts": F.sum,
@@ -33,13 +33,21 @@ def _with_history(deliveries: DataFrame, **aggregates: Running) -> DataFrame:
     return with_running(placed, ["customer_id"], ["timestamp", "record_id"], **aggregates)
 
 
+def _money_before() -> dict[str, Running]:
+    return {"cents_before": sum_before(cents()), "vast_before": sum_before(vast())}
+
+
+def _spent() -> Column:
+    return money(F.col("cents_before"), F.col("vast_before"))
+
+
 def profile_features(deliveries: DataFrame) -> DataFrame:
     """The customer's profile as of each transaction, from earlier transactions alone."""
     history = _with_history(
         deliveries,
         previous_transactions=count_before(),
         amounts=count_before(F.isnotnull("amount")),
-        total=sum_before(cents()),
+        **_money_before(),
         first_timestamp=min_before(F.col("timestamp")),
     )
     first_seen = F.least("first_timestamp", "timestamp")
@@ -48,24 +56,26 @@ def profile_features(deliveries: DataFrame) -> DataFrame:
         "customer_id",
         "timestamp",
         "previous_transactions",
-        mean_amount(F.col("total"), F.col("amounts")).alias("average_transaction_amount"),
+        mean_amount(_spent(), F.col("amounts")).alias("average_transaction_amount"),
         whole_days_between(first_seen, F.col("timestamp")).alias("account_age_days"),
     )
 
 
 def outsized_amounts(deliveries: DataFrame, factor: int = 10, min_history: int = 5) -> DataFrame:
     """Payments of more than `factor` times the mean of the customer's earlier payments."""
-    payments = deliveries.where(F.col("amount") >= 0.01).withColumn("cents", cents())
-    own, count, total = F.col("cents"), F.col("history_count"), F.col("total")
-    history = _with_history(payments, history_count=count_before(), total=sum_before(own))
+    payments, count = deliveries.where(F.col("amount") >= 0.01), F.col("history_count")
+    history = _with_history(payments, history_count=count_before(), **_money_before())
+    mean, is_ordinary = mean_amount(_spent(), count), vast().isNull() & (F.col("vast_before") == 0)
     # Multiplied out, the comparison with the mean needs no inexact division.
-    outsized = history.where((count >= min_history) & (own * count > total * factor))
+    exactly = cents() * count > F.col("cents_before") * factor
+    is_over = F.when(is_ordinary, exactly).otherwise(F.col("amount") > mean * factor)
+    outsized = history.where((count >= min_history) & is_over)
     return outsized.select(
         "record_id",
         "customer_id",
-        as_amount(own).alias("amount"),
+        as_amount(money()).alias("amount"),
         count,
-        mean_amount(total, count).alias("history_average"),
+        mean.alias("history_average"),
     ).withColumn("ratio", F.col("amount") / F.col("history_average"))
 
 
@@ -97,7 +107,7 @@ def profile_sums(transactions: DataFrame, threshold: float = AMOUNT_THRESHOLD) -
         .agg(
             F.count("*").alias("transaction_count"),
             F.count("amount").alias("amounts"),
-            F.sum(cents()).alias("total_cents"),
+            add_up(money()).alias("total"),
             F.min("timestamp").alias("first_timestamp"),
             F.max("timestamp").alias("last_timestamp"),
             F.count_if(is_alert(threshold)).alias("alerts"),
@@ -106,13 +116,13 @@ def profile_sums(transactions: DataFrame, threshold: float = AMOUNT_THRESHOLD) -
 
 
 def merge_profile_sums(sums: DataFrame) -> DataFrame:
-    merged = [merge(name).alias(name) for name, merge in _PROFILE_MERGES.items()]
+    merged = [merge(F.col(name)).alias(name) for name, merge in _PROFILE_MERGES.items()]
     return sums.groupBy("customer_id").agg(*merged)
 
 
 def profiles(sums: DataFrame) -> DataFrame:
     """Profile sums as people read them: with the mean amount, and times as instants."""
-    total = F.col("total_cents")
+    total = F.col("total")
     return sums.select(
         "customer_id",
         "transaction_count",

@@ -51,9 +51,11 @@ def _key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(0), *keys)
 
 
-def sample_positions(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[tuple]:
+def sample_positions(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int | None = None
+) -> list[tuple]:
     """The key's hash and the `order` columns of a few rows per block; none if one block will do."""
-    spark, total = rows.sparkSession, rows.count()
+    spark, total = rows.sparkSession, rows.count() if row_count is None else row_count
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     tasks = max(partitions, spark.sparkContext.defaultParallelism)
     block_rows = max(MIN_BLOCK_ROWS, math.ceil(total / min(tasks * _BLOCKS_PER_TASK, MAX_BLOCKS)))
@@ -145,4 +147,7 @@ class Blocks:
         column, cuts, _ = self._levels[0]
         left_out = F.bitwise_not(F.call_function("shiftleft", F.lit(-1), self._thinning))
         following = F.get(_array_like(rows, column, cuts), F.col(name).bitwiseOR(left_out))
-        return with_cuts_passed(rows, column, cuts, name).withColumn(name, following)
+        # No cut can follow the greatest value, yet the later columns may split it.
+        at_the_end = F.when(self.is_cut & (F.col(column) == GREATEST_LONG), GREATEST_LONG)
+        searched = with_cuts_passed(rows, column, cuts, name)
+        return searched.withColumn(name, F.coalesce(following, at_the_end))

@@ -7,22 +7,23 @@ A large key is cut into blocks. A row that outlives its block is carried into th
 and a copy with the opposite sign takes it out again in the block where it expires.
 """
 
+import math
 from collections.abc import Iterator, Mapping, Sequence
 from functools import reduce
-from operator import and_
+from operator import add, and_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from swipewatch.functions.money import as_amount, cents, mean_amount
+from swipewatch.functions.money import VAST_FROM, as_amount, cents, mean_amount, money, vast
 from swipewatch.operators.blocks import BLOCK, Blocks, sample_positions
 from swipewatch.operators.running import sum_before, with_carried_rows
-from swipewatch.schema import GREATEST_LONG
+from swipewatch.schema import GREATEST_LONG, LEAST_LONG
 from swipewatch.settings import WindowRule
 
 # What happens first at one instant: a row exactly one horizon old is already outside.
-_LEAVE, _ENTER, _READ = 0, 1, 2
+_LEAVE, _ENTER, _READ, _NEVER = 0, 1, 2, 3
 
 
 class Trailing(NamedTuple):
@@ -51,11 +52,12 @@ def _blocks_of_events(
     row_id: Sequence[str],
     horizons: Sequence[int],
     include_ties: bool,
+    row_count: int,
 ) -> Blocks:
     """Blocks that stay small even if every row has all its events."""
     sample = [
-        (key, at + delay, phase, *identity)
-        for key, at, *identity in sample_positions(timed, keys, ["_at", *row_id])
+        (key, min(at + delay, GREATEST_LONG), phase, *identity)
+        for key, at, *identity in sample_positions(timed, keys, ["_at", *row_id], row_count)
         for phase, delay, _ in _events(horizons, include_ties)
     ]
     return Blocks(sample, keys, ["_at", "_phase", *row_id])
@@ -66,7 +68,8 @@ def _as_events(
 ) -> DataFrame:
     """Each row once per event, in that event's block.
 
-    `_outlives_from` is the shortest horizon that ends beyond the row's own block, if any does.
+    `_outlives_from` is the shortest horizon that ends beyond the row's own block, if any does. A
+    row that would expire after the last representable time has an event there without a delay.
     """
 
     def listed(outliving: Sequence[int]) -> Column:
@@ -77,15 +80,23 @@ def _as_events(
         )
         return F.expr(f"array({', '.join(structs)})")
 
-    at = F.col("_at")
+    def after(delay: Column) -> Column:
+        return F.least("_at", GREATEST_LONG - delay) + delay
+
+    happens = F.col("_at") <= GREATEST_LONG - F.col("_delay")
+    timing = {
+        "_at": after(F.col("_delay")),
+        "_phase": F.when(happens, F.col("_phase")).otherwise(_NEVER),
+        "_delay": F.when(happens, F.col("_delay")),
+    }
     choices = [
-        F.when(F.col("_next_cut") <= at + horizon, listed(horizons[index:]))
+        F.when(F.col("_next_cut") <= after(F.lit(horizon)), listed(horizons[index:]))
         for index, horizon in enumerate(horizons)
     ]
     return blocks.numbered(
         blocks.with_next_cut(timed, "_next_cut")
         .select("*", F.inline(F.coalesce(*choices, listed([]))))
-        .withColumn("_at", at + F.col("_delay"))
+        .withColumns(timing)
     )
 
 
@@ -128,16 +139,16 @@ def with_trailing_sums(
     horizons = sorted(set(horizon_of.values()))
     counts = reduce(and_, [F.isnotnull(name) for name in (*keys, time)])
     values = {name: F.when(counts, trailing.value) for name, trailing in sums.items()}
-    # Times stay one horizon clear of the ends of their type, so that no bound overflows.
-    limit = GREATEST_LONG - horizons[-1]
-    at = F.least(F.greatest(F.zeroifnull(time), F.lit(-limit)), F.lit(limit))
-    timed = rows.withColumns({"_at": at, **values})
+    timed = rows.withColumns({"_at": F.zeroifnull(time).cast("long"), **values})
+    row_count, earliest = timed.agg(F.count("*"), F.min("_at")).first()
 
-    blocks = _blocks_of_events(timed, keys, row_id, horizons, include_ties)
+    blocks = _blocks_of_events(timed, keys, row_id, horizons, include_ties, row_count)
     events = _as_events(timed, blocks, horizons, include_ties)
 
     in_block, start = Window.partitionBy(*keys, BLOCK), Window.unboundedPreceding
-    by_time = in_block.orderBy("_at")
+    # Looking a horizon back from the very first times would overflow a long.
+    needs_width = row_count and earliest - horizons[-1] < LEAST_LONG
+    by_time = in_block.orderBy(F.col("_at").cast("decimal(20,0)") if needs_width else "_at")
     so_far = (
         by_time.rangeBetween(start, 0)
         if include_ties
@@ -168,6 +179,18 @@ def with_previous_count(
     return with_trailing_sums(transactions, keys, {name: Trailing(F.lit(1), horizon_ms)})
 
 
+def _vast_digits(transactions: DataFrame) -> dict[int, Column]:
+    """The vast amounts in signed 32-bit digits, by binary place from the highest; usually none.
+
+    Whole digits keep a difference of sums exact, where doubles would let an expired amount swamp
+    those that are left.
+    """
+    is_vast = (F.col("amount") >= VAST_FROM) | (F.col("amount") <= -VAST_FROM)
+    (largest,) = transactions.where(is_vast).agg(F.max(F.abs(vast()))).first()
+    places = reversed(range(0, math.frexp(largest or 0)[1], 32))
+    return {place: (vast() / 2.0**place % 2.0**32).try_cast("long") for place in places}
+
+
 def with_trailing_features(
     transactions: DataFrame,
     horizon_ms: int = WindowRule.length_ms,
@@ -177,12 +200,15 @@ def with_trailing_features(
 
     All three are null for a row without card or time.
     """
+    digits = _vast_digits(transactions)
     sums = {
         "_rows": Trailing(F.lit(1), horizon_ms),
         "_amounts": Trailing(F.col("amount").isNotNull().cast("int"), horizon_ms),
-        "_total": Trailing(cents(), horizon_ms),
+        "_cents": Trailing(cents(), horizon_ms),
+        **{f"_vast_{place}": Trailing(digit, horizon_ms) for place, digit in digits.items()},
     }
-    rows, amounts, total = map(F.col, sums)
+    units = reduce(add, (F.col(f"_vast_{place}") * 2.0**place for place in digits), F.lit(0.0))
+    rows, amounts, total = F.col("_rows"), F.col("_amounts"), money(F.col("_cents"), units)
     features = {
         "window_transaction_count": F.when(rows > 0, rows),
         "window_total_amount": F.when(amounts > 0, as_amount(total)),

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from swipewatch.functions.clock import floor_div, instant, is_on_time
-from swipewatch.functions.money import as_amount, cents, exceeds, mean_amount
+from swipewatch.functions.money import add_up, as_amount, exceeds, mean_amount, money
 from swipewatch.functions.verdicts import REASON_SEPARATOR, WINDOW_AMOUNT, WINDOW_VELOCITY
 from swipewatch.settings import ALLOWED_LATENESS_MS, WindowRule
 
@@ -62,7 +62,7 @@ def pane_sums(
     extra: Sequence[Column] = (),
 ) -> DataFrame:
     """One row per key, `pane` and `split_by`, with its `rows`, `total` and `extra` aggregates."""
-    figures = [F.count("*").alias("rows"), F.sum(cents()).alias("total"), *extra]
+    figures = [F.count("*").alias("rows"), add_up(money()).alias("total"), *extra]
     return transactions.groupBy(*keys, _pane(keys, rule), *split_by).agg(*figures)
 
 
@@ -74,7 +74,8 @@ def _window_figures(transactions: DataFrame, rule: WindowRule, keys: Sequence[st
         panes.withColumn("first_pane", F.explode(first_panes))
         .groupBy(*keys, "first_pane")
         .agg(
-            *[F.sum(name).alias(name) for name in ("rows", "total", "amounts")],
+            *[F.sum(name).alias(name) for name in ("rows", "amounts")],
+            add_up(F.col("total")).alias("total"),
             F.max("peak").alias("peak"),
         )
     )
@@ -128,7 +129,7 @@ def with_windows(panes: DataFrame, rule: WindowRule, keys: Sequence[str] = CARD)
         return F.struct(
             (F.col("pane") - back).alias("first_pane"),
             F.sum("rows").over(frame).alias("rows"),
-            F.sum("total").over(frame).alias("total"),
+            add_up(F.col("total"), frame).alias("total"),
         )
 
     windows = F.array(*[window(back) for back in reversed(range(rule.panes))])
@@ -223,8 +224,9 @@ def with_worst_window(
     """
 
     def ranked(window: Column) -> Column:
-        earliness = -window["first_pane"]
-        return F.struct(window["total"].alias("total"), earliness, window["rows"].alias("rows"))
+        total, earliness = window["total"], -window["first_pane"]
+        rank = F.struct(as_amount(total), total["cents"], earliness)
+        return F.struct(rank, total.alias("total"), window["rows"].alias("rows"))
 
     worst = F.col("_window")
     reason = F.when(amount_exceeded(worst["total"], rule), WINDOW_AMOUNT).when(
@@ -261,7 +263,7 @@ def episodes(transactions: DataFrame, rule: WindowRule = WindowRule()) -> DataFr
             pane_start(F.max("closes"), rule).alias("episode_end"),
             F.sum("new_windows").alias("flagged_windows"),
             F.sum("rows").alias("transaction_count"),
-            as_amount(F.sum("total")).alias("total_amount"),
+            as_amount(add_up(F.col("total"))).alias("total_amount"),
         )
         .drop("opens")
     )
@@ -277,7 +279,7 @@ def suffix_collisions(transactions: DataFrame, rule: WindowRule = WindowRule())
             F.count("*").alias("customers"),
             F.bool_or(_trips(rows, total, rule)).alias("tripped_alone"),
             F.sum(rows).alias("rows"),
-            F.sum(total).alias("total"),
+            add_up(total).alias("total"),
         )
         .where((F.col("customers") > 1) & _trips(rows, total, rule))
         .select(
@@ -310,9 +312,9 @@ def late_corrections(
         .groupBy(*CARD, "first_pane")
         .agg(
             F.sum(F.when(on_time, rows).otherwise(0)).alias("seen_rows"),
-            F.sum(F.when(on_time, total)).alias("seen_total"),
+            add_up(F.when(on_time, total)).alias("seen_total"),
             F.sum(rows).alias("rows"),
-            F.sum(total).alias("total"),
+            add_up(total).alias("total"),
         )
         .where(flagged != _trips(seen_rows, seen_total, rule))
         .select(

@@ -5,7 +5,7 @@ from collections.abc import Iterator, Sequence
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipewatch import storage
@@ -28,7 +28,16 @@ class Slice(NamedTuple):
     """A step of a replay. The `stream` has all slices so far; each comes in one micro-batch."""
 
     is_last: bool
-    stream: DataFrame
+    rows: DataFrame
+    folder: str
+
+    @property
+    def stream(self) -> DataFrame:
+        return self.stream_in(self.rows.sparkSession)
+
+    def stream_in(self, spark: SparkSession) -> DataFrame:
+        reader = spark.readStream.schema(self.rows.schema)
+        return reader.parquet(self.folder, recursiveFileLookup=True)
 
 
 class Replay:
@@ -36,24 +45,28 @@ class Replay:
 
     Files do not lie in order of arrival, and a stateful stream needs that order. The table is cut
     by `received_at` in one parallel write, and each slice is then moved to where the stream reads.
-    Slices start `at` the given instants; otherwise they are of about equal size, and unless their
-    number is given there are as many as the cluster needs to take one per micro-batch.
+    Slices start `at` the given instants. Otherwise there are at least `min_slices` of about equal
+    size, with up to `slice_rows` each; by default as many as the cluster takes in one micro-batch.
     """
 
     def __init__(
-        self, rows: DataFrame, path: str, slices: int | None = None, at: Sequence[datetime] = ()
+        self,
+        rows: DataFrame,
+        path: str,
+        min_slices: int = 2,
+        slice_rows: int | None = None,
+        at: Sequence[datetime] = (),
     ) -> None:
         self._spark, self._rows, self._path, self._at = rows.sparkSession, rows, path, at
         self._cores = self._spark.sparkContext.defaultParallelism
         self._row_count = rows.count()
-        needed = math.ceil(self._row_count / (ROWS_PER_TASK * self._cores))
-        self._even_slices = slices or min(max(2, needed), MAX_SLICES)
+        needed = math.ceil(self._row_count / (slice_rows or ROWS_PER_TASK * self._cores))
+        self._even_slices = min(max(min_slices, needed), MAX_SLICES)
 
     def state_settings(self) -> dict[str, str]:
-        """Spark settings that suit the slices: a state partition per task, on disk if large."""
+        """Spark settings that suit the slices: a state partition per task, kept on disk."""
         tasks = max(self._cores, math.ceil(self._row_count / (ROWS_PER_TASK * self._even_slices)))
-        is_large = self._row_count > 2 * ROWS_PER_TASK * self._cores
-        return {"spark.sql.shuffle.partitions": str(tasks), **(STATE_ON_DISK if is_large else {})}
+        return {"spark.sql.shuffle.partitions": str(tasks), **STATE_ON_DISK}
 
     def __iter__(self) -> Iterator[Slice]:
         """Release the slices. After an interruption, go on with the one that was released last."""
@@ -67,7 +80,7 @@ class Replay:
         count = int(storage.read_marker(spark, folder, _SLICE_COUNT))
         for number in range(count):
             if not storage.exists(spark, f"{folder}/released/{number + 1}"):
-                yield Slice(number == count - 1, self._release(folder, number))
+                yield Slice(number == count - 1, self._rows, self._release(folder, number))
         storage.write_marker(spark, self._path, _FINISHED)
         if made_here:
             made_here.discard()
@@ -89,11 +102,10 @@ class Replay:
         places = (len(sample) * n // self._even_slices for n in range(1, self._even_slices))
         return [sample[place]["_arrival"] for place in places] if sample else []
 
-    def _release(self, folder: str, number: int) -> DataFrame:
+    def _release(self, folder: str, number: int) -> str:
         waiting, released = f"{folder}/waiting/slice={number}", f"{folder}/released"
         if storage.exists(self._spark, waiting):
             storage.move(self._spark, waiting, f"{released}/{number}")
         else:
             storage.make_folder(self._spark, f"{released}/{number}")
-        reader = self._spark.readStream.schema(self._rows.schema)
-        return reader.parquet(released, recursiveFileLookup=True)
+        return released

@@ -3,7 +3,7 @@
 Both yield `partition_id`, `record_offset`, `received_at`, `record_key` and `record_value`.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from swipewatch import storage
-from swipewatch.schema import POSITION, TOPIC_RECORD
+from swipewatch.schema import POSITION, TOPIC_ORDER, TOPIC_RECORD
 
 EARLIEST, LATEST = "earliest", "latest"
 
@@ -43,7 +43,8 @@ class StartPosition:
 class FolderTopic:
     """Parquet files of records, to which new files may be added. Missing offsets do no harm.
 
-    A backlog is taken in batches that suit the cluster, unless `max_bytes_per_batch` is given.
+    A backlog is taken file by file, in batches that suit the cluster unless `max_bytes_per_batch`
+    is given. That suits only jobs to which the order of arrival does not matter.
     """
 
     path: str
@@ -54,19 +55,23 @@ class FolderTopic:
         """All records, from the beginning."""
         return self._on_all_cores(self._stored(spark))
 
-    def stream(self, spark: SparkSession, start: StartPosition | None = None) -> DataFrame:
-        """The records as a stream, from the beginning unless `start` says otherwise."""
+    def stream(
+        self, spark: SparkSession, start: StartPosition | None = None, whole_backlog: bool = False
+    ) -> DataFrame:
+        """The records as a stream, from the beginning unless `start` says otherwise.
+
+        With `whole_backlog` each batch takes all new files, as `start_in_arrival_order` needs.
+        """
         source = self.path
         if storage.is_file(spark, source):
             # A file stream takes a folder or a pattern, but not the plain name of a file.
             folder, slash, name = source.rpartition("/")
             source = f"{folder}{slash}{{{name}}}"
         suitable = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-        records = (
-            spark.readStream.schema(self.schema)
-            .option("maxBytesPerTrigger", self.max_bytes_per_batch or suitable)
-            .parquet(source, recursiveFileLookup=True)
-        )
+        reader = spark.readStream.schema(self.schema)
+        if not whole_backlog:
+            reader = reader.option("maxBytesPerTrigger", self.max_bytes_per_batch or suitable)
+        records = reader.parquet(source, recursiveFileLookup=True)
         if start is not None:
             in_backlog = F.expr("partition_id = backlog_partition AND record_offset <= backlog_end")
             records = records.join(self._backlog_ends(spark, start), in_backlog, "left_anti")
@@ -150,8 +155,17 @@ class KafkaTopic:
         return self._load(spark, spark.readStream, start)
 
     def publish(self, records: DataFrame) -> None:
-        """Send the records. Kafka keeps order only per sender, so one task sends all of a key."""
-        in_order = records.repartition("record_key").sortWithinPartitions("record_offset")
+        """Send the records, each key's in the order of their offsets."""
+        self._send(records, ["record_offset"])
+
+    def write(self, rows: DataFrame, batch: object) -> None:
+        """Send a stream's batch of records, each key's in their order of arrival."""
+        self._send(rows, TOPIC_ORDER)
+
+    def _send(self, records: DataFrame, order: Sequence[str]) -> None:
+        """Kafka keeps order only per sender, so one task sends all of a key."""
+        on_its_own = F.when(F.isnull("record_key"), F.col("record_offset"))
+        in_order = records.repartition("record_key", on_its_own).sortWithinPartitions(*order)
         keyed = in_order.selectExpr("record_key AS key", "record_value AS value")
         keyed.write.save(format="kafka", mode="append", **self.writer_options())
 

@@ -8,9 +8,15 @@ from swipewatch.functions.verdicts import is_alert
 from swipewatch.schema import ARCHIVE_ORDER
 from swipewatch.settings import ALERT_TRIGGER, AMOUNT_THRESHOLD
 from swipewatch.sinks.base import Sink
-from swipewatch.streaming.event_time import EVENT_TIME, Lateness
+from swipewatch.streaming.event_time import (
+    EVENT_TIME,
+    Lateness,
+    arrivals_of,
+    results_of,
+    set_aside_of,
+    start_accounted,
+)
 from swipewatch.streaming.service import Output, StreamService
-from swipewatch.streaming.windowed import start_setting_aside
 
 
 def start_dedup(
@@ -33,17 +39,31 @@ def start_dedup(
         "record_id", "timestamp", "customer_id", "amount", is_alert(threshold).alias("alerted")
     )
     on_its_own = F.when(F.isnull("transaction_id"), F.col("record_id"))
-    # The current timestamp is the micro-batch's own, so an id is new while it has seen only one.
-    is_new = F.min("batch_time") == F.max("batch_time")
-    passed = (
+    identity = F.struct("transaction_id", "timestamp", on_its_own.alias("alone")).alias("identity")
+    updated = (
         deliveries.where(lateness.on_time)
-        .withColumns({EVENT_TIME: transaction_time(), "batch_time": F.current_timestamp()})
+        .withColumn(EVENT_TIME, transaction_time())
         .withWatermark(EVENT_TIME, lateness.watermark_delay)
         .groupBy(EVENT_TIME, "transaction_id", on_its_own)
-        .agg(F.min_by(row, F.struct(*ARCHIVE_ORDER)).alias("first"), is_new.alias("is_new"))
-        .where("is_new")
-        .select("transaction_id", "first.*")
+        .agg(F.min_by(row, F.struct(*ARCHIVE_ORDER)).alias("first"), F.count("*").alias("count"))
+        .select("transaction_id", "first.*", "count")
+    )
+
+    def new_ones(batch: DataFrame) -> DataFrame:
+        """An id is new if all the copies that the state has counted came in this batch."""
+        counted = arrivals_of(batch).where(F.isnull("set_aside_reason")).groupBy(identity).count()
+        firsts = results_of(batch).select("*", identity)
+        return firsts.join(counted, counted.columns, "left_semi").drop(*counted.columns)
+
+    start_accounted(
+        service,
+        "dedup",
+        updated,
+        deliveries,
+        [Output("passed", output, new_ones), Output("set_aside", set_aside, set_aside_of)],
+        lateness=lateness,
+        closes_ms=F.col("timestamp"),
+        all_arrivals=True,
+        trigger=trigger,
+        output_mode="update",
     )
-    outputs = [Output("passed", output)]
-    service.start("dedup", passed, outputs, trigger=trigger, output_mode="update")
-    start_setting_aside(service, deliveries, set_aside, lateness, trigger)

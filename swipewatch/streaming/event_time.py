@@ -6,6 +6,7 @@ each span of event time, with a margin on either side, until the watermark has p
 then leaves whole, in one micro-batch, where the batch operators give its rows their final figures.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -15,9 +16,12 @@ from pyspark.sql import functions as F
 
 from swipewatch.functions.clock import is_on_time, transaction_time
 from swipewatch.settings import ALLOWED_LATENESS_MS, MINUTE_MS
-from swipewatch.streaming.service import StreamService
+from swipewatch.streaming.service import Output, StreamService
+
+log = logging.getLogger(__name__)
 
 EVENT_TIME, SPAN, IN_SPAN = "event_time", "span", "in_span"
+NOT_ON_TIME, OVERTAKEN = "not_on_time", "overtaken"
 
 _END_OF_TIME = datetime(9999, 1, 1, tzinfo=UTC)
 
@@ -29,8 +33,9 @@ class Lateness:
     A row is on time if it arrives under `allowed_ms` after its event time. That depends on the row
     alone, so neither batch boundaries nor another row's faulty clock can make it late. If the
     source may deliver rows out of arrival order, as the partitions of a topic can, `disorder_ms`
-    must cover by how much. Row-level results leave in spans of `span_ms`: shorter spans answer
-    sooner, longer ones keep fewer copies in the state.
+    should cover by how much; a row that comes after its result has left is set aside as overtaken.
+    Row-level results leave in spans of `span_ms`: shorter spans answer sooner, longer ones keep
+    fewer copies in the state.
     """
 
     allowed_ms: int = ALLOWED_LATENESS_MS
@@ -45,6 +50,10 @@ class Lateness:
     def on_time(self) -> Column:
         return is_on_time(self.allowed_ms)
 
+    @property
+    def span_start_ms(self) -> Column:
+        return F.col("timestamp") - F.pmod("timestamp", F.lit(self.span_ms))
+
     @property
     def watermark_delay(self) -> str:
         return duration(self.allowed_ms + self.disorder_ms)
@@ -86,11 +95,9 @@ def settled_spans(
         duration(lateness.span_ms),
         duration(-before_ms % lateness.span_ms),
     )
-    time = F.col("timestamp")
-    own_reach_start = time - F.pmod(time, F.lit(lateness.span_ms)) - before_ms
     others = [name for name in stream.columns if name not in (*margin_columns, "received_at")]
     in_own_span = F.when(
-        F.unix_millis("reach.start") == own_reach_start,
+        F.unix_millis("reach.start") == lateness.span_start_ms - before_ms,
         F.struct(F.lit(True).alias(IN_SPAN), *others),
     )
     return (
@@ -100,3 +107,53 @@ def settled_spans(
         .count()
         .select(F.unix_millis("reach.start").alias(SPAN), *margin_columns, "own.*")
     )
+
+
+def start_accounted(
+    service: StreamService,
+    name: str,
+    results: DataFrame,
+    arrivals: DataFrame,
+    outputs: Sequence[Output],
+    *,
+    lateness: Lateness,
+    closes_ms: Column,
+    all_arrivals: bool = False,
+    **options: str,
+) -> None:
+    """Start a stream of stateful `results` in which no row of its input goes missing unnoticed.
+
+    Spark drops a row in silence if the watermark has reached `closes_ms`, the end of the state that
+    it belongs to. So the `arrivals` also bypass the state, and each batch carries those that have a
+    `set_aside_reason`, or `all_arrivals`. Outputs pick by `results_of` and `arrivals_of`.
+    """
+    bypass = arrivals.select(
+        F.struct("*").alias("_arrival"),
+        lateness.on_time.alias("_on_time"),
+        F.when(lateness.on_time, closes_ms).alias("_closes_ms"),
+    )
+
+    def prepare(batch: DataFrame) -> DataFrame:
+        is_overtaken = F.col("_closes_ms") <= service.watermark_ms(name)
+        reason = F.when(~F.col("_on_time"), NOT_ON_TIME).when(is_overtaken, OVERTAKEN)
+        needed = batch.where(F.lit(all_arrivals) | F.isnull("_arrival") | reason.isNotNull())
+        return needed.withColumn("set_aside_reason", reason).drop("_on_time", "_closes_ms")
+
+    both = results.unionByName(bypass, allowMissingColumns=True)
+    service.start(name, both, outputs, prepare=prepare, reread=True, **options)
+
+
+def results_of(batch: DataFrame) -> DataFrame:
+    return batch.where(F.isnull("_arrival")).drop("_arrival", "set_aside_reason")
+
+
+def arrivals_of(batch: DataFrame) -> DataFrame:
+    return batch.where(F.isnotnull("_arrival")).select("_arrival.*", "set_aside_reason")
+
+
+def set_aside_of(batch: DataFrame) -> DataFrame:
+    """The rows that the results lack, whole, for a later batch run. Overtaken ones are logged."""
+    rows = arrivals_of(batch).where(F.isnotnull("set_aside_reason"))
+    if overtaken := rows.where(F.col("set_aside_reason") == OVERTAKEN).count():
+        log.warning("%d on-time rows came after their results; raise disorder_ms", overtaken)
+    return rows

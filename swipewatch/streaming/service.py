@@ -1,5 +1,6 @@
 """Runs several streams as one service: they start together, fail together and stop together."""
 
+import json
 import logging
 import time
 import uuid
@@ -60,6 +61,10 @@ class StreamFailure(RuntimeError):
         self.statuses = list(statuses)
 
 
+class StreamStopped(Exception):
+    """A sink gives up its batch because the service was asked to stop. That is no failure."""
+
+
 class _Delivery:
     """Hands each micro-batch of one stream to its outputs, computing it only once."""
 
@@ -119,9 +124,16 @@ class StreamService:
         self._until_caught_up = until_caught_up
         self._queries: dict[str, StreamingQuery] = {}
         self._stop_requested = False
+        self._parent: StreamService | None = None
+
+    def catching_up(self) -> "StreamService":
+        """A service for runs within a batch of this one. It shares the folder and the stop."""
+        inner = StreamService(self.spark, self.checkpoint_dir, until_caught_up=True)
+        inner._parent = self
+        return inner
 
     def run(
-        self, job: Callable[..., None], *inputs: object, **settings: object
+        self, job: Callable[..., None], /, *inputs: object, **settings: object
     ) -> list[StreamStatus]:
         """Let `job` start its streams and wait for them.
 
@@ -184,11 +196,23 @@ class StreamService:
         storage.make_folder(self.spark, folder)
         return self.spark.readStream.text(folder)
 
+    def watermark_ms(self, stream: str) -> int:
+        """Within a batch of `stream`, the event time up to which its state takes no more rows.
+
+        That is the watermark of the batch before, which Spark notes with that batch's offsets.
+        """
+        number = int(self.spark.sparkContext.getLocalProperty("streaming.sql.batchId"))
+        if number == 0:
+            return 0
+        offsets = f"{self.checkpoint_dir}/{stream}/offsets"
+        noted = storage.read_marker(self.spark, offsets, str(number - 1))
+        return json.loads(noted.splitlines()[1])["batchWatermarkMs"]
+
     def _wait(self) -> None:
         while active := [query for query in self._queries.values() if query.isActive]:
             ended = [query for query in self._queries.values() if query not in active]
             broken = any(query.exception() or not self._until_caught_up for query in ended)
-            if broken or self._stop_requested:
+            if broken or (self._parent or self)._stop_requested:
                 return
             with suppress(StreamingQueryException):
                 active[0].awaitTermination(_POLL_SECONDS)
@@ -199,6 +223,8 @@ class StreamService:
         # Read before stopping: interrupting a batch can raise errors that are nobody's fault.
         error = query.exception()
         query.stop()
+        if error and f"{__name__}.{StreamStopped.__name__}" in str(error):
+            state, error = "stopped", None
         progress = query.lastProgress
         status = StreamStatus(
             name,

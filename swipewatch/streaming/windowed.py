@@ -1,15 +1,14 @@
 """Streaming jobs that judge transactions by their neighbours in event time.
 
 Each result is appended once, when no on-time row can change it any more. Closed windows and idle
-keys leave the state as the watermark passes them, and open ones survive a restart.
+keys leave the state as the watermark passes them, and open ones survive a restart. Rows that are
+not on time, or that the source delivers after their result has left, are set aside.
 """
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swipewatch.functions.money import as_amount, cents, mean_amount
+from swipewatch.functions.money import add_up, as_amount, cents, mean_amount, money, vast
 from swipewatch.functions.verdicts import VELOCITY_FAILED, holds
 from swipewatch.operators import windows
 from swipewatch.operators.alerts import alert_documents
@@ -25,33 +24,29 @@ from swipewatch.streaming.event_time import (
     IN_SPAN,
     SPAN,
     Lateness,
+    arrivals_of,
     duration,
+    results_of,
+    set_aside_of,
     settled_spans,
+    start_accounted,
     watermarked,
 )
-from swipewatch.streaming.service import Output, StreamService
+from swipewatch.streaming.service import Output, StreamService, Transform
 
 _CARD_IN_SPAN = (SPAN, "card_last_4")
 _WINDOW_INPUTS = ("card_last_4", "timestamp", "amount")
 
 
-def start_setting_aside(
-    service: StreamService, deliveries: DataFrame, sink: Sink, lateness: Lateness, trigger: str
-) -> None:
-    """Keep the rows that are not on time, whole, for a later batch run."""
-    late = deliveries.where(~lateness.on_time)
-    service.start("set-aside", late, [Output("set_aside", sink)], trigger=trigger)
+def _outputs(output: Sink, set_aside: Sink, judge: Transform = lambda rows: rows) -> list[Output]:
+    return [
+        Output("results", output, lambda batch: judge(results_of(batch))),
+        Output("set_aside", set_aside, set_aside_of),
+    ]
 
 
-def _start_on_spans(
-    service: StreamService,
-    name: str,
-    spans: DataFrame,
-    judge: Callable[[DataFrame], DataFrame],
-    sink: Sink,
-    trigger: str,
-) -> None:
-    service.start(name, spans, [Output(name, sink, judge)], trigger=trigger, reread=True)
+def _span_closes_ms(key: str, lateness: Lateness, margin_ms: int = 0) -> Column:
+    return F.when(F.isnotnull(key), lateness.span_start_ms + lateness.span_ms + margin_ms)
 
 
 def _own_rows(judged: DataFrame) -> DataFrame:
@@ -74,9 +69,13 @@ def start_sliding_windows(
     lateness: Lateness = Lateness(),
     trigger: str = ALERT_TRIGGER,
 ) -> None:
-    """Append every card window with its figures and the verdicts of both window rules."""
-    rows, total = F.count("*"), F.sum("cents")
-    carded = deliveries.where(F.isnotnull("card_last_4")).withColumn("cents", cents())
+    """Append every card window with its figures and the verdicts of both window rules.
+
+    A row is overtaken once the first of its windows has closed. It still counts in the open ones.
+    """
+    rows, total = F.count("*"), add_up(money(F.col("cents"), F.col("vast")))
+    parts = {"cents": cents(), "vast": vast()}
+    carded = deliveries.where(F.isnotnull("card_last_4")).withColumns(parts)
     sliding = F.window(EVENT_TIME, duration(rule.length_ms), duration(rule.slide_ms))
     closed = (
         watermarked(service, carded, lateness)
@@ -84,15 +83,24 @@ def start_sliding_windows(
         .agg(
             rows.alias("window_transaction_count"),
             as_amount(total).alias("window_total_amount"),
-            mean_amount(total, F.count("cents")).alias("window_avg_amount"),
+            mean_amount(total, F.count("amount")).alias("window_avg_amount"),
             windows.amount_exceeded(total, rule).alias("amount_exceeded"),
             windows.velocity_exceeded(rows, rule).alias("velocity_exceeded"),
         )
         .withColumn("window", F.col("window.start"))
         .withColumnRenamed("window", "window_start")
     )
-    service.start("windows", closed, [Output("windows", output)], trigger=trigger)
-    start_setting_aside(service, deliveries, set_aside, lateness, trigger)
+    first_end = F.col("timestamp") - F.pmod("timestamp", F.lit(rule.slide_ms)) + rule.slide_ms
+    start_accounted(
+        service,
+        "windows",
+        closed,
+        deliveries,
+        _outputs(output, set_aside),
+        lateness=lateness,
+        closes_ms=F.when(F.isnotnull("card_last_4"), first_end),
+        trigger=trigger,
+    )
 
 
 def start_window_join(
@@ -114,8 +122,16 @@ def start_window_join(
     columns, margin = ["record_id", *_WINDOW_INPUTS], _window_margin_ms(rule, lateness)
     rows = deliveries.select("received_at", *columns)
     spans = settled_spans(service, rows, lateness, columns, margin, margin)
-    _start_on_spans(service, "window-join", spans, judge, output, trigger)
-    start_setting_aside(service, deliveries, set_aside, lateness, trigger)
+    start_accounted(
+        service,
+        "window-join",
+        spans,
+        deliveries,
+        _outputs(output, set_aside, judge),
+        lateness=lateness,
+        closes_ms=_span_closes_ms("card_last_4", lateness, margin),
+        trigger=trigger,
+    )
 
 
 def start_velocity(
@@ -139,8 +155,16 @@ def start_velocity(
     known = deliveries.where(F.isnotnull("customer_id"))
     rows = known.select("received_at", "transaction_id", *columns)
     spans = settled_spans(service, rows, lateness, columns, rule.horizon_ms)
-    _start_on_spans(service, "velocity", spans, judge, output, trigger)
-    start_setting_aside(service, deliveries, set_aside, lateness, trigger)
+    start_accounted(
+        service,
+        "velocity",
+        spans,
+        deliveries,
+        _outputs(output, set_aside, judge),
+        lateness=lateness,
+        closes_ms=_span_closes_ms("customer_id", lateness),
+        trigger=trigger,
+    )
 
 
 def start_trailing_features(
@@ -161,8 +185,16 @@ def start_trailing_features(
     columns = ["record_id", *_WINDOW_INPUTS]
     rows = deliveries.where(F.isnotnull("card_last_4")).select("received_at", *columns)
     spans = settled_spans(service, rows, lateness, columns, horizon_ms)
-    _start_on_spans(service, "trailing-features", spans, judge, output, trigger)
-    start_setting_aside(service, deliveries, set_aside, lateness, trigger)
+    start_accounted(
+        service,
+        "trailing-features",
+        spans,
+        deliveries,
+        _outputs(output, set_aside, judge),
+        lateness=lateness,
+        closes_ms=_span_closes_ms("card_last_4", lateness),
+        trigger=trigger,
+    )
 
 
 def _windowed_documents(judged: DataFrame) -> DataFrame:
@@ -180,31 +212,39 @@ def start_windowed_detection(
     *,
     lake: Sink,
     documents: Sink,
+    set_aside: Sink | None = None,
     rule: WindowRule = WindowRule(),
     lateness: Lateness = Lateness(),
     trigger: str = ALERT_TRIGGER,
 ) -> None:
     """Alert on JSON records by the sender's verdict and by card windows; the lake gets them all.
 
-    One stream fills the lake and alerts at once on the records that enter no window: those without
-    a card and those not on time. A second holds the others until their windows have closed.
+    Records that enter no window are judged at once, by their sender's verdict: those without a
+    card, and those that are set aside. The others are held until their windows have closed.
     """
     has_card = F.isnotnull("card_last_4")
 
-    def alerts_without_window(batch: DataFrame) -> DataFrame:
-        blank = {field.name: F.lit(None).cast(field.dataType) for field in WINDOW_FIGURES}
-        outside = batch.where(~(has_card & lateness.on_time))
-        return _windowed_documents(outside.withColumns({**blank, "window_reason": F.lit(None)}))
-
-    def judge(spans: DataFrame) -> DataFrame:
-        judged = windows.with_worst_window(spans, rule, _CARD_IN_SPAN, POSITION)
-        return _windowed_documents(with_times(_own_rows(judged)))
-
-    outputs = [Output("documents", documents, alerts_without_window), Output("lake", lake)]
-    detected = detect_records(records, rule.amount_threshold)
-    service.start("intake", detected, outputs, trigger=trigger)
-
+    def alerts(batch: DataFrame) -> DataFrame:
+        judged = windows.with_worst_window(results_of(batch), rule, _CARD_IN_SPAN, POSITION)
+        outside = arrivals_of(batch).where(~has_card | F.isnotnull("set_aside_reason"))
+        both = with_times(_own_rows(judged)).unionByName(outside, allowMissingColumns=True)
+        return _windowed_documents(both)
+
+    outputs = [
+        Output("documents", documents, alerts),
+        Output("lake", lake, lambda batch: arrivals_of(batch).drop("set_aside_reason")),
+        *([Output("set_aside", set_aside, set_aside_of)] if set_aside else []),
+    ]
     rows = decode_json(records, fields=ALERT_INPUT_FIELDS).where(has_card)
     margin = _window_margin_ms(rule, lateness)
-    spans = settled_spans(service, rows, lateness, [*POSITION, *_WINDOW_INPUTS], margin, margin)
-    _start_on_spans(service, "window-alerts", spans, judge, documents, trigger)
+    start_accounted(
+        service,
+        "window-alerts",
+        settled_spans(service, rows, lateness, [*POSITION, *_WINDOW_INPUTS], margin, margin),
+        detect_records(records, rule.amount_threshold),
+        outputs,
+        lateness=lateness,
+        closes_ms=_span_closes_ms("card_last_4", lateness, margin),
+        all_arrivals=True,
+        trigger=trigger,
+    )

@@ -71,9 +71,18 @@ def test_cents_go_half_up_whatever_the_size(spark):
     assert evaluate(spark, money.cents(), amounts, amount=DOUBLE) == expected
 
 
-def test_absurd_amounts_saturate_instead_of_failing(spark):
-    found = evaluate(spark, money.cents(), [1e308, -1e308, None], amount=DOUBLE)
-    assert found == [10**28 - 1, 1 - 10**28, None]
+@pytest.mark.parametrize(
+    ("amounts", "total"),
+    [
+        ([3e30, -1e30], 2e30),
+        ([1e308, 1e308, 0.25, -1e308, -1e308], 0.25),
+        ([9.999999999999999e25, 1e26], 2e26),
+        ([None, -1e26], -1e26),
+    ],
+)
+def test_amounts_of_any_size_add_up(spark, amounts, total):
+    rows = deliveries(spark, *({"amount": each} for each in amounts))
+    assert rows.agg(money.total_amount()).first()[0] == pytest.approx(total, rel=1e-15)
 
 
 def test_totals_are_exact_where_doubles_are_not(spark):

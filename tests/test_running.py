@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from swipewatch.operators import running
 from swipewatch.operators.running import count_before, max_before, min_before, sum_before
-from swipewatch.operators.trailing import Trailing, with_trailing_sums
+from swipewatch.operators.trailing import Trailing, with_trailing_features, with_trailing_sums
 from swipewatch.schema import LONG, TEXT, layout
-from tests.building import frame, values_of
+from tests.building import MINUTE, T0, deliveries, frame, values_of
 
 LAYOUT = layout(record_id=LONG, key=TEXT, timestamp=LONG, value=LONG)
 
@@ -63,7 +63,8 @@ def test_running_aggregates(spark, keys):
 @pytest.mark.usefixtures("either_way")
 @pytest.mark.parametrize("include_ties", [False, True])
 def test_trailing_sums(spark, include_ties):
-    rows = random_rows([None, 7, 7, 12, 37, -(2**63), 2**63 - 2])
+    extremes = [end for gap in (0, 1, 4, 5, 29, 30) for end in (gap - 2**63, 2**63 - 1 - gap)]
+    rows = random_rows([None, *[7] * 6, 12, 37, *extremes])
 
     def brute_force(row: dict, horizon: int) -> int:
         if row["key"] is None or row["timestamp"] is None:
@@ -83,6 +84,13 @@ def test_trailing_sums(spark, include_ties):
     assert values_of(result, "struct(short, long)") == expected
 
 
+def test_an_expired_vast_amount_leaves_no_trace_in_a_trailing_total(spark):
+    amounts = {0: 1.7e308, 4: 3e30, 5: -1e30, 6: 0.1, 10: 0.2}
+    rows = ({"timestamp": T0 + minute * MINUTE, "amount": amounts[minute]} for minute in amounts)
+    totals = values_of(with_trailing_features(deliveries(spark, *rows)), "window_total_amount")
+    assert totals == pytest.approx([1.7e308, 1.7e308, 2e30, 2e30, 0.3], rel=1e-15)
+
+
 @pytest.mark.usefixtures("tiny_blocks")
 def test_an_aggregate_may_replace_the_column_that_it_reads(spark):
     ones = spark.range(200).withColumn("value", F.lit(1))

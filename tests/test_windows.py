@@ -99,3 +99,9 @@ def test_other_window_shapes_agree_with_brute_force(spark):
         outcomes.append(tuple(len(set(column)) for column in zip(*pairs)))
     compared = backtests.compare_window_settings(rows, ["card_last_4"], shapes, [1000])
     assert rows_of(compared, "flagged_rows", "flagged_windows") == sorted(outcomes)
+
+
+def test_vast_amounts_that_do_not_cancel_raise_an_alert(spark):
+    rows = deliveries(spark, {"amount": 3e30}, {"amount": -1e30})
+    alerts = windows.amount_alerts(windows.sliding_windows(rows))
+    assert rows_of(alerts, "window_total_amount") == [(pytest.approx(2e30, rel=1e-15),)] * 5
