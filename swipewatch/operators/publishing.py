@@ -8,7 +8,7 @@ from swipewatch.operators.running import with_position
 from swipewatch.schema import MESSAGE_V1, MESSAGE_V2
 
 
-def _as_json(schema: StructType) -> Column:
+def as_json(schema: StructType) -> Column:
     return F.to_json(F.struct(*schema.names), {"ignoreNullFields": "false"})
 
 
@@ -19,7 +19,7 @@ def to_topic_records(deliveries: DataFrame, partitions: int = 3) -> DataFrame:
     offsets follow the order of arrival without gaps.
     """
     is_v1 = F.isnull("is_fraud")
-    message = F.when(is_v1, _as_json(MESSAGE_V1)).otherwise(_as_json(MESSAGE_V2))
+    message = F.when(is_v1, as_json(MESSAGE_V1)).otherwise(as_json(MESSAGE_V2))
     routed = deliveries.where(F.isnotnull("customer_id")).withColumns(
         {
             "partition_id": F.pmod(F.xxhash64("customer_id"), F.lit(partitions)),

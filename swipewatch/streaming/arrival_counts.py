@@ -1,9 +1,4 @@
-"""Streaming jobs that count a customer's recent arrivals and answer at once.
-
-A day of one busy customer is far too much for a single state value, so the history is a narrow
-table next to the checkpoint. A batch adds only its own arrivals to it and reads back only those
-of its own customers; arrivals older than the longest horizon are dropped with each new snapshot.
-"""
+"""Streaming jobs that count a customer's recent arrivals and answer at once."""
 
 from collections.abc import Mapping, Sequence
 
@@ -14,21 +9,13 @@ from swipewatch import storage
 from swipewatch.functions.verdicts import NO_REASON, rule_reason
 from swipewatch.operators.json_decoding import decode_json
 from swipewatch.operators.trailing import Trailing, with_trailing_sums
-from swipewatch.schema import FLAG, LEAST_LONG, LONG, POSITION, TEXT, layout
+from swipewatch.schema import LEAST_LONG, LONG, POSITION
 from swipewatch.settings import ALERT_TRIGGER, AMOUNT_THRESHOLD, DAY_MS, VelocityRule
 from swipewatch.sinks.base import Batch, Sink
-from swipewatch.sinks.versioned import VersionedTable
+from swipewatch.streaming.history import MICROS_PER_MS, ArrivalHistory
 from swipewatch.streaming.service import Output, StreamService, Transform
 
-# `arrivals` rows of the customer came at `arrival`, in epoch microseconds.
-HISTORY = layout(customer_id=TEXT, arrival=LONG, archived=FLAG, arrivals=LONG)
-
-_MICROS_PER_MS = 1000
-_DAY = DAY_MS * _MICROS_PER_MS
-
-
-def history_table(checkpoint_dir: str) -> VersionedTable:
-    return VersionedTable(f"{checkpoint_dir}/history")
+_DAY = DAY_MS * MICROS_PER_MS
 
 
 def _as_arrivals(rows: DataFrame, archived: bool) -> DataFrame:
@@ -41,20 +28,12 @@ def _as_arrivals(rows: DataFrame, archived: bool) -> DataFrame:
     )
 
 
-def _tally(arrivals: DataFrame) -> DataFrame:
-    return (
-        arrivals.where(F.isnotnull("customer_id"))
-        .groupBy("customer_id", "arrival", "archived")
-        .agg(F.sum("arrivals").alias("arrivals"))
-    )
-
-
 class ArrivalCounter:
     """A sink that adds trailing counts to each batch, passes it on and then remembers it."""
 
     def __init__(
         self,
-        history: VersionedTable,
+        history: ArrivalHistory,
         counts: Mapping[str, Trailing],
         row_id: Sequence[str],
         finish: Transform,
@@ -65,17 +44,20 @@ class ArrivalCounter:
         self._horizons = sorted({trailing.horizon for trailing in counts.values()})
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
-        # The history is written last, so a batch that it holds has been passed on as well.
-        if batch.maybe_repeated and self._history.holds(rows.sparkSession, batch):
-            return
         fresh = _as_arrivals(rows, archived=False)
         first, last = fresh.agg(F.min("arrival"), F.max("arrival")).first()
-        with storage.Scratch() as scratch:
-            past = scratch.store(self._recall(fresh, first, last))
-            counted = self._count(fresh, past).select(*rows.columns, *self._counts)
-            self._output.write(self._finish(counted), batch)
-        still_counts = F.col("arrival") > last - self._horizons[-1]
-        self._history.write(_tally(fresh.where(still_counts)), batch, keep=still_counts)
+        if first is None:
+            return
+        # The history is written last, so a batch that it holds has been passed on as well.
+        if not (batch.maybe_repeated and self._history.holds(batch.label)):
+            customers = fresh.select("customer_id").distinct()
+            with storage.Scratch() as scratch:
+                past = scratch.store(self._history.recall(customers, first, last, self._horizons))
+                counted = self._count(fresh, past).select(*rows.columns, *self._counts)
+                self._output.write(self._finish(counted), batch)
+        expired = last - self._horizons[-1]
+        self._history.add(fresh.where(F.col("arrival") > expired), batch.label)
+        self._history.forget_until(expired)
 
     def _count(self, fresh: DataFrame, past: DataFrame) -> DataFrame:
         # What is remembered came before any row of this batch that arrived at the same instant.
@@ -88,23 +70,25 @@ class ArrivalCounter:
             row_id=self._row_id,
         ).where(F.isnotnull("received_at"))
 
-    def _recall(self, fresh: DataFrame, first: int, last: int) -> DataFrame:
-        """The history that matters to a batch which arrived from `first` to `last`.
-
-        Most of it is inside the longest horizon, and outside the others, for every row of the
-        batch alike. That part shrinks to one row per customer before anything is shuffled.
-        """
-        *shorter, longest = self._horizons
-        arrival, steady_until = F.col("arrival"), first - max(shorter, default=0)
-        is_steady = arrival.between(last - longest + 1, steady_until)
-        relevant = self._history.read(fresh.sparkSession).where(
-            arrival.between(first - longest + 1, last)
-        )
-        condensed = F.when(is_steady, steady_until).otherwise(arrival)
-        customers = fresh.select("customer_id").distinct()
-        return _tally(relevant.withColumn("arrival", condensed)).join(
-            customers, "customer_id", "left_semi"
-        )
+
+def rule_labeller(
+    history: ArrivalHistory,
+    row_id: Sequence[str],
+    output: Sink,
+    threshold: float,
+    velocity: VelocityRule,
+) -> Sink:
+    """A sink that adds both counts and the verdict of the amount and velocity rules."""
+    counts = {
+        "count_60s": Trailing(F.col("arrivals"), velocity.horizon_ms * MICROS_PER_MS),
+        "count_24h": Trailing(F.col("arrivals"), _DAY),
+    }
+    reason = rule_reason(F.col("count_60s") >= velocity.min_previous, threshold)
+
+    def label(counted: DataFrame) -> DataFrame:
+        return counted.withColumns({"is_fraud": reason != NO_REASON, "fraud_reason": reason})
+
+    return ArrivalCounter(history, counts, row_id, label, output)
 
 
 def start_rule_labelling(
@@ -114,23 +98,17 @@ def start_rule_labelling(
     output: Sink,
     threshold: float = AMOUNT_THRESHOLD,
     velocity: VelocityRule = VelocityRule(),
+    history: ArrivalHistory | None = None,
     trigger: str = ALERT_TRIGGER,
 ) -> None:
-    """Label every delivery by the amount and velocity rules, with `received_at` as the clock."""
-    counts = {
-        "count_60s": Trailing(F.col("arrivals"), velocity.horizon_ms * _MICROS_PER_MS),
-        "count_24h": Trailing(F.col("arrivals"), _DAY),
-    }
-    reason = rule_reason(F.col("count_60s") >= velocity.min_previous, threshold)
+    """Label every delivery by the amount and velocity rules, with `received_at` as the clock.
 
-    def label(counted: DataFrame) -> DataFrame:
-        return counted.withColumns({"is_fraud": reason != NO_REASON, "fraud_reason": reason})
-
-    history = history_table(service.checkpoint_dir)
-    history.seed(storage.no_rows(service.spark, HISTORY))
-    counter = ArrivalCounter(history, counts, ["record_id"], label, output)
+    A caller that starts the job again and again passes the same `history` each time.
+    """
+    history = history or ArrivalHistory(service.spark, service.checkpoint_dir)
+    labeller = rule_labeller(history, ["record_id"], output, threshold, velocity)
     rows = deliveries.select("record_id", "received_at", "transaction_id", "customer_id", "amount")
-    service.start("labelling", rows, [Output("labels", counter)], trigger=trigger, reread=True)
+    service.start("labelling", rows, [Output("labels", labeller)], trigger=trigger, reread=True)
 
 
 def start_activity_counts(
@@ -139,6 +117,7 @@ def start_activity_counts(
     archive: DataFrame,
     *,
     output: Sink,
+    history: ArrivalHistory | None = None,
     trigger: str = ALERT_TRIGGER,
 ) -> None:
     """Give each JSON record its customer's arrivals in the 24 hours before, archive included.
@@ -150,8 +129,8 @@ def start_activity_counts(
         "from_archive": Trailing(F.when(F.col("archived"), F.col("arrivals")), _DAY),
         "count_24h": Trailing(F.col("arrivals"), _DAY),
     }
-    history = history_table(service.checkpoint_dir)
-    history.seed(_tally(_as_arrivals(archive, archived=True)))
+    history = history or ArrivalHistory(service.spark, service.checkpoint_dir)
+    history.seed(_as_arrivals(archive, archived=True))
     counter = ArrivalCounter(history, counts, POSITION, lambda counted: counted, output)
     rows = decode_json(records, fields=["customer_id"]).where(F.isnotnull("customer_id"))
     service.start("activity", rows, [Output("counts", counter)], trigger=trigger, reread=True)

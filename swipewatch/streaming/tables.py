@@ -15,7 +15,7 @@ from swipewatch.operators.statistics import daily_counters
 from swipewatch.schema import ALERT_DOCUMENT, ENVELOPE, TOPIC_ORDER
 from swipewatch.settings import ALERT_TRIGGER, AMOUNT_THRESHOLD
 from swipewatch.sinks.base import Batch, Sink
-from swipewatch.sinks.versioned import VersionedTable
+from swipewatch.sinks.keyed import KeyedTable
 from swipewatch.streaming.service import Output, StreamService
 
 
@@ -23,17 +23,18 @@ def _newest_alerts(alerts: DataFrame) -> DataFrame:
     return latest_versions(alerts, TOPIC_ORDER, preexisting=F.bool_or("preexisting"))
 
 
-def alert_table(path: str) -> VersionedTable:
-    return VersionedTable(path, _newest_alerts)
+def alert_table(path: str) -> KeyedTable:
+    return KeyedTable(path, "transaction_id", _newest_alerts)
 
 
-def profile_table(path: str) -> VersionedTable:
-    return VersionedTable(path, merge_profile_sums)
+def profile_table(path: str) -> KeyedTable:
+    return KeyedTable(path, "customer_id", merge_profile_sums)
 
 
-def counter_table(path: str) -> VersionedTable:
+def counter_table(path: str) -> KeyedTable:
     """A day's counters only grow, so its latest row is the one with the most messages."""
-    return VersionedTable(path, partial(last_per_key, keys=["received_date"], order=["messages"]))
+    latest = partial(last_per_key, keys=["received_date"], order=["messages"])
+    return KeyedTable(path, "received_date", latest, buckets=1)
 
 
 def start_alert_upsert(
@@ -41,7 +42,7 @@ def start_alert_upsert(
     records: DataFrame,
     existing: DataFrame,
     *,
-    store: VersionedTable,
+    store: KeyedTable,
     without_id: Sink,
     threshold: float = AMOUNT_THRESHOLD,
     trigger: str = ALERT_TRIGGER,
@@ -79,7 +80,7 @@ def start_profiles(
     records: DataFrame,
     archive: DataFrame,
     *,
-    table: VersionedTable,
+    table: KeyedTable,
     threshold: float = AMOUNT_THRESHOLD,
     trigger: str = ALERT_TRIGGER,
 ) -> None:
@@ -94,7 +95,7 @@ def start_counters(
     service: StreamService,
     records: DataFrame,
     *,
-    table: VersionedTable,
+    table: KeyedTable,
     threshold: float = AMOUNT_THRESHOLD,
     trigger: str = ALERT_TRIGGER,
 ) -> None:

@@ -1,7 +1,8 @@
 """Streams with state: each is restarted from its checkpoint for every batch."""
 
+import json
 import random
-from itertools import batched
+from itertools import batched, count
 
 import pytest
 
@@ -13,10 +14,11 @@ from swipewatch.operators.trailing import with_trailing_features
 from swipewatch.schema import DELIVERY, STORED_ALERT
 from swipewatch.settings import VelocityRule, WindowRule
 from swipewatch.sinks.outlets import FolderSink
-from swipewatch.sinks.versioned import VersionedTable
 from swipewatch.streaming import arrival_counts, tables, windowed
 from swipewatch.streaming.dedup import start_dedup
 from swipewatch.streaming.event_time import Lateness
+from swipewatch.streaming.history import ARRIVALS, ArrivalHistory
+from swipewatch.streaming.relabelling import published_totals, start_relabelling
 from swipewatch.streaming.service import StreamFailure
 from tests.building import (
     DAY,
@@ -154,9 +156,7 @@ def test_resends_stay_suppressed_across_a_restart_until_their_id_is_forgotten(se
     assert aside.values("record_id") == [6] and state_rows(service, "dedup") == 1
 
 
-def test_labels_count_across_batches_and_forget_after_a_day(spark, service, archive, monkeypatch):
-    history = VersionedTable(f"{service.checkpoint_dir}/history", snapshot_every=2)
-    monkeypatch.setattr(arrival_counts, "history_table", lambda _: history)
+def test_labels_count_across_batches_and_forget_after_a_day(spark, service, archive):
     draw, labels = random.Random(6), Collected()
     steps = [0, 0, 1, MINUTE - 1, MINUTE, HOUR]
     arrivals = sorted(T0 + draw.randrange(6) * DAY // 2 + draw.choice(steps) for _ in range(120))
@@ -176,8 +176,62 @@ def test_labels_count_across_batches_and_forget_after_a_day(spark, service, arch
 
     expected = [(n, earlier(n, MINUTE), earlier(n, DAY)) for n in range(len(arrivals))]
     assert labels.rows("record_id", "count_60s", "count_24h") == expected
-    ((oldest_ms,),) = rows_of(history.read(spark), "min(arrival) div 1000")
-    assert oldest_ms > arrivals[-1] - DAY
+    history = FolderSink(f"{service.checkpoint_dir}/history").read(spark, ARRIVALS)
+    ((oldest_ms,),) = rows_of(history, "min(arrival) div 1000")
+    assert oldest_ms // HOUR >= (arrivals[-1] - DAY) // HOUR
+
+
+def test_a_batch_reads_single_arrivals_only_at_the_edges_of_its_day(spark, tmp_path):
+    def arrivals(*minutes: int):
+        times = (1000 * (T0 + minute * MINUTE) for minute in minutes)
+        rows = [{"customer_id": "c", "arrival": time, "arrivals": 1} for time in times]
+        return frame(spark, rows, ARRIVALS)
+
+    history, now = ArrivalHistory(spark, str(tmp_path)), 1000 * (T0 + 30 * HOUR + 30 * MINUTE)
+    history.add(arrivals(*range(0, 1830, 10)), "first")
+    history.forget_until(now - 1000 * DAY)
+    assert len(list(tmp_path.glob("*/*"))) == 25
+
+    customers = arrivals(0).select("customer_id")
+    for expected in (143, 144):
+        recalled = history.recall(customers, now, now, [1000 * MINUTE, 1000 * DAY])
+        assert rows_of(recalled, "sum(arrivals)") == [(expected,)]
+        assert sum("/arrivals/" in file for file in recalled.inputFiles()) == 2
+        history.add(arrivals(1000), "straggler")
+
+
+def test_published_counts_go_on_across_crashes_and_empty_batches(spark, service, topic):
+    target, unreadable = Collected(), Collected()
+    batches = [[message(amount=6000.0), "{}"], ["{"], [message(is_fraud=True)] * 5]
+    offsets = count()
+    for values in batches:
+        topic.add(*(record(next(offsets), value) for value in values))
+        service.run(start_relabelling, topic.stream(), target=target, unreadable=unreadable)
+        forget_last_commit(service, "relabelling")
+    assert unreadable.rows("record_offset", "record_value") == [(2, b"{")]
+    published = target.rows("message_count", "fraud_count", "record_key", "record_value")
+    assert [row[:2] for row in published] == [*((number, 1) for number in range(1, 7)), (7, 2)]
+    assert [row[2] for row in published] == [b"c", None, *[b"c"] * 5]
+    assert json.loads(published[-1][3]) == message(
+        customer_profile=message()["customer_profile"] | {"transaction_count_24h": 5},
+        is_fraud=True,
+        fraud_reason="velocity_check_failed",
+    )
+    assert published_totals(spark, service.checkpoint_dir).first() == (7, 2, 200 / 7)
+
+
+@pytest.mark.parametrize(
+    "job", [start_dedup, windowed.start_trailing_features, windowed.start_window_join]
+)
+def test_every_row_of_a_lagging_partition_is_judged_or_set_aside(service, archive, job):
+    output, aside = Collected(), Collected()
+    rows = [delivery(n, timestamp=T0 + n // 2 * MINUTE, card_last_4=str(n)) for n in range(82)]
+    for partition in (rows[::2], rows[1::2]):
+        archive.add(*partition)
+        service.run(job, archive.stream(), output=output, set_aside=aside)
+        service.end_input()
+    assert sorted(output.values("record_id") + aside.values("record_id")) == list(range(82))
+    assert set(aside.values("set_aside_reason")) == {"overtaken"} and len(output.rows()) > 41
 
 
 def test_a_warm_start_counts_the_archive_once(spark, service, topic):

@@ -1,5 +1,6 @@
 """The shared folder, replaced tables, and the sinks that keep a table current."""
 
+from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,14 +9,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from swipewatch import storage
-from swipewatch.operators.dedup import last_per_key
 from swipewatch.schema import LONG, layout
 from swipewatch.session import by_default
 from swipewatch.sinks.base import Batch
+from swipewatch.sinks.keyed import KeyedTable
 from swipewatch.sinks.outlets import ConnectorSink, FolderSink
 from swipewatch.sinks.swap import REPLACED, finish_swaps, replace_table
-from swipewatch.sinks.versioned import VersionedTable
-from tests.building import rows_of
+from tests.building import data_files, rows_of
 
 
 def test_intermediate_tables_go_to_the_shared_folder(spark):
@@ -71,7 +71,7 @@ def test_an_interrupted_replacement_cannot_undo_a_later_one(spark, tmp_path):
         patch.setattr(storage, "move", move_and_crash)
         replace_table(spark.range(2), path)
     replace_table(spark.range(3), path)
-    finish_swaps(spark, str(tmp_path))
+    finish_swaps(spark, path)
     assert spark.read.parquet(path).count() == 3
 
 
@@ -91,23 +91,68 @@ def test_a_connector_gets_its_options_but_never_shows_them(spark, tmp_path):
     assert "hidden" not in repr(sink)
 
 
-def test_a_versioned_table_upserts_across_snapshots_and_skips_repeats(spark, tmp_path):
-    table = VersionedTable(str(tmp_path), lambda rows: last_per_key(rows, ["id"], ["value"]), 3)
-    expected = {}
+def tally_table(spark, folder: Path, keys: int, **settings: int) -> KeyedTable:
+    """A table that adds up its changes, so that a lost or a doubled one shows."""
+
+    def merge(rows):
+        return rows.groupBy("id").agg(F.sum("value").alias("value"))
+
+    table = KeyedTable(str(folder / "table"), "id", merge, **settings)
+    table.seed(ones(spark, 0, keys))
+    return table
+
+
+def ones(spark, first: int, count: int = 1):
+    return spark.range(first, first + count, 1, 1).selectExpr("id", "1L AS value")
+
+
+@pytest.mark.parametrize("broadcast_bytes", [2**20, -1], ids=["few changes", "many changes"])
+def test_a_keyed_table_upserts_across_folds_and_skips_repeats(
+    spark, tmp_path, monkeypatch, broadcast_bytes
+):
+    monkeypatch.setattr("swipewatch.sinks.lake.MAX_BROADCAST_BYTES", broadcast_bytes)
+    table, expected = tally_table(spark, tmp_path, 20, buckets=2, fold_every=2), Counter(range(20))
     for number in range(8):
-        changes = spark.range(number % 3, number % 3 + 2)
-        table.write(changes.withColumn("value", F.lit(number)), Batch("stream", number))
-        table.write(changes.withColumn("value", F.lit(99)), Batch("stream", number))
-        expected |= {number % 3: number, number % 3 + 1: number}
-        assert rows_of(table.read(spark), "id", "value") == sorted(expected.items())
-    assert len(list(tmp_path.iterdir())) <= 6
-
-
-def test_a_versioned_table_is_seeded_once_and_ignores_half_written_batches(spark, tmp_path):
-    table = VersionedTable(str(tmp_path))
-    table.seed(spark.range(1))
-    table.seed(spark.range(5))
+        for _ in range(2):
+            table.write(ones(spark, 18 + number % 3, 2), Batch("stream", number))
+        expected.update([18 + number % 3, 19 + number % 3])
+        if number % 3 == 1:
+            assert rows_of(table.read(spark), "id", "value") == sorted(expected.items())
+
+
+def test_many_batches_rewrite_only_the_buckets_that_they_change_much(spark, tmp_path):
+    table = tally_table(spark, tmp_path, 1600)
+    before = data_files(Path(table.path))
+    whole_bucket = ones(spark, 0, 1600).where(f"pmod(hash(id), {table.buckets}) = 3")
+    for number in range(33):
+        table.write(ones(spark, number) if number else whole_bucket, Batch("stream", number))
+    after = data_files(Path(table.path))
+    rewritten = {name.partition("/")[0] for name in before if after.get(name) != before[name]}
+    assert rewritten == {"bucket=3"}
+    total = 1600 + 32 + whole_bucket.count()
+    assert rows_of(table.read(spark), "count(*)", "sum(value)") == [(1600, total)]
+
+
+def test_a_keyed_table_is_seeded_once_and_ignores_half_written_batches(spark, tmp_path):
+    table = tally_table(spark, tmp_path, 1)
+    table.seed(ones(spark, 0, 5))
     with pytest.raises(PySparkException):
-        table.write(spark.range(9).selectExpr("1 div (id - 8) AS id"), Batch("stream", 0))
-    assert not table.holds(spark, Batch("stream", 0))
+        failing = ones(spark, 0, 9).withColumn("id", F.expr("1 div (id - 8)"))
+        table.write(failing, Batch("stream", 0))
     assert table.read(spark).count() == 1
+
+
+def test_an_interrupted_fold_is_finished_by_the_repeated_batch(spark, tmp_path):
+    table, move = tally_table(spark, tmp_path, 1, fold_every=1), storage.move
+
+    def move_and_crash(spark, source, target):
+        move(spark, source, target)
+        if REPLACED in target:
+            raise ConnectionError("the job is lost")
+
+    table.write(ones(spark, 0), Batch("stream", 0))
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(storage, "move", move_and_crash)
+        table.write(ones(spark, 0), Batch("stream", 1))
+    table.write(ones(spark, 0), Batch("stream", 1))
+    assert rows_of(table.read(spark), "id", "value") == [(0, 3)]
