@@ -7,6 +7,7 @@ Spark's configuration.
 
 from urllib.parse import parse_qsl, urlsplit
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from swipewatch.schema import TOPIC_RECORD
@@ -26,7 +27,7 @@ def topic_at(address: str, schema: StructType = TOPIC_RECORD) -> FolderTopic | K
     return KafkaTopic(parts.netloc, name, dict(parse_qsl(parts.query)))
 
 
-def documents_at(address: str) -> Sink:
+def documents_at(address: str) -> FolderSink | ConnectorSink:
     """A MongoDB collection or a folder of Parquet files."""
     parts = urlsplit(address)
     if parts.scheme != "mongodb":
@@ -46,3 +47,17 @@ def messages_at(address: str) -> Sink:
     if isinstance(topic, KafkaTopic):
         return ConnectorSink("kafka", topic.writer_options())
     return FolderSink(address, "text")
+
+
+def read_messages(spark: SparkSession, address: str) -> DataFrame:
+    """All that `messages_at` the address has been sent, as records."""
+    topic = topic_at(address)
+    if isinstance(topic, KafkaTopic):
+        return topic.read(spark)
+    return FolderSink(address, "text").read_lines(spark).drop("value")
+
+
+def records_at(address: str) -> Sink:
+    """A Kafka topic for keyed records, or a folder that can in turn be read as a topic."""
+    topic = topic_at(address)
+    return topic if isinstance(topic, KafkaTopic) else FolderSink(address)

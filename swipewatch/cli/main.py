@@ -24,6 +24,12 @@ COMMANDS = {
     "detect-velocity": services.detect_velocity,
     "dedup": services.dedup,
     "score": services.score,
+    "label": services.label,
+    "count-frauds": services.count_frauds,
+    "to-avro": services.to_avro,
+    "count-alerts": maintenance.count_alerts,
+    "sample-alerts": maintenance.sample_alerts,
+    "replay-alerts": maintenance.replay_alerts,
     "inventory": maintenance.inventory,
     "scan": maintenance.scan,
     "compact": maintenance.compact,

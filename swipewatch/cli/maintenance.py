@@ -1,13 +1,14 @@
-"""Batch commands on an existing lake or topic."""
+"""Batch commands on an existing lake, topic or alert output."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from swipewatch import storage
-from swipewatch.cli.addresses import topic_at
+from swipewatch.cli.addresses import documents_at, read_messages, topic_at
+from swipewatch.operators.alerts import count_documents, decode_alert_messages, first_transactions
 from swipewatch.operators.publishing import to_topic_records
-from swipewatch.schema import DELIVERY
+from swipewatch.schema import ALERT_DOCUMENT, DELIVERY
 from swipewatch.settings import AMOUNT_THRESHOLD
 from swipewatch.sinks.corrections import merge_records, reprocess_records
 from swipewatch.sinks.lake import DAY_LAYOUT, TARGET_FILE_BYTES, Lake
@@ -37,7 +38,7 @@ def compact(
 def reprocess(
     spark: SparkSession, topic: str, lake: str, alerts: str, threshold: float = AMOUNT_THRESHOLD
 ) -> DataFrame:
-    """Judge a whole topic anew, replace its rows in the lake, and rebuild the table of alerts."""
+    """Judge a whole topic anew, replace its rows in the lake, and rebuild those days' alerts."""
     return reprocess_records(Lake(spark, lake), topic_at(topic).read(spark), alerts, threshold)
 
 
@@ -50,3 +51,18 @@ def publish(spark: SparkSession, archive: str, topic: str, partitions: int = 3)
     """Send archived transactions to a topic as JSON keyed by customer."""
     deliveries = spark.read.schema(DELIVERY).parquet(archive)
     topic_at(topic).publish(to_topic_records(deliveries, partitions))
+
+
+def count_alerts(spark: SparkSession, documents: str) -> DataFrame:
+    """Count the alert documents that a live job wrote, and the repeats among them."""
+    return count_documents(documents_at(documents).read(spark, ALERT_DOCUMENT))
+
+
+def sample_alerts(spark: SparkSession, documents: str, how_many: int = 5) -> DataFrame:
+    """Show a live job's alert documents about the earliest transactions."""
+    return first_transactions(documents_at(documents).read(spark, ALERT_DOCUMENT), how_many)
+
+
+def replay_alerts(spark: SparkSession, messages: str) -> DataFrame:
+    """Read a live job's alert topic from its beginning, as typed alerts."""
+    return decode_alert_messages(read_messages(spark, messages))

@@ -18,6 +18,11 @@ _HELP = {
     "messages": "folder, or kafka://servers/topic",
     "metrics": "folder for one row per sink and batch",
     "debug": "print the verdicts of each batch",
+    "debug_rows": "print only this many verdicts of each batch",
+    "target": "folder, or kafka://servers/topic",
+    "set_aside": "folder for the records that the job cannot use",
+    "batch_rows": "size of the batches into which order-dependent jobs cut a folder's backlog",
+    "lake_trigger": "how often a lake with a stream of its own is written; by default 30 seconds",
     "threshold": "amounts above this are flagged",
     "start": "latest or earliest; a checkpoint always takes precedence",
     "start_at": "the instant that 'latest' refers to; by default the first start",

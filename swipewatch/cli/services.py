@@ -8,27 +8,28 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from swipewatch import storage
-from swipewatch.cli.addresses import documents_at, messages_at, topic_at
+from swipewatch.cli.addresses import documents_at, messages_at, records_at, topic_at
 from swipewatch.operators.avro_decoding import split_header
 from swipewatch.operators.json_decoding import as_deliveries
 from swipewatch.schema import AVRO_RECORD, REGISTERED_SCHEMA
-from swipewatch.settings import (
-    ALERT_TRIGGER,
-    AMOUNT_THRESHOLD,
-    LAKE_TRIGGER,
-    VelocityRule,
-    WindowRule,
-)
+from swipewatch.settings import ALERT_TRIGGER, AMOUNT_THRESHOLD, VelocityRule, WindowRule
 from swipewatch.sinks.lake import Lake
 from swipewatch.sinks.outlets import ConsoleSink, FolderSink
 from swipewatch.sources.topics import LATEST, KafkaTopic, StartPosition
 from swipewatch.streaming.dedup import start_dedup
 from swipewatch.streaming.detection import start_avro_detection, start_detection
 from swipewatch.streaming.event_time import Lateness
+from swipewatch.streaming.history import ArrivalHistory
+from swipewatch.streaming.in_order import start_in_arrival_order
+from swipewatch.streaming.migration import start_avro_migration
+from swipewatch.streaming.relabelling import published_totals, start_relabelling
 from swipewatch.streaming.scoring import start_scoring
-from swipewatch.streaming.service import STREAM_STATUS, StreamService
+from swipewatch.streaming.service import STREAM_STATUS, StreamService, Transform
+from swipewatch.streaming.tables import counter_table, start_counters
 from swipewatch.streaming.windowed import start_velocity, start_windowed_detection
 
+Job = Callable[..., None]
+
 
 @dataclass(frozen=True)
 class Subscription:
@@ -39,6 +40,7 @@ class Subscription:
     start: str = LATEST
     start_at: datetime | None = None
     until_caught_up: bool = False
+    batch_rows: int | None = None
 
     def records(self, spark: SparkSession) -> DataFrame:
         return topic_at(self.topic).stream(spark, self._start_position())
@@ -48,7 +50,7 @@ class Subscription:
         records = topic.stream(spark, self._start_position())
         return split_header(records) if isinstance(topic, KafkaTopic) else records
 
-    def serve(self, job: Callable[..., None], stream: DataFrame, **settings: object) -> DataFrame:
+    def serve(self, job: Job, stream: DataFrame, /, **settings: object) -> DataFrame:
         """Run `job` and report how its streams ended. SIGINT and SIGTERM stop them cleanly."""
         service = StreamService(stream.sparkSession, self.checkpoint_dir, self.until_caught_up)
         former_handlers = {
@@ -62,6 +64,28 @@ class Subscription:
                 signal.signal(number, handler)
         return storage.literal_rows(service.spark, statuses, STREAM_STATUS)
 
+    def serve_in_order(
+        self,
+        spark: SparkSession,
+        job: Job,
+        decode: Transform = lambda records: records,
+        *,
+        trigger: str,
+        **settings: object,
+    ) -> DataFrame:
+        """Serve a job that depends on the order of arrival, which a folder's files do not have."""
+
+        def start(service: StreamService, records: DataFrame) -> None:
+            job(service, decode(records), trigger=trigger, **settings)
+
+        topic = topic_at(self.topic)
+        if isinstance(topic, KafkaTopic):
+            return self.serve(start, self.records(spark))
+        backlog = topic.stream(spark, self._start_position(), whole_backlog=True)
+        return self.serve(
+            start_in_arrival_order, backlog, job=start, batch_rows=self.batch_rows, trigger=trigger
+        )
+
     def _start_position(self) -> StartPosition:
         return StartPosition(self.checkpoint_dir, self.start, self.start_at)
 
@@ -74,10 +98,11 @@ def detect(
     messages: str | None = None,
     metrics: str | None = None,
     debug: bool = False,
+    debug_rows: int | None = None,
     threshold: float = AMOUNT_THRESHOLD,
     schema_version: str = "V2",
     strict: bool = False,
-    lake_trigger: str = LAKE_TRIGGER,
+    lake_trigger: str | None = None,
     alert_trigger: str = ALERT_TRIGGER,
     independent: bool = False,
 ) -> DataFrame:
@@ -89,7 +114,7 @@ def detect(
         documents=documents_at(documents) if documents else None,
         messages=messages_at(messages) if messages else None,
         metrics=FolderSink(metrics) if metrics else None,
-        debug=ConsoleSink() if debug else None,
+        debug=ConsoleSink(debug_rows) if debug else None,
         threshold=threshold,
         schema_version=schema_version,
         strict=strict,
@@ -127,14 +152,19 @@ def detect_windows(
     subscription: Subscription,
     lake: str,
     documents: str,
+    set_aside: str | None = None,
     window: WindowRule = WindowRule(),
     lateness: Lateness = Lateness(),
     trigger: str = ALERT_TRIGGER,
 ) -> DataFrame:
-    """Flag fraud on a JSON topic by the sender's verdict and by sliding card windows."""
-    return subscription.serve(
+    """Flag fraud on a JSON topic by the sender's verdict and by sliding card windows.
+
+    Unless a folder is named, records that enter no window in time are set aside by the checkpoints.
+    """
+    return subscription.serve_in_order(
+        spark,
         start_windowed_detection,
-        subscription.records(spark),
+        set_aside=FolderSink(set_aside or f"{subscription.checkpoint_dir}/set-aside"),
         lake=Lake(spark, lake),
         documents=documents_at(documents),
         rule=window,
@@ -153,9 +183,10 @@ def detect_velocity(
     trigger: str = ALERT_TRIGGER,
 ) -> DataFrame:
     """Raise an alert on a JSON topic whenever a customer pays too often."""
-    return subscription.serve(
+    return subscription.serve_in_order(
+        spark,
         start_velocity,
-        as_deliveries(subscription.records(spark)),
+        as_deliveries,
         output=documents_at(documents),
         set_aside=FolderSink(set_aside),
         rule=velocity,
@@ -174,9 +205,10 @@ def dedup(
     trigger: str = ALERT_TRIGGER,
 ) -> DataFrame:
     """Pass on each transaction of a JSON topic once, however often it is resent."""
-    return subscription.serve(
+    return subscription.serve_in_order(
+        spark,
         start_dedup,
-        as_deliveries(subscription.records(spark)),
+        as_deliveries,
         output=documents_at(documents),
         set_aside=FolderSink(set_aside),
         threshold=threshold,
@@ -200,3 +232,61 @@ def score(
         output=documents_at(documents),
         trigger=trigger,
     )
+
+
+def label(
+    spark: SparkSession,
+    subscription: Subscription,
+    target: str,
+    set_aside: str,
+    threshold: float = AMOUNT_THRESHOLD,
+    velocity: VelocityRule = VelocityRule(),
+    trigger: str = ALERT_TRIGGER,
+) -> DataFrame:
+    """Label a JSON topic by the amount and velocity rules, and publish it as keyed V2 messages.
+
+    Messages, frauds and the fraud rate are logged after each batch and shown at the stop.
+    """
+    subscription.serve_in_order(
+        spark,
+        start_relabelling,
+        target=records_at(target),
+        unreadable=FolderSink(set_aside),
+        threshold=threshold,
+        velocity=velocity,
+        history=ArrivalHistory(spark, subscription.checkpoint_dir),
+        trigger=trigger,
+    )
+    return published_totals(spark, subscription.checkpoint_dir)
+
+
+def count_frauds(
+    spark: SparkSession,
+    subscription: Subscription,
+    counters: str,
+    threshold: float = AMOUNT_THRESHOLD,
+    trigger: str = ALERT_TRIGGER,
+) -> DataFrame:
+    """Keep a table of a JSON topic's messages, frauds and alerts per day; show it at the stop."""
+    table, records = counter_table(counters), subscription.records(spark)
+    subscription.serve(start_counters, records, table=table, threshold=threshold, trigger=trigger)
+    return table.read(spark).orderBy("received_date")
+
+
+def to_avro(
+    spark: SparkSession,
+    subscription: Subscription,
+    target: str,
+    set_aside: str,
+    schema_id: int,
+    trigger: str = ALERT_TRIGGER,
+) -> DataFrame:
+    """Republish the conforming messages of a JSON topic as V2 Avro, framed with a schema id."""
+    return subscription.serve(
+        start_avro_migration,
+        subscription.records(spark),
+        target=records_at(target),
+        rejected=FolderSink(set_aside),
+        schema_id=schema_id,
+        trigger=trigger,
+    )

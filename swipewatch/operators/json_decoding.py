@@ -24,6 +24,8 @@ from swipewatch.schema import (
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _RAW_COLUMNS = ("record_key", "record_value")
 _OFFSETS_PER_PARTITION = 2**48
+_MAY_BE_FALSE_TEXT = r"\n(true|false|[\[{])"
+_FALSE_TEXT_TYPE = "^(BOOLEAN|OBJECT|ARRAY)"
 
 
 def value_text() -> Column:
@@ -65,6 +67,8 @@ def _text_fields_as_variants(schema: StructType) -> StructType:
             fields[field.name] = VariantType()
         elif isinstance(field.dataType, StructType):
             fields[field.name] = _text_fields_as_variants(field.dataType)
+        elif isinstance(field.dataType, MapType):
+            fields[field.name] = MapType(TEXT, VariantType())
     return layout(**fields)
 
 
@@ -78,11 +82,11 @@ def _without_false_text(parsed: DataFrame, schema: StructType) -> DataFrame:
         return parsed
     texts = F.concat_ws("\n", F.lit(""), *[f"message.{path}" for path in paths])
     variants = F.from_json(value_text(), _text_fields_as_variants(schema), _STRICT)
-    checked = parsed.withColumn("_variants", F.when(texts.rlike(r"\n(true|false|[\[{])"), variants))
+    checked = parsed.withColumn("_variants", F.when(texts.rlike(_MAY_BE_FALSE_TEXT), variants))
 
     cleaned = F.col("message")
     for path in paths:
-        is_text = f"schema_of_variant(_variants.{path}) NOT RLIKE '^(BOOLEAN|OBJECT|ARRAY)'"
+        is_text = f"schema_of_variant(_variants.{path}) NOT RLIKE '{_FALSE_TEXT_TYPE}'"
         cleaned = cleaned.withField(path, F.expr(f"if({is_text}, message.{path}, NULL)"))
     message = F.when(F.col("_variants").isNull(), F.col("message")).otherwise(cleaned)
     return checked.withColumn("message", message).drop("_variants")
@@ -108,6 +112,32 @@ def with_message(records: DataFrame, schema: StructType = MESSAGE_V2) -> DataFra
     return _parsed_once(_without_false_text(parsed, schema))
 
 
+def with_checked_message(records: DataFrame) -> DataFrame:
+    """Add the V2 `message` or null, and whether it is `mistyped` in any field.
+
+    That includes a boolean, object or array in place of text, and a null entry of `metadata`.
+    """
+    paths = [path for path, kind in field_paths(MESSAGE_V2) if kind == TEXT]
+
+    def texts_of(message: str) -> Column:
+        notes = F.coalesce(F.map_values(f"{message}.metadata"), F.array())
+        return F.concat(F.array([f"{message}.{path}" for path in paths]), notes)
+
+    is_suspect = F.concat_ws("\n", F.lit(""), texts_of("message")).rlike(_MAY_BE_FALSE_TEXT)
+    variants = F.from_json(value_text(), _text_fields_as_variants(MESSAGE_V2), _STRICT)
+    has_false_text = F.isnotnull("_variants") & F.exists(
+        texts_of("_variants"), lambda text: F.schema_of_variant(text).rlike(_FALSE_TEXT_TYPE)
+    )
+    has_null_note = F.exists(F.map_values("message.metadata"), F.isnull)
+    mistyped = (F.col("mistyped") | has_false_text | has_null_note).eqNullSafe(True)
+    return (
+        with_json_object(records, MESSAGE_V2, value_text())
+        .withColumn("_variants", F.when(is_suspect, variants))
+        .withColumn("mistyped", F.explode(F.array(mistyped)))
+        .drop("_variants")
+    )
+
+
 def decode_json(
     records: DataFrame, schema: StructType = MESSAGE_V2, fields: Sequence[str] | None = None
 ) -> DataFrame:

@@ -7,7 +7,7 @@ from swipewatch.operators import windows
 from swipewatch.operators.trailing import with_trailing_features
 from swipewatch.schema import WINDOW_FIGURES
 from swipewatch.settings import WindowRule
-from swipewatch.sources.tables import read_archive
+from swipewatch.sources.tables import read_archive, read_table
 
 
 def sliding_card_windows(
@@ -72,3 +72,11 @@ def late_window_corrections(
 ) -> DataFrame:
     """Find the window alerts that the stream missed or raised wrongly because rows came late."""
     return windows.late_corrections(read_archive(spark, data_dir), window)
+
+
+def delayed_window_corrections(
+    spark: SparkSession, data_dir: str, window: WindowRule = WindowRule()
+) -> DataFrame:
+    """Correct the stream's window alerts once offline uploads and reversals have come in too."""
+    delayed = read_table(spark, data_dir, "delayed_transactions")
+    return windows.late_corrections(read_archive(spark, data_dir).unionByName(delayed), window)

@@ -2,7 +2,7 @@
 
 from swipewatch.plans.common_sql import (
     CENTS,
-    ON_TIME_DELIVERIES,
+    IS_ON_TIME,
     TOTAL,
     card_windows,
     in_flagged_windows,
@@ -82,13 +82,22 @@ GROUP BY card_last_4, start_ms
 HAVING count(*) >= 2 AND (sum(payments) >= 5 OR sum(spent) > 5000)
 """
 
-LATE_WINDOW_CORRECTIONS = f"""
+
+def _corrections(all_rows: str) -> str:
+    on_time = f"(SELECT * FROM {all_rows} WHERE {IS_ON_TIME})"
+    return f"""
 SELECT card_last_4, window_start, coalesce(seen.window_transaction_count, 0) AS on_time_count,
     seen.window_total_amount AS on_time_amount, whole.window_transaction_count,
     whole.window_total_amount,
     if(whole.amount_exceeded OR whole.velocity_exceeded, 'missed', 'withdrawn') AS correction
-FROM {_WINDOWS} AS whole
-LEFT JOIN {card_windows(ON_TIME_DELIVERIES)} AS seen USING (card_last_4, window_start)
+FROM {card_windows(all_rows)} AS whole
+LEFT JOIN {card_windows(on_time)} AS seen USING (card_last_4, window_start)
 WHERE (whole.amount_exceeded OR whole.velocity_exceeded)
     <> coalesce(seen.amount_exceeded OR seen.velocity_exceeded, false)
 """
+
+
+LATE_WINDOW_CORRECTIONS = _corrections("card_transactions")
+DELAYED_WINDOW_CORRECTIONS = _corrections(
+    "(FROM card_transactions UNION ALL FROM delayed_transactions)"
+)

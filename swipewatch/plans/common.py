@@ -30,9 +30,13 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return output_dir or storage.NewFolder(spark, "output").path
 
 
+def checkpoints_in(folder: str) -> str:
+    return f"{folder}/checkpoints"
+
+
 def catch_up_service(spark: SparkSession, folder: str) -> StreamService:
     """A service that finishes when the input is used up, with its checkpoints in `folder`."""
-    return StreamService(spark, f"{folder}/checkpoints", until_caught_up=True)
+    return StreamService(spark, checkpoints_in(folder), until_caught_up=True)
 
 
 def play_in_arrival_order(

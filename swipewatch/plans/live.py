@@ -1,18 +1,18 @@
 """The live job, run over a stored topic until it has caught up, with its sinks read back."""
 
 from datetime import UTC, datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipewatch import storage
-from swipewatch.operators.alerts import decode_alert_messages
+from swipewatch.operators.alerts import decode_alert_messages, first_transactions
 from swipewatch.operators.detection import DEBUG_COLUMNS, DETECTION_COLUMNS
 from swipewatch.operators.evolution import with_defaults
 from swipewatch.operators.json_decoding import decode_json
 from swipewatch.plans.common import catch_up_service, columns, output_folder
-from swipewatch.schema import ALERT_DOCUMENT, ALERT_MESSAGE, POSITION, TEXT, VERDICT_FIELDS, layout
+from swipewatch.schema import ALERT_DOCUMENT, ALERT_MESSAGE, POSITION, VERDICT_FIELDS
 from swipewatch.settings import AMOUNT_THRESHOLD
 from swipewatch.sinks.lake import DAY_COLUMNS, Lake
 from swipewatch.sinks.outlets import FolderSink
@@ -43,11 +43,6 @@ class _Deployment:
         records = stored_topic(data_dir).stream(self.service.spark)
         return self.service.run(start_detection, records, **settings)
 
-    def published(self) -> DataFrame:
-        """The alert messages as records, each with its text in `value`."""
-        texts = self.messages.read(self.service.spark, layout(value=TEXT))
-        return texts.withColumn("record_value", F.col("value"))
-
 
 def stream_detect_and_route(
     spark: SparkSession,
@@ -60,15 +55,34 @@ def stream_detect_and_route(
     live.detect(data_dir, threshold=threshold, **live.durable)
 
     as_verdict = dict(zip(VERDICT_FIELDS, DETECTION_COLUMNS))
+    messages = decode_alert_messages(live.messages.read_lines(spark))
     held = {
         "lake": live.lake.read(columns(*_VERDICT_VIEW)),
         "documents": live.documents.read(spark, ALERT_DOCUMENT).withColumnsRenamed(as_verdict),
-        "messages": decode_alert_messages(live.published()).withColumnsRenamed(as_verdict),
+        "messages": messages.withColumnsRenamed(as_verdict),
     }
     views = [rows.select(F.lit(sink).alias("sink"), *_VERDICT_VIEW) for sink, rows in held.items()]
     return reduce(DataFrame.union, views)
 
 
+def inspect_live_alerts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, how_many: int = 5
+) -> DataFrame:
+    """Run the live job, then count and sample its alert documents and replay its alert topic."""
+    live = _Deployment(spark, output_dir)
+    live.detect(data_dir, documents=live.documents, messages=live.messages)
+
+    shown = ["transaction_id", "transaction_time", "customer_id", "amount", "fraud_reason"]
+    documents = live.documents.read(spark, ALERT_DOCUMENT)
+    sections = {
+        "count": documents.agg(F.count("*").alias("documents")),
+        "sample": first_transactions(documents, how_many).select(shown),
+        "replay": decode_alert_messages(live.messages.read_lines(spark)).select(shown),
+    }
+    named = (rows.select(F.lit(name).alias("section"), "*") for name, rows in sections.items())
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)
+
+
 def stream_lake_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -101,7 +115,7 @@ def stream_alert_messages(
     """Republish flagged transactions as JSON messages for downstream consumers."""
     live = _Deployment(spark, output_dir)
     live.detect(data_dir, messages=live.messages)
-    return decode_json(live.published(), ALERT_MESSAGE)
+    return decode_json(live.messages.read_lines(spark), ALERT_MESSAGE)
 
 
 def stream_debug_view(

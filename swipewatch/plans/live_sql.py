@@ -9,6 +9,21 @@ SELECT unnest(if(is_fraud_detected, ['lake', 'documents', 'messages'], ['lake'])
 FROM {DETECTED_MESSAGES}
 """
 
+INSPECT_LIVE_ALERTS = f"""
+WITH alerts AS (
+    SELECT transaction_id, transaction_time, customer_id, amount,
+        fraud_detection_reason AS fraud_reason
+    FROM {DETECTED_MESSAGES} WHERE is_fraud_detected
+)
+SELECT 'count' AS section, count(*) AS documents FROM alerts
+UNION ALL BY NAME (
+    SELECT 'sample' AS section, * FROM alerts
+    ORDER BY transaction_time, transaction_id, customer_id, amount, fraud_reason LIMIT 5
+)
+UNION ALL BY NAME
+SELECT 'replay' AS section, * FROM alerts
+"""
+
 STREAM_LAKE_INGEST = f"""
 SELECT transaction_id, customer_id, amount, country, transaction_time, {DAY_FOLDER},
     is_fraud_detected, fraud_detection_reason

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipewatch.operators import conformance
-from swipewatch.operators.avro_decoding import decode_avro
+from swipewatch.operators.avro_decoding import decode_avro, split_header
 from swipewatch.operators.evolution import defaults_needed, with_defaults
 from swipewatch.operators.json_decoding import decode_json, flatten, with_message
 from swipewatch.operators.publishing import to_topic_records, with_key_position
@@ -12,6 +12,7 @@ from swipewatch.operators.registry import schema_usage
 from swipewatch.plans.common import output_folder
 from swipewatch.schema import DEFAULTS, MESSAGE_V2, POSITION, subset
 from swipewatch.sinks.quarantine import Quarantine
+from swipewatch.sinks.swap import replace_folder
 from swipewatch.sources.tables import read_archive, read_table, read_topic, stored_topic
 from swipewatch.sources.topics import FolderTopic
 
@@ -34,6 +35,19 @@ def avro_schema_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return schema_usage(records, read_table(spark, data_dir, "schema_registry"))
 
 
+def decode_framed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decode records in the registry's wire format, under the whole history of their schema."""
+    records = split_header(stored_topic(data_dir, "framed_records").read(spark)).drop("received_at")
+    decoded = decode_avro(records, read_table(spark, data_dir, "schema_history"))
+    return flatten(decoded.drop("record_value"))
+
+
+def framed_schema_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the traffic and compatibility of each version in the schema's history."""
+    records = split_header(stored_topic(data_dir, "framed_records").read(spark)).drop(*POSITION)
+    return schema_usage(records, read_table(spark, data_dir, "schema_history"))
+
+
 def quarantine_messages(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -91,7 +105,7 @@ def publish_transactions(
     """Send the archive back to a topic as JSON keyed by customer, in each customer's order."""
     records = to_topic_records(read_archive(spark, data_dir), partitions)
     topic = FolderTopic(f"{output_folder(spark, output_dir)}/topic", records.schema)
-    topic.publish(records)
+    replace_folder(spark, topic.path, lambda path: FolderTopic(path).publish(records))
     return with_key_position(topic.read(spark)).select(
         "record_id",
         F.col("record_key").cast("string").alias("message_key"),

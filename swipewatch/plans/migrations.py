@@ -1,12 +1,16 @@
-"""Rewriting stored transactions in another version of the message layout."""
+"""Rewriting transactions in another version of the message layout, or in another format."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from swipewatch.operators.evolution import as_v1, migrate
 from swipewatch.operators.json_decoding import flatten
-from swipewatch.plans.common import output_folder
+from swipewatch.plans.common import catch_up_service, output_folder
+from swipewatch.schema import POSITION, TOPIC_RECORD
+from swipewatch.sinks.outlets import FolderSink
 from swipewatch.sinks.swap import replace_table
-from swipewatch.sources.tables import read_archive, read_table
+from swipewatch.sources.tables import read_archive, read_table, stored_topic
+from swipewatch.streaming.migration import start_avro_migration
 
 
 def migrate_v1_to_v2(
@@ -34,3 +38,22 @@ def rollback_v2_to_v1(
     """Rewrite the archive in the V1 layout, for consumers that have been rolled back."""
     path = f"{output_folder(spark, output_dir)}/transactions_v1"
     return flatten(replace_table(as_v1(read_archive(spark, data_dir)), path))
+
+
+def migrate_topic_to_avro(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, schema_id: int = 12
+) -> DataFrame:
+    """Republish the topic's conforming messages as framed V2 Avro, and keep the others apart."""
+    folder = output_folder(spark, output_dir)
+    sinks = {name: FolderSink(f"{folder}/{name}") for name in ("target", "rejected")}
+    records = stored_topic(data_dir).stream(spark)
+    catch_up_service(spark, folder).run(start_avro_migration, records, schema_id=schema_id, **sinks)
+    target, rejected = (sink.read(spark, TOPIC_RECORD) for sink in sinks.values())
+    published = target.select(
+        *POSITION,
+        F.lit(True).alias("published"),
+        F.col("record_key").cast("string").alias("message_key"),
+        F.lower(F.hex("record_value")).alias("message_hex"),
+    )
+    kept_apart = rejected.select(*POSITION, F.lit(False).alias("published"))
+    return published.unionByName(kept_apart, allowMissingColumns=True)

@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from swipewatch.operators.behaviour import profiles
-from swipewatch.plans.common import catch_up_service, columns, output_folder, play_in_arrival_order
+from swipewatch.operators.json_decoding import with_message
+from swipewatch.plans.common import (
+    catch_up_service,
+    checkpoints_in,
+    columns,
+    output_folder,
+    play_in_arrival_order,
+)
 from swipewatch.schema import (
     ALERT_DOCUMENT,
     ARCHIVE_ORDER,
@@ -15,11 +22,13 @@ from swipewatch.schema import (
     FLAG,
     INSTANT,
     LONG,
+    MESSAGE_V2,
     POSITION,
     TEXT,
     VERDICT_FIELDS,
     WINDOW_FIGURES,
     layout,
+    subset,
 )
 from swipewatch.settings import AMOUNT_THRESHOLD, DAY_MS, HOUR_MS, VelocityRule, WindowRule
 from swipewatch.sinks.lake import Lake
@@ -28,6 +37,8 @@ from swipewatch.sources.tables import read_archive, read_table, read_topic, stor
 from swipewatch.streaming import arrival_counts, tables, windowed
 from swipewatch.streaming.dedup import start_dedup
 from swipewatch.streaming.event_time import Lateness
+from swipewatch.streaming.history import ArrivalHistory
+from swipewatch.streaming.relabelling import PUBLISHED_RECORD, start_relabelling
 
 # Nobody waits for the single results of a replay, so it uses long spans and keeps less state.
 _IN_REPLAY = Lateness(span_ms=HOUR_MS)
@@ -56,6 +67,13 @@ def _play_setting_aside(
     return output.read(deliveries.sparkSession, result)
 
 
+def _play_with_history(
+    rows: DataFrame, folder: str, job: Callable[..., None], *inputs: object, **settings: object
+) -> None:
+    history = ArrivalHistory(rows.sparkSession, checkpoints_in(folder))
+    play_in_arrival_order(rows, folder, job, *inputs, history=history, **settings)
+
+
 def stream_sliding_windows(
     spark: SparkSession,
     data_dir: str,
@@ -171,13 +189,37 @@ def stream_rule_labelling(
     folder = output_folder(spark, output_dir)
     labels = FolderSink(f"{folder}/labels")
     payments = _deliveries(spark, data_dir, "transaction_id", "customer_id", "amount")
-    play_in_arrival_order(
+    _play_with_history(
         payments, folder, arrival_counts.start_rule_labelling, output=labels, threshold=threshold
     )
     counted = layout(columns("record_id", "customer_id"), count_60s=LONG, count_24h=LONG)
     return labels.read(spark, layout(counted, columns(*VERDICT_FIELDS)))
 
 
+def stream_label_and_publish(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    threshold: float = AMOUNT_THRESHOLD,
+) -> DataFrame:
+    """Label each message of the topic anew, publish it as V2, and keep running fraud counts."""
+    folder = output_folder(spark, output_dir)
+    sinks = {name: FolderSink(f"{folder}/{name}") for name in ("target", "unreadable")}
+    records = read_topic(spark, data_dir)
+    _play_with_history(records, folder, start_relabelling, threshold=threshold, **sinks)
+    shown = subset(MESSAGE_V2, ["transaction_id", "customer_profile", *VERDICT_FIELDS])
+    return with_message(sinks["target"].read(spark, PUBLISHED_RECORD), shown).select(
+        *POSITION,
+        "message.transaction_id",
+        F.col("record_key").cast("string").alias("message_key"),
+        "message.customer_profile.transaction_count_24h",
+        "message.is_fraud",
+        "message.fraud_reason",
+        "message_count",
+        "fraud_count",
+    )
+
+
 def stream_activity_warm_start(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -187,9 +229,7 @@ def stream_activity_warm_start(
     first_ms = records.agg(F.min(F.unix_millis("received_at"))).first()[0]
     day_before = F.timestamp_millis(F.lit(first_ms) - DAY_MS)
     recent = read_archive(spark, data_dir).where(F.col("received_at") > day_before)
-    play_in_arrival_order(
-        records, folder, arrival_counts.start_activity_counts, recent, output=counts
-    )
+    _play_with_history(records, folder, arrival_counts.start_activity_counts, recent, output=counts)
     result = layout(columns(*POSITION, "customer_id"), from_archive=LONG, count_24h=LONG)
     return counts.read(spark, result)
 

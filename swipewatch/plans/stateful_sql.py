@@ -16,7 +16,7 @@ from swipewatch.plans.common_sql import (
     with_trailing_figures,
 )
 
-_ARRIVAL = "epoch_us(received_at)"
+_ARRIVAL, _POSITION = "epoch_us(received_at)", "partition_id, record_offset"
 _MINUTE, _DAY = 60_000_000, 86_400_000_000
 
 STREAM_SLIDING_WINDOWS = f"""
@@ -80,9 +80,23 @@ FROM (
 )
 """
 
+STREAM_LABEL_AND_PUBLISH = f"""
+SELECT partition_id, record_offset, transaction_id, customer_id AS message_key,
+    CAST(count_24h AS INTEGER) AS transaction_count_24h, reason <> 'none' AS is_fraud,
+    reason AS fraud_reason, count(*) OVER so_far AS message_count,
+    {count_if("reason <> 'none'")} OVER so_far AS fraud_count
+FROM (
+    SELECT *, {earlier_within(_DAY, _ARRIVAL, _POSITION)} AS count_24h,
+        CASE WHEN {earlier_within(_MINUTE, _ARRIVAL, _POSITION)} >= 5 THEN 'velocity_check_failed'
+             WHEN amount > 5000 THEN 'unusual_amount' ELSE 'none' END AS reason
+    FROM {MESSAGES} WHERE body IS NOT NULL
+)
+WINDOW so_far AS (ORDER BY received_at, {_POSITION})
+"""
+
 STREAM_ACTIVITY_WARM_START = f"""
 SELECT partition_id, record_offset, customer_id, from_archive,
-    from_archive + {earlier_within(_DAY, _ARRIVAL, "partition_id, record_offset")} AS count_24h
+    from_archive + {earlier_within(_DAY, _ARRIVAL, _POSITION)} AS count_24h
 FROM (
     SELECT *, count(record_id) OVER (
         PARTITION BY customer_id ORDER BY {_ARRIVAL}

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from swipewatch import storage
+from swipewatch.schema import TEXT, layout
 from swipewatch.sinks.base import Batch
 
 
@@ -34,6 +35,10 @@ class FolderSink:
         reader = spark.read.format(self.file_format).schema(schema)
         return reader.load(self.path, recursiveFileLookup=True)
 
+    def read_lines(self, spark: SparkSession) -> DataFrame:
+        """The lines of a text folder as records, each with its text in `value` as well."""
+        return self.read(spark, layout(value=TEXT)).selectExpr("value", "value AS record_value")
+
 
 @dataclass(frozen=True)
 class ConnectorSink:
@@ -49,13 +54,19 @@ class ConnectorSink:
     def write(self, rows: DataFrame, batch: Batch) -> None:
         rows.write.format(self.connector).options(**self.options).mode("append").save()
 
+    def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        return spark.read.format(self.connector).options(**self.options).schema(schema).load()
+
 
 @dataclass(frozen=True)
 class ConsoleSink:
-    """Prints the start of each batch, without shortening any text."""
+    """Prints every row of each batch, or the first `rows_shown`, without shortening any text."""
 
-    rows_shown: int = 20
+    rows_shown: int | None = None
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
         print(f"Batch {batch.number}")
-        rows.show(self.rows_shown, truncate=False)
+        print(*rows.columns, sep="\t")
+        shown = rows if self.rows_shown is None else rows.limit(self.rows_shown)
+        for row in shown.toLocalIterator(prefetchPartitions=True):
+            print(*row, sep="\t")

@@ -11,6 +11,9 @@ LAYOUTS = {
     "topic_records": schema.TOPIC_RECORD,
     "avro_records": schema.AVRO_RECORD,
     "schema_registry": schema.REGISTERED_SCHEMA,
+    "framed_records": schema.TOPIC_RECORD,
+    "schema_history": schema.REGISTERED_SCHEMA,
+    "delayed_transactions": schema.DELIVERY,
     "alert_store": schema.STORED_ALERT,
     "alert_feed": schema.layout(schema.ENVELOPE, record_value=schema.BYTES),
 }

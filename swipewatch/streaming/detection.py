@@ -28,7 +28,7 @@ def start_detection(
     schema_version: str = "V2",
     strict: bool = False,
     document_extras: Sequence[str] = (),
-    lake_trigger: str = LAKE_TRIGGER,
+    lake_trigger: str | None = None,
     alert_trigger: str = ALERT_TRIGGER,
     independent: bool = False,
 ) -> None:
@@ -37,7 +37,8 @@ def start_detection(
     By default one stream reads and decodes the topic once for all the given sinks, which then
     agree on `processed_at`; it runs on the alert trigger unless the lake is its only sink. With
     `independent`, each sink has its own stream, trigger and checkpoint, so that a slow sink cannot
-    hold up the others. A checkpoint folder serves one of the two modes only.
+    hold up the others. A `lake_trigger` is refused where the lake has no stream of its own to use
+    it. A checkpoint folder serves one of the two modes only.
     """
     selections = {
         "documents": (documents, partial(alert_documents, keep=document_extras)),
@@ -49,13 +50,15 @@ def start_detection(
     if not outputs:
         raise ValueError("the job needs at least one sink")
     streams = {each.name: [each] for each in outputs} if independent else {"detection": outputs}
+    if lake_trigger and (lake is None or len(streams) < len(outputs)):
+        raise ValueError("lake_trigger needs a lake with a stream of its own; see independent")
     for name, fed in streams.items():
         feeds = {output.name for output in fed}
         service.start(
             name,
             detect_records(records, threshold, schema_version, strict, "lake" not in feeds),
             fed,
-            trigger=lake_trigger if feeds == {"lake"} else alert_trigger,
+            trigger=(lake_trigger or LAKE_TRIGGER) if feeds == {"lake"} else alert_trigger,
             metrics=metrics,
         )
 

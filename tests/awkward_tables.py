@@ -110,12 +110,18 @@ class _Builder:
         value = self.pick([None, b"", whole[:-1], whole + b"\x00", *[whole] * 10])
         return self.position(number) | arrival | {"schema_id": schema_id, "record_value": value}
 
+    def framed_record(self, number: int) -> dict:
+        bare = self.avro_record(number)
+        header = self.pick([b"\x01", *[b"\x00"] * 9]) + (bare["schema_id"] or 2**32 - 1).to_bytes(4)
+        return bare | {"record_value": bare["record_value"] and header + bare["record_value"]}
+
     def stored_alert(self, number: int) -> dict:
         fields, arrival = self.timed_message(_NEW_YEAR)
         return fields | {
             "document_id": f"doc{number}",
             "transaction_time": None if fields["timestamp"] is None else at(fields["timestamp"]),
             "is_fraud": True,
+            "window_transaction_count": 5 if number % 4 == 0 else None,
             "processed_at": arrival["received_at"],
         }
 
@@ -152,5 +158,7 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> str:
         ],
         "alert_store": [build.stored_alert(number) for number in range(200)],
         "alert_feed": [build.fed_alert(number) for number in range(200)],
+        "framed_records": [build.framed_record(number) for number in range(100)],
+        "delayed_transactions": [build.delivery(number) for number in range(100)],
     }
-    return _write(folder, tables)
+    return _write(folder, tables | {"schema_history": tables["schema_registry"]})

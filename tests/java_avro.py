@@ -10,22 +10,40 @@ from pyspark.sql import SparkSession
 from tests.comparing import fetch
 
 _JAVA_ERRORS = (Py4JJavaError, PySparkException)
+REGISTRIES = {False: "schema_registry", True: "schema_history"}
+
+
+def avro_records(tables: str, framed: bool) -> list[dict]:
+    """The records of either Avro topic, each with its `schema_id` and a value without header."""
+    if not framed:
+        return fetch("FROM avro_records", tables)
+    rows = fetch("FROM framed_records", tables)
+    for row in rows:
+        value, row["schema_id"] = row["record_value"] or b"", None
+        if len(value) >= 5 and value[0] == 0:
+            row |= {"schema_id": int.from_bytes(value[1:5]), "record_value": value[5:]}
+    return rows
 
 
 def _flat(decoded: dict) -> dict:
-    fields = {"is_fraud": False, "fraud_reason": "none"} | decoded
-    if decoded["metadata"] is not None:
-        entries = sorted(decoded["metadata"].items())
+    defaults = {"currency": "USD", "is_online": False, "is_fraud": False, "fraud_reason": "none"}
+    fields = defaults | {"metadata": {}} | decoded
+    if fields["customer_profile"]:
+        fields["customer_profile"].setdefault("transaction_count_24h", 0)
+    if fields["metadata"] is not None:
+        entries = sorted(fields["metadata"].items())
         fields["metadata_text"] = ";".join(f"{key}={value or ''}" for key, value in entries)
-    return fields | (decoded["location"] or {}) | (decoded["customer_profile"] or {})
+    return fields | (fields["location"] or {}) | (fields["customer_profile"] or {})
 
 
 @cache
-def decode_with_java(spark: SparkSession, tables: str) -> dict[tuple[int, int], tuple[str, dict]]:
+def decode_with_java(
+    spark: SparkSession, tables: str, framed: bool = False
+) -> dict[tuple[int, int], tuple[str, dict]]:
     """The status and the flattened fields of each record, by partition and offset."""
     avro, readers = spark._jvm.org.apache.avro, {}
     decoders = avro.io.DecoderFactory.get()
-    for row in fetch("FROM schema_registry", tables):
+    for row in fetch(f"FROM {REGISTRIES[framed]}", tables):
         try:
             schema = avro.Schema.Parser().parse(row["definition"])
         except _JAVA_ERRORS:
@@ -44,5 +62,5 @@ def decode_with_java(spark: SparkSession, tables: str) -> dict[tuple[int, int],
 
     return {
         (row["partition_id"], row["record_offset"]): decode(row["schema_id"], row["record_value"])
-        for row in fetch("FROM avro_records", tables)
+        for row in avro_records(tables, framed)
     }

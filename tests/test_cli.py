@@ -16,7 +16,7 @@ from swipewatch.settings import WindowRule
 from swipewatch.sinks.outlets import ConnectorSink, ConsoleSink, FolderSink
 from swipewatch.sources.tables import table_path
 from swipewatch.sources.topics import StartPosition, from_kafka_layout
-from tests.building import HOUR, T0, at, deliveries, message, record, rows_of
+from tests.building import HOUR, MINUTE, SECOND, T0, at, deliveries, message, record, rows_of
 
 CATCH_UP = "--checkpoint-dir ~/checkpoints --start earliest --until-caught-up"
 
@@ -89,6 +89,91 @@ def test_stateful_services_run_on_a_topic(spark, swipewatch, topic, tmp_path, co
     assert FolderSink(str(tmp_path / "out")).read(spark, layout(customer_id=TEXT)).count() == alerts
 
 
+@pytest.mark.parametrize(
+    "command", ["detect-windows --lake ~/{}/lake", "detect-velocity --min-previous 2", "dedup"]
+)
+def test_a_backlog_gives_the_same_in_one_batch_and_in_many(
+    spark, swipewatch, topic, tmp_path, monkeypatch, command
+):
+    monkeypatch.setattr("swipewatch.sources.topics._BATCH_BYTES_PER_CORE", 1)
+    for partition in range(3):
+        times = range(T0 + partition * 20 * SECOND, T0 + 2 * HOUR, MINUTE)
+        topic.add(*(record(t - T0, message(timestamp=t), partition_id=partition) for t in times))
+
+    def output_with(batch_rows: int) -> list[tuple]:
+        line = (
+            f"{command} --topic {topic.path} --start earliest --until-caught-up --batch-rows {{}} "
+            "--checkpoint-dir ~/{}/checkpoints --documents ~/{}/out --set-aside ~/{}/aside"
+        )
+        assert swipewatch(line.replace("{}", str(batch_rows))) == 0
+        folder = tmp_path / str(batch_rows)
+        out, aside = (spark.read.parquet(f"{folder}/{name}/*") for name in ("out", "aside"))
+        assert aside.isEmpty()
+        return rows_of(out.drop("processed_at"), "to_json(struct(*))")
+
+    whole = output_with(1000)
+    assert output_with(120) == whole and len(whole) > 250
+    assert len(list((tmp_path / "120/out").iterdir())) >= 3
+
+
+def test_what_the_live_job_wrote_can_be_inspected(spark, swipewatch, topic, tmp_path, capsys):
+    sent = [message(transaction_id=f"id-{n}", timestamp=T0 - n, amount=n * 200) for n in range(33)]
+    topic.add(*(record(*numbered) for numbered in enumerate(sent)))
+    for line in (
+        f"detect --topic {topic.path} {CATCH_UP} --documents ~/docs --messages ~/feed --debug",
+        "count-alerts --documents ~/docs --save ~/count",
+        "sample-alerts --documents ~/docs --how-many 2 --save ~/sample",
+        "replay-alerts --messages ~/feed --save ~/replay",
+    ):
+        assert swipewatch(line) == 0
+    printed = capsys.readouterr().out
+    assert all(f"id-{n}\t" in printed for n in range(33))
+    names = "count", "sample", "replay"
+    saved = {name: spark.read.parquet(f"{tmp_path}/{name}") for name in names}
+    assert rows_of(saved["count"], "documents") == [(7,)]
+    assert rows_of(saved["sample"], "transaction_id") == [("id-31",), ("id-32",)]
+    assert rows_of(saved["replay"], "amount") == [(n * 200.0,) for n in range(26, 33)]
+
+
+def test_a_labelled_topic_can_be_counted_and_migrated(spark, swipewatch, topic, tmp_path):
+    topic.add(record(0, message()), record(1, message(amount=200.0)), record(2, None))
+    for line in (
+        f"label --topic {topic.path} --target ~/labelled --set-aside ~/bad --threshold 100",
+        "count-frauds --topic ~/labelled --counters ~/counters",
+    ):
+        assert swipewatch(f"{line} {CATCH_UP} --save ~/report") == 0
+        assert rows_of(spark.read.parquet(f"{tmp_path}/report"), "messages", "frauds") == [(2, 1)]
+    line = "to-avro --topic ~/labelled --target ~/avro --set-aside ~/bad --schema-id 258"
+    assert swipewatch(f"{line} {CATCH_UP}") == 0
+    migrated = topic_at(f"{tmp_path}/avro").read(spark)
+    assert rows_of(migrated, "hex(substr(record_value, 1, 5))") == [("0000000102",)] * 2
+
+
+@pytest.mark.parametrize(
+    "job", ["risk_model", "behaviour_anomaly_model", "publish_transactions", "lake_compaction"]
+)
+def test_a_job_can_run_twice_into_one_folder(spark, data_dir, tmp_path, job):
+    first, second = (JOBS[job](spark, data_dir, str(tmp_path)).count() for _ in range(2))
+    assert first == second > 0
+
+
+def test_a_stop_within_a_backlog_loses_nothing(spark, swipewatch, topic, tmp_path):
+    topic.add(*(record(n, message(timestamp=T0 + n * HOUR)) for n in range(9)))
+    line = f"dedup --topic {topic.path} {CATCH_UP} --batch-rows 3 --documents ~/out --set-aside ~/x"
+    write, passed = FolderSink.write, FolderSink(f"{tmp_path}/out")
+
+    def write_and_stop(*arguments):
+        write(*arguments)
+        os.kill(os.getpid(), signal.SIGTERM)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(FolderSink, "write", write_and_stop)
+        assert swipewatch(line) == 0
+    assert passed.read(spark, ENVELOPE).count() < 9 and not spark.streams.active
+    assert swipewatch(line) == 0
+    assert passed.read(spark, ENVELOPE).count() == 9
+
+
 def test_the_avro_service_stores_or_sets_aside_every_record(spark, swipewatch, data_dir, tmp_path):
     topic, registry = (table_path(data_dir, name) for name in ("avro_records", "schema_registry"))
     sinks = "--lake ~/lake --documents ~/alerts --undecodable ~/bad"

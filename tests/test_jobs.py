@@ -21,7 +21,8 @@ from swipewatch.schema import MESSAGE_VERSIONS
 from tests.awkward_tables import write_awkward_tables, write_empty_tables
 from tests.building import at
 from tests.comparing import STATED_SQL, assert_has_part, assert_matches_sql, fetch
-from tests.java_avro import decode_with_java
+from tests.java_avro import REGISTRIES, avro_records, decode_with_java
+from tests.plain_migration import framed_message
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
@@ -111,9 +112,20 @@ def test_published_messages_decode_to_their_rows(result, tables):
         assert row["target_partition"] == partition and partition in (0, 1, 2)
 
 
-@of_job("decode_avro_records")
-def test_avro_records_decode_as_with_the_java_library(spark, result, tables):
-    expected = decode_with_java(spark, tables)
+@of_job("migrate_topic_to_avro")
+def test_migrated_messages_are_those_of_a_plain_encoder(result, tables):
+    expected = {}
+    for row in fetch("FROM topic_records", tables):
+        key, value = framed_message(row["record_value"], 12) or (None, None)
+        position = row["partition_id"], row["record_offset"]
+        expected[position] = bool(value), key, value and value.hex()
+    rows = [tuple(row.values()) for row in result.to_pylist()]
+    assert {row[:2]: row[2:] for row in rows} == expected and len(rows) == len(expected)
+
+
+@of_job("decode_avro_records", "decode_framed_records")
+def test_avro_records_decode_as_with_the_java_library(spark, result, tables, name):
+    expected = decode_with_java(spark, tables, "framed" in name)
     assert result.num_rows == len(expected)
     for row in result.drop_columns("schema_id").to_pylist():
         status, fields = expected[row.pop("partition_id"), row.pop("record_offset")]
@@ -134,11 +146,12 @@ def test_avro_lake_holds_every_decodable_record(spark, result, tables):
     assert not expected
 
 
-@of_job("avro_schema_usage")
-def test_schema_usage_counts_every_record(spark, result, tables):
-    decoded = decode_with_java(spark, tables)
-    expected = {row["schema_id"]: [0, 0] for row in fetch("FROM schema_registry", tables)}
-    for row in fetch("FROM avro_records", tables):
+@of_job("avro_schema_usage", "framed_schema_usage")
+def test_schema_usage_counts_every_record(spark, result, tables, name):
+    framed = "framed" in name
+    decoded = decode_with_java(spark, tables, framed)
+    expected = {row["schema_id"]: [0, 0] for row in fetch(f"FROM {REGISTRIES[framed]}", tables)}
+    for row in avro_records(tables, framed):
         counts = expected.setdefault(row["schema_id"], [0, 0])
         counts[0] += 1
         counts[1] += decoded[row["partition_id"], row["record_offset"]][0] != "ok"

@@ -21,8 +21,19 @@ from swipewatch.sources.replay import Replay
 from swipewatch.sources.topics import EARLIEST, FolderTopic, StartPosition
 from swipewatch.streaming.detection import start_avro_detection, start_detection
 from swipewatch.streaming.service import Output, StreamFailure, StreamService
-from tests.avro_encoding import encode, nullable_schema
-from tests.building import HOUR, T0, Feed, at, data_files, deliveries, message, record, rows_of
+from tests.avro_encoding import INVALID_DEFINITIONS, encode, nullable_schema
+from tests.building import (
+    HOUR,
+    T0,
+    Feed,
+    at,
+    data_files,
+    deliveries,
+    frame,
+    message,
+    record,
+    rows_of,
+)
 from tests.streams import Collected, CrashAfter
 
 FRAUD = message(amount=6000.0)
@@ -179,3 +190,21 @@ def test_a_replay_keeps_its_order_across_an_interruption(spark, service, tmp_pat
     arrivals = [sorted(row.received_at for row in batch) for batch in seen.batches.values()]
     assert len(arrivals) == slices and sum(arrivals, []) == seen.values("received_at")
     assert seen.values("record_id") == list(range(60))
+
+
+def test_records_under_invalid_definitions_are_set_aside(spark, service, tmp_path):
+    topic, kept, undecodable = Feed(spark, tmp_path / "avro", AVRO_RECORD), Collected(), Collected()
+    numbered = list(enumerate(map(json.dumps, INVALID_DEFINITIONS)))
+    versions = [{"schema_id": number, "definition": text} for number, text in numbered]
+    topic.add(*(record(number, b"\x00", schema_id=number) for number, _ in numbered))
+    sinks = {"lake": kept, "documents": Collected(), "undecodable": undecodable}
+    registry = frame(spark, versions, REGISTERED_SCHEMA)
+    service.run(start_avro_detection, topic.stream(), lambda: registry, **sinks)
+    assert undecodable.values("status") == ["unknown_schema"] * 4 and not kept.rows()
+
+
+def test_a_lake_trigger_that_could_have_no_effect_is_refused(service, topic):
+    sinks = {"lake": Collected(), "documents": Collected(), "lake_trigger": "1 minute"}
+    with pytest.raises(ValueError, match="independent"):
+        service.run(start_detection, topic.stream(), **sinks)
+    assert len(service.run(start_detection, topic.stream(), independent=True, **sinks)) == 2
