@@ -16,6 +16,9 @@ from swipewatch.llm.packing import pack_documents
 from swipewatch.llm.substring_dedup import drop_repeated_passages
 from swipewatch.storage import materialize
 
+# About fifty words, even in a language of short ones.
+PASSAGE_BYTES = 250
+
 
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the labelled languages, and drop the documents that are written in none of them."""
@@ -29,7 +32,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out the passages that still occur twice, and drop documents that had nothing else."""
-    return drop_repeated_passages(docs, window=400)
+    return drop_repeated_passages(docs, window=PASSAGE_BYTES)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
