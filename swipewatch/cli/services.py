@@ -79,9 +79,9 @@ class Subscription:
             job(service, decode(records), trigger=trigger, **settings)
 
         topic = topic_at(self.topic)
-        if isinstance(topic, KafkaTopic):
-            return self.serve(start, self.records(spark))
         backlog = topic.stream(spark, self._start_position(), whole_backlog=True)
+        if isinstance(topic, KafkaTopic):
+            return self.serve(start, backlog)
         return self.serve(
             start_in_arrival_order, backlog, job=start, batch_rows=self.batch_rows, trigger=trigger
         )

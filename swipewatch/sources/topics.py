@@ -14,14 +14,20 @@ from pyspark.sql.types import StructType
 
 from swipewatch import storage
 from swipewatch.schema import POSITION, TOPIC_ORDER, TOPIC_RECORD
+from swipewatch.sinks.base import Batch
 
 EARLIEST, LATEST = "earliest", "latest"
 
 _PINNED = "_pinned"
 _BATCH_BYTES_PER_CORE = 128 * 1024**2
+_BATCH_RECORDS_PER_CORE = 400_000
 _SMALL_FILE_BYTES = 256 * 1024**2
 
 
+def _cores(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
+
+
 @dataclass(frozen=True)
 class StartPosition:
     """Where a stream without a checkpoint begins. With one, it always follows the checkpoint.
@@ -67,7 +73,7 @@ class FolderTopic:
             # A file stream takes a folder or a pattern, but not the plain name of a file.
             folder, slash, name = source.rpartition("/")
             source = f"{folder}{slash}{{{name}}}"
-        suitable = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+        suitable = _BATCH_BYTES_PER_CORE * _cores(spark)
         reader = spark.readStream.schema(self.schema)
         if not whole_backlog:
             reader = reader.option("maxBytesPerTrigger", self.max_bytes_per_batch or suitable)
@@ -90,7 +96,7 @@ class FolderTopic:
     def _on_all_cores(self, records: DataFrame) -> DataFrame:
         """Deal out a topic of a few small files: decoding costs far more than shuffling."""
         spark = records.sparkSession
-        files, cores = self._stored(spark).inputFiles(), spark.sparkContext.defaultParallelism
+        files, cores = self._stored(spark).inputFiles(), _cores(spark)
         if 0 < 2 * len(files) <= cores:
             if all(storage.size_in_bytes(spark, file) < _SMALL_FILE_BYTES for file in files):
                 return records.repartition(cores, *POSITION)
@@ -151,14 +157,23 @@ class KafkaTopic:
     def read(self, spark: SparkSession) -> DataFrame:
         return self._load(spark, spark.read, None)
 
-    def stream(self, spark: SparkSession, start: StartPosition | None = None) -> DataFrame:
-        return self._load(spark, spark.readStream, start)
+    def stream(
+        self, spark: SparkSession, start: StartPosition | None = None, whole_backlog: bool = False
+    ) -> DataFrame:
+        """The records as a stream, in batches that suit the cluster unless `options` say otherwise.
+
+        Kafka cuts a backlog by offsets, not by time, so order-dependent jobs take it whole.
+        """
+        reader, suitable = spark.readStream, _BATCH_RECORDS_PER_CORE * _cores(spark)
+        if not whole_backlog:
+            reader = reader.option("maxOffsetsPerTrigger", suitable)
+        return self._load(spark, reader, start)
 
     def publish(self, records: DataFrame) -> None:
         """Send the records, each key's in the order of their offsets."""
         self._send(records, ["record_offset"])
 
-    def write(self, rows: DataFrame, batch: object) -> None:
+    def write(self, rows: DataFrame, batch: Batch) -> None:
         """Send a stream's batch of records, each key's in their order of arrival."""
         self._send(rows, TOPIC_ORDER)
 
@@ -176,5 +191,5 @@ class KafkaTopic:
         start: StartPosition | None,
     ) -> DataFrame:
         # Offset ranges are split over all cores, however few or uneven the topic's partitions are.
-        split = reader.option("minPartitions", spark.sparkContext.defaultParallelism)
+        split = reader.option("minPartitions", _cores(spark))
         return from_kafka_layout(split.load(format="kafka", **self.reader_options(start)))

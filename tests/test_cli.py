@@ -11,7 +11,7 @@ from swipewatch.catalog import JOBS
 from swipewatch.cli.addresses import documents_at, messages_at, topic_at
 from swipewatch.cli.main import build_parser, execute
 from swipewatch.cli.options import arguments_for
-from swipewatch.schema import ENVELOPE, MESSAGE_V2, TEXT, TOPIC_RECORD, layout
+from swipewatch.schema import DELIVERY, ENVELOPE, MESSAGE_V2, TEXT, TOPIC_RECORD, layout
 from swipewatch.settings import WindowRule
 from swipewatch.sinks.outlets import ConnectorSink, ConsoleSink, FolderSink
 from swipewatch.sources.tables import table_path
@@ -170,8 +170,9 @@ def test_a_stop_within_a_backlog_loses_nothing(spark, swipewatch, topic, tmp_pat
         patch.setattr(FolderSink, "write", write_and_stop)
         assert swipewatch(line) == 0
     assert passed.read(spark, ENVELOPE).count() < 9 and not spark.streams.active
+    topic.add(*(record(n + 1, message(timestamp=T0 + n * HOUR)) for n in (8, 9)))
     assert swipewatch(line) == 0
-    assert passed.read(spark, ENVELOPE).count() == 9
+    assert rows_of(passed.read(spark, DELIVERY), "record_id") == [(n,) for n in [*range(9), 10]]
 
 
 def test_the_avro_service_stores_or_sets_aside_every_record(spark, swipewatch, data_dir, tmp_path):
