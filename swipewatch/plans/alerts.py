@@ -56,6 +56,6 @@ def alert_sink_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def stale_alerts(
     spark: SparkSession, data_dir: str, threshold: float = AMOUNT_THRESHOLD
 ) -> DataFrame:
-    """Find stored alerts to retract or amend, because the topic has corrected their payment."""
+    """Find stored alerts to retract, amend, review or recompute after the topic's corrections."""
     store = read_table(spark, data_dir, "alert_store")
     return alerts.outdated(store, read_topic(spark, data_dir), threshold)
