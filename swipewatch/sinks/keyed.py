@@ -14,7 +14,7 @@ from swipewatch.schema import INT, layout
 from swipewatch.sinks.base import Batch
 from swipewatch.sinks.lake import fits_broadcast
 from swipewatch.sinks.outlets import FolderSink
-from swipewatch.sinks.swap import finish_swaps, replace_files, replace_folder
+from swipewatch.sinks.swap import finish_swaps, replace_files, replace_folder, unfinished_swaps
 
 _PLACE = layout(bucket=INT, tier=INT)
 _RECENT, _COLUMNS = "_recent/batches", "_columns"
@@ -30,7 +30,7 @@ class KeyedTable:
     appended. Every `fold_every` batches the appended rows are dealt into hash buckets. There they
     form a small tier above the older rows, or are merged into those once they are a good part of
     them; other buckets stay untouched. One stream writes at a time, and a read that meets a fold
-    has to be repeated.
+    fails and can be repeated.
     """
 
     path: str
@@ -66,6 +66,8 @@ class KeyedTable:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current rows. While the changed keys are few, no other row is shuffled."""
+        if unfinished_swaps(spark, self.path):
+            raise BlockingIOError(f"the stream that writes {self.path} has a fold to finish")
         columns = self._columns(spark)
         settled = self._settled(spark)
         base, above = (settled.where(f"tier {test} 0").select(columns.names) for test in "=>")

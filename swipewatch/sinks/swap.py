@@ -50,13 +50,18 @@ def _carry_out(spark: SparkSession, table: str, swap: str) -> None:
             list(pool.map(move_once, *([f"{end}/{part}" for part in parts] for end in ends)))
 
 
+def unfinished_swaps(spark: SparkSession, table: str) -> list[str]:
+    parent, name = storage.parent_and_name(spark, table)
+    return storage.marked_folders(spark, f"{parent}/{_PENDING}/{name}", _READY)
+
+
 def finish_swaps(spark: SparkSession, table: str) -> None:
     """Complete the swaps of a table that were interrupted after their content was written."""
     parent, name = storage.parent_and_name(spark, table)
-    pending = f"{parent}/{_PENDING}/{name}"
-    for swap in storage.marked_folders(spark, pending, _READY):
+    for swap in unfinished_swaps(spark, table):
         _carry_out(spark, table, swap)
-        storage.move(spark, f"{pending}/{swap}", f"{parent}/{REPLACED}/{swap}/_journal")
+        journal = f"{parent}/{_PENDING}/{name}/{swap}"
+        storage.move(spark, journal, f"{parent}/{REPLACED}/{swap}/_journal")
 
 
 def replace_files(

@@ -154,5 +154,7 @@ def test_an_interrupted_fold_is_finished_by_the_repeated_batch(spark, tmp_path):
     with pytest.MonkeyPatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(storage, "move", move_and_crash)
         table.write(ones(spark, 0), Batch("stream", 1))
+    with pytest.raises(BlockingIOError):
+        table.read(spark)
     table.write(ones(spark, 0), Batch("stream", 1))
     assert rows_of(table.read(spark), "id", "value") == [(0, 3)]
