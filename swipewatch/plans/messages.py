@@ -36,7 +36,11 @@ def avro_schema_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_framed_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode records in the registry's wire format, under the whole history of their schema."""
+    """Decode records in the registry's wire format, under the whole history of their schema.
+
+    A field that its writer renamed, or gave a type that Avro cannot read as V2's, is null. A value
+    without a proper header has no schema id and so an unknown schema.
+    """
     records = split_header(stored_topic(data_dir, "framed_records").read(spark)).drop("received_at")
     decoded = decode_avro(records, read_table(spark, data_dir, "schema_history"))
     return flatten(decoded.drop("record_value"))

@@ -7,6 +7,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
+from swipewatch.schema import MESSAGE_V2, TEXT
 from tests.comparing import fetch
 
 _JAVA_ERRORS = (Py4JJavaError, PySparkException)
@@ -28,6 +29,8 @@ def avro_records(tables: str, framed: bool) -> list[dict]:
 def _flat(decoded: dict) -> dict:
     defaults = {"currency": "USD", "is_online": False, "is_fraud": False, "fraud_reason": "none"}
     fields = defaults | {"metadata": {}} | decoded
+    text_fields = (field.name for field in MESSAGE_V2 if field.dataType == TEXT)
+    fields |= {name: None for name in text_fields if not isinstance(fields.get(name), str)}
     if fields["customer_profile"]:
         fields["customer_profile"].setdefault("transaction_count_24h", 0)
     if fields["metadata"] is not None:
