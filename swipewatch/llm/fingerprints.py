@@ -133,7 +133,7 @@ def _close_pairs(distinct: DataFrame, radius: int, max_bucket: int, scratch: Scr
 def fingerprint_pairs(rows: DataFrame, radius: int = 3, max_bucket: int = 256) -> DataFrame:
     """(one, other, distance) for every two distinct values of `fingerprint` within `radius` bits.
 
-    Two rounds of blocks give (radius + 1)² tables. A bucket of more than `max_bucket` fingerprints
+    Two levels of blocks give (radius + 1)² tables. A bucket of more than `max_bucket` fingerprints
     is split by further blocks until it is small, which loses no pair. Nulls take no part.
     """
     with workspace(rows.sparkSession) as scratch:
