@@ -166,7 +166,8 @@ def pack_documents(
         packer = OpenWindows(capacity, open_windows, max_gap)
         return _pack_partition(batches, encoder.value, separator_id, packer)
 
-    texts = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("data"))
+    data = utf8(F.make_valid_utf8("text")).alias("data")
+    texts = docs.select(F.col("doc_id").cast("long"), data)
     pieces = materialize(texts.mapInArrow(pack, layout))
     merged = (
         pieces.where("sequence_id IS NULL")

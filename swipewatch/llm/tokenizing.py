@@ -3,16 +3,19 @@
 import json
 import os
 import string
-from itertools import batched, chain
+from functools import cached_property
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from swipewatch.llm.batches import flat_bytes, ranges
 
 MAX_REMEMBERED_BYTES = 1 << 24
+WORDS_PER_CALL = 64
 BLANKS, STOPS = " \n", ".,"
 
 
@@ -28,13 +31,14 @@ MAY_START_SPACE = _byte_class(bytes([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]))
 
 def _never_merges_across_words(definition: dict) -> bool:
     """Whether this is a plain byte-level BPE, which splits a text by its fixed pattern first."""
-    splitter = definition.get("pre_tokenizer") or {}
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and not definition.get("normalizer")
-        and not definition["model"].get("dropout")
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
         and not any(
             token["lstrip"]
             or token["rstrip"]
@@ -45,6 +49,15 @@ def _never_merges_across_words(definition: dict) -> bool:
     )
 
 
+def _word_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Which positions hold a blank that something other than white space follows in its text."""
+    starts = np.zeros(len(data) + 1, bool)
+    blanks = np.flatnonzero(IS_BLANK[data[:-1]])
+    starts[blanks] = ~MAY_START_SPACE[data[blanks + 1]]
+    starts[bounds - 1] = False
+    return starts
+
+
 class TextEncoder:
     """Encodes texts exactly as the tokenizer does, without added tokens, padding or truncation.
 
@@ -56,38 +69,56 @@ class TextEncoder:
     def __init__(self, path: str) -> None:
         self._definition = Path(path).read_text(encoding="utf-8")
         self._by_word = _never_merges_across_words(json.loads(self._definition))
-        self._tokenizer = None
         self._forget()
 
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_padding()
+        tokenizer.no_truncation()
+        return tokenizer
+
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        """A byte-level token has a character for each byte, and an added token is plain text."""
+        vocabulary = self._tokenizer.get_vocab()
+        sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        sizes[list(vocabulary.values())] = list(map(len, vocabulary))
+        for number, token in self._tokenizer.get_added_tokens_decoder().items():
+            sizes[number] = len(token.content.encode())
+        return sizes
+
+    def _tokenize(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        raw, encode = data.tobytes(), self._tokenizer.encode_batch_fast
+        texts = (raw[low:high].decode() for low, high in pairwise(bounds.tolist()))
+        ids = [encode([text], add_special_tokens=False)[0].ids for text in texts]
+        return np.fromiter(chain.from_iterable(ids), "<u4"), np.cumsum([0, *map(len, ids)])
+
     def _forget(self) -> None:
         self._words = pa.array([], pa.large_binary())
         self._ids = np.zeros(0, "<u4")
         self._id_bounds = np.zeros(1, np.int64)
 
     def _learn(self, words: pa.Array) -> None:
-        if self._tokenizer is None:
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            self._tokenizer = Tokenizer.from_str(self._definition)
-            self._tokenizer.no_padding()
-            self._tokenizer.no_truncation()
-        ids, lengths = [self._ids], []
-        for group in batched((word.decode(errors="replace") for word in words.to_pylist()), 256):
-            encoded = self._tokenizer.encode_batch_fast(group, add_special_tokens=False)
-            lengths += map(len, encoded)
-            ids.append(np.fromiter(chain.from_iterable(each.ids for each in encoded), "<u4"))
-        ends = len(self._ids) + np.cumsum(lengths, dtype=np.int64)
-        self._ids, self._id_bounds = np.concatenate(ids), np.append(self._id_bounds, ends)
+        """Words that begin with a blank are encoded in one string, and told apart by length."""
+        data, bounds = flat_bytes(words)
+        opens_call = ~_word_starts(data, bounds)[bounds]
+        opens_call[::WORDS_PER_CALL] = True
+        ids, _ = self._tokenize(data, bounds[opens_call])
+        ends = np.searchsorted(self._token_bytes[ids].cumsum(), bounds[1:], "right")
+        self._id_bounds = np.append(self._id_bounds, len(self._ids) + ends)
+        self._ids = np.append(self._ids, ids)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and the n + 1 positions that bound them."""
+        """The ids of valid UTF-8 texts end to end, and the n + 1 positions that bound them."""
+        data, bounds = flat_bytes(texts)
+        if not self._by_word:
+            return self._tokenize(data, bounds)
         if self._words.nbytes > MAX_REMEMBERED_BYTES:
             self._forget()
-        data, bounds = flat_bytes(texts)
-        is_edge = np.zeros(len(data) + 1, bool)
-        if self._by_word:
-            is_edge[:-2] = IS_BLANK[data[:-1]] & ~MAY_START_SPACE[data[1:]]
-            is_edge[bounds - 1] = False
-            is_edge[1:-1] |= IS_LETTER[data[:-1]] & IS_STOP[data[1:]]
+        is_edge, stops = _word_starts(data, bounds), 1 + np.flatnonzero(IS_STOP[data[1:]])
+        is_edge[stops] = IS_LETTER[data[stops - 1]]
         is_edge[bounds] = True
         edges = np.flatnonzero(is_edge)
         buffers = [None, pa.py_buffer(edges), pa.py_buffer(data)]
