@@ -19,7 +19,7 @@ from swipewatch.llm.tokenizing import TextEncoder
 from swipewatch.storage import materialize
 
 BATCH_BYTES = 1 << 22
-PARTITIONS_PER_MERGE = 64
+PARTITIONS_PER_MERGE = 8
 # A sequence id is a partition number, a bit that marks merged leftovers, and a 31-bit counter.
 PARTITION_SHIFT = 32
 MERGED = 1 << 31
