@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from swipewatch.functions.verdicts import holds, is_alert, is_high_amount
 from swipewatch.operators.graphs import component_roots, nearest_sources
+from swipewatch.operators.joins import lookup
 from swipewatch.settings import AMOUNT_THRESHOLD
 from swipewatch.storage import Scratch, materialize
 
@@ -34,7 +35,7 @@ def _shared_uses(usage: DataFrame, scratch: Scratch) -> DataFrame:
         .agg(F.min("customer_id").alias("least_user"), F.count("*").alias("users"))
         .where(F.col("users") > 1)
     )
-    return uses.join(scratch.store(shared), "device_id")
+    return lookup(uses, scratch.store(shared), ["device_id"], "users")
 
 
 def sharing_groups(transactions: DataFrame, threshold: float = AMOUNT_THRESHOLD) -> DataFrame:
@@ -54,7 +55,8 @@ def sharing_groups(transactions: DataFrame, threshold: float = AMOUNT_THRESHOLD)
                 F.count("*").alias("group_size"), F.sum("alerts").alias("group_alerts")
             )
         )
-        return materialize(members.join(groups, "group_id").select("customer_id", *groups.columns))
+        described = lookup(members, groups, ["group_id"], "group_size")
+        return materialize(described.select("customer_id", *groups.columns))
 
 
 def _half_link_edges(uses: DataFrame) -> DataFrame:
