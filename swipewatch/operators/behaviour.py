@@ -17,6 +17,9 @@ from swipewatch.operators.running import (
 )
 from swipewatch.settings import AMOUNT_THRESHOLD, HOUR_MS
 
+OUTSIZE_FACTOR, MIN_HISTORY = 10, 5
+MIN_JUMP_KM, MAX_SPEED_KMH = 500, 1000
+
 # How the figures of two partial profiles of one customer are combined.
 _PROFILE_MERGES = {
     "transaction_count": F.sum,
@@ -33,12 +36,16 @@ def _with_history(deliveries: DataFrame, **aggregates: Running) -> DataFrame:
     return with_running(placed, ["customer_id"], ["timestamp", "record_id"], **aggregates)
 
 
-def _money_before() -> dict[str, Running]:
-    return {"cents_before": sum_before(cents()), "vast_before": sum_before(vast())}
+def _money_before(counts: Column) -> dict[str, Running]:
+    return {
+        "amounts": count_before(counts),
+        "cents_before": sum_before(F.when(counts, cents())),
+        "vast_before": sum_before(F.when(counts, vast())),
+    }
 
 
-def _spent() -> Column:
-    return money(F.col("cents_before"), F.col("vast_before"))
+def _mean_before() -> Column:
+    return mean_amount(money(F.col("cents_before"), F.col("vast_before")), F.col("amounts"))
 
 
 def profile_features(deliveries: DataFrame) -> DataFrame:
@@ -46,8 +53,7 @@ def profile_features(deliveries: DataFrame) -> DataFrame:
     history = _with_history(
         deliveries,
         previous_transactions=count_before(),
-        amounts=count_before(F.isnotnull("amount")),
-        **_money_before(),
+        **_money_before(F.isnotnull("amount")),
         first_timestamp=min_before(F.col("timestamp")),
     )
     first_seen = F.least("first_timestamp", "timestamp")
@@ -56,47 +62,85 @@ def profile_features(deliveries: DataFrame) -> DataFrame:
         "customer_id",
         "timestamp",
         "previous_transactions",
-        mean_amount(_spent(), F.col("amounts")).alias("average_transaction_amount"),
+        _mean_before().alias("average_transaction_amount"),
         whole_days_between(first_seen, F.col("timestamp")).alias("account_age_days"),
     )
 
 
-def outsized_amounts(deliveries: DataFrame, factor: int = 10, min_history: int = 5) -> DataFrame:
-    """Payments of more than `factor` times the mean of the customer's earlier payments."""
-    payments, count = deliveries.where(F.col("amount") >= 0.01), F.col("history_count")
-    history = _with_history(payments, history_count=count_before(), **_money_before())
-    mean, is_ordinary = mean_amount(_spent(), count), vast().isNull() & (F.col("vast_before") == 0)
+def _is_payment() -> Column:
+    return F.col("amount") >= 0.01
+
+
+def _is_outsized(factor: int, min_history: int) -> Column:
+    is_ordinary = vast().isNull() & (F.col("vast_before") == 0)
     # Multiplied out, the comparison with the mean needs no inexact division.
-    exactly = cents() * count > F.col("cents_before") * factor
-    is_over = F.when(is_ordinary, exactly).otherwise(F.col("amount") > mean * factor)
-    outsized = history.where((count >= min_history) & is_over)
+    exactly = cents() * F.col("amounts") > F.col("cents_before") * factor
+    is_over = F.when(is_ordinary, exactly).otherwise(F.col("amount") > _mean_before() * factor)
+    return (F.col("amounts") >= min_history) & is_over
+
+
+def outsized_amounts(
+    deliveries: DataFrame, factor: int = OUTSIZE_FACTOR, min_history: int = MIN_HISTORY
+) -> DataFrame:
+    """Payments of more than `factor` times the mean of the customer's earlier payments."""
+    history = _with_history(deliveries.where(_is_payment()), **_money_before(F.lit(True)))
+    outsized = history.where(_is_outsized(factor, min_history))
     return outsized.select(
         "record_id",
         "customer_id",
         as_amount(money()).alias("amount"),
-        count,
-        mean.alias("history_average"),
+        F.col("amounts").alias("history_count"),
+        _mean_before().alias("history_average"),
     ).withColumn("ratio", F.col("amount") / F.col("history_average"))
 
 
+def _is_in_person() -> Column:
+    return ~F.col("is_online") & is_on_globe(F.col("location"))
+
+
+def _visit() -> Column:
+    return F.struct("timestamp", "record_id", "location.latitude", "location.longitude")
+
+
+def _leg() -> tuple[Column, Column]:
+    """The kilometres and milliseconds from the `previous` visit to this `visit`."""
+    distance = great_circle_km(F.col("visit"), F.col("previous"))
+    return distance, F.try_subtract("visit.timestamp", "previous.timestamp")
+
+
+def _is_jump(min_distance_km: float, max_speed_kmh: float) -> Column:
+    distance, elapsed_ms = _leg()
+    return (distance > min_distance_km) & (distance > elapsed_ms / HOUR_MS * max_speed_kmh)
+
+
 def location_jumps(
-    deliveries: DataFrame, min_distance_km: float = 500, max_speed_kmh: float = 1000
+    deliveries: DataFrame,
+    min_distance_km: float = MIN_JUMP_KM,
+    max_speed_kmh: float = MAX_SPEED_KMH,
 ) -> DataFrame:
     """In-person payments too far from the customer's previous one to have travelled there."""
-    in_person = deliveries.where(~F.col("is_online") & is_on_globe(F.col("location")))
-    visits = in_person.select(
-        "record_id", "customer_id", "timestamp", "location.latitude", "location.longitude"
-    )
-    visit, previous = F.struct("timestamp", "record_id", "latitude", "longitude"), F.col("previous")
-    legs = _with_history(visits, previous=max_before(visit)).select(
+    visits = deliveries.where(_is_in_person()).withColumn("visit", _visit())
+    legs = _with_history(visits, previous=max_before(F.col("visit")))
+    distance, elapsed_ms = _leg()
+    return legs.where(_is_jump(min_distance_km, max_speed_kmh)).select(
         "record_id",
-        previous["record_id"].alias("previous_record_id"),
+        F.col("previous.record_id").alias("previous_record_id"),
         "customer_id",
-        great_circle_km(visit, previous).alias("distance_km"),
-        F.try_subtract("timestamp", previous["timestamp"]).alias("elapsed_ms"),
+        distance.alias("distance_km"),
+        elapsed_ms.alias("elapsed_ms"),
+    )
+
+
+def unusual_behaviour(deliveries: DataFrame) -> DataFrame:
+    """Each `record_id` that `is_jump` or `is_outsized`, from one pass over the histories."""
+    visits = deliveries.withColumn("visit", F.when(_is_in_person(), _visit()))
+    earlier = {"previous": max_before(F.col("visit")), **_money_before(_is_payment())}
+    judged = _with_history(visits, **earlier).select(
+        "record_id",
+        _is_jump(MIN_JUMP_KM, MAX_SPEED_KMH).alias("is_jump"),
+        (_is_payment() & _is_outsized(OUTSIZE_FACTOR, MIN_HISTORY)).alias("is_outsized"),
     )
-    distance, reachable_km = F.col("distance_km"), F.col("elapsed_ms") / HOUR_MS * max_speed_kmh
-    return legs.where((distance > min_distance_km) & (distance > reachable_km))
+    return judged.where("is_jump OR is_outsized")
 
 
 def profile_sums(transactions: DataFrame, threshold: float = AMOUNT_THRESHOLD) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from swipewatch.functions import verdicts
 from swipewatch.functions.draws import by_chance, score_between
 from swipewatch.functions.verdicts import NO_REASON, holds, is_high_amount, rule_reason
-from swipewatch.operators.behaviour import location_jumps, outsized_amounts
+from swipewatch.operators.behaviour import unusual_behaviour
 from swipewatch.operators.trailing import with_previous_count
 from swipewatch.settings import AMOUNT_THRESHOLD, VelocityRule
 
@@ -98,17 +98,14 @@ def label_by_evidence(
 
     Of velocity, amount, location and anomaly, the first that fires names the reason.
     """
-
-    def finding(found: DataFrame, reason: str) -> DataFrame:
-        return found.select("record_id", F.lit(reason).alias(reason))
-
-    location, anomaly = verdicts.SUSPICIOUS_LOCATION, verdicts.ANOMALY_DETECTED
     by_limits = F.nullif(rule_reason(F.col("velocity_failed"), threshold), F.lit(NO_REASON))
-    reason = F.coalesce(by_limits, location, anomaly, F.lit(NO_REASON))
+    by_history = F.when(F.col("is_jump"), verdicts.SUSPICIOUS_LOCATION).when(
+        F.col("is_outsized"), verdicts.ANOMALY_DETECTED
+    )
+    reason = F.coalesce(by_limits, by_history, F.lit(NO_REASON))
     return (
         with_velocity(deliveries, velocity)
-        .join(finding(location_jumps(deliveries), location), "record_id", "left")
-        .join(finding(outsized_amounts(deliveries), anomaly), "record_id", "left")
+        .join(unusual_behaviour(deliveries), "record_id", "left")
         .select(
             "record_id",
             F.col("is_fraud").alias("sender_fraud"),
