@@ -14,7 +14,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swipewatch.llm.frames import WORD, lookup, workspace
+from swipewatch.llm.frames import WORD, workspace
+from swipewatch.operators.joins import lookup
 from swipewatch.storage import Scratch, materialize
 
 BITS = 64

@@ -12,8 +12,6 @@ from swipewatch.session import by_default
 from swipewatch.storage import Scratch
 
 WORD = r"[^\x20\x09-\x0D]+"
-MAX_HOT_KEYS = 1000
-MIN_HOT_ROWS = 256
 
 
 def utf8(text: Column | str) -> Column:
@@ -58,22 +56,6 @@ def workspace(spark: SparkSession) -> Iterator[Scratch]:
         yield scratch
 
 
-def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], weight: str, how: str = "inner"
-) -> DataFrame:
-    """An inner or left join with a `table` of unique keys that stays even if a few keys are hot.
-
-    The column `weight` of `table` tells how many rows have each key. The heaviest `MAX_HOT_KEYS`
-    are broadcast, so no key of the shuffled rest has more than that fraction of the rows. Both
-    sides are read twice and should be stored tables.
-    """
-    keys = list(keys)
-    heavy = table.where(F.col(weight) >= MIN_HOT_ROWS)
-    hot = F.broadcast(heavy.orderBy(F.desc(weight), *keys).limit(MAX_HOT_KEYS))
-    shuffled = rows.join(hot, keys, "left_anti").join(table, keys, how)
-    return shuffled.unionByName(rows.join(hot, keys))
-
-
 class _WithCode:
     """Pickles as the value that it wraps, along with the code of that value's classes."""
 

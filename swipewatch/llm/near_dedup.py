@@ -8,9 +8,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from swipewatch.llm.frames import carrying, lookup, restored, row_key, utf8, workspace
+from swipewatch.llm.frames import carrying, restored, row_key, utf8, workspace
 from swipewatch.llm.trie_join import trie_links
 from swipewatch.operators.graphs import component_roots
+from swipewatch.operators.joins import lookup
 from swipewatch.storage import materialize
 
 SEED = 42

@@ -31,17 +31,9 @@ from swipewatch.llm.batches import (
     sliding_minimum,
     split_batches,
 )
-from swipewatch.llm.frames import (
-    WORD,
-    carried,
-    carrying,
-    lookup,
-    restored,
-    row_key,
-    utf8,
-    workspace,
-)
+from swipewatch.llm.frames import WORD, carried, carrying, restored, row_key, utf8, workspace
 from swipewatch.llm.induced_sorting import permuted_common_prefixes, suffix_array
+from swipewatch.operators.joins import lookup
 from swipewatch.storage import Scratch, materialize
 
 HASH_STEP = 1 << 15

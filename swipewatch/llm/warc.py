@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from swipewatch.llm.batches import split_batches
-from swipewatch.llm.frames import lookup, utf8, workspace
+from swipewatch.llm.frames import utf8, workspace
 from swipewatch.llm.warc_records import decode_record, encode_record
+from swipewatch.operators.joins import lookup
 from swipewatch.storage import parent_and_name
 
 TASK_BYTES = 1 << 25
