@@ -26,7 +26,7 @@ def _byte_class(members: bytes) -> np.ndarray:
 IS_BLANK, IS_STOP = _byte_class(BLANKS.encode()), _byte_class(STOPS.encode())
 IS_LETTER = _byte_class(string.ascii_letters.encode())
 # Unicode's white space starts with one of these bytes in UTF-8.
-MAY_START_SPACE = _byte_class(bytes([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]))
+SPACE_STARTS = bytes([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
 
 def _never_merges_across_words(definition: dict) -> bool:
@@ -49,15 +49,6 @@ def _never_merges_across_words(definition: dict) -> bool:
     )
 
 
-def _word_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Which positions hold a blank that something other than white space follows in its text."""
-    starts = np.zeros(len(data) + 1, bool)
-    blanks = np.flatnonzero(IS_BLANK[data[:-1]])
-    starts[blanks] = ~MAY_START_SPACE[data[blanks + 1]]
-    starts[bounds - 1] = False
-    return starts
-
-
 class TextEncoder:
     """Encodes texts exactly as the tokenizer does, without added tokens, padding or truncation.
 
@@ -68,7 +59,11 @@ class TextEncoder:
 
     def __init__(self, path: str) -> None:
         self._definition = Path(path).read_text(encoding="utf-8")
-        self._by_word = _never_merges_across_words(json.loads(self._definition))
+        parsed = json.loads(self._definition)
+        self._by_word = _never_merges_across_words(parsed)
+        # Added tokens are cut out first, so blanks before one stay together as at a text's end.
+        added = bytes(token["content"].encode()[0] for token in parsed.get("added_tokens", []))
+        self._begins_word = ~_byte_class(SPACE_STARTS + added)
         self._forget()
 
     @cached_property
@@ -95,6 +90,14 @@ class TextEncoder:
         ids = [encode([text], add_special_tokens=False)[0].ids for text in texts]
         return np.fromiter(chain.from_iterable(ids), "<u4"), np.cumsum([0, *map(len, ids)])
 
+    def _word_starts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Which positions hold the last blank before a word of the same text."""
+        starts = np.zeros(len(data) + 1, bool)
+        blanks = np.flatnonzero(IS_BLANK[data[:-1]])
+        starts[blanks] = self._begins_word[data[blanks + 1]]
+        starts[bounds - 1] = False
+        return starts
+
     def _forget(self) -> None:
         self._words = pa.array([], pa.large_binary())
         self._ids = np.zeros(0, "<u4")
@@ -103,7 +106,7 @@ class TextEncoder:
     def _learn(self, words: pa.Array) -> None:
         """Words that begin with a blank are encoded in one string, and told apart by length."""
         data, bounds = flat_bytes(words)
-        opens_call = ~_word_starts(data, bounds)[bounds]
+        opens_call = ~self._word_starts(data, bounds)[bounds]
         opens_call[::WORDS_PER_CALL] = True
         ids, _ = self._tokenize(data, bounds[opens_call])
         ends = np.searchsorted(self._token_bytes[ids].cumsum(), bounds[1:], "right")
@@ -117,7 +120,7 @@ class TextEncoder:
             return self._tokenize(data, bounds)
         if self._words.nbytes > MAX_REMEMBERED_BYTES:
             self._forget()
-        is_edge, stops = _word_starts(data, bounds), 1 + np.flatnonzero(IS_STOP[data[1:]])
+        is_edge, stops = self._word_starts(data, bounds), 1 + np.flatnonzero(IS_STOP[data[1:]])
         is_edge[stops] = IS_LETTER[data[stops - 1]]
         is_edge[bounds] = True
         edges = np.flatnonzero(is_edge)

@@ -7,12 +7,16 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
+from swipewatch.schema import LONG, TEXT, layout
+from tests.building import frame
+
+DOCUMENTS = layout(doc_id=LONG, text=TEXT, lang=TEXT, source=TEXT, n_chars=LONG)
 
 # Names that the operators use for their own columns.
 CLASHING = (
-    "anchor block bucket check copy count cut data digest draw epoch fingerprint ids kept key "
-    "lang_pred leader matches n_bytes offset own rank row score shard size slot spans start verdict"
+    "anchor block bucket carried_1 check copy count cut data digest draw epoch fingerprint ids "
+    "kept key lang_pred leader matches n_bytes offset own rank row score shard size slot spans "
+    "start verdict"
 ).split()
 
 
@@ -27,7 +31,7 @@ def corpus(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     for doc_id, text, *rest in rows:
         lang, source = (*rest, *("en", "web")[len(rest) :])
         full.append((doc_id, text, lang, source, None if text is None else len(text)))
-    return spark.createDataFrame(full, DOCUMENTS).coalesce(3)
+    return frame(spark, (dict(zip(DOCUMENTS.names, row)) for row in full), DOCUMENTS).coalesce(3)
 
 
 def with_clashes(rows: DataFrame) -> DataFrame:

@@ -46,9 +46,9 @@ def test_the_trie_walk_finds_each_close_pair_once(budget, monkeypatch):
 @pytest.mark.parametrize("leaf_size", [16, 1000])
 def test_links_connect_what_brute_force_connects_at_any_leaf_size(spark, leaf_size):
     keys = clustered_keys(7)
-    signed = spark.createDataFrame([(signed(key),) for key in keys], "key long")
+    table = spark.createDataFrame([(signed(key),) for key in keys], "key long")
     with Scratch() as scratch:
-        links = trie_join.trie_links(scratch.store(signed), 2, leaf_size, scratch).collect()
+        links = trie_join.trie_links(scratch.store(table), 2, leaf_size, scratch).collect()
     unsigned = [(one % 2**64, other % 2**64) for one, other in links]
     assert components(keys, unsigned) == components(keys, all_close_pairs(keys, 2))
 

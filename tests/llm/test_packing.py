@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -40,6 +40,8 @@ def sequence_lengths(pieces: list, capacity: int) -> list[int]:
 
 @settings(deadline=None, max_examples=500)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(), min_size=1))
+@example(["\n\n", "."])
+@example(["a\n\n<|endoftext|>"])
 def test_encoding_by_word_equals_encoding_whole_texts(texts):
     assert encode(ENCODER, texts) == [ids_of(text) for text in texts]
 
