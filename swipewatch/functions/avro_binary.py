@@ -240,9 +240,12 @@ def decode_column(
 
     Fields are matched by name. Those that the writer lacks take `defaults`, by dotted path.
     """
-    # Every level of nesting takes a byte of the record and a few frames, which lie on the heap.
-    longest = pc.max(pc.binary_length(records)).as_py() or 0
-    sys.setrecursionlimit(max(sys.getrecursionlimit(), min(1000 + 100 * longest, 2**31 - 1)))
     reader, rows = _Reader(records, defaults), np.arange(len(records))
-    decoded = reader.read(writer, wanted, rows, ())
+    # Every level of nesting takes a byte of the record and a few frames, which lie on the heap.
+    limit, longest = sys.getrecursionlimit(), int((reader.end - reader.at).max(initial=0))
+    sys.setrecursionlimit(min(limit + 100 * longest, 2**31 - 1))
+    try:
+        decoded = reader.read(writer, wanted, rows, ())
+    finally:
+        sys.setrecursionlimit(limit)
     return decoded.take(pa.array(rows, mask=reader.broken | (reader.at != reader.end)))
