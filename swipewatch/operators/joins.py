@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_HOT_KEYS = 1000
-MIN_HOT_ROWS = 256
 
 
 def lookup(
@@ -19,7 +18,6 @@ def lookup(
     sides are read twice and should be stored tables.
     """
     keys = list(keys)
-    heavy = table.where(F.col(weight) >= MIN_HOT_ROWS)
-    hot = F.broadcast(heavy.orderBy(F.desc(weight), *keys).limit(MAX_HOT_KEYS))
+    hot = F.broadcast(table.orderBy(F.desc(weight), *keys).limit(MAX_HOT_KEYS))
     shuffled = rows.join(hot, keys, "left_anti").join(table, keys, how)
     return shuffled.unionByName(rows.join(hot, keys))
