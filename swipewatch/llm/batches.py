@@ -28,6 +28,8 @@ def split_batches(
             firsts = np.flatnonzero(np.diff((lengths.cumsum() - lengths) // size, prepend=-1))
             for first, after in pairwise([*firsts, batch.num_rows]):
                 yield batch.slice(first, after - first)
+                # Workers are reused, and would otherwise hold on to their peak between tasks.
+                pa.default_memory_pool().release_unused()
 
 
 def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:

@@ -12,6 +12,11 @@ from swipewatch.session import by_default
 from swipewatch.storage import Scratch
 
 WORD = r"[^\x20\x09-\x0D]+"
+# A stored step frees its shuffle files at once, and Python gets texts a few megabytes at a time.
+LEAN_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def utf8(text: Column | str) -> Column:
@@ -50,9 +55,8 @@ def restored(work: DataFrame, names: Sequence[str], **results: Column) -> DataFr
 
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Scratch]:
-    """Scratch tables for a job of several steps. A stored step frees its shuffle files at once."""
-    eager_cleanup = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-    with by_default(spark, eager_cleanup), Scratch() as scratch:
+    """Scratch tables for a job of several steps, and settings that keep its footprint small."""
+    with by_default(spark, LEAN_SETTINGS), Scratch() as scratch:
         yield scratch
 
 

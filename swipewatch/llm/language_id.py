@@ -125,7 +125,8 @@ class LanguageModel:
 
     def predict(self, texts: pa.Array) -> pa.Array:
         """The best language of each text, its posterior under equal priors and its code length."""
-        bits = self.code_lengths(texts)
+        parts = split_batches([pa.record_batch([texts], ["text"])], "text", STEP_BYTES // 2)
+        bits = np.concatenate([self.code_lengths(part["text"]) for part in parts])
         fewest = bits.min(axis=1)
         posterior = 1 / np.exp2(fewest[:, None] - bits).sum(axis=1)
         names = pa.array(list(self.trees), pa.string()).take(bits.argmin(axis=1))

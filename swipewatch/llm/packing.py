@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from swipewatch.llm.batches import split_batches
-from swipewatch.llm.frames import ship, utf8
+from swipewatch.llm.frames import ship, utf8, workspace
 from swipewatch.llm.tokenizing import TextEncoder
 from swipewatch.storage import materialize
 
@@ -168,7 +168,8 @@ def pack_documents(
 
     data = utf8(F.make_valid_utf8("text")).alias("data")
     texts = docs.select(F.col("doc_id").cast("long"), data)
-    pieces = materialize(texts.mapInArrow(pack, layout))
+    with workspace(docs.sparkSession):
+        pieces = materialize(texts.mapInArrow(pack, layout))
     merged = (
         pieces.where("sequence_id IS NULL")
         .groupBy(F.floor(F.col("origin") / PARTITIONS_PER_MERGE))
