@@ -160,6 +160,7 @@ def apply_mixture(
     Every shard lies in one partition, in a seeded random order. Its number goes into
     `shard_column`, if one is named, replacing any column of that name.
     """
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     taken = plan.where("taken > 0").groupBy(ROW).agg(
         F.map_from_entries(F.collect_list(F.struct("copy", "shards"))).alias("shards")
     )
@@ -168,7 +169,7 @@ def apply_mixture(
         rows.withColumn("copy", F.row_number().over(Window.partitionBy(ROW).orderBy("key")))
         .select("*", F.posexplode(F.try_element_at("shards", "copy")).alias("time", "shard"))
         .withColumn("draw", F.xxhash64(F.lit(seed), "time", "copy", *ROW))
-        .repartition("shard")
+        .repartitionById(partitions, "shard")
         .sortWithinPartitions("shard", "draw")
     )
     return restored(mixed, docs.columns, **({shard_column: F.col("shard")} if shard_column else {}))
