@@ -13,7 +13,6 @@ A popular passage gives one anchor to more segments than a shard should hold. Th
 same steps again with longer grams, which tell them apart; in the end the gram is the whole window.
 """
 
-import math
 from collections.abc import Iterator, Sequence
 from functools import partial
 
@@ -38,6 +37,7 @@ from swipewatch.storage import Scratch, materialize
 
 HASH_STEP = 1 << 15
 BATCH_BYTES = 1 << 21
+MIN_TASK_BYTES = 1 << 16
 
 PIECE = ["key", "check"]
 SEGMENT = ["anchor", "digest"]
@@ -119,13 +119,7 @@ class _Search:
         segments = self._distinct_segments(pieces, candidates, can_refine=bool(longer))
         size = dict(segments.groupBy("crowded").sum("length").collect())
 
-        shards = max(1, math.ceil(size.get(False, 0) / self._shard_bytes))
-        window = self._window
-        finds = (
-            segments.where("NOT crowded")
-            .groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards)))
-            .applyInArrow(lambda shard: _search_shard(shard, window), FINDS)
-        )
+        finds = self._search_shards(segments.where("NOT crowded"), size.get(False, 0))
         if True in size:
             finds = finds.unionByName(self._refine(segments.where("crowded"), longer))
         finds = self._scratch.store(finds)
@@ -163,6 +157,19 @@ class _Search:
         )
         return self._scratch.store(pieces.join(requests, PIECE).mapInArrow(_fetch, SEGMENTS))
 
+    def _search_shards(self, segments: DataFrame, size: int) -> DataFrame:
+        """Sorting is heavy for its bytes, so every task gets equally many shards of equal size."""
+        partitions = int(segments.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = max(1, min(partitions, size // MIN_TASK_BYTES))
+        shards, window = tasks * (1 + size // (tasks * self._shard_bytes)), self._window
+        shard = F.pmod(F.xxhash64("anchor"), F.lit(shards)).cast("int")
+        return (
+            segments.withColumn("shard", shard)
+            .repartitionById(tasks, "shard")
+            .groupBy("shard")
+            .applyInArrow(lambda rows: _search_shard(rows, window), FINDS)
+        )
+
     def _refine(self, crowded: DataFrame, grams: Sequence[int]) -> DataFrame:
         """The finds of crowded segments, which are searched as texts in their own right."""
         pieces = crowded.select(*SEGMENT, "data").toDF(*PIECE, "data")
