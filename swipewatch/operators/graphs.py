@@ -1,8 +1,8 @@
 """Components and distances in a large undirected graph, in few passes even for long chains.
 
 Every pass is stored in the shared folder, which cuts the lineage and survives lost executors.
-Joins always take two stored tables: Spark then knows their sizes, and adaptive execution can
-split the partition of a hub, which it cannot do when one side comes straight from an aggregation.
+Edges meet their nodes through `lookup`, weighted by degree, so those of a hub or of a giant
+component's root are never gathered in one task.
 """
 
 from functools import reduce
@@ -10,6 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from swipewatch.operators.joins import lookup
 from swipewatch.storage import Scratch
 
 
@@ -17,6 +18,12 @@ def _descending(one: str, other: str) -> list[Column]:
     return [F.greatest(one, other).alias("node"), F.least(one, other).alias("root")]
 
 
+def _parents(links: DataFrame) -> DataFrame:
+    """Every linked node with its least smaller neighbour, if it has one, and its `degree`."""
+    ends = links.unionByName(links.select(F.col("root").alias("node")), allowMissingColumns=True)
+    return ends.groupBy("node").agg(F.min("root").alias("parent"), F.count("*").alias("degree"))
+
+
 def component_roots(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """(node, root) for every linked node that is not itself the least of its component.
 
@@ -28,11 +35,11 @@ def component_roots(edges: DataFrame, scratch: Scratch) -> DataFrame:
     node, root = F.col("node"), F.col("root")
     links = scratch.store(edges.select(_descending(*edges.columns)).where(node != root).distinct())
     while True:
-        parents = scratch.store(links.groupBy("node").agg(F.min("root").alias("parent")))
+        parents = scratch.store(_parents(links))
+        with_parent = lookup(links, parents, ["node"], "degree").drop("degree")
         is_parent_link = root == F.col("parent")
         moved = (
-            links.join(parents, "node")
-            .join(parents.toDF("root", "grandparent"), "root", "left")
+            lookup(with_parent, parents.toDF("root", "grandparent", "degree"), ["root"], "degree")
             .select(
                 F.when(is_parent_link, node).otherwise(F.col("parent")).alias("one"),
                 F.coalesce("grandparent", "root").alias("other"),
@@ -48,22 +55,17 @@ def component_roots(edges: DataFrame, scratch: Scratch) -> DataFrame:
             return links.drop("moved")
 
 
-def _chain_shortcuts(arcs: DataFrame, scratch: Scratch) -> list[DataFrame]:
+def _chain_shortcuts(arcs: DataFrame, nodes: DataFrame, scratch: Scratch) -> list[DataFrame]:
     """Arcs that span 2, 4, 8, ... edges along chains, that is, through nodes with two neighbours.
 
     A chain goes on in exactly one way, so no level has more arcs than the graph.
     """
-    passages = scratch.store(
-        arcs.groupBy(F.col("tail").alias("head"))
-        .agg(F.count("*").alias("degree"), F.min("head").alias("one"), F.max("head").alias("other"))
-        .where(F.col("degree") == 2)
-    )
     # A walk leaves `tail` through `second`, ends at `head` and could go on to `onward`.
-    walks = arcs.join(passages, "head", "left").select(
+    walks = lookup(arcs, nodes.withColumnRenamed("node", "head"), ["head"], "degree").select(
         "tail",
         F.col("head").alias("second"),
         "head",
-        F.expr("if(tail = one, other, one) AS onward"),
+        F.expr("if(degree = 2, if(tail = one, other, one), NULL) AS onward"),
         F.col("head").alias("least"),
         "length",
     )
@@ -99,17 +101,23 @@ def nearest_sources(edges: DataFrame, sources: DataFrame, scratch: Scratch) -> D
         for tail, head in ((one, other), (other, one))
     ]
     arcs = scratch.store(edges.select(F.inline(F.array(both_ways)), "length"))
-    routes = reduce(DataFrame.unionByName, _chain_shortcuts(arcs, scratch), arcs)
+    nodes = scratch.store(
+        arcs.groupBy(F.col("tail").alias("node")).agg(
+            F.count("*").alias("degree"), F.min("head").alias("one"), F.max("head").alias("other")
+        )
+    )
+    routes = reduce(DataFrame.unionByName, _chain_shortcuts(arcs, nodes, scratch), arcs)
+    leaving = routes.withColumnRenamed("tail", "node")
 
     # `fresh` sorts last, so an offer that only equals the known route does not count as news.
     reached = scratch.store(
         sources.toDF("node").selectExpr("node", "0 AS distance", "node AS source", "true AS fresh")
     )
     while not reached.where("fresh").isEmpty():
-        offers = (
-            reached.where("fresh")
-            .join(routes, F.col("node") == F.col("tail"))
-            .selectExpr("head AS node", "distance + length AS distance", "source", "fresh")
+        improved = reached.where("fresh").join(nodes.select("node", "degree"), "node")
+        frontier = scratch.store(improved)
+        offers = lookup(leaving, frontier, ["node"], "degree").selectExpr(
+            "head AS node", "distance + length AS distance", "source", "fresh"
         )
         best = (
             reached.withColumn("fresh", F.lit(False))
@@ -118,5 +126,5 @@ def nearest_sources(edges: DataFrame, sources: DataFrame, scratch: Scratch) -> D
             .agg(F.min(F.struct("distance", "source", "fresh")).alias("route"))
         )
         previous, reached = reached, scratch.store(best.select("node", "route.*"))
-        scratch.release(previous)
+        scratch.release(previous, frontier)
     return reached.drop("fresh")

@@ -6,7 +6,7 @@ from itertools import pairwise
 
 import pytest
 
-from swipewatch.operators import rings
+from swipewatch.operators import joins, rings
 from swipewatch.operators.graphs import component_roots, nearest_sources
 from swipewatch.schema import LONG, layout
 from swipewatch.storage import Scratch, literal_rows
@@ -73,6 +73,19 @@ def test_distances_in_few_passes(spark):
     assert scratch.tables < 50
 
 
+def test_hubs_beyond_the_broadcast_ones_lose_no_edge(spark, monkeypatch, configure):
+    monkeypatch.setattr(joins, "MAX_HOT_KEYS", 1)
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    edges = [(hub, leaf) for hub, low in ((0, 1), (99, 40)) for leaf in range(low, low + 40)]
+    table, origin = edge_table(spark, edges), literal_rows(spark, [(3,)], layout(node=LONG))
+    with Scratch() as scratch:
+        roots = rows_of(component_roots(table, scratch), "node", "root")
+        reached = nearest_sources(table.selectExpr("*", "1 AS length"), origin, scratch)
+        routes = dict(rows_of(reached, "node", "struct(distance, source)"))
+    assert roots == [(node, 0) for node in (*range(1, 80), 99)]
+    assert routes == search(edges, [3])
+
+
 @pytest.fixture
 def household(spark):
     uses = [("a", "d1"), ("b", "d1"), ("b", "c"), ("e", "c"), ("c", ""), ("d", ""), (None, "d1")]
