@@ -13,6 +13,7 @@ from swipewatch.cli import maintenance, services
 from swipewatch.cli.options import add_options, arguments_for
 from swipewatch.session import build_session
 from swipewatch.sinks.swap import replace_table
+from swipewatch.storage import releasing_tables
 from swipewatch.streaming.service import StreamFailure
 
 log = logging.getLogger(__name__)
@@ -33,6 +34,7 @@ COMMANDS = {
     "inventory": maintenance.inventory,
     "scan": maintenance.scan,
     "compact": maintenance.compact,
+    "compact-folder": maintenance.compact_folder,
     "reprocess": maintenance.reprocess,
     "merge": maintenance.merge,
     "publish": maintenance.publish,
@@ -62,8 +64,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+@releasing_tables()
 def execute(spark: SparkSession, options: argparse.Namespace) -> int:
-    """Run the parsed command and return the exit status."""
+    """Run the parsed command and return the exit status. Its intermediate tables go afterwards."""
     try:
         result = options.run(spark, **arguments_for(options.run, options))
     except StreamFailure as failure:

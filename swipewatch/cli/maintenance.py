@@ -8,10 +8,11 @@ from swipewatch import storage
 from swipewatch.cli.addresses import documents_at, read_messages, topic_at
 from swipewatch.operators.alerts import count_documents, decode_alert_messages, first_transactions
 from swipewatch.operators.publishing import to_topic_records
-from swipewatch.schema import ALERT_DOCUMENT, DELIVERY
+from swipewatch.schema import ALERT_DOCUMENT, DELIVERY, LONG, layout
 from swipewatch.settings import AMOUNT_THRESHOLD
 from swipewatch.sinks.corrections import merge_records, reprocess_records
 from swipewatch.sinks.lake import DAY_LAYOUT, TARGET_FILE_BYTES, Lake
+from swipewatch.sinks.outlets import FolderSink
 
 
 def inventory(spark: SparkSession, lake: str) -> DataFrame:
@@ -35,6 +36,15 @@ def compact(
     return storage.literal_rows(spark, rewritten, DAY_LAYOUT)
 
 
+def compact_folder(spark: SparkSession, folder: str, file_format: str = "parquet") -> DataFrame:
+    """Merge the batches that a live job left in an output folder, and count them.
+
+    Alert messages have the format `text`. Leave out folders that another stream reads as its topic.
+    """
+    merged = FolderSink(folder, file_format).compact(spark)
+    return storage.literal_rows(spark, [(merged,)], layout(batches_merged=LONG))
+
+
 def reprocess(
     spark: SparkSession, topic: str, lake: str, alerts: str, threshold: float = AMOUNT_THRESHOLD
 ) -> DataFrame:

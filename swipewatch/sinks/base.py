@@ -1,5 +1,6 @@
 """What every destination of a stream has in common."""
 
+import re
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame
@@ -21,6 +22,12 @@ class Batch(NamedTuple):
     def label(self) -> str:
         return f"{self.stream_id}.{self.number:010d}"
 
+    @classmethod
+    def labelled(cls, name: str) -> "Batch | None":
+        """The batch whose label is `name`, if it is one."""
+        parts = re.fullmatch(r"(.+)\.(\d{10})", name)
+        return cls(parts[1], int(parts[2])) if parts else None
+
 
 class Sink(Protocol):
     def write(self, rows: DataFrame, batch: Batch) -> None:

@@ -1,7 +1,9 @@
 """Plain destinations: a folder of batches, any Spark connector, the terminal."""
 
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -9,6 +11,10 @@ from pyspark.sql.types import StructType
 from swipewatch import storage
 from swipewatch.schema import TEXT, layout
 from swipewatch.sinks.base import Batch
+from swipewatch.sinks.swap import finish_swaps, swap_parts, unfinished_swaps
+
+# The formats that can be rewritten without a schema, and the endings that Spark gives their files.
+_FILE_ENDINGS = {"parquet": "parquet", "text": "txt"}
 
 
 @dataclass(frozen=True)
@@ -32,6 +38,8 @@ class FolderSink:
         """The columns in `schema` of all that has been written."""
         if not storage.exists(spark, self.path):
             return storage.no_rows(spark, schema)
+        if unfinished_swaps(spark, self.path):
+            raise RuntimeError(f"{self.path} is being compacted; if that crashed, compact it again")
         reader = spark.read.format(self.file_format).schema(schema)
         return reader.load(self.path, recursiveFileLookup=True)
 
@@ -39,6 +47,31 @@ class FolderSink:
         """The lines of a text folder as records, each with its text in `value` as well."""
         return self.read(spark, layout(value=TEXT)).selectExpr("value", "value AS record_value")
 
+    def compact(self, spark: SparkSession) -> int:
+        """Merge the batches' subfolders into one with few files, and return how many they were.
+
+        Each stream's latest batch stays, because that is how a repeat of it is recognised, so the
+        streams may go on writing. What was merged before is not rewritten. A stream that reads the
+        folder would take the merged files for new ones.
+        """
+        finish_swaps(spark, self.path)
+        batches = sorted(filter(None, map(Batch.labelled, storage.visible_names(spark, self.path))))
+        settled = [old.label for old, new in pairwise(batches) if old.stream_id == new.stream_id]
+        if len(settled) < 2:
+            return 0
+        folders, ending = [f"{self.path}/{n}" for n in settled], _FILE_ENDINGS.get(self.file_format)
+        if not (ending and storage.any_match(spark, f"{folders[0]}/*.{ending}")):
+            raise ValueError(f"cannot compact {self.path} as {self.file_format}")
+        rows = spark.read.format(self.file_format).load(folders, mergeSchema=True)
+        merged = f"merged-{uuid.uuid4().hex}"
+
+        def write(staged: str) -> list[str]:
+            rows.hint("rebalance").write.format(self.file_format).save(f"{staged}/{merged}")
+            return [merged]
+
+        swap_parts(spark, self.path, settled, write)
+        return len(settled)
+
 
 @dataclass(frozen=True)
 class ConnectorSink:

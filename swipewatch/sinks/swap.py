@@ -18,7 +18,7 @@ _PENDING, _READY = "_swaps", "_ready"
 _PARALLEL_MOVES = 8
 
 
-def _swap(
+def swap_parts(
     spark: SparkSession, table: str, outgoing: Iterable[str], write: Callable[[str], list[str]]
 ) -> None:
     """Exchange the `outgoing` parts of a table for those that `write` creates and returns."""
@@ -78,7 +78,7 @@ def replace_files(
         written = spark.read.schema(rows.schema).parquet(staged)
         return storage.files_read(written, len(partition_by))
 
-    _swap(spark, table, outgoing, write)
+    swap_parts(spark, table, outgoing, write)
 
 
 def replace_folder(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
@@ -89,7 +89,7 @@ def replace_folder(spark: SparkSession, path: str, write: Callable[[str], None])
         return [""]
 
     finish_swaps(spark, path)
-    _swap(spark, path, [""] if storage.exists(spark, path) else [], write_whole)
+    swap_parts(spark, path, [""] if storage.exists(spark, path) else [], write_whole)
 
 
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

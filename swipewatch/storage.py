@@ -3,8 +3,9 @@
 import json
 import tempfile
 import uuid
-from collections.abc import Iterable
-from contextlib import ExitStack
+from collections.abc import Iterable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
@@ -152,15 +153,6 @@ class NewFolder:
         files.delete(located, True)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder, for a result that is read later.
-
-    Unlike a cache, the table survives lost executors, cuts the lineage and tells the optimizer
-    its true size.
-    """
-    return NewFolder(rows.sparkSession, "table").store(rows)
-
-
 class Scratch:
     """Intermediate tables in the shared folder that last until the end of a `with` block."""
 
@@ -185,3 +177,29 @@ class Scratch:
         """Give up tables returned by `store` before the block ends."""
         for table in tables:
             self._folders.pop(table).discard()
+
+
+_table_owner: ContextVar[Scratch | None] = ContextVar("table_owner", default=None)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into the shared folder, for a result that is read later.
+
+    Unlike a cache, the table survives lost executors, cuts the lineage and tells the optimizer
+    its true size. It stays for good, unless it is made within `releasing_tables`.
+    """
+    return (_table_owner.get() or NewFolder(rows.sparkSession, "table")).store(rows)
+
+
+@contextmanager
+def releasing_tables() -> Iterator[None]:
+    """At the end of a `with` block, delete the tables that this thread materialized within it.
+
+    The results of many operators rest on such tables, so save or use them inside the block.
+    """
+    with Scratch() as scratch:
+        outer = _table_owner.set(scratch)
+        try:
+            yield
+        finally:
+            _table_owner.reset(outer)

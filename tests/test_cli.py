@@ -13,6 +13,7 @@ from swipewatch.cli.main import build_parser, execute
 from swipewatch.cli.options import arguments_for
 from swipewatch.schema import DELIVERY, ENVELOPE, MESSAGE_V2, TEXT, TOPIC_RECORD, layout
 from swipewatch.settings import WindowRule
+from swipewatch.sinks.base import Batch
 from swipewatch.sinks.outlets import ConnectorSink, ConsoleSink, FolderSink
 from swipewatch.sources.tables import table_path
 from swipewatch.sources.topics import StartPosition, from_kafka_layout
@@ -58,6 +59,21 @@ def test_a_job_prints_and_saves_its_result(spark, swipewatch, data_dir, tmp_path
     assert spark.read.parquet(str(tmp_path / "sample")).count() == 3
 
 
+def test_a_command_leaves_no_intermediate_table(spark, swipewatch, data_dir, tmp_path):
+    shared = spark.conf.get("spark.checkpoint.dir")
+    before = set(os.listdir(shared))
+    assert swipewatch(f"run alert_latency --data-dir {data_dir} --save ~/latency") == 0
+    assert set(os.listdir(shared)) == before
+    assert spark.read.parquet(str(tmp_path / "latency")).count() > 0
+
+
+def test_an_output_folder_is_compacted(spark, swipewatch, tmp_path):
+    for number in range(4):
+        FolderSink(f"{tmp_path}/alerts").write(spark.range(1), Batch("stream", number))
+    assert swipewatch("compact-folder --folder ~/alerts") == 0
+    assert len(os.listdir(tmp_path / "alerts")) == 2
+
+
 def test_published_transactions_come_out_of_the_live_job_unchanged(spark, swipewatch, tmp_path):
     sent = deliveries(spark, {}, {"amount": 200.0}, {"customer_id": "é", "metadata": {"k": None}})
     sent.write.parquet(str(tmp_path / "archive"))

@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from swipewatch import storage
-from swipewatch.schema import LONG, layout
+from swipewatch.schema import LONG, TEXT, layout
 from swipewatch.session import by_default
 from swipewatch.sinks.base import Batch
 from swipewatch.sinks.keyed import KeyedTable
@@ -46,6 +46,18 @@ def test_scratch_tables_are_removed_even_after_an_error(spark):
     assert set(shared.iterdir()) == before
 
 
+def test_a_block_releases_only_the_tables_made_within_it(spark):
+    shared, earlier = Path(storage.shared_folder(spark)), storage.materialize(spark.range(1))
+    before = set(shared.iterdir())
+    with storage.releasing_tables():
+        outer = storage.materialize(spark.range(2))
+        with storage.releasing_tables():
+            storage.materialize(spark.range(3))
+        assert (outer.count(), len(set(shared.iterdir()) - before)) == (2, 1)
+    assert set(shared.iterdir()) == before
+    assert (earlier.count(), storage.materialize(spark.range(4)).count()) == (1, 4)
+
+
 def test_a_replaced_table_is_kept_and_a_failed_write_changes_nothing(spark, tmp_path):
     path = str(tmp_path / "report")
     replace_table(spark.range(1), path)
@@ -84,6 +96,52 @@ def test_a_folder_sink_stores_a_repeated_batch_once_and_a_failed_one_not_at_all(
     assert rows_of(sink.read(spark, layout(id=LONG)), "id") == [(0,), (0,)]
 
 
+def filled_sink(spark, folder: Path, batches: list[Batch], file_format: str) -> FolderSink:
+    """A sink in which each batch is one row that holds its label."""
+    sink = FolderSink(str(folder / "sink"), file_format)
+    for batch in batches:
+        sink.write(storage.literal_rows(spark, [(batch.label,)], layout(value=TEXT)), batch)
+    return sink
+
+
+def labels_in(spark, sink: FolderSink) -> list[str]:
+    return [label for (label,) in rows_of(sink.read(spark, layout(value=TEXT)), "value")]
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "text"])
+def test_a_compacted_folder_keeps_its_rows_and_still_knows_repeats(spark, tmp_path, file_format):
+    batches = [Batch(stream, number) for stream in ("one", "other") for number in range(3)]
+    sink = filled_sink(spark, tmp_path, batches, file_format)
+    assert [sink.compact(spark), sink.compact(spark)] == [4, 0]
+    filled_sink(spark, tmp_path, [Batch("one", 2), Batch("other", 2)], file_format)
+    assert len(list(Path(sink.path).rglob("part-*"))) == 3
+    assert labels_in(spark, sink) == [batch.label for batch in batches]
+
+
+def test_an_interrupted_folder_compaction_is_noticed_and_finished(spark, tmp_path):
+    batches, move = [Batch("one", number) for number in range(4)], storage.move
+    sink = filled_sink(spark, tmp_path, batches[:3], "parquet")
+
+    def crash_before_the_new_files(spark, source, target):
+        if target.startswith(sink.path):
+            raise ConnectionError("the job is lost")
+        move(spark, source, target)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(storage, "move", crash_before_the_new_files)
+        sink.compact(spark)
+    with pytest.raises(RuntimeError, match="compact it again"):
+        labels_in(spark, sink)
+    filled_sink(spark, tmp_path, batches[3:], "parquet").compact(spark)
+    assert labels_in(spark, sink) == [batch.label for batch in batches]
+
+
+def test_a_folder_is_not_compacted_in_another_format_than_its_own(spark, tmp_path):
+    sink = filled_sink(spark, tmp_path, [Batch("one", number) for number in range(3)], "parquet")
+    with pytest.raises(ValueError, match="as text"):
+        FolderSink(sink.path, "text").compact(spark)
+
+
 def test_a_connector_gets_its_options_but_never_shows_them(spark, tmp_path):
     sink = ConnectorSink("json", {"path": str(tmp_path / "hidden")})
     sink.write(spark.range(2), Batch("stream", 0))
