@@ -14,7 +14,7 @@ from swipewatch.llm.mixing import apply_mixture
 from swipewatch.llm.near_dedup import drop_near_duplicates
 from swipewatch.llm.packing import pack_documents
 from swipewatch.llm.substring_dedup import drop_repeated_passages
-from swipewatch.storage import materialize
+from swipewatch.storage import NewFolder, releasing_tables
 
 # About fifty words, even in a language of short ones.
 PASSAGE_BYTES = 250
@@ -55,11 +55,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents in `sf_dir`, storing each result in the shared folder."""
+    """Apply the stages to the documents in `sf_dir`, storing each result in the shared folder.
+
+    A stage's tables are deleted as soon as nothing rests on them, and only the last result stays.
+    """
     docs, stored = read_corpus(spark, sf_dir), []
     with workspace(spark) as scratch:
         for _, stage in STAGES[:-1]:
-            docs = scratch.store(stage(spark, docs, sf_dir))
+            with releasing_tables():
+                docs = scratch.store(stage(spark, docs, sf_dir))
             scratch.release(*stored)
             stored = [docs]
-        return materialize(STAGES[-1][1](spark, docs, sf_dir))
+        with releasing_tables():
+            return NewFolder(spark, "sequences").store(STAGES[-1][1](spark, docs, sf_dir))

@@ -1,10 +1,11 @@
+import os
 import random
 from collections import Counter
 
 import pytest
 
 import corpus_pipeline
-from swipewatch.storage import materialize
+from swipewatch.storage import materialize, shared_folder
 from tests.llm.corpora import corpus, odd_rows, prose, with_clashes
 
 PASSAGE = prose(100, 90)
@@ -73,6 +74,8 @@ def test_unlabelled_documents_with_letters_stay(spark):
     assert ids(corpus_pipeline.filter_by_language(spark, docs, "").collect()) == Counter([1])
 
 
-def test_no_documents(spark, tmp_path):
+def test_no_documents_leave_just_an_empty_result(spark, tmp_path):
     corpus(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
+    before = set(os.listdir(shared_folder(spark)))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    assert len(set(os.listdir(shared_folder(spark))) - before) == 1
