@@ -20,6 +20,9 @@ _KNOWN_COLUMNS = layout(
     consumer_version=TEXT,
 )
 
+# Counting the state's rows costs a read before every write, and nobody watches a replay's metrics.
+_UNCOUNTED_STATE = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false"}
+
 
 def columns(*names: str) -> StructType:
     """The layout of the named transaction columns, for reading an output back."""
@@ -44,7 +47,7 @@ def play_in_arrival_order(
 ) -> None:
     """Stream `rows` through `job` to their end. Called again, it goes on where it was stopped."""
     service, replay = catch_up_service(rows.sparkSession, folder), Replay(rows, f"{folder}/replay")
-    with by_default(service.spark, replay.state_settings()):
+    with by_default(service.spark, replay.state_settings() | _UNCOUNTED_STATE):
         for step in replay:
             if step.is_last:
                 service.end_input()
