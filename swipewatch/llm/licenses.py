@@ -3,12 +3,13 @@
 Templates are reduced to winnowed fingerprints (Schleimer, Wilkerson and Aiken, "Winnowing: Local
 Algorithms for Document Fingerprinting", 2003), which an inverted index holds. Where a text has
 enough of a template's fingerprints at about the right distances, the two are aligned word by word
-within a band around that place.
+within a band around each such place, so a notice that is repeated is found every time.
 """
 
 import re
 import string
-from bisect import bisect_right
+from bisect import bisect_right, insort
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
@@ -148,7 +149,11 @@ class TemplateIndex:
         return np.concatenate(hits, axis=1)
 
     def _candidates(self, data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, ...]]:
-        """(text, template, word, byte) amid each large cluster of hits on nearby diagonals."""
+        """(text, template, word, byte) amid every diagonal of the large clusters of hits.
+
+        A cluster can hold any number of notices, since a phrase that recurs in the template links
+        neighbouring ones. The diagonals with the most hits come first.
+        """
         posting, letter, place = self._hits(data)
         diagonal = letter - self._letters[posting]
         columns = np.array([diagonal, self._owners[posting], owners(bounds, place)])
@@ -158,19 +163,32 @@ class TemplateIndex:
         is_first |= (np.diff(template, prepend=-1) != 0) | (np.diff(text, prepend=-1) != 0)
         firsts = np.flatnonzero(is_first)
         sizes = np.diff(firsts, append=len(order))
-        seeds = (firsts + sizes // 2)[sizes >= self._needed[template[firsts]]]
+        in_large = np.repeat(sizes >= self._needed[template[firsts]], sizes)
+        starts = np.flatnonzero(is_first | (np.diff(diagonal, prepend=0) != 0))
+        counts = np.diff(starts, append=len(order))
+        middles = (starts + counts // 2)[np.argsort(-counts, kind="stable")]
+        seeds = middles[in_large[middles]]
         hits = order[seeds]
         found = text[seeds], template[seeds], self._words[posting[hits]], place[hits]
         return zip(*(column.tolist() for column in found))
 
-    def _verify(self, text: np.ndarray, template: int, word: int, place: int) -> tuple[int, Match]:
-        """Align a template whose `word` seems to lie at byte `place`; also rate the match."""
+    def _verify(
+        self, text: np.ndarray, template: int, word: int, place: int, min_coverage: float
+    ) -> tuple[int, Match] | None:
+        """Align a template whose `word` seems to lie at byte `place`; rate the match, if any."""
         name, expected, size = self._templates[template]
         low = max(0, place - 4 * size - 128)
         tokens = list(TOKEN.finditer(text[low : place + 4 * size + 128].tobytes().lower()))
         diagonal = bisect_right(tokens, place - low, key=re.Match.start) - 1 - word
         band = min(BAND_WORDS, len(expected) // 2)
-        best = align(expected, [token[0] for token in tokens], diagonal, band)
+        words = [token[0] for token in tokens]
+        # No alignment matches more words than the band holds, and counting them is much cheaper.
+        in_band = words[max(0, diagonal - band) : diagonal + band + len(expected)]
+        if (Counter(expected) & Counter(in_band)).total() / len(expected) < min_coverage:
+            return None
+        best = align(expected, words, diagonal, band)
+        if best.matched / len(expected) < min_coverage:
+            return None
         span = low + tokens[best.first].start(), low + tokens[best.last].end()
         rating = best.score - (len(expected) - best.matched)
         return rating, Match(name, best.matched / len(expected), best.matched, *span)
@@ -178,10 +196,16 @@ class TemplateIndex:
     def scan(self, texts: pa.Array, min_coverage: float) -> list[list[Match]]:
         data, bounds = flat_bytes(texts)
         rated: list[list[tuple[int, Match]]] = [[] for _ in texts]
+        found: dict[tuple[int, int], list[Match]] = defaultdict(list)
         for text, template, word, place in self._candidates(data, bounds):
             low, high = bounds[text : text + 2].tolist()
-            rating, match = self._verify(data[low:high], template, word, place - low)
-            if match.coverage >= min_coverage:
+            earlier = found[text, template]
+            at = bisect_right(earlier, place - low, key=lambda other: other.end)
+            if at < len(earlier) and earlier[at].start <= place - low:
+                continue
+            if verified := self._verify(data[low:high], template, word, place - low, min_coverage):
+                rating, match = verified
+                insort(earlier, match, key=lambda other: other.end)
                 rated[text].append((-rating, match))
         return [_without_overlaps(match for _, match in sorted(own)) for own in rated]
 

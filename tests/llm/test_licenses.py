@@ -53,6 +53,20 @@ def test_repeated_and_different_notices_are_all_reported():
     assert [match.license for match in found] == [*["all-rights-reserved"] * 3, "CC-BY-NC-4.0"]
 
 
+@pytest.mark.parametrize("copies", [2, 3, 10])
+# The copyright line is made up for the test.
+@pytest.mark.parametrize("lead", ["", "Copyright (c) 2020 Example Corporation and contributors\n"])
+def test_adjacent_copies_of_every_template_are_all_reported(copies, lead):
+    found = scan(*(f"{lead}{text}\n" * copies for _, text in COMMON_TEMPLATES))
+    named = [[(match.license, match.coverage) for match in own] for own in found]
+    assert named == [[(name, 1)] * copies for name, _ in COMMON_TEMPLATES]
+
+
+def test_an_edited_copy_is_found_among_fragments_and_verbatim_ones():
+    (found,) = scan("\n".join([MIT, MIT[:150], MIT.replace("merge, ", ""), MIT[150:], MIT]))
+    assert [match.matched_words for match in found] == [49, 48, 49]
+
+
 def test_fragments_and_notices_split_over_two_texts_do_not_match():
     texts = MIT[:120], "Seats were reserved for all rights holders", "All rights", "reserved"
     assert not any(scan(*texts))
