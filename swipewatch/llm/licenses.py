@@ -149,7 +149,7 @@ class TemplateIndex:
         return np.concatenate(hits, axis=1)
 
     def _candidates(self, data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, ...]]:
-        """(text, template, word, byte) amid every diagonal of the large clusters of hits.
+        """(text, template, word, byte) amid every diagonal with enough hits on and around it.
 
         A cluster can hold any number of notices, since a phrase that recurs in the template links
         neighbouring ones. The diagonals with the most hits come first.
@@ -161,13 +161,13 @@ class TemplateIndex:
         diagonal, template, text = columns[:, order]
         is_first = np.diff(diagonal, prepend=0) > self._drift[template]
         is_first |= (np.diff(template, prepend=-1) != 0) | (np.diff(text, prepend=-1) != 0)
-        firsts = np.flatnonzero(is_first)
-        sizes = np.diff(firsts, append=len(order))
-        in_large = np.repeat(sizes >= self._needed[template[firsts]], sizes)
-        starts = np.flatnonzero(is_first | (np.diff(diagonal, prepend=0) != 0))
-        counts = np.diff(starts, append=len(order))
+        # All diagonals on one line, on which different clusters are out of each other's reach.
+        reach = 2 * MAX_DRIFT_LETTERS
+        line = np.where(is_first, reach + 1, np.diff(diagonal, prepend=0)).cumsum()
+        nearby = np.searchsorted(line, line + reach, "right") - np.searchsorted(line, line - reach)
+        _, starts, counts = np.unique(line, return_index=True, return_counts=True)
         middles = (starts + counts // 2)[np.argsort(-counts, kind="stable")]
-        seeds = middles[in_large[middles]]
+        seeds = middles[nearby[middles] >= self._needed[template[middles]]]
         hits = order[seeds]
         found = text[seeds], template[seeds], self._words[posting[hits]], place[hits]
         return zip(*(column.tolist() for column in found))
@@ -229,7 +229,9 @@ def scan_licenses(
     `templates` are (license, wording), of which ASCII letters and digits count; they are broadcast
     and may total `MAX_TEMPLATE_BYTES`. A match has its `license`, the `coverage` (the share of the
     template's words that align), `matched_words`, and its `start` and `end` in UTF-8 bytes. Of
-    overlapping matches the one that fits best stays, on a tie the first license by name.
+    overlapping matches the one that fits best stays, on a tie the first license by name. So a whole
+    license text is preferred to its opening, which is a template too: if only that one reaches
+    `min_coverage`, coverage and span refer to the opening.
 
     A null or empty text has no matches. Rows are judged one by one, so repeats and other columns
     do not matter; a column `matches` is replaced.

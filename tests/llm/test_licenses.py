@@ -6,7 +6,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from swipewatch.llm import jobs, licenses
-from swipewatch.llm.license_templates import COMMON_TEMPLATES, NOTICES
+from swipewatch.llm.license_templates import BSD_DISCLAIMER, COMMON_TEMPLATES, NOTICES
 from swipewatch.llm.licenses import TemplateIndex, align, scan_licenses
 from tests.llm.corpora import corpus, odd_rows, prose, with_clashes
 
@@ -67,6 +67,32 @@ def test_an_edited_copy_is_found_among_fragments_and_verbatim_ones():
     assert [match.matched_words for match in found] == [49, 48, 49]
 
 
+@pytest.mark.parametrize("chosen", [(0, 1), (0, 1, 3), (0, 1, 2, 3)])
+def test_a_whole_bsd_text_is_spanned_and_named_by_its_clauses(chosen):
+    # The copyright holder is made up for the test.
+    clauses = [
+        "Redistributions of source code must retain the above copyright notice, this list of "
+        "conditions and the following disclaimer.",
+        "Redistributions in binary form must reproduce the above copyright notice, this list of "
+        "conditions and the following disclaimer in the documentation and/or other materials "
+        "provided with the distribution.",
+        "All advertising materials mentioning features or use of this software must display the "
+        "following acknowledgement: This product includes software developed by Example Ltd.",
+        "Neither the name of Example Ltd nor the names of its contributors may be used to endorse "
+        "or promote products derived from this software without specific prior written permission.",
+    ]
+    text = "\n * ".join([dict(NOTICES)["BSD"], *(clauses[at] for at in chosen), BSD_DISCLAIMER])
+    ((match,),) = scan(text)
+    assert (match.license, match.start, match.end) == (f"BSD-{len(chosen)}-Clause", 0, len(text))
+
+
+def test_a_changed_condition_lowers_the_coverage():
+    whole = max((text for name, text in COMMON_TEMPLATES if name == "MIT"), key=len)
+    (intact,), (changed,) = scan(whole, whole.replace("shall be included", "may be omitted"))
+    assert (intact.matched_words, intact.coverage, intact.end) == (163, 1, len(whole))
+    assert (changed.license, changed.coverage) == ("MIT", 161 / 163)
+
+
 def test_fragments_and_notices_split_over_two_texts_do_not_match():
     texts = MIT[:120], "Seats were reserved for all rights holders", "All rights", "reserved"
     assert not any(scan(*texts))
