@@ -9,7 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from swipewatch.llm.frames import workspace
 from swipewatch.llm.jobs import read_corpus, standard_mixture
-from swipewatch.llm.language_id import keep_known_languages, train_language_model
+from swipewatch.llm.language_id import (
+    code_length_limits,
+    keep_known_languages,
+    train_language_model,
+)
 from swipewatch.llm.mixing import apply_mixture
 from swipewatch.llm.near_dedup import drop_near_duplicates
 from swipewatch.llm.packing import pack_documents
@@ -22,7 +26,8 @@ PASSAGE_BYTES = 250
 
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the labelled languages, and drop the documents that are written in none of them."""
-    return keep_known_languages(docs, train_language_model(docs))
+    model = train_language_model(docs)
+    return keep_known_languages(docs, model, limits=code_length_limits(docs, model))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

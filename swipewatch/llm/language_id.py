@@ -7,7 +7,7 @@ with exclusion: Moffat, "Implementing the PPM Data Compression Scheme", 1990). T
 after training, and a text belongs to the language that codes it in the fewest bits.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from swipewatch.llm.batches import flat_bytes, owners, split_batches
+from swipewatch.llm.batches import flat_bytes, owners, ranges, split_batches
 from swipewatch.llm.frames import carrying, restored, ship, utf8, workspace
 from swipewatch.storage import Scratch
 
@@ -28,6 +28,9 @@ MAX_MODEL_GRAMS = 1 << 24
 STEP_BYTES = 1 << 22
 # Code lengths are added as integers, so that a text's total does not depend on its batch.
 UNITS_PER_BIT = 1 << 24
+# What a text may take beyond its language's limit, so that one odd word does not sink a short one.
+SPARE_BITS = 64
+STRETCH_BYTES = 64
 
 
 def _last_bytes(count: int) -> np.uint64:
@@ -100,6 +103,17 @@ class ContextTree:
         chance[pending] /= 256 - excluded_bytes[pending]
         return -np.log2(chance)
 
+    def optimism(self) -> float:
+        """The bits per byte that new text costs more than learned text, by withholding a tenth."""
+        grams, counts, *_ = self._levels[0]
+        withheld = np.diff(counts.cumsum() // 10, prepend=0)
+        if not withheld.any():
+            return np.inf
+        rest = counts - withheld
+        without = ContextTree(grams[rest > 0], rest[rest > 0], len(self._levels) - 1)
+        extra = without.code_lengths(grams) - self.code_lengths(grams)
+        return max(0.0, float(np.average(extra, weights=withheld)))
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -111,16 +125,29 @@ class LanguageModel:
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
         """The bits of each whole text (rows) in each language (columns)."""
         data, bounds = flat_bytes(texts)
-        units = np.zeros((len(texts), len(self.trees)), np.int64)
+        return self._bits_between(data, bounds, bounds)
+
+    def excess_bits(self, texts: pa.Array, limits: np.ndarray) -> np.ndarray:
+        """Each text's bits beyond the `limits` per byte, every stretch in its own best language."""
+        data, bounds = flat_bytes(texts)
+        stretches = -(-np.diff(bounds) // STRETCH_BYTES)
+        text = np.repeat(np.arange(len(texts)), stretches)
+        cuts = np.append(bounds[text] + ranges(0, stretches) * STRETCH_BYTES, len(data))
+        bits = self._bits_between(data, bounds, cuts)
+        excess = bits.min(axis=1) - limits[bits.argmin(axis=1)] * np.diff(cuts)
+        return np.bincount(text, excess, len(texts)).astype(float)
+
+    def _bits_between(self, data: np.ndarray, bounds: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+        units = np.zeros((len(cuts) - 1, len(self.trees)), np.int64)
         for first, grams in _grams(data, bounds, self.order):
             encoded = pa.array(grams).dictionary_encode()
             distinct, which = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
             ascending, costs = distinct.argsort(), np.empty(len(distinct), np.int64)
-            starts = np.union1d(first, bounds[(bounds > first) & (bounds < first + len(grams))])
+            starts = np.union1d(first, cuts[(cuts > first) & (cuts < first + len(grams))])
             for column, tree in enumerate(self.trees.values()):
                 costs[ascending] = np.rint(tree.code_lengths(distinct[ascending]) * UNITS_PER_BIT)
                 totals = np.add.reduceat(costs[which], starts - first)
-                units[owners(bounds, starts), column] += totals
+                units[owners(cuts, starts), column] += totals
         return units / UNITS_PER_BIT
 
     def predict(self, texts: pa.Array) -> pa.Array:
@@ -217,17 +244,61 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
+def code_length_limits(
+    labelled: DataFrame, model: LanguageModel, quantile: float = 0.9, margin: float = 1.5
+) -> dict[str, float]:
+    """For each language, the bits per byte beyond which a text is not taken to be written in it.
+
+    Every text with a letter and a `lang` that the model knows is coded in that language. The limit
+    is `margin` times the `quantile` of their bits per byte, corrected for the model having learned
+    from such texts. Only a histogram per language is shuffled.
+    """
+    shared = ship(labelled.sparkSession, model)
+
+    def own_bits(texts: pa.Array, langs: pa.Array) -> pa.Array:
+        bits = np.zeros(len(texts))
+        for lang in langs.unique().to_pylist():
+            own = np.flatnonzero(pc.equal(langs, lang))
+            alone = LanguageModel(shared.value.order, {lang: shared.value.trees[lang]})
+            bits[own] = alone.predict(texts.take(own)).field("bits")
+        return pa.array(bits)
+
+    usable = labelled.select(F.col("lang").cast("string"), "text").where(
+        F.col("lang").isin(list(model.trees)) & F.col("text").rlike(LETTER)
+    )
+    rate = F.arrow_udf(own_bits, "double")(utf8("text"), "lang") / F.octet_length("text")
+    counts = usable.select("lang", F.round(rate, 2).alias("rate")).groupBy("lang", "rate").count()
+    usual = counts.groupBy("lang").agg(F.percentile("rate", quantile, F.col("count"))).collect()
+    return {lang: margin * (bits + model.trees[lang].optimism()) for lang, bits in usual}
+
+
 def keep_known_languages(
-    docs: DataFrame, model: LanguageModel, min_score: float = 0.5, max_bits_per_byte: float = 8
+    docs: DataFrame,
+    model: LanguageModel,
+    min_score: float = 0.5,
+    max_bits_per_byte: float = 8,
+    limits: Mapping[str, float] | None = None,
 ) -> DataFrame:
     """The rows, unchanged, whose text is in one of the model's languages.
 
     Rejected are texts that are null or have no letter, those for which no language reaches
     `min_score`, and those that even the best one codes in more than `max_bits_per_byte`; at 8 it
-    does not compress them at all. A model without languages can only reject the first kind.
+    does not compress them at all. That lets other languages of the same script through, unless the
+    `limits` of `code_length_limits` are given: a text must then keep to that of its best language,
+    but for `SPARE_BITS`. One that does not is judged stretch by stretch, since it may mix known
+    languages. A model without languages can only reject the first kind.
     """
     if not model.trees:
         return docs.where(F.col("text").rlike(LETTER))
     judged = identify_language(carrying(docs, "text"), model)
     is_known = (F.col("score") >= min_score) & (F.col("bits_per_byte") <= max_bits_per_byte)
+    if limits:
+        by_language = F.create_map(*(F.lit(each) for pair in limits.items() for each in pair))
+        spare = F.try_divide(F.lit(SPARE_BITS), F.octet_length("text"))
+        allowed = F.try_element_at(by_language, F.col("lang_pred")) + spare
+        doubtful = F.when(F.col("bits_per_byte") > allowed, utf8("text"))
+        shared = ship(docs.sparkSession, model)
+        rates = np.minimum([limits.get(lang, np.inf) for lang in model.trees], max_bits_per_byte)
+        excess = F.arrow_udf(lambda data: pa.array(shared.value.excess_bits(data, rates)), "double")
+        is_known &= excess(doubtful) <= SPARE_BITS
     return restored(judged.where(is_known), docs.columns)

@@ -74,6 +74,26 @@ def test_unlabelled_documents_with_letters_stay(spark):
     assert ids(corpus_pipeline.filter_by_language(spark, docs, "").collect()) == Counter([1])
 
 
+def test_an_unlabelled_language_in_the_same_script_goes(spark):
+    # Made up for the test: languages with the same letters and different words.
+    def speak(language: int, seed: int, words: int) -> str:
+        vocabulary = prose(language, 200, "aeilnost").split()
+        return " ".join(random.Random(seed).choices(vocabulary, k=words))
+
+    labelled = [(n, speak(n % 2, n, 150), f"l{n % 2}") for n in range(60)]
+    clean = [(100 + n, speak(n % 2, 100 + n, n), None) for n in (1, 2, 3, 8, 41, 500)]
+    clean.append((999, f"{speak(0, 1, 80)} {speak(1, 2, 70)}", None))
+    unknown = [(1000 + n, speak(7, n, n), None) for n in (20, 100, 500)]
+    kept = corpus_pipeline.filter_by_language(spark, corpus(spark, labelled + clean + unknown), "")
+    assert ids(kept.collect()) == ids(labelled + clean)
+
+
+def test_few_labelled_documents_do_not_rule_out_others_of_their_language(spark):
+    rows = [*((n, prose(n, 150)) for n in range(5)), (9, prose(9, 300), None)]
+    kept = corpus_pipeline.filter_by_language(spark, corpus(spark, rows), "")
+    assert ids(kept.collect()) == ids(rows)
+
+
 def test_no_documents_leave_just_an_empty_result(spark, tmp_path):
     corpus(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     before = set(os.listdir(shared_folder(spark)))
