@@ -20,7 +20,8 @@ from swipewatch.llm.packing import pack_documents
 from swipewatch.llm.substring_dedup import drop_repeated_passages
 from swipewatch.storage import NewFolder, releasing_tables
 
-# About fifty words, even in a language of short ones.
+# A passage has over fifty words, or as many bytes as fifty short ones: not all scripts have spaces.
+PASSAGE_WORDS = 51
 PASSAGE_BYTES = 250
 
 
@@ -37,7 +38,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out the passages that still occur twice, and drop documents that had nothing else."""
-    return drop_repeated_passages(docs, window=PASSAGE_BYTES)
+    return drop_repeated_passages(docs, window=PASSAGE_BYTES, words=PASSAGE_WORDS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,6 +11,9 @@ it. Equal windows have equal anchors, so shards that are dealt by anchor miss no
 
 A popular passage gives one anchor to more segments than a shard should hold. Those go through the
 same steps again with longer grams, which tell them apart; in the end the gram is the whole window.
+
+If passages also count from some number of words, the few runs of so many words that are shorter
+than a window are counted by digest. The longer ones consist of windows and are found with those.
 """
 
 from collections.abc import Iterator, Sequence
@@ -45,6 +48,7 @@ SPANS = "array<struct<start: long, end: long>>"
 ARROW_SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 CUTS = "key long, check long, start long, length long, anchor long, digest long, echoes boolean"
 SEGMENTS = "anchor long, digest long, copies long, crowded boolean, length long, data binary"
+RUNS = "key long, check long, start long, length long, digest long"
 FINDS = f"anchor long, digest long, copies long, spans {SPANS}"
 
 
@@ -54,25 +58,33 @@ def remove_repeats(
     whole_characters: bool = False,
     shard_bytes: int = 1 << 21,
     max_anchor_segments: int = 512,
+    words: int | None = None,
 ) -> DataFrame:
     """Remove each byte of `text` that lies in a `window`-byte string which also starts elsewhere.
 
     Returns every row of `docs` with `n_bytes`, `spans` (the maximal removed runs, as UTF-8 offsets
     with exclusive ends) and `kept` (the remaining bytes); other columns of those names are
     replaced. All occurrences go, within a document too, and no match crosses documents.
-    `whole_characters` widens the spans so that `kept` is valid UTF-8. The last two parameters size
-    the tasks and do not change the result.
+    `whole_characters` widens the spans so that `kept` is valid UTF-8. With `words`, every repeated
+    run of that many whole words goes too, however few bytes it has. `shard_bytes` and
+    `max_anchor_segments` size the tasks and do not change the result.
 
     A null text counts as empty, and a text of any length is searched whole. Every row is a
     document, even with a null or repeated `doc_id`, so repeated rows remove each other.
     """
     if window < 3:
         raise ValueError("window must be at least 3 bytes")
+    if words is not None and words < 1:
+        raise ValueError("words must be at least 1")
     grams = sorted({window // 3, window - window // 12, window})
     with workspace(docs.sparkSession) as scratch:
         search = _Search(window, shard_bytes, max_anchor_segments, scratch)
         texts = docs.select(*row_key(), utf8("text").alias("data"))
-        found = materialize(search.spans(texts, grams))
+        found = search.spans(texts, grams)
+        if words:
+            both = found.unionByName(search.short_runs(texts, words))
+            found = both.groupBy(PIECE).agg(F.flatten(F.collect_set("spans")).alias("spans"))
+        found = materialize(found)
 
     # Declared nondeterministic only so that a later filter does not get a second copy of it.
     excise = F.arrow_udf(
@@ -89,7 +101,9 @@ def remove_repeats(
     )
 
 
-def drop_repeated_passages(docs: DataFrame, window: int = 400) -> DataFrame:
+def drop_repeated_passages(
+    docs: DataFrame, window: int = 400, words: int | None = None
+) -> DataFrame:
     """`docs` with the repeats of `remove_repeats` cut out of `text`, at whole characters.
 
     `n_chars`, if there is such a column, follows. A document that loses everything but white space
@@ -101,7 +115,7 @@ def drop_repeated_passages(docs: DataFrame, window: int = 400) -> DataFrame:
     if "n_chars" in docs.columns:
         n_chars = F.length(rest).cast(docs.schema["n_chars"].dataType)
         results["n_chars"] = F.when(is_intact, carried(docs, "n_chars")).otherwise(n_chars)
-    cleaned = remove_repeats(given, window, whole_characters=True)
+    cleaned = remove_repeats(given, window, whole_characters=True, words=words)
     return restored(cleaned.where(is_intact | rest.rlike(WORD)), docs.columns, **results)
 
 
@@ -131,6 +145,15 @@ class _Search:
         span = F.expr("struct(shift + start AS start, shift + end AS end)")
         return placed.groupBy(PIECE).agg(F.collect_set(span).alias("spans"))
 
+    def short_runs(self, pieces: DataFrame, words: int) -> DataFrame:
+        """(key, check, spans) for each repeated run of `words` words that fills no window."""
+        store, keys = self._scratch.store, ["digest", "length"]
+        cut = partial(_short_runs, window=self._window, words=words)
+        runs = store(pieces.mapInArrow(cut, RUNS))
+        shared = store(runs.groupBy(keys).agg(F.count("*").alias("copies")).where("copies > 1"))
+        spans = F.expr("array(struct(start, start + length AS end))")
+        return lookup(runs, shared, keys, "copies").select(*PIECE, spans.alias("spans"))
+
     def _candidates(self, pieces: DataFrame, gram: int) -> DataFrame:
         """Where the segments lie whose anchor occurs more than once, in them or elsewhere."""
         store = self._scratch.store
@@ -229,6 +252,33 @@ def _cut(batches: Iterator[pa.RecordBatch], window: int, gram: int) -> Iterator[
         )
 
 
+def _short_runs(
+    batches: Iterator[pa.RecordBatch], window: int, words: int
+) -> Iterator[pa.RecordBatch]:
+    """Every run of `words` whole words of one piece that has fewer than `window` bytes."""
+    for batch in split_batches(batches, "data", BATCH_BYTES):
+        data, bounds = flat_bytes(batch["data"])
+        in_word = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+        continues = np.zeros(len(data) + 1, bool)
+        continues[1:-1] = in_word[1:] & in_word[:-1]
+        continues[bounds] = False
+        ends = np.flatnonzero(in_word & ~continues[1:])[words - 1 :] + 1
+        starts = np.flatnonzero(in_word & ~continues[:-1])[: len(ends)]
+        short = np.flatnonzero(ends - starts < window)
+        short = short[owners(bounds, starts[short]) == owners(bounds, ends[short] - 1)]
+        starts, ends, view = starts[short], ends[short], memoryview(data)
+        piece, slices = owners(bounds, starts), map(slice, starts.tolist(), ends.tolist())
+        digests = np.fromiter((xxhash.xxh3_64_intdigest(view[part]) for part in slices), np.uint64)
+        yield pa.record_batch(
+            {
+                **{name: batch[name].take(piece) for name in PIECE},
+                "start": starts - bounds[piece],
+                "length": ends - starts,
+                "digest": digests.view(np.int64),
+            }
+        )
+
+
 def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Slice the requested segments out of the pieces. A repeated row answers only once."""
     answered = set()

@@ -94,6 +94,26 @@ def test_few_labelled_documents_do_not_rule_out_others_of_their_language(spark):
     assert ids(kept.collect()) == ids(rows)
 
 
+def test_shared_passages_of_over_fifty_short_words_are_cut_and_shorter_ones_stay(spark):
+    def letters(seed: int, count: int) -> str:
+        return " ".join(random.Random(seed).choices("abcdefghé", k=count))
+
+    cut = [letters(1, 51), letters(2, 90), " ".join("z" * 51), FOREIGN]
+    staying = [letters(3, 50), letters(4, 25), prose(5, 30)]
+    rows, expected = [], {}
+    for n, passage in enumerate((cut + staying) * 2):
+        rows.append((n, f"<{n} {passage} {n}>"))
+        rest = f" {passage} " if passage in staying else "" if passage == FOREIGN else "  "
+        expected[n] = f"<{n}{rest}{n}>"
+    # Neither a passage that occurs once nor one that runs over two documents is a repeat.
+    once = letters(6, 60).split()
+    for n, words in enumerate([once, once[:30], once[30:]], 100):
+        rows.append((n, " ".join(words)))
+        expected[n] = " ".join(words)
+    kept = corpus_pipeline.remove_repeated_passages(spark, corpus(spark, rows).coalesce(1), "")
+    assert {row.doc_id: row.text for row in kept.collect()} == expected
+
+
 def test_no_documents_leave_just_an_empty_result(spark, tmp_path):
     corpus(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     before = set(os.listdir(shared_folder(spark)))
