@@ -17,7 +17,8 @@ _HELP = {
     "documents": "folder, or mongodb:database.collection",
     "messages": "folder, or kafka://servers/topic",
     "metrics": "folder for one row per sink and batch",
-    "debug": "print the verdicts of each batch",
+    "debug": "write every verdict to the folder debug-view beside the checkpoints",
+    "debug_print": "print every verdict of each batch",
     "debug_rows": "print only this many verdicts of each batch",
     "target": "folder, or kafka://servers/topic",
     "set_aside": "folder for the records that the job cannot use",

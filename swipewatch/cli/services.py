@@ -14,7 +14,7 @@ from swipewatch.operators.json_decoding import as_deliveries
 from swipewatch.schema import AVRO_RECORD, REGISTERED_SCHEMA
 from swipewatch.settings import ALERT_TRIGGER, AMOUNT_THRESHOLD, VelocityRule, WindowRule
 from swipewatch.sinks.lake import Lake
-from swipewatch.sinks.outlets import ConsoleSink, FolderSink
+from swipewatch.sinks.outlets import ConsoleSink, FolderSink, TeeSink
 from swipewatch.sources.topics import LATEST, KafkaTopic, StartPosition
 from swipewatch.streaming.dedup import start_dedup
 from swipewatch.streaming.detection import start_avro_detection, start_detection
@@ -98,6 +98,7 @@ def detect(
     messages: str | None = None,
     metrics: str | None = None,
     debug: bool = False,
+    debug_print: bool = False,
     debug_rows: int | None = None,
     threshold: float = AMOUNT_THRESHOLD,
     schema_version: str = "V2",
@@ -107,6 +108,10 @@ def detect(
     independent: bool = False,
 ) -> DataFrame:
     """Flag fraud on a JSON topic, and feed the lake, the alert documents and the alert topic."""
+    view = FolderSink(f"{subscription.checkpoint_dir}/debug-view") if debug else None
+    if debug_print or debug_rows is not None:
+        console = ConsoleSink(debug_rows)
+        view = TeeSink((view, console)) if view else console
     return subscription.serve(
         start_detection,
         subscription.records(spark),
@@ -114,7 +119,7 @@ def detect(
         documents=documents_at(documents) if documents else None,
         messages=messages_at(messages) if messages else None,
         metrics=FolderSink(metrics) if metrics else None,
-        debug=ConsoleSink(debug_rows) if debug else None,
+        debug=view,
         threshold=threshold,
         schema_version=schema_version,
         strict=strict,

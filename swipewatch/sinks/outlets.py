@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from swipewatch import storage
 from swipewatch.schema import TEXT, layout
-from swipewatch.sinks.base import Batch
+from swipewatch.sinks.base import Batch, Sink
 from swipewatch.sinks.swap import finish_swaps, swap_parts, unfinished_swaps
 
 # The formats that can be rewritten without a schema, and the endings that Spark gives their files.
@@ -103,3 +103,14 @@ class ConsoleSink:
         shown = rows if self.rows_shown is None else rows.limit(self.rows_shown)
         for row in shown.toLocalIterator(prefetchPartitions=True):
             print(*row, sep="\t")
+
+
+@dataclass(frozen=True)
+class TeeSink:
+    """Hands each batch to several sinks in turn."""
+
+    sinks: tuple[Sink, ...]
+
+    def write(self, rows: DataFrame, batch: Batch) -> None:
+        for sink in self.sinks:
+            sink.write(rows, batch)

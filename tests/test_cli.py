@@ -136,7 +136,8 @@ def test_what_the_live_job_wrote_can_be_inspected(spark, swipewatch, topic, tmp_
     sent = [message(transaction_id=f"id-{n}", timestamp=T0 - n, amount=n * 200) for n in range(33)]
     topic.add(*(record(*numbered) for numbered in enumerate(sent)))
     for line in (
-        f"detect --topic {topic.path} {CATCH_UP} --documents ~/docs --messages ~/feed --debug",
+        f"detect --topic {topic.path} {CATCH_UP} --documents ~/docs --messages ~/feed --debug"
+        " --debug-print",
         "count-alerts --documents ~/docs --save ~/count",
         "sample-alerts --documents ~/docs --how-many 2 --save ~/sample",
         "replay-alerts --messages ~/feed --save ~/replay",
@@ -209,11 +210,19 @@ def test_corrections_can_start_a_lake(spark, swipewatch, topic, tmp_path, comman
     assert rows_of(spark.read.parquet(str(tmp_path / "days")), "row_count") == [(rows,)]
 
 
+def test_the_debug_view_is_stored_whole_and_not_printed(spark, swipewatch, topic, tmp_path, capsys):
+    topic.add(*(record(n, message(transaction_id=f"id-{n}")) for n in range(33)))
+    assert swipewatch(f"detect --topic {topic.path} {CATCH_UP} --debug") == 0
+    assert "id-0\t" not in capsys.readouterr().out
+    view = FolderSink(f"{tmp_path}/checkpoints/debug-view").read(spark, layout(transaction_id=TEXT))
+    assert rows_of(view, "transaction_id") == sorted((f"id-{n}",) for n in range(33))
+
+
 def test_a_termination_signal_stops_the_live_job_cleanly(spark, swipewatch, topic, monkeypatch):
     monkeypatch.setattr(ConsoleSink, "write", lambda *_: os.kill(os.getpid(), signal.SIGTERM))
     topic.add(record(0, message()))
     line = f"detect --topic {topic.path} --checkpoint-dir ~/checkpoints --start earliest --debug"
-    assert swipewatch(line) == 0
+    assert swipewatch(f"{line} --debug-print") == 0
     assert not spark.streams.active and signal.getsignal(signal.SIGTERM) == signal.SIG_DFL
 
 
