@@ -2,14 +2,15 @@
 
 Rows are first added up per key and pane, the stretch of one slide, and windows are put together
 from panes. However busy a card is, it leaves the first aggregation as one row per pane: 1,440 a
-day with the default slide.
+day with the default slide. Windows are then read off the sorted panes, so that a task holds panes
+and not the several times as many windows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from swipewatch.functions.clock import floor_div, instant, is_on_time
@@ -20,6 +21,8 @@ from swipewatch.settings import ALLOWED_LATENESS_MS, WindowRule
 CARD = ("card_last_4",)
 # The salts present in a pane are kept as the bits of one long.
 _SALTS = 64
+# A key's time is cut into blocks of this many window lengths, which are sorted apart.
+_BLOCK_WINDOWS = 256
 
 
 def amount_exceeded(total: Column, rule: WindowRule) -> Column:
@@ -66,18 +69,46 @@ def pane_sums(
     return transactions.groupBy(*keys, _pane(keys, rule), *split_by).agg(*figures)
 
 
-def _window_figures(transactions: DataFrame, rule: WindowRule, keys: Sequence[str]) -> DataFrame:
-    extra = [F.count("amount").alias("amounts"), F.max("amount").alias("peak")]
-    panes = pane_sums(_placed_rows(transactions, keys), rule, keys, extra=extra)
-    first_panes = F.sequence(F.col("pane") - (rule.panes - 1), "pane")
+def _sums(frame: WindowSpec, rows: str = "rows", total: str = "total") -> list[Column]:
+    return [F.sum(rows).over(frame).alias(rows), add_up(F.col(total), frame).alias(total)]
+
+
+def _window_figures(
+    transactions: DataFrame,
+    rule: WindowRule,
+    keys: Sequence[str],
+    extra: Sequence[Column] = (),
+    combine: Callable[[WindowSpec], Sequence[Column]] = lambda frame: (),
+) -> DataFrame:
+    """One row per key and occupied window, with its `first_pane`, `rows` and `total`.
+
+    `extra` are further aggregates per pane, which `combine` puts together over a frame of panes.
+
+    A sliding window changes only where a pane enters or leaves it. So each pane begins at most two
+    runs of windows with equal figures, and a run lasts until its first pane leaves or another
+    enters. A window belongs to the block in which it starts, and a pane to those of its windows.
+    """
+    pane, reach, block_panes = F.col("pane"), rule.panes - 1, _BLOCK_WINDOWS * rule.panes
+    blocks = F.sequence(floor_div(pane - reach, block_panes), floor_div(pane, block_panes))
+    in_time = Window.partitionBy(*keys, "_block").orderBy("pane")
+
+    def run(start: int, end: int) -> Column:
+        frame = in_time.rangeBetween(start, end)
+        last = F.least(F.first(pane).over(frame), F.last("_next_pane").over(frame) - rule.panes)
+        bounds = (pane + start).alias("_first"), last.alias("_last")
+        return F.struct(*bounds, *_sums(frame), *combine(frame))
+
+    on_entering, on_leaving = [run(-reach, 0)], [run(1, reach)] if reach else []
     return (
-        panes.withColumn("first_pane", F.explode(first_panes))
-        .groupBy(*keys, "first_pane")
-        .agg(
-            *[F.sum(name).alias(name) for name in ("rows", "amounts")],
-            add_up(F.col("total")).alias("total"),
-            F.max("peak").alias("peak"),
-        )
+        pane_sums(_placed_rows(transactions, keys), rule, keys, extra=extra)
+        .withColumn("_block", F.explode(blocks))
+        .withColumn("_next_pane", F.lead(pane).over(in_time))
+        .withColumn("_runs", F.array(*on_entering, *on_leaving))
+        .select(*keys, "_block", F.inline("_runs"))
+        .where(F.col("_first") <= F.col("_last"))
+        .withColumn("first_pane", F.explode(F.sequence("_first", "_last")))
+        .where(floor_div(F.col("first_pane"), block_panes) == F.col("_block"))
+        .drop("_block", "_first", "_last")
     )
 
 
@@ -86,7 +117,13 @@ def sliding_windows(
 ) -> DataFrame:
     """Count, total, mean, maximum and rule verdicts of every window that holds a row."""
     first_pane, rows, total = F.col("first_pane"), F.col("rows"), F.col("total")
-    return _window_figures(transactions, rule, keys).select(
+    extra = [F.count("amount").alias("amounts"), F.max("amount").alias("peak")]
+
+    def combine(frame: WindowSpec) -> list[Column]:
+        amounts, peak = F.sum("amounts").over(frame), F.max("peak").over(frame)
+        return [amounts.alias("amounts"), peak.alias("peak")]
+
+    return _window_figures(transactions, rule, keys, extra, combine).select(
         *keys,
         pane_start(first_pane, rule).alias("window_start"),
         pane_start(first_pane + rule.panes, rule).alias("window_end"),
@@ -303,18 +340,16 @@ def late_corrections(
     The `correction` is `missed` if the window is flagged only with all rows, and `withdrawn` if it
     is flagged only without the others, as after a late refund.
     """
-    rows, total, on_time = F.col("rows"), F.col("total"), F.col("on_time")
+    rows, total, on_time = F.col("rows"), F.col("total"), is_on_time(allowed_lateness_ms)
     seen_rows, seen_total = F.col("seen_rows"), F.col("seen_total")
-    marked = deliveries.withColumn("on_time", is_on_time(allowed_lateness_ms))
+    seen = [
+        F.count_if(on_time).alias("seen_rows"),
+        add_up(F.when(on_time, money())).alias("seen_total"),
+    ]
     flagged = _trips(rows, total, rule)
     return (
-        _window_figures(marked, rule, [*CARD, "on_time"])
-        .groupBy(*CARD, "first_pane")
-        .agg(
-            F.sum(F.when(on_time, rows).otherwise(0)).alias("seen_rows"),
-            add_up(F.when(on_time, total)).alias("seen_total"),
-            F.sum(rows).alias("rows"),
-            add_up(total).alias("total"),
+        _window_figures(
+            deliveries, rule, CARD, seen, lambda frame: _sums(frame, "seen_rows", "seen_total")
         )
         .where(flagged != _trips(seen_rows, seen_total, rule))
         .select(

@@ -67,6 +67,21 @@ def test_jobs_read_few_columns_stay_in_the_jvm_and_pair_no_rows(plan_of, name):
         assert not re.search("metadata|currency|city|account_age_days", scanned)
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "delayed_window_corrections",
+        "sliding_card_windows",
+        "window_amount_alerts",
+        "window_velocity_alerts",
+    ],
+)
+def test_tasks_hold_and_shuffle_panes_but_never_windows(plan_of, name):
+    plan = plan_of(name)
+    steps = re.findall(r"^\(\d+\) (?:\w*Aggregate|Exchange|Sort)\b(?:.*\n)+?\n", plan, re.M)
+    assert steps and not any("first_pane" in step for step in steps)
+
+
 def test_a_filter_on_message_fields_does_not_parse_again(plan_of):
     assert plan_of("topic_alerts").count("from_json(StructField(items") == 1
 

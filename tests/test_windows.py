@@ -79,6 +79,40 @@ def test_late_rows_can_raise_or_withdraw_an_alert(spark, first, late, correction
     assert corrections == [(first, correction)] * 5
 
 
+@pytest.mark.parametrize("panes", [1, 2, 5, 60])
+def test_windows_and_corrections_are_whole_across_blocks_of_time(spark, monkeypatch, panes):
+    monkeypatch.setattr(windows, "_BLOCK_WINDOWS", 2)
+    draw, rule = random.Random(panes), WindowRule(panes * MINUTE, MINUTE, 1000, 4)
+    sent, members = [], defaultdict(list)
+    for _ in range(200):
+        card, minute = draw.choice("ab"), draw.randrange(-25 * panes, 25 * panes)
+        amount, delay = draw.choice([None, 600.0, 1200.0, -900.0]), draw.choice([1, 1, HOUR, -1])
+        time = minute * MINUTE + 1
+        row = {"card_last_4": card, "timestamp": time, "amount": amount}
+        sent.append(row | {"received_at": at(time + delay)})
+        for back in range(panes):
+            members[card, (minute - back) * MINUTE].append((amount, delay == 1))
+
+    def judge(amounts: list[float | None]) -> tuple:
+        known = [amount for amount in amounts if amount is not None]
+        return len(amounts), sum(known) if known else None, len(amounts) >= 4 or sum(known) > 1000
+
+    figures, corrections = [], []
+    for window, held in sorted(members.items()):
+        *whole, flagged = judge([amount for amount, _ in held])
+        *seen, alerted = judge([amount for amount, on_time in held if on_time])
+        figures.append((*window, *whole))
+        if flagged != alerted:
+            corrections.append((*window, *whole, *seen, "missed" if flagged else "withdrawn"))
+    assert {row[-1] for row in corrections} == {"missed", "withdrawn"}
+
+    rows, columns = deliveries(spark, *sent), ["card_last_4", "unix_millis(window_start)"]
+    columns += "window_transaction_count", "window_total_amount"
+    assert rows_of(windows.sliding_windows(rows, rule), *columns) == figures
+    columns += "on_time_count", "on_time_amount", "correction"
+    assert rows_of(windows.late_corrections(rows, rule), *columns) == corrections
+
+
 def test_other_window_shapes_agree_with_brute_force(spark):
     draw = random.Random(2)
     sent = [(draw.uniform(0, 200), draw.choice([None, 100.0, 900.0, -500.0])) for _ in range(120)]
