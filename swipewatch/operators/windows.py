@@ -307,10 +307,24 @@ def episodes(transactions: DataFrame, rule: WindowRule = WindowRule()) -> DataFr
 
 
 def suffix_collisions(transactions: DataFrame, rule: WindowRule = WindowRule()) -> DataFrame:
-    """Flagged card windows shared by several customers; `spurious` if none trips a rule alone."""
-    rows, total = F.col("rows"), F.col("total")
+    """Flagged card windows shared by several customers; `spurious` if none trips a rule alone.
+
+    Every window is judged for its card first, and the flagged ones are then split by customer.
+    """
+    rows, total, keys = F.col("rows"), F.col("total"), [*CARD, "customer_id"]
+    placed = _placed_rows(transactions, keys)
+    held_panes = F.sequence("first_pane", F.col("first_pane") + (rule.panes - 1))
+    flagged = (
+        _window_figures(placed, rule, CARD)
+        .where(_trips(rows, total, rule))
+        .select(*CARD, "first_pane", F.explode(held_panes).alias("pane"))
+    )
+    # Spark's size estimates ignore exploded rows, and could have far too many of them broadcast.
     return (
-        _window_figures(transactions, rule, [*CARD, "customer_id"])
+        pane_sums(placed, rule, keys)
+        .join(flagged.hint("merge"), [*CARD, "pane"])
+        .groupBy(*keys, "first_pane")
+        .agg(F.sum(rows).alias("rows"), add_up(total).alias("total"))
         .groupBy(*CARD, "first_pane")
         .agg(
             F.count("*").alias("customers"),
@@ -318,7 +332,7 @@ def suffix_collisions(transactions: DataFrame, rule: WindowRule = WindowRule())
             F.sum(rows).alias("rows"),
             add_up(total).alias("total"),
         )
-        .where((F.col("customers") > 1) & _trips(rows, total, rule))
+        .where(F.col("customers") > 1)
         .select(
             *CARD,
             pane_start(F.col("first_pane"), rule).alias("window_start"),

@@ -36,6 +36,7 @@ def plan_of(spark, data_dir, capsys, configure):
         ("alert_sink_reconciliation", 1),
         ("sliding_card_windows", 2),
         ("alert_episodes", 2),
+        ("late_window_corrections", 2),
         ("window_setting_backtest", 3),
     ],
 )
@@ -71,6 +72,7 @@ def test_jobs_read_few_columns_stay_in_the_jvm_and_pair_no_rows(plan_of, name):
     "name",
     [
         "delayed_window_corrections",
+        "late_window_corrections",
         "sliding_card_windows",
         "window_amount_alerts",
         "window_velocity_alerts",
@@ -82,6 +84,12 @@ def test_tasks_hold_and_shuffle_panes_but_never_windows(plan_of, name):
     assert steps and not any("first_pane" in step for step in steps)
 
 
+def test_windows_are_judged_before_they_are_split_by_customer(plan_of):
+    plan = plan_of("card_suffix_collisions")
+    judged = re.search(r"^Condition.*rows#\d+L >= 5", plan, re.M)
+    assert judged.start() < re.search(r"^Keys.*first_pane", plan, re.M).start()
+
+
 def test_a_filter_on_message_fields_does_not_parse_again(plan_of):
     assert plan_of("topic_alerts").count("from_json(StructField(items") == 1
 
