@@ -60,14 +60,22 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove all repeated strings of 400 bytes, and sum up what each document loses and keeps."""
-    cleaned = remove_repeats(read_corpus(spark, data_dir).select("doc_id", "text"), window=400)
+    """Remove all repeated strings of 400 bytes, and sum up what each document loses and keeps.
+
+    Fifty words seldom fill 400 bytes, so the repeated passages of over fifty words are reported
+    too, whether they are removed or not: `n_passages` counts them, `n_passage_bytes` their bytes.
+    """
+    docs = read_corpus(spark, data_dir).select("doc_id", "text")
+    cleaned = remove_repeats(docs, window=400, mark_words=51)
+    passage_bytes = F.expr("aggregate(passages, 0L, (size, span) -> size + span.end - span.start)")
     return cleaned.select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        F.size("passages").cast("long").alias("n_passages"),
+        passage_bytes.alias("n_passage_bytes"),
     )
 
 

@@ -14,6 +14,8 @@ same steps again with longer grams, which tell them apart; in the end the gram i
 
 If passages also count from some number of words, the few runs of so many words that are shorter
 than a window are counted by digest. The longer ones consist of windows and are found with those.
+To locate all such runs, however many they are, the four steps run over words in place of bytes.
+Induced sorting is slow on so large an alphabet, so those shards tell equal windows by 64-bit hash.
 """
 
 from collections.abc import Iterator, Sequence
@@ -26,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swipewatch.llm.batches import (
+    HASH_BASE,
     RollingHash,
     flat_bytes,
     owners,
@@ -59,6 +62,7 @@ def remove_repeats(
     shard_bytes: int = 1 << 21,
     max_anchor_segments: int = 512,
     words: int | None = None,
+    mark_words: int | None = None,
 ) -> DataFrame:
     """Remove each byte of `text` that lies in a `window`-byte string which also starts elsewhere.
 
@@ -69,6 +73,9 @@ def remove_repeats(
     run of that many whole words goes too, however few bytes it has. `shard_bytes` and
     `max_anchor_segments` size the tasks and do not change the result.
 
+    With `mark_words`, a further column `passages` holds the maximal spans of the input that
+    repeated runs of that many whole words cover, compared byte for byte. Marking removes nothing.
+
     A null text counts as empty, and a text of any length is searched whole. Every row is a
     document, even with a null or repeated `doc_id`, so repeated rows remove each other.
     """
@@ -76,14 +83,23 @@ def remove_repeats(
         raise ValueError("window must be at least 3 bytes")
     if words is not None and words < 1:
         raise ValueError("words must be at least 1")
-    grams = sorted({window // 3, window - window // 12, window})
+    if mark_words is not None and mark_words < 4:
+        raise ValueError("mark_words must be at least 4")
     with workspace(docs.sparkSession) as scratch:
-        search = _Search(window, shard_bytes, max_anchor_segments, scratch)
+        search = _Search(window, shard_bytes, max_anchor_segments, scratch, _Bytes)
         texts = docs.select(*row_key(), utf8("text").alias("data"))
-        found = search.spans(texts, grams)
+        found = search.spans(texts, _grams(window))
         if words:
             both = found.unionByName(search.short_runs(texts, words))
             found = both.groupBy(PIECE).agg(F.flatten(F.collect_set("spans")).alias("spans"))
+        marks = {}
+        if mark_words:
+            pairs = mark_words - 1
+            search = _Search(pairs, shard_bytes, max_anchor_segments, scratch, _WordPairs)
+            passages = F.arrow_udf(_maximal, SPANS)("spans").alias("passages")
+            marked = search.spans(texts, _grams(pairs)).select(*PIECE, passages)
+            found = found.join(marked, PIECE, "full")
+            marks["passages"] = F.coalesce("passages", F.array().cast(SPANS))
         found = materialize(found)
 
     # Declared nondeterministic only so that a later filter does not get a second copy of it.
@@ -98,6 +114,7 @@ def remove_repeats(
         n_bytes=F.length(data).cast("long"),
         spans=F.col("cut.spans"),
         kept=F.coalesce("cut.kept", data),
+        **marks,
     )
 
 
@@ -119,12 +136,87 @@ def drop_repeated_passages(
     return restored(cleaned.where(is_intact | rest.rlike(WORD)), docs.columns, **results)
 
 
+class _Bytes:
+    """Texts as the `symbols` that windows are made of, end to end, and the `bounds` of each."""
+
+    def __init__(self, data: np.ndarray, bounds: np.ndarray) -> None:
+        self.symbols, self.bounds = data, bounds
+
+    def windows(self, window: int) -> tuple[np.ndarray, np.ndarray]:
+        """The starts of the windows, and for each a number that only equal windows share."""
+        order = suffix_array(self.symbols)
+        return order, np.cumsum((permuted_common_prefixes(self.symbols, order) < window)[order])
+
+    def offsets(self, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where ranges of symbols start and end in the bytes."""
+        return starts, ends
+
+
+class _WordPairs:
+    """Like `_Bytes`, with a hash of each two neighbouring words and the space between as symbol.
+
+    So a run of n words is n - 1 symbols, which depend on all of its bytes and on no others.
+    """
+
+    def __init__(self, data: np.ndarray, bounds: np.ndarray) -> None:
+        starts, ends = _words(data, bounds)
+        follows = np.ones(len(starts) + 1, bool)
+        follows[np.searchsorted(starts, bounds)] = False
+        second = np.flatnonzero(follows)
+        self._starts, self._ends = starts[second - 1], ends[second]
+        self.symbols = _range_hashes(data, self._starts, self._ends)
+        self.bounds = np.searchsorted(self._starts, bounds)
+
+    def windows(self, window: int) -> tuple[np.ndarray, np.ndarray]:
+        hashes = RollingHash(window, len(self.symbols))(self.symbols)
+        return np.arange(len(hashes)), pa.array(hashes).dictionary_encode().indices.to_numpy()
+
+    def offsets(self, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return self._starts[starts], self._ends[ends - 1]
+
+
+_Unit = type[_Bytes] | type[_WordPairs]
+
+
+def _words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of the words. None reaches over one of the `bounds`."""
+    in_word = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+    continues = np.zeros(len(data) + 1, bool)
+    continues[1:-1] = in_word[1:] & in_word[:-1]
+    continues[bounds] = False
+    return np.flatnonzero(in_word & ~continues[:-1]), np.flatnonzero(in_word & ~continues[1:]) + 1
+
+
+def _range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each range: the sum of its eight-byte parts, each mixed with its place."""
+    eights = np.ndarray(len(data) + 1, "<u8", np.append(data, np.zeros(8, np.uint8)), strides=1)
+    hashes = np.empty(len(starts), np.uint64)
+    for first in range(0, len(starts), HASH_STEP):
+        step = slice(first, first + HASH_STEP)
+        counts = (ends[step] - starts[step] + 7) >> 3
+        places = np.repeat(starts[step], counts) + 8 * ranges(0, counts)
+        left = (np.repeat(ends[step], counts) - places).view(np.uint64)
+        parts = (eights[places] << 8 * (8 - np.minimum(left, 8))) ^ left * HASH_BASE
+        for _ in range(2):
+            parts ^= parts >> 32
+            parts *= HASH_BASE
+        hashes[step] = np.add.reduceat(parts ^ parts >> 32, counts.cumsum() - counts)
+    return hashes
+
+
+def _grams(window: int) -> list[int]:
+    return sorted({window // 3, window - window // 12, window})
+
+
 class _Search:
-    def __init__(self, window: int, shard_bytes: int, max_segments: int, scratch: Scratch) -> None:
+    def __init__(
+        self, window: int, shard_bytes: int, max_segments: int, scratch: Scratch, unit: _Unit
+    ) -> None:
         self._window = window
         self._shard_bytes = shard_bytes
         self._max_segments = max_segments
         self._scratch = scratch
+        self._unit = unit
 
     def spans(self, pieces: DataFrame, grams: Sequence[int]) -> DataFrame:
         """(key, check, spans) of the pieces (key, check, data) with repeats. Spans may overlap."""
@@ -157,7 +249,8 @@ class _Search:
     def _candidates(self, pieces: DataFrame, gram: int) -> DataFrame:
         """Where the segments lie whose anchor occurs more than once, in them or elsewhere."""
         store = self._scratch.store
-        cuts = store(pieces.mapInArrow(partial(_cut, window=self._window, gram=gram), CUTS))
+        cut = partial(_cut, window=self._window, gram=gram, unit=self._unit)
+        cuts = store(pieces.mapInArrow(cut, CUTS))
         uses = F.sum(F.col("echoes").cast("int") + 1).alias("uses")
         shared = store(cuts.groupBy("anchor").agg(uses).where("uses > 1"))
         candidates = store(lookup(cuts.drop("echoes"), shared, ["anchor"], "uses"))
@@ -184,13 +277,14 @@ class _Search:
         """Sorting is heavy for its bytes, so every task gets equally many shards of equal size."""
         partitions = int(segments.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         tasks = max(1, min(partitions, size // MIN_TASK_BYTES))
-        shards, window = tasks * (1 + size // (tasks * self._shard_bytes)), self._window
+        shards = tasks * (1 + size // (tasks * self._shard_bytes))
+        window, unit = self._window, self._unit
         shard = F.pmod(F.xxhash64("anchor"), F.lit(shards)).cast("int")
         return (
             segments.withColumn("shard", shard)
             .repartitionById(tasks, "shard")
             .groupBy("shard")
-            .applyInArrow(lambda rows: _search_shard(rows, window), FINDS)
+            .applyInArrow(lambda rows: _search_shard(rows, window, unit), FINDS)
         )
 
     def _refine(self, crowded: DataFrame, grams: Sequence[int]) -> DataFrame:
@@ -219,17 +313,20 @@ def _anchor_changes(
     return [np.concatenate(parts) for parts in (changes, anchors, echoes)]
 
 
-def _cut(batches: Iterator[pa.RecordBatch], window: int, gram: int) -> Iterator[pa.RecordBatch]:
+def _cut(
+    batches: Iterator[pa.RecordBatch], window: int, gram: int, unit: _Unit
+) -> Iterator[pa.RecordBatch]:
     """Put every window of every piece into exactly one segment."""
     hashing, width = RollingHash(gram, HASH_STEP + window), window - gram + 1
     for batch in split_batches(batches, "data", BATCH_BYTES):
         data, bounds = flat_bytes(batch["data"])
-        if len(data) < window:
+        texts = unit(data, bounds)
+        if len(texts.symbols) < window:
             continue
-        changes, anchors, echoes = _anchor_changes(data, window, gram, hashing)
-        edges = np.union1d(changes, bounds)
-        piece = owners(bounds, edges[:-1])
-        run_ends = np.minimum(edges[1:], bounds[piece + 1] - window + 1)
+        changes, anchors, echoes = _anchor_changes(texts.symbols, window, gram, hashing)
+        edges = np.union1d(changes, texts.bounds)
+        piece = owners(texts.bounds, edges[:-1])
+        run_ends = np.minimum(edges[1:], texts.bounds[piece + 1] - window + 1)
 
         # Only periodic text has runs of more than `width` windows; they are cut up as well.
         longest = max(width, window // 2)
@@ -237,14 +334,15 @@ def _cut(batches: Iterator[pa.RecordBatch], window: int, gram: int) -> Iterator[
         run = np.repeat(np.arange(len(parts)), parts)
         starts = edges[run] + ranges(0, parts) * longest
         stops = np.minimum(starts + longest, run_ends[run])
-        ends, view, piece = stops + window - 1, memoryview(data), piece[run]
-        slices = map(slice, starts.tolist(), ends.tolist())
+        firsts, ends = texts.offsets(starts, stops + window - 1)
+        view, piece = memoryview(data), piece[run]
+        slices = map(slice, firsts.tolist(), ends.tolist())
         digests = np.fromiter((xxhash.xxh3_64_intdigest(view[part]) for part in slices), np.uint64)
         yield pa.record_batch(
             {
                 **{name: batch[name].take(piece) for name in PIECE},
-                "start": starts - bounds[piece],
-                "length": ends - starts,
+                "start": firsts - bounds[piece],
+                "length": ends - firsts,
                 "anchor": anchors[owners(changes, starts)].view(np.int64),
                 "digest": digests.view(np.int64),
                 "echoes": np.searchsorted(echoes, stops) > np.searchsorted(echoes, starts, "right"),
@@ -258,12 +356,9 @@ def _short_runs(
     """Every run of `words` whole words of one piece that has fewer than `window` bytes."""
     for batch in split_batches(batches, "data", BATCH_BYTES):
         data, bounds = flat_bytes(batch["data"])
-        in_word = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
-        continues = np.zeros(len(data) + 1, bool)
-        continues[1:-1] = in_word[1:] & in_word[:-1]
-        continues[bounds] = False
-        ends = np.flatnonzero(in_word & ~continues[1:])[words - 1 :] + 1
-        starts = np.flatnonzero(in_word & ~continues[:-1])[: len(ends)]
+        starts, ends = _words(data, bounds)
+        ends = ends[words - 1 :]
+        starts = starts[: len(ends)]
         short = np.flatnonzero(ends - starts < window)
         short = short[owners(bounds, starts[short]) == owners(bounds, ends[short] - 1)]
         starts, ends, view = starts[short], ends[short], memoryview(data)
@@ -296,28 +391,27 @@ def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield described.append_column("data", pa.array(data, pa.binary()))
 
 
-def _search_shard(shard: pa.Table, window: int) -> pa.Table:
+def _search_shard(shard: pa.Table, window: int, unit: _Unit) -> pa.Table:
     """The spans of each segment that repeated windows cover.
 
     Suffixes that begin with the same window are neighbours in the suffix array. Each counts for
     the copies of its segment, or not at all if the window would run over the segment's end.
     """
     data, bounds = flat_bytes(shard["data"].combine_chunks())
-    order = suffix_array(data)
-    group = np.cumsum((permuted_common_prefixes(data, order) < window)[order])
+    texts = unit(data, bounds)
+    order, group = texts.windows(window)
 
-    lengths = np.diff(bounds)
+    lengths = np.diff(texts.bounds)
     weight = np.repeat(np.minimum(shard["copies"].to_numpy(), 2).astype(np.int8), lengths)
-    weight[ranges(bounds[1:] - window + 1, np.full_like(lengths, window - 1))] = 0
+    weight[ranges(texts.bounds[1:] - window + 1, np.full_like(lengths, window - 1))] = 0
     weight = weight[order]
-    repeated = np.zeros(len(data), bool)
+    repeated = np.zeros(len(texts.symbols), bool)
     repeated[order[(np.bincount(group, weight)[group] > 1) & (weight > 0)]] = True
 
     starts, stops = np.flatnonzero(np.diff(repeated, prepend=False)).reshape(-1, 2).T
-    segment = owners(bounds, starts)
-    spans = pa.StructArray.from_arrays(
-        [starts - bounds[segment], stops - bounds[segment] + window - 1], ["start", "end"]
-    )
+    segment = owners(texts.bounds, starts)
+    edges = [edge - bounds[segment] for edge in texts.offsets(starts, stops + window - 1)]
+    spans = pa.StructArray.from_arrays(edges, ["start", "end"])
     hit, firsts = np.unique(segment, return_index=True)
     lists = pa.ListArray.from_arrays(np.append(firsts, len(segment)).astype(np.int32), spans)
     return shard.select([*SEGMENT, "copies"]).take(hit).append_column("spans", lists)
@@ -350,3 +444,8 @@ def _excise(texts: pa.Array, spans: pa.Array, whole_characters: bool) -> pa.Arra
         kept.append(text and b"".join(text[start:end] for start, end in between))
     columns = [pa.array(merged, ARROW_SPANS), pa.array(kept, pa.binary())]
     return pa.StructArray.from_arrays(columns, ["spans", "kept"])
+
+
+def _maximal(spans: pa.Array) -> pa.Array:
+    """Each list of spans, merged into the maximal runs that it covers."""
+    return _excise(pa.nulls(len(spans)), spans, whole_characters=False).field("spans")

@@ -1,6 +1,7 @@
 import hashlib
 import os
 import random
+import re
 from collections import Counter
 from itertools import groupby, pairwise
 
@@ -116,5 +117,67 @@ def test_the_job_agrees_with_brute_force(spark, data_dir):
     for doc, (spans, kept) in zip(docs, brute_force([doc.text for doc in docs], 400)):
         size = len((doc.text or "").encode())
         expected[doc.doc_id] = size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()
+    for doc, passages in zip(docs, word_passages([doc.text for doc in docs], 51)):
+        expected[doc.doc_id] += len(passages), sum(end - start for start, end in passages)
     found = jobs.repeated_passages(spark, data_dir).collect()
     assert {row[0]: row[1:] for row in found} == expected
+
+
+def word_passages(texts: list[str | None], words: int) -> list[list[tuple[int, int]]]:
+    """The maximal spans of each text in repeated runs of `words` words, by counting every run."""
+    runs = []
+    for data in ((text or "").encode() for text in texts):
+        places = [word.span() for word in re.finditer(rb"\S+", data)]
+        runs.append([(a, z, data[a:z]) for (a, _), (_, z) in zip(places, places[words - 1 :])])
+    seen = Counter(run for each in runs for *_, run in each)
+    results = []
+    for each in runs:
+        spans = []
+        for start, end, run in each:
+            if seen[run] > 1:
+                spans.append((spans.pop()[0] if spans and start <= spans[-1][1] else start, end))
+        results.append(spans)
+    return results
+
+
+def assert_marked(docs, window: int, words: int, **sizes: int) -> None:
+    rows = assert_exact(docs, window, mark_words=words, **sizes)
+    found = [list(map(tuple, row.passages)) for row in rows]
+    assert found == word_passages([row.text for row in rows], words)
+
+
+def test_the_job_reports_passages_of_over_fifty_words_that_are_too_short_to_remove(spark, tmp_path):
+    over, fifty, long, split = prose(1, 51), prose(2, 50), prose(3, 90), prose(4, 51).split()
+    assert len(over) < 400 < len(long)
+    texts = [
+        f"1 {over} 2",
+        f"é\t{over}\n3 {over}",
+        f"4 {fifty} 5",
+        f"6 {fifty} 7",
+        long,
+        long,
+        *(" ".join(part) for part in (split, split[:25], split[25:])),
+        None,
+    ]
+    corpus(spark, enumerate(texts)).coalesce(1).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = jobs.repeated_passages(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [(row.n_removed, row.n_passages, row.n_passage_bytes) for row in rows] == [
+        (0, 1, len(over)),
+        (0, 2, 2 * len(over)),
+        *[(0, 0, 0)] * 2,
+        *[(len(long), 1, len(long))] * 2,
+        *[(0, 0, 0)] * 4,
+    ]
+
+
+def test_marked_passages_are_exact_in_tiny_shards_and_crowded_anchors(spark):
+    draw = random.Random(7)
+    parts = [*(prose(words, words) for words in (5, 13, 14, 15, 30)), "é " * 20, "a b\t" * 12]
+    texts = [
+        draw.choice([" ", "  ", "\n", ""]).join(
+            draw.choices([*parts, prose(draw.random(), 3, "abé")], k=3)
+        )
+        for _ in range(150)
+    ]
+    docs = corpus(spark, [*enumerate([*texts, *[texts[0]] * 300], 10), *odd_rows()])
+    assert_marked(with_clashes(docs), 400, 14, shard_bytes=2000, max_anchor_segments=3)
